@@ -1,0 +1,101 @@
+"""The complete nested profile, for consumers that want more than the flat snapshot.
+
+It repeats a customer's whole baseline on each of their events, so it is many times larger than the
+snapshot. The maps are joined on at the very end, after all sorting is done.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerpulse.functions.sql import extend
+from ledgerpulse.operators.baseline_feed import field, fill_defaults
+from ledgerpulse.operators.cards import CARD_COLUMNS
+from ledgerpulse.operators.holdings import with_holdings
+from ledgerpulse.operators.messages import counterparts_object, json_object
+from ledgerpulse.profile import app, baseline, master, money
+from ledgerpulse.profile.build import Part, profile_history
+from ledgerpulse.profile.snapshot import PROFILE_COLUMNS, SNAPSHOT_PARTS
+from ledgerpulse.sources.schemas import BASELINES, Feeds
+from ledgerpulse.vocabulary import FEATURE_CATEGORIES
+
+_PARTS = (
+    *SNAPSHOT_PARTS,
+    money.WEEKLY_STATISTICS,
+    baseline.CATEGORY_SPEND,
+    master.ALL_CARDS,
+    app.LAST_APP_USE,
+)
+_FROM_BASELINE = [
+    name
+    for name in BASELINES.fields
+    if name.startswith(("w30", "w90", "w180", "w365", "merchant_cat", "channel", "distinct"))
+]
+_PLAIN_COLUMNS = (
+    "customer_id",
+    *PROFILE_COLUMNS,
+    "w7_sum_squared",
+    "w7_max",
+    "w7_large_count",
+    "balance_30d_ago",
+    "from_app_count",
+    "clv_score",
+    "has_manager",
+    "avg_session_s",
+)
+
+
+def _plus_spent_since(baseline_map: str, measure: str) -> str:
+    since = f"map_from_arrays(spent_since.category, spent_since.{measure})"
+    return f"""map_zip_with({field(baseline_map)}, {since},
+                            (name, earlier, later) -> coalesce(earlier, 0) + coalesce(later, 0))"""
+
+
+def _profile_object() -> str:
+    card = json_object({name: f"card.{name}" for name in CARD_COLUMNS})
+    recent = json_object(
+        {name: f"event.{name}" for name in ("ts_ms", "amount", "merchant_category", "channel")}
+    )
+    return json_object(
+        {
+            **{name: name for name in _PLAIN_COLUMNS},
+            **{name: field(name) for name in _FROM_BASELINE},
+            "merchant_cat_amounts_30d": _plus_spent_since("merchant_cat_amounts_30d", "outflow"),
+            "merchant_cat_counts_30d": _plus_spent_since("merchant_cat_counts_30d", "payments"),
+            "counterparts": counterparts_object(field("counterparts")),
+            "cards": f"""map_from_entries(
+                transform(coalesce(all_cards, array()), card -> struct(card.card_id, {card})))""",
+            "recent_significant_events": f"transform(recent, event -> {recent})",
+            "feature_usage": json_object(
+                {name: f"{name}_count" for name in (*FEATURE_CATEGORIES, "other")}
+            ),
+            "next_reset_ms": "unix_millis(next_reset)",
+            "last_event_ms": "ts_ms",
+            "last_app_ms": "coalesce(last_app_ms, 0)",
+            "last_baseline_ms": "computed_at",
+            "last_change_ms": "unix_millis(record_ts)",
+        }
+    )
+
+
+def full_profiles(feeds: Feeds, *more_parts: Part) -> DataFrame:
+    """Every event with its flat profile columns and the nested struct ``full_profile``."""
+    history, slicing = profile_history(feeds, [*_PARTS, *more_parts])
+    spent = "struct(category, double(category_outflow) AS outflow, category_payments AS payments)"
+    events = with_holdings(
+        history.where("is_event"),
+        slicing,
+        "spent_since",
+        item="category",
+        value=f"IF(category_payments > 0, {spent}, NULL)",
+        restarts=["computed_at"],
+    )
+    baselines = fill_defaults(feeds[BASELINES])
+    adopted = baselines.selectExpr(
+        "customer_id", "seq AS adopted_seq", *(n for n in _FROM_BASELINE if n not in events.columns)
+    )
+    counterparts = baselines.selectExpr("customer_id", "seq AS counterparts_seq", "counterparts")
+    complete = events.join(adopted, ["customer_id", "adopted_seq"], "left").join(
+        counterparts, ["customer_id", "counterparts_seq"], "left"
+    )
+    return extend(complete, full_profile=_profile_object())
