@@ -53,6 +53,11 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def unnest(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values of a struct column as rows of their own."""
+    return rows.where(f"{column} IS NOT NULL").selectExpr(f"{column}.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where a frame lacks a column."""
     stacked, *others = frames

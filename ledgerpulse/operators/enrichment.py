@@ -39,7 +39,11 @@ class Policy:
 
     def apply(self, profiles: DataFrame) -> DataFrame:
         """Detect, score and decide events that carry ``DECISION_PARTS``. Nothing is shuffled."""
-        scored = score_events(detect_patterns(profiles, self.thresholds), self.scorer)
+        return self.respond(detect_patterns(profiles, self.thresholds))
+
+    def respond(self, detected: DataFrame) -> DataFrame:
+        """Score and decide events that already have their ``patterns``."""
+        scored = score_events(detected, self.scorer)
         return decide(scored, decide_on_scorer_failure=self.decide_on_scorer_failure)
 
 

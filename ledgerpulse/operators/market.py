@@ -15,7 +15,7 @@ from ledgerpulse.functions.times import DAY_MS
 from ledgerpulse.operators.running import (
     Feature,
     accumulate,
-    closing_state,
+    close_run,
     largest,
     latest,
     summaries,
@@ -50,26 +50,28 @@ _READINGS = Feature(
 )
 
 
-def _apply_ticks(ticks: DataFrame, state: DataFrame | None, scratch: Scratch | None) -> DataFrame:
-    rows = extend(
+def _in_arrival_order(ticks: DataFrame) -> DataFrame:
+    return extend(
         ticks.where("metric_name IS NOT NULL"),
         **{MARKET_KEY: "'global'"},
         tick="unix_micros(record_ts)",
         recorded_ms="coalesce(unix_millis(recorded_at), 0)",
     )
-    rows = rows if state is None else union_all([rows, state])
-    return accumulate(rows, [_READINGS], plan_slices(rows, MARKET_KEY, scratch))
 
 
 def market_context(ticks: DataFrame) -> DataFrame:
     """One row per accepted tick, with the context after it. All numbers start at 0."""
-    accepted = _apply_ticks(ticks, None, None).where("accepted")
+    rows = _in_arrival_order(ticks)
+    accepted = accumulate(rows, [_READINGS], plan_slices(rows, MARKET_KEY)).where("accepted")
     return accepted.select("seq", "record_ts", "updated_ms", *_READINGS.derived)
 
 
 def advance_context(state: DataFrame | None, ticks: DataFrame, scratch: Scratch) -> DataFrame:
     """The state to store once new ``ticks`` have been applied to the stored ``state``."""
-    return closing_state(_apply_ticks(ticks, state, scratch), [_READINGS], MARKET_KEY)
+    rows = union_all([_in_arrival_order(ticks), *([] if state is None else [state])])
+    slicing = plan_slices(rows, MARKET_KEY, scratch)
+    _, advanced = close_run(accumulate(rows, [_READINGS], slicing), [_READINGS], slicing)
+    return advanced
 
 
 def current_context(state: DataFrame) -> DataFrame:

@@ -258,14 +258,18 @@ def parts_for(rules: Sequence[Rule] = ALL_RULES) -> tuple[Part, ...]:
     return (baseline.ADOPTION, *(part for rule in rules for part in rule.parts))
 
 
+def patterns_sql(thresholds: Thresholds, rules: Sequence[Rule] = ALL_RULES) -> str:
+    """The texts of all rules that fire on an event; empty, never null, if none does."""
+    return f"concat({', '.join(rule.patterns(thresholds) for rule in rules)})"
+
+
 def detect_patterns(
     profiles: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     rules: Sequence[Rule] = ALL_RULES,
 ) -> DataFrame:
-    """Add ``patterns``, the texts of all rules that fire; empty, never null, if none does."""
-    found = ", ".join(rule.patterns(thresholds) for rule in rules)
-    return extend(profiles, patterns=f"concat({found})")
+    """Add the array ``patterns`` to events that carry ``parts_for(rules)``."""
+    return extend(profiles, patterns=patterns_sql(thresholds, rules))
 
 
 def alerts(

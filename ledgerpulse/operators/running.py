@@ -7,7 +7,7 @@ Every aggregate here is associative: its value after some rows can stand in for
 history may begin with a *carried* row that holds such values. This one idea gives both
 
 * skew safety: each slice of a heavy key opens with carried rows for the slices before it;
-* incremental runs: ``closing_state`` gives the carried rows with which the next run begins.
+* incremental runs: ``close_run`` gives the carried rows with which the next run begins.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ class Feature:
     @cached_property
     def depth(self) -> int:
         """How many windows must run, one after another, to compute this feature."""
-        return max((need.depth for need in self.needs), default=0) + bool(self.running)
+        return max((need.depth + bool(self.running) for need in self.needs), default=1)
 
 
 def with_needs(features: Iterable[Feature]) -> list[Feature]:
@@ -132,27 +132,47 @@ def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -
     return result.where(f"tick >= {_SAVED_STATE_TICK}") if openings else result
 
 
-def closing_state(accumulated: DataFrame, features: Iterable[Feature], key: str) -> DataFrame:
-    """Carried rows that stand in for all of ``accumulated``.
+def close_run(
+    accumulated: DataFrame, features: Iterable[Feature], slicing: Slicing, output: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Compute ``accumulated`` once; return the SQL column ``output`` and the final state.
 
-    Each key gets one *summary* row, whose ``carried`` struct holds its final columns, and one row
-    for every ``per`` group worth keeping. Put them before later rows to continue the histories.
+    The state is the carried rows that stand in for all these rows: per key a *summary* with its
+    final columns, and a row for every ``per`` group worth keeping. Put it before later rows to
+    continue the histories.
     """
-    features = with_needs(features)
-    columns = [name for f in features if not f.per for name in (*f.running, *f.derived)]
-    summaries = _last_rows(accumulated, [key], columns)
-    state = [_as_carried(summaries, key, columns, _SAVED_STATE_TICK, "0L")]
-    for offset, feature in enumerate((f for f in features if f.per), start=1):
-        groups = _last_rows(accumulated, [key, *feature.per], feature.running)
-        kept = groups.join(summaries, key).where(feature.keep)
-        spread = f"xxhash64({', '.join(feature.per)})"
-        columns = [*feature.per, *feature.running]
-        state.append(_as_carried(kept, key, columns, _SAVED_STATE_TICK + offset, spread))
-    return union_all(state)
+    features, key = with_needs(features), slicing.key
+    grouped = [feature for feature in features if feature.per]
+    summary = [name for f in features if not f.per for name in (*f.running, *f.derived)]
+    scopes = [([], summary), *((list(f.per), list(f.running)) for f in grouped)]
+    ends = (
+        f"IF({_ends(per)}, struct({', '.join(per + columns)}), NULL) AS {_ends(per)}"
+        for per, columns in scopes
+    )
+    stored = slicing.scratch.save(
+        accumulated.selectExpr(*slicing.partition, f"{output or 'int(NULL)'} AS output", *ends)
+    )
+
+    def final_rows(per: list[str]) -> DataFrame:
+        rows = stored.selectExpr(*slicing.partition, f"{_ends(per)} AS carried")
+        rows = rows.where("carried IS NOT NULL")
+        if slicing.is_cut:
+            groups = rows.groupBy(key, *(f"carried.{name}" for name in per))
+            rows = groups.agg(*named(carried="max_by(carried, coalesce(slice, 0))"))
+        return rows.select(key, "carried", "carried.*")
+
+    last = final_rows([])
+    state = [last.selectExpr(key, f"{_SAVED_STATE_TICK}L AS tick", "0L AS seq", "carried")]
+    for offset, feature in enumerate(grouped, start=1):
+        kept = final_rows(list(feature.per)).join(last.drop("carried"), key).where(feature.keep)
+        # Distinct numbers let the many groups of a heavy key be cut into slices.
+        spread = f"xxhash64({', '.join(feature.per)}) AS seq"
+        state.append(kept.selectExpr(key, f"{_SAVED_STATE_TICK + offset}L AS tick", spread, "carried"))
+    return stored.select("output"), union_all(state)
 
 
 def summaries(state: DataFrame, key: str) -> DataFrame:
-    """One flat row per key from ``closing_state``."""
+    """One flat row per key from the state that ``close_run`` gave."""
     return state.where(f"tick = {_SAVED_STATE_TICK}").select(key, "carried.*")
 
 
@@ -160,6 +180,11 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
 
 
+def _ends(per: Iterable[str]) -> str:
+    """The column that marks the last row of a slice, or of each ``per`` group within it."""
+    return "_".join(["ends", *per, "group"])
+
+
 def _steps(features: list[Feature]) -> list[list[Feature]]:
     """Group features that can share a window operator.
 
@@ -188,14 +213,20 @@ def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slic
     # which restart and windows which do not can share one sort.
     counters = dict.fromkeys(name for step in steps for f in step for name in f.restarts)
     known: list[str] = []
+    flagged: set[str] = set()
     rows = rows.repartition(*slicing.partition)
     for step in steps:
+        per = step[0].per
+        rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
+        group = [*slicing.partition, *per]
+        whole_order = [*([] if per else known), "tick", "seq"]
         running, derived = {}, {}
+        if _ends(per) not in flagged:
+            flagged.add(_ends(per))
+            running[_ends(per)] = f"lead(tick) OVER ({_window(group, whole_order)}) IS NULL"
         for feature in step:
-            rows = extend(rows, **{n: own_or_carried(n, sql) for n, sql in feature.per.items()})
-            partition = [*slicing.partition, *feature.per, *feature.restarts]
-            periods = [] if feature.per else [name for name in known if name not in partition]
-            order = [*periods, "tick", "seq"]
+            partition = [*group, *feature.restarts]
+            order = [name for name in whole_order if name not in partition]
             for name, aggregate in feature.running.items():
                 value = own_or_carried(name, aggregate.value)
                 running[name] = aggregate.over(value, partition, order)
@@ -206,29 +237,18 @@ def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slic
     return rows
 
 
-def _last_rows(rows: DataFrame, group: Sequence[str], columns: Iterable[str]) -> DataFrame:
-    last = f"max_by(struct({', '.join(columns)}), {POSITION})"
-    return rows.groupBy(*group).agg(*named(last_row=last)).select(*group, "last_row.*")
-
-
-def _as_carried(rows: DataFrame, key: str, columns: list[str], tick: int, seq: str) -> DataFrame:
-    carried = f"struct({', '.join(columns)}) AS carried"
-    return rows.selectExpr(key, f"{tick}L AS tick", f"{seq} AS seq", carried)
-
-
 def _slice_openings(local: DataFrame, step: list[Feature], index: int, key: str) -> DataFrame:
     """Run one step's aggregates over the slices' own end values, and hand each to the next slice."""
     per = list(step[0].per)
-    columns = dict.fromkeys(name for f in step for name in (*f.running, *f.restarts))
-    ends = _last_rows(local, [key, "slice", *per], columns)
     carried = {name: name for name in per}
     for feature in step:
         for name, aggregate in feature.running.items():
             carried[name] = aggregate.over(name, [key, *per, *feature.restarts], ["slice"])
-    return ends.selectExpr(
+    openings = local.where(_ends(per)).selectExpr(
         key,
         f"lead(slice) OVER ({_window([key, *per], ['slice'])}) AS slice",
         f"{_SLICE_OPENING_TICK + index}L AS tick",
         "0L AS seq",
         f"{struct(carried)} AS carried",
-    ).where("slice IS NOT NULL")
+    )
+    return openings.where("slice IS NOT NULL")

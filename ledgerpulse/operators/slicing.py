@@ -25,6 +25,8 @@ POSITION = "struct(tick, seq)"
 
 # A key is left whole until it fills this many slices, because slicing costs extra passes.
 _SLICES_WORTH_CUTTING = 3
+# Input files that hold no more than that at about this size per row are not even sampled.
+_STORED_ROW_BYTES = 100
 _SAMPLES_PER_SLICE = 32
 # Slices grow beyond the configured size rather than exceed about this number in all.
 _MAX_SLICES = 250_000
@@ -87,14 +89,23 @@ class Slicing:
         return self.scratch.save(rows) if self.is_cut else rows
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``. Spark reports a huge number where it cannot tell."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+
+
 def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Slicing:
     """Find the keys that are too heavy for one task, and choose their cuts.
 
-    Without heavy keys this costs one sampled scan of the key column.
+    Without heavy keys this costs at most one sampled scan of the key column.
     """
     spark = rows.sparkSession
     scratch = scratch or Scratch(spark)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if _input_bytes(rows) <= slice_rows * _SLICES_WORTH_CUTTING * _STORED_ROW_BYTES:
+        return Slicing(key, scratch)
+
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     heavy = (
         rows.select(key)

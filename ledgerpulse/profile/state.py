@@ -11,18 +11,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.functions.sql import extend, union_all
+from ledgerpulse.functions.sql import extend, union_all, unnest
 from ledgerpulse.operators.cards import current_cards
-from ledgerpulse.operators.running import closing_state, summaries
-from ledgerpulse.operators.timeline import positions
-from ledgerpulse.profile.build import Part, profile_history
-from ledgerpulse.sinks.folders import Scratch, cached
+from ledgerpulse.operators.running import close_run, summaries
+from ledgerpulse.operators.slicing import Slicing
+from ledgerpulse.operators.timeline import arrivals, changes_profile, positions
+from ledgerpulse.profile.build import Part, history_rows, profile_history
+from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
-from ledgerpulse.sources.schemas import CARDS, CUSTOMER_FEEDS, Feeds
+from ledgerpulse.sources.schemas import CARDS, CUSTOMER_FEEDS, MASTER_FEEDS, Feeds
 
 _BEFORE_ANY_ROW = "timestamp'0001-01-01T00:00:00Z'"
 
 
+@history_rows(*MASTER_FEEDS)
+def _ignored_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+    """Master rows that change nothing still make their customer known."""
+    return union_all(
+        arrivals(feeds[feed].where(f"({changes_profile(feed)}) IS NOT TRUE"), feed.kind)
+        for feed in MASTER_FEEDS
+    )
+
+
 class ProfileStore:
     """The saved state of ``parts`` for every customer seen so far. It never expires.
 
@@ -32,16 +42,21 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, path: str, parts: Sequence[Part]):
         self._spark = spark
-        self._parts = parts
+        self._parts = (*parts, Part(reads=(_ignored_rows,)))
         self._table = KeyedTable(spark, path, ["customer_id"])
 
     def advance(
-        self, feeds: Feeds, run_id: str, emit: Callable[[DataFrame], None] | None = None
+        self,
+        feeds: Feeds,
+        run_id: str,
+        columns: Sequence[str] = (),
+        emit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Apply new rows, after all rows applied before, unless ``run_id`` was already applied.
 
-        ``emit`` gets the new events with their profiles before the state is committed. If the run
-        stops in between, repeating it emits the same events again, so ``emit`` must be idempotent.
+        ``emit`` gets the new events, as the SQL ``columns`` over their profiles, before the state is
+        committed. If the run stops in between, repeating it emits them again, so ``emit`` must be
+        idempotent.
         """
         if self._table.has_applied(run_id):
             return
@@ -51,16 +66,16 @@ class ProfileStore:
             if (stored := self._table.read(only=positions(feeds, CUSTOMER_FEEDS))) is not None:
                 saved = scratch.save(stored)
                 carried = saved.where("carried IS NOT NULL").drop("card")
-                cards = saved.where("card IS NOT NULL").select("card.*")
+                cards = unnest(saved, "card")
                 feeds[CARDS] = union_all([feeds[CARDS], extend(cards, record_ts=_BEFORE_ANY_ROW)])
 
-            history, _ = profile_history(feeds, self._parts, carried, scratch)
-            with cached(history.drop("carried")) as history:
-                if emit is not None:
-                    emit(history.where("is_event"))
-                cards = current_cards(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
-                state = union_all([closing_state(history, self._parts, "customer_id"), cards])
-                self._table.upsert(state, run_id)
+            history, slicing = profile_history(feeds, self._parts, carried, scratch)
+            event = f"IF(is_event, struct({', '.join(columns)}), NULL)" if columns else None
+            events, state = close_run(history, self._parts, slicing, event)
+            if emit is not None:
+                emit(unnest(events, "output"))
+            cards = current_cards(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
+            self._table.upsert(union_all([state, cards]), run_id)
 
     def last_run_id(self) -> str | None:
         """The ``run_id`` of the last completed ``advance``."""

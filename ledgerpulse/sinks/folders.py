@@ -107,7 +107,7 @@ class Scratch:
         while self._folders:
             self._folders.pop().discard()
 
-    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. The copy lasts until the ``with`` block or the application ends."""
         self._folders.append(scratch_folder(self._spark, "scratch"))
-        return write_table(rows, self._folders[-1].path, *partition_by)
+        return write_table(rows, self._folders[-1].path)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerpulse.sinks.folders import cached
+from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
 from ledgerpulse.sources import cdc
+from ledgerpulse.sources.schemas import Feed, Feeds
 
 BatchFunction = Callable[[DataFrame, str], None]
 
@@ -36,12 +37,15 @@ def start_batches(
     return checkpointed(stream, checkpoint, interval).foreachBatch(on_batch).start()
 
 
-def unwrapping(apply_records: BatchFunction, quarantine: str) -> BatchFunction:
-    """Adapt a function of unwrapped records to raw ones, sending rejects to ``quarantine``."""
+def decoding(
+    feeds: Sequence[Feed], apply_feeds: Callable[[Feeds, str], None], quarantine: str
+) -> BatchFunction:
+    """Adapt a function of decoded ``feeds`` to raw records, sending rejects to ``quarantine``."""
 
     def apply_raw(raw: DataFrame, run_id: str) -> None:
-        with cached(cdc.unwrap(raw)) as records:
-            FolderSink(quarantine).write(cdc.rejected(records), run_id)
-            apply_records(records, run_id)
+        with Scratch(raw.sparkSession) as scratch:
+            tables, rejects = cdc.decode_all(raw, feeds, scratch)
+            FolderSink(quarantine).write(rejects, run_id)
+            apply_feeds(tables, run_id)
 
     return apply_raw

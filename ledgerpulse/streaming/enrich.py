@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS, DECISION_PARTS, Policy
-from ledgerpulse.operators.messages import decision_messages
-from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds
+from ledgerpulse.operators.messages import MESSAGE_INPUTS, decision_messages
+from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds, patterns_sql
 from ledgerpulse.profile.snapshot import SNAPSHOT_PARTS
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.scoring.events import Scorer
 from ledgerpulse.sinks.messages import FolderSink, Sink
-from ledgerpulse.sources import cdc
-from ledgerpulse.sources.schemas import ALL_FEEDS, CUSTOMER_FEEDS
+from ledgerpulse.sources.schemas import ALL_FEEDS, CUSTOMER_FEEDS, Feeds
 from ledgerpulse.sources.topics import TopicSource, as_source
-from ledgerpulse.streaming.batches import start_batches, unwrapping
+from ledgerpulse.streaming.batches import decoding, start_batches
 
 
 def start_enrichment(
@@ -38,13 +37,15 @@ def start_enrichment(
     policy = Policy(thresholds, scorer, decide_on_scorer_failure)
     destination = sink or FolderSink(f"{output}/decisions")
     store = ProfileStore(spark, f"{checkpoint}/profiles", (*SNAPSHOT_PARTS, *DECISION_PARTS))
+    columns = ("seq", *MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
 
-    def apply_records(records: DataFrame, run_id: str) -> None:
+    def apply_feeds(feeds: Feeds, run_id: str) -> None:
         def publish(events: DataFrame) -> None:
-            messages = decision_messages(policy.apply(events))
+            messages = decision_messages(policy.respond(events))
             destination.write(messages.select(*DECISION_COLUMNS, "msg_key", "message"), run_id)
 
-        store.advance(cdc.decode_feeds(records, CUSTOMER_FEEDS), run_id, publish)
+        store.advance(feeds, run_id, columns, publish)
 
     raw = as_source(source).subscribe(spark, ALL_FEEDS, checkpoint)
-    return start_batches(raw, unwrapping(apply_records, f"{output}/quarantine"), checkpoint, interval)
+    apply_batch = decoding(CUSTOMER_FEEDS, apply_feeds, f"{output}/quarantine")
+    return start_batches(raw, apply_batch, checkpoint, interval)

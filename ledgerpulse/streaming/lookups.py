@@ -19,11 +19,10 @@ from ledgerpulse.operators.spending import (
 from ledgerpulse.plans.baselines import baseline_table, merge_baselines
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
-from ledgerpulse.sources import cdc
 from ledgerpulse.sources.landed import stream_landed
-from ledgerpulse.sources.schemas import BASELINES, CARDS, MARKET_DATA, TRANSACTIONS
+from ledgerpulse.sources.schemas import BASELINES, CARDS, MARKET_DATA, TRANSACTIONS, Feeds
 from ledgerpulse.sources.topics import TopicSource, as_source
-from ledgerpulse.streaming.batches import start_batches, unwrapping
+from ledgerpulse.streaming.batches import decoding, start_batches
 
 
 def start_baseline_cache(
@@ -37,11 +36,12 @@ def start_baseline_cache(
     """Keep the ``baseline_table`` at ``table``. Rejected records go to ``table/quarantine``."""
     baselines = baseline_table(spark, table)
 
-    def apply_records(records: DataFrame, run_id: str) -> None:
-        merge_baselines(baselines, cdc.decode(records, BASELINES), run_id)
+    def apply_feeds(feeds: Feeds, run_id: str) -> None:
+        merge_baselines(baselines, feeds[BASELINES], run_id)
 
     raw = as_source(source).subscribe(spark, [BASELINES], checkpoint)
-    return start_batches(raw, unwrapping(apply_records, f"{table}/quarantine"), checkpoint, interval)
+    apply_batch = decoding([BASELINES], apply_feeds, f"{table}/quarantine")
+    return start_batches(raw, apply_batch, checkpoint, interval)
 
 
 def market_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -60,13 +60,13 @@ def start_market_context(
     """Keep the ``market_table`` at ``table``. Rejected records go to ``table/quarantine``."""
     market = market_table(spark, table)
 
-    def apply_records(records: DataFrame, run_id: str) -> None:
+    def apply_feeds(feeds: Feeds, run_id: str) -> None:
         with Scratch(spark) as scratch:
-            ticks = cdc.decode(records, MARKET_DATA)
-            market.upsert(advance_context(market.read(), ticks, scratch), run_id)
+            market.upsert(advance_context(market.read(), feeds[MARKET_DATA], scratch), run_id)
 
     raw = as_source(source).subscribe(spark, [MARKET_DATA], checkpoint)
-    return start_batches(raw, unwrapping(apply_records, f"{table}/quarantine"), checkpoint, interval)
+    apply_batch = decoding([MARKET_DATA], apply_feeds, f"{table}/quarantine")
+    return start_batches(raw, apply_batch, checkpoint, interval)
 
 
 def card_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerpulse.functions.sql import union_all
+from ledgerpulse.functions.sql import union_all, unnest
 from ledgerpulse.profile.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_PARTS
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.sinks.folders import Scratch
@@ -33,21 +33,16 @@ def start_profiles(
 
     def apply_batch(rows: DataFrame, run_id: str) -> None:
         def append(events: DataFrame) -> None:
-            FolderSink(output).write(events.select(*SNAPSHOT_COLUMNS), run_id)
+            FolderSink(output).write(events, run_id)
 
-        # Stored by feed, so that each part of the profile reads just its own rows and columns.
+        # Stored with a column per feed, so that each part of the profile scans only what it needs.
         with Scratch(spark) as scratch:
-            batch = scratch.save(rows, "kind")
-            feeds = {
-                feed: batch.where(f"kind = '{feed.kind}'").select(f"{feed.table}.*")
-                for feed in CUSTOMER_FEEDS
-            }
-            store.advance(feeds, run_id, append)
+            batch = scratch.save(rows)
+            feeds = {feed: unnest(batch, feed.table) for feed in CUSTOMER_FEEDS}
+            store.advance(feeds, run_id, SNAPSHOT_COLUMNS, append)
 
     tagged = union_all(
-        stream_landed(spark, input_dir, feed, max_files).selectExpr(
-            f"'{feed.kind}' AS kind", f"struct(*) AS {feed.table}"
-        )
+        stream_landed(spark, input_dir, feed, max_files).selectExpr(f"struct(*) AS {feed.table}")
         for feed in CUSTOMER_FEEDS
     )
     return start_batches(tagged, apply_batch, checkpoint, interval)
