@@ -40,32 +40,42 @@ def spending_mix(transactions: DataFrame) -> DataFrame:
 def peer_groups(transactions: DataFrame, output: str, groups: int = PEER_GROUPS) -> DataFrame:
     """Each spending customer's ``cluster`` and their ``distance`` from its centre.
 
-    The centres, each the mean of its members' shares, are written to ``output/centres``.
+    Writes these ``members`` and the ``centres``, each the mean of its members' shares, under
+    ``output``.
     """
-    mixes = Scratch(transactions.sparkSession).save(spending_mix(transactions))
+    with Scratch(transactions.sparkSession) as scratch:
+        mixes = scratch.save(spending_mix(transactions))
+        categories = _category_list(mixes)
+        shares = f"transform({categories}, name -> coalesce(spent[name], 0) / double(outflow))"
+        members = _cluster(extend(mixes, shares=shares).drop("spent"), groups)
+        centres = write_table(extend(_means(members), categories=categories), f"{output}/centres")
+        squares = "zip_with(shares, centre, (own, mean) -> (own - mean) * (own - mean))"
+        # The broadcast is one row per group, each at most MAX_CATEGORIES wide.
+        placed = members.join(F.broadcast(centres), "cluster").selectExpr(
+            "customer_id",
+            "outflow",
+            "cluster",
+            f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+        )
+        return write_table(placed, f"{output}/members")
+
+
+def _category_list(mixes: DataFrame) -> str:
+    """The sorted categories in use, as a SQL array."""
     found = mixes.selectExpr("explode(map_keys(spent))").distinct().head(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"More than {MAX_CATEGORIES} merchant categories; they should be codes")
-    categories = f"CAST({array(sorted(literal(name) for (name,) in found))} AS array<string>)"
-    shares = f"transform({categories}, name -> coalesce(spent[name], 0) / double(outflow))"
-    members = _cluster(extend(mixes, shares=shares).drop("spent"), groups)
+    return f"CAST({array(literal(name) for (name,) in sorted(found))} AS array<string>)"
 
-    means = (
+
+def _means(members: DataFrame) -> DataFrame:
+    return (
         members.selectExpr("cluster", "posexplode(shares) AS (place, share)")
         .groupBy("cluster", "place")
         .agg(*named(share="avg(share)"))
         .groupBy("cluster")
         .agg(*named(centre="sort_array(collect_list(struct(place, share))).share"))
     )
-    centres = write_table(extend(means, categories=categories), f"{output}/centres")
-    squares = "zip_with(shares, centre, (own, mean) -> (own - mean) * (own - mean))"
-    # One row per group, each at most MAX_CATEGORIES wide.
-    return members.join(F.broadcast(centres), "cluster").selectExpr(
-        "customer_id",
-        "outflow",
-        "cluster",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
-    )
 
 
 def _cluster(customers: DataFrame, groups: int) -> DataFrame:

@@ -34,23 +34,20 @@ def effective_snapshots(transactions: DataFrame, accounts: DataFrame, slicing: S
             ),
         ]
     )
-    snapshots = slicing.settle(
+    used_up_at = f"CAST(flow - snapshot AS {MONEY_TOTAL}) AS used_up_at"
+    snapshots = (
         accumulate(rows, [_FLOW], slicing)
         .where("snapshot IS NOT NULL")
-        .selectExpr(
-            *slicing.partition,
-            "tick",
-            "seq",
-            "snapshot",
-            "flow",
-            f"CAST(flow - snapshot AS {MONEY_TOTAL}) AS used_up_at",
-        )
+        .selectExpr("customer_id", "tick", "seq", "snapshot", "flow", used_up_at)
     )
+    if slicing.is_cut:
+        snapshots = slicing.scratch.save(snapshots)
+        slicing = slicing.narrowed_to(snapshots)
     if not slicing.is_cut:
         return _walk_chains(snapshots)
-    return _walk_chains(snapshots.where("slice IS NULL")).unionByName(
-        _jump_chains(snapshots.where("slice IS NOT NULL").drop("slice"), slicing)
-    )
+    light = snapshots.join(slicing.cuts.table, "customer_id", "left_anti")
+    heavy = snapshots.join(slicing.cuts.table, "customer_id", "left_semi")
+    return _walk_chains(light).unionByName(_jump_chains(heavy, slicing))
 
 
 def _walk_chains(snapshots: DataFrame) -> DataFrame:

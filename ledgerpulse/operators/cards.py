@@ -80,7 +80,9 @@ def wallets(cards: DataFrame, slicing: Slicing, which: str, columns: tuple[str,
 
     ``cards`` is an array of structs with the given columns, sorted by them.
     """
-    states = _completed(accumulate(card_updates(cards), [_CARD_COUNT], slicing)).selectExpr(
+    updates = card_updates(cards)
+    slicing = slicing.narrowed_to(updates)
+    states = _completed(accumulate(updates, [_CARD_COUNT], slicing)).selectExpr(
         *slicing.partition,
         "tick",
         "seq",

@@ -31,9 +31,9 @@ def with_holdings(
         *group, "tick", "seq", f"{item} AS item", f"{value} AS value", f"struct({others}) AS change"
     )
     if slicing.is_cut:
-        rows = slicing.settle(rows)
+        rows = slicing.scratch.save(rows)
         held = _held_when_slices_open(rows, [slicing.key, *restarts])
-        rows = union_all([rows, held]).repartition(*slicing.partition)
+        rows = slicing.distribute(union_all([rows, held]))
 
     partition = f"PARTITION BY {', '.join(group)}"
     in_order = f"{partition} ORDER BY tick, seq ROWS BETWEEN UNBOUNDED PRECEDING AND"

@@ -12,6 +12,7 @@ history may begin with a *carried* row that holds such values. This one idea giv
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -19,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import array, extend, named, struct, union_all
-from ledgerpulse.operators.slicing import POSITION, Slicing
+from ledgerpulse.operators.slicing import Slicing
 
 # Carried rows sort before all real ones: first those that open a slice, then saved state.
 _SLICE_OPENING_TICK = -(2**62) - 2_000
@@ -102,6 +103,12 @@ class Feature:
         """How many windows must run, one after another, to compute this feature."""
         return max((need.depth + bool(self.running) for need in self.needs), default=1)
 
+    @property
+    def words(self) -> list[str]:
+        """Every name in the expressions that are evaluated after the shuffle."""
+        values = (aggregate.value for aggregate in self.running.values())
+        return re.findall(r"\w+", " ".join([*values, *self.derived.values(), *self.per.values()]))
+
 
 def with_needs(features: Iterable[Feature]) -> list[Feature]:
     """``features`` and all they depend on, each once and after its dependencies."""
@@ -124,6 +131,8 @@ def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -
     openings: list[DataFrame] = []
     if slicing.is_cut:
         heavy_rows = slicing.assign(rows, heavy_only=True)
+        if len(steps) > 2:
+            heavy_rows = _stored_in_order(heavy_rows, features, slicing)
         for index, step in enumerate(steps):
             local = _run_steps([heavy_rows, *openings], steps[: index + 1], slicing)
             openings.append(slicing.scratch.save(_slice_openings(local, step, index, slicing.key)))
@@ -214,7 +223,7 @@ def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slic
     counters = dict.fromkeys(name for step in steps for f in step for name in f.restarts)
     known: list[str] = []
     flagged: set[str] = set()
-    rows = rows.repartition(*slicing.partition)
+    rows = slicing.distribute(rows)
     for step in steps:
         per = step[0].per
         rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
@@ -237,6 +246,14 @@ def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slic
     return rows
 
 
+def _stored_in_order(rows: DataFrame, features: list[Feature], slicing: Slicing) -> DataFrame:
+    """Store the columns that ``features`` mention, so that later passes neither search nor sort."""
+    mentioned = {word for feature in features for word in feature.words}
+    order = [*slicing.partition, "tick", "seq"]
+    narrow = rows.select([name for name in rows.columns if name in {*order, "carried", *mentioned}])
+    return slicing.scratch.save(slicing.distribute(narrow).sortWithinPartitions(order))
+
+
 def _slice_openings(local: DataFrame, step: list[Feature], index: int, key: str) -> DataFrame:
     """Run one step's aggregates over the slices' own end values, and hand each to the next slice."""
     per = list(step[0].per)

@@ -16,35 +16,55 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.functions.sql import extend, named
+from ledgerpulse.functions.sql import extend, named, one_of
 from ledgerpulse.sinks.folders import Scratch
 
 SLICE_ROWS_SETTING = "spark.ledgerpulse.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 POSITION = "struct(tick, seq)"
 
-# A key is left whole until it fills this many slices, because slicing costs extra passes.
-_SLICES_WORTH_CUTTING = 3
-# Input files that hold no more than that at about this size per row are not even sampled.
-_STORED_ROW_BYTES = 100
+# Slicing costs extra passes, so a key is cut only if it would hold up its stage: if it has more
+# than one core's share of all rows. Measured in slices, that limit always lies between these two.
+_NEVER_CUT_BELOW, _ALWAYS_CUT_ABOVE = 4, 10
+# Input too small to hold a heavy key, at about this many bytes a row, is not even sampled.
+_STORED_ROW_BYTES = 60
 _SAMPLES_PER_SLICE = 32
+_SLICES_PER_TASK = 1.5
 # Slices grow beyond the configured size rather than exceed about this number in all.
 _MAX_SLICES = 250_000
-# Cuts are about 16 bytes each; more than this are joined by shuffle instead of broadcast.
+# Cuts take 16 bytes each; more than this many are joined by shuffle instead of broadcast.
 _MAX_BROADCAST_CUTS = 500_000
-_SEARCH_FAN_OUT = 32
+# Up to this many heavy keys are named in a filter, which reaches the file scans.
+_MAX_LISTED_KEYS = 100
+
+_SEARCH_FAN_OUT = 64
+# How many of up to 63 sorted cuts lie at or before the row, by binary search; null without cuts.
+_CUTS_PASSED = """IF(cut_ticks IS NULL, NULL, aggregate(array(32, 16, 8, 4, 2, 1), 0, (n, step) ->
+    IF(get(cut_ticks, n + step - 1) < tick
+       OR (get(cut_ticks, n + step - 1) = tick AND get(cut_seqs, n + step - 1) <= seq),
+       n + step, n)))"""
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Per heavy key, the position ``start`` of each slice ``number``. Slice 0 has no lower end."""
+
+    table: DataFrame
+    count: int
+    most_per_key: int
+    few_keys: tuple[str, ...] | None
+    """The heavy keys, if there are few enough to list."""
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the histories of the heavy values of ``key`` are cut, if there are any."""
+    """How rows are spread over tasks, so that each history or slice stays together and in order."""
 
     key: str
     scratch: Scratch
-    cuts: DataFrame | None = None
-    """Per heavy key, the position ``start`` of each slice ``number``; slice 0 has no lower end."""
-    most_slices: int = 1
-    broadcast: bool = False
+    tasks: int | None = None
+    """How many tasks the rows call for; left to Spark if the input is small."""
+    cuts: Cuts | None = None
 
     @property
     def is_cut(self) -> bool:
@@ -55,77 +75,104 @@ class Slicing:
         """Columns whose groups are small enough for one task."""
         return [self.key, "slice"] if self.is_cut else [self.key]
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by ``partition``.
+
+        Spark would size tasks by compressed bytes, but rows grow severalfold as windows add state
+        to them. Sizing by rows keeps the chained sorts and windows of a task in memory.
+        """
+        return rows.repartition(*([self.tasks] if self.tasks else []), *self.partition)
+
     def assign(self, rows: DataFrame, *, heavy_only: bool = False) -> DataFrame:
         """Add each row's ``slice``, which is null for keys that stay whole.
 
-        The cuts are searched as a shallow tree, one join per level, so that a row is compared with
+        The cuts are searched as a shallow tree, one join per level, so that no row meets more than
         a few dozen of them however many there are.
         """
         if self.cuts is None:
             return rows
+        if heavy_only and self.cuts.few_keys:
+            rows = rows.where(one_of(self.key, self.cuts.few_keys))
         span = 1
-        while span * _SEARCH_FAN_OUT < self.most_slices:
+        while span * _SEARCH_FAN_OUT < self.cuts.most_per_key:
             span *= _SEARCH_FAN_OUT
         rows = extend(rows, slice="0")
         while span:
-            offset = f"number % {span * _SEARCH_FAN_OUT}"
-            branches = (
-                self.cuts.where(f"number % {span} = 0")
-                .groupBy(self.key, *named(slice=f"number - {offset}"))
-                .agg(*named(starts=f"collect_list(IF({offset} > 0, start, NULL))"))
-            )
-            rows = rows.join(
-                F.broadcast(branches) if self.broadcast else branches,
-                self.partition,
-                "inner" if heavy_only else "left",
-            )
-            passed = "filter(starts, s -> s.tick < tick OR (s.tick = tick AND s.seq <= seq))"
-            rows = extend(rows, slice=f"slice + {span} * array_size({passed})").drop("starts")
+            rows = rows.join(self._branches(span), self.partition, "inner" if heavy_only else "left")
+            rows = extend(rows, slice=f"slice + {span} * {_CUTS_PASSED}")
+            rows = rows.drop("cut_ticks", "cut_seqs")
             span //= _SEARCH_FAN_OUT
         return rows
 
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Store derived rows if slicing's extra passes would otherwise derive them again."""
-        return self.scratch.save(rows) if self.is_cut else rows
-
+    def narrowed_to(self, rows: DataFrame) -> Slicing:
+        """The slicing for a part of the rows, in which a heavy key may well be light."""
+        return plan_slices(rows, self.key, self.scratch) if self.is_cut else self
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind ``rows``. Spark reports a huge number where it cannot tell."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    def _branches(self, span: int) -> DataFrame:
+        """One level of the search tree: every ``span``-th cut, under the first slice of its node."""
+        offset = f"number % {span * _SEARCH_FAN_OUT}"
+        branches = (
+            self.cuts.table.where(f"number % {span} = 0")
+            .groupBy(self.key, *named(slice=f"number - {offset}"))
+            .agg(*named(starts=f"sort_array(collect_list(IF({offset} > 0, start, NULL)))"))
+            .selectExpr(*self.partition, "starts.tick AS cut_ticks", "starts.seq AS cut_seqs")
+        )
+        return F.broadcast(branches) if self.cuts.count <= _MAX_BROADCAST_CUTS else branches
 
 
 def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Slicing:
-    """Find the keys that are too heavy for one task, and choose their cuts.
+    """Size up ``rows`` from a sample, and cut the values of the text ``key`` that are too heavy.
 
-    Without heavy keys this costs at most one sampled scan of the key column.
+    Without heavy keys this costs at most one scan of the key column.
     """
     spark = rows.sparkSession
     scratch = scratch or Scratch(spark)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if _input_bytes(rows) <= slice_rows * _SLICES_WORTH_CUTTING * _STORED_ROW_BYTES:
+    if _input_bytes(rows) <= slice_rows * _NEVER_CUT_BELOW * _STORED_ROW_BYTES:
         return Slicing(key, scratch)
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    heavy = (
+    fraction = samples_per_slice / slice_rows
+    total, largest = (
         rows.select(key)
-        .sample(samples_per_slice / slice_rows, seed=1)
+        .sample(fraction, seed=1)
         .groupBy(key)
         .agg(*named(slices=f"count(*) / {samples_per_slice}"))
-        .where(f"slices > {_SLICES_WORTH_CUTTING}")
+        .selectExpr("coalesce(sum(slices), 0)", "coalesce(max(slices), 0)")
+        .first()
     )
-    (slices_wanted,) = heavy.selectExpr("sum(slices)").first()
-    if slices_wanted is None:
-        return Slicing(key, scratch)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * (int(min(total, _MAX_SLICES) / _SLICES_PER_TASK / cores) + 1)
+    limit = min(max(total / cores, _NEVER_CUT_BELOW), _ALWAYS_CUT_ABOVE)
+    if largest <= limit:
+        return Slicing(key, scratch, tasks)
 
-    fraction = samples_per_slice / slice_rows * min(1.0, _MAX_SLICES / slices_wanted)
-    cuts = scratch.save(
-        rows.selectExpr(key, f"{POSITION} AS start")
-        .sample(fraction, seed=1)
-        .join(heavy, key, "left_semi")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY start) - 1 AS place")
-        .where(f"place % {samples_per_slice} = 0")
+    thinning = min(1.0, _MAX_SLICES / total)
+    sample = rows.selectExpr(key, f"{POSITION} AS start").sample(fraction * thinning, seed=1)
+    cuts = _choose_cuts(sample, key, samples_per_slice, max(limit * thinning, 2), scratch)
+    return Slicing(key, scratch, tasks, cuts)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``. Spark reports a huge number where it cannot tell."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+
+
+def _choose_cuts(
+    sample: DataFrame, key: str, samples_per_slice: int, limit: float, scratch: Scratch
+) -> Cuts | None:
+    """Cut the keys that fill more than ``limit`` slices at evenly spaced samples."""
+    table = scratch.save(
+        sample.selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY {key} ORDER BY start) - 1 AS place",
+            f"count(*) OVER (PARTITION BY {key}) / {samples_per_slice} AS slices",
+        )
+        .where(f"slices > {limit} AND place % {samples_per_slice} = 0")
         .selectExpr(key, f"int(place div {samples_per_slice}) AS number", "start")
     )
-    cut_count, most_slices = cuts.selectExpr("count(*)", "coalesce(max(number), 0) + 1").first()
-    return Slicing(key, scratch, cuts, most_slices, broadcast=cut_count <= _MAX_BROADCAST_CUTS)
+    keys = f"slice(collect_list(IF(number = 0, {key}, NULL)), 1, {_MAX_LISTED_KEYS + 1})"
+    count, most_per_key, some_keys = table.selectExpr("count(*)", "max(number) + 1", keys).first()
+    few_keys = tuple(some_keys) if len(some_keys) <= _MAX_LISTED_KEYS else None
+    return Cuts(table, count, most_per_key, few_keys) if count else None

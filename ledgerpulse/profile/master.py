@@ -44,13 +44,13 @@ def loan_rows(feeds: Feeds, _: Slicing) -> DataFrame:
 def credit_card_rows(feeds: Feeds, slicing: Slicing) -> DataFrame:
     held = wallets(feeds[CARDS], slicing, USABLE_CREDIT_CARD, _CREDIT_CARD_COLUMNS)
     wallet = "struct(cards_seen, cards) AS new_wallet"
-    return slicing.settle(held.selectExpr("customer_id", "tick", "seq", wallet))
+    return held.selectExpr("customer_id", "tick", "seq", wallet)
 
 
 @history_rows(CARDS)
 def all_card_rows(feeds: Feeds, slicing: Slicing) -> DataFrame:
     held = wallets(feeds[CARDS], slicing, "true", CARD_COLUMNS)
-    return slicing.settle(held.selectExpr("customer_id", "tick", "seq", "cards AS new_cards"))
+    return held.selectExpr("customer_id", "tick", "seq", "cards AS new_cards")
 
 
 CRM = Part(

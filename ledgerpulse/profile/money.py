@@ -81,7 +81,7 @@ WEEKLY_COUNTERPARTS = Part(
 
 @history_rows(TRANSACTIONS, ACCOUNTS)
 def snapshot_rows(feeds: Feeds, slicing: Slicing) -> DataFrame:
-    return slicing.settle(effective_snapshots(feeds[TRANSACTIONS], feeds[ACCOUNTS], slicing))
+    return effective_snapshots(feeds[TRANSACTIONS], feeds[ACCOUNTS], slicing)
 
 
 BALANCE = Part(

@@ -11,7 +11,7 @@ from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds, patterns
 from ledgerpulse.profile.snapshot import SNAPSHOT_PARTS
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.scoring.events import Scorer
-from ledgerpulse.sinks.messages import FolderSink, Sink
+from ledgerpulse.sinks.messages import Sink, as_sink
 from ledgerpulse.sources.schemas import ALL_FEEDS, CUSTOMER_FEEDS, Feeds
 from ledgerpulse.sources.topics import TopicSource, as_source
 from ledgerpulse.streaming.batches import decoding, start_batches
@@ -26,7 +26,7 @@ def start_enrichment(
     *,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     decide_on_scorer_failure: bool = False,
-    sink: Sink | None = None,
+    sink: str | Sink | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish decisions to ``sink``, by default the folder ``output/decisions``.
@@ -35,7 +35,7 @@ def start_enrichment(
     baselines, are kept under ``checkpoint``. Market records are validated but change no decision.
     """
     policy = Policy(thresholds, scorer, decide_on_scorer_failure)
-    destination = sink or FolderSink(f"{output}/decisions")
+    destination = as_sink(sink or f"{output}/decisions")
     store = ProfileStore(spark, f"{checkpoint}/profiles", (*SNAPSHOT_PARTS, *DECISION_PARTS))
     columns = ("seq", *MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
 
