@@ -58,9 +58,9 @@ def unnest(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(f"{column} IS NOT NULL").selectExpr(f"{column}.*")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, with nulls where a frame lacks a column."""
-    stacked, *others = frames
+def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
+    """Stack frames by column name, with nulls where a frame lacks a column. None is skipped."""
+    stacked, *others = (frame for frame in frames if frame is not None)
     for other in others:
         stacked = stacked.unionByName(other, allowMissingColumns=True)
     return stacked

@@ -24,16 +24,16 @@ _FLOW = Feature(running={"flow": total("amount", MONEY_TOTAL)})
 _VISITS = Feature(per={"flow_level": "level"}, running={"visits": count("arrives")})
 
 
-def effective_snapshots(transactions: DataFrame, accounts: DataFrame, slicing: Slicing) -> DataFrame:
-    """``customer_id``, ``tick``, ``seq`` and the amount ``snapshot`` of the rows that count."""
-    rows = union_all(
-        [
-            arrivals(transactions.where("amount != 0"), TRANSACTIONS.kind, "amount"),
-            profile_updates(
-                accounts.where("current_balance != 0"), ACCOUNTS, "current_balance AS snapshot"
-            ),
-        ]
-    )
+def effective_snapshots(
+    transactions: DataFrame, accounts: DataFrame, slicing: Slicing, opening: DataFrame | None = None
+) -> DataFrame:
+    """``customer_id``, ``tick``, ``seq`` and the amount ``snapshot`` of the rows that count.
+
+    ``opening`` brings balances forward from an earlier run, as rows with an ``amount``.
+    """
+    payments = arrivals(transactions, TRANSACTIONS.kind, "amount")
+    reported = profile_updates(accounts, ACCOUNTS, "current_balance AS snapshot")
+    rows = union_all([payments, reported, opening]).where("amount != 0 OR snapshot != 0")
     used_up_at = f"CAST(flow - snapshot AS {MONEY_TOTAL}) AS used_up_at"
     snapshots = (
         accumulate(rows, [_FLOW], slicing)

@@ -68,7 +68,7 @@ def market_context(ticks: DataFrame) -> DataFrame:
 
 def advance_context(state: DataFrame | None, ticks: DataFrame, scratch: Scratch) -> DataFrame:
     """The state to store once new ``ticks`` have been applied to the stored ``state``."""
-    rows = union_all([_in_arrival_order(ticks), *([] if state is None else [state])])
+    rows = union_all([_in_arrival_order(ticks), state])
     slicing = plan_slices(rows, MARKET_KEY, scratch)
     _, advanced = close_run(accumulate(rows, [_READINGS], slicing), [_READINGS], slicing)
     return advanced

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from ledgerpulse.functions.sql import not_blank, struct
 from ledgerpulse.operators.baseline_feed import counterpart_field, field
 from ledgerpulse.operators.running import count, largest, latest, total
-from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.operators.timeline import arrivals
-from ledgerpulse.profile.build import Part, history_rows
+from ledgerpulse.profile.build import Part, Run, history_rows
 from ledgerpulse.profile.weeks import EVENT_COUNT
-from ledgerpulse.sources.schemas import BASELINES, MONEY_TOTAL, Feeds
+from ledgerpulse.sources.schemas import BASELINES, MONEY_TOTAL
 from ledgerpulse.vocabulary import WIRE_CHANNELS
 
 _AMOUNTS = ("w30_sum_amt", "w30_avg_amt", "w90_avg_amt", "w90_min_amt", "estimated_monthly_income")
@@ -36,7 +35,7 @@ _PAYEE_FIELDS = (
 
 
 @history_rows(BASELINES)
-def baseline_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+def baseline_rows(run: Run) -> DataFrame:
     wires = (f"coalesce(channel_counts_30d['{channel}'], 0L)" for channel in WIRE_CHANNELS)
     baseline = {
         "seq": "seq",
@@ -45,21 +44,21 @@ def baseline_rows(feeds: Feeds, _: Slicing) -> DataFrame:
         "wires": " + ".join(wires),
         "counterpart_count": f"size({field('counterparts')})",
     }
-    return arrivals(feeds[BASELINES], BASELINES.kind, f"{struct(baseline)} AS baseline")
+    return arrivals(run.feeds[BASELINES], BASELINES.kind, f"{struct(baseline)} AS baseline")
 
 
 @history_rows(BASELINES)
-def category_entry_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+def category_entry_rows(run: Run) -> DataFrame:
     keys = ", ".join(f"map_keys({field(name)})" for name in _CATEGORY_MAPS.values())
     entry = struct({name: f"{values}[category]" for name, values in _CATEGORY_MAPS.items()})
     row = struct({"merchant_category": "category", "category_entry": entry})
     entries = f"transform(array_distinct(concat({keys})), category -> {row})"
-    return arrivals(feeds[BASELINES], "BASELINE_ENTRY", f"inline({entries})")
+    return arrivals(run.feeds[BASELINES], "BASELINE_ENTRY", f"inline({entries})")
 
 
 @history_rows(BASELINES)
-def counterpart_entry_rows(feeds: Feeds, _: Slicing) -> DataFrame:
-    entries = feeds[BASELINES].selectExpr("*", "explode(counterparts) AS (counterpart, entry)")
+def counterpart_entry_rows(run: Run) -> DataFrame:
+    entries = run.feeds[BASELINES].selectExpr("*", "explode(counterparts) AS (counterpart, entry)")
     entry = struct({name: counterpart_field("entry", name) for name in _PAYEE_FIELDS})
     return arrivals(
         entries.where(not_blank("counterpart")),

@@ -17,7 +17,18 @@ from ledgerpulse.sources.schemas import APP_EVENTS, TRANSACTIONS, Feed, Feeds
 IS_TRANSACTION = f"kind = '{TRANSACTIONS.kind}'"
 IS_APP_EVENT = f"kind = '{APP_EVENTS.kind}'"
 
-RowBuilder = Callable[[Feeds, Slicing], DataFrame]
+
+@dataclass(frozen=True)
+class Run:
+    """What one computation of profiles starts from."""
+
+    feeds: Feeds
+    slicing: Slicing
+    carried: DataFrame | None
+    """The state with which an earlier run ended."""
+
+
+RowBuilder = Callable[[Run], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,8 +53,8 @@ class Part(Feature):
 
 
 @history_rows(TRANSACTIONS, APP_EVENTS)
-def event_rows(feeds: Feeds, _: Slicing) -> DataFrame:
-    return extend(union_activity(feeds[TRANSACTIONS], feeds[APP_EVENTS]), is_event="true")
+def event_rows(run: Run) -> DataFrame:
+    return extend(union_activity(run.feeds[TRANSACTIONS], run.feeds[APP_EVENTS]), is_event="true")
 
 
 def profile_history(
@@ -58,10 +69,10 @@ def profile_history(
     """
     parts = with_needs(parts)
     sources = dict.fromkeys([event_rows, *(rows for part in parts for rows in part.reads)])
-    earlier = [] if carried is None else [carried]
     places = positions(feeds, dict.fromkeys(feed for rows in sources for feed in rows.feeds))
-    slicing = plan_slices(union_all([places, *earlier]), "customer_id", scratch)
-    history = union_all([*(rows.build(feeds, slicing) for rows in sources), *earlier])
+    slicing = plan_slices(union_all([places, carried]), "customer_id", scratch)
+    run = Run(feeds, slicing, carried)
+    history = union_all([*(rows.build(run) for rows in sources), carried])
     return accumulate(history, parts, slicing), slicing
 
 

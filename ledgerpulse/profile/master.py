@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 
 from ledgerpulse.operators.cards import CARD_COLUMNS, USABLE_CREDIT_CARD, wallets
 from ledgerpulse.operators.running import latest
-from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.operators.timeline import profile_updates
-from ledgerpulse.profile.build import Part, history_rows
-from ledgerpulse.sources.schemas import CARDS, CRM_PROFILES, CUSTOMERS, LOANS, Feeds
+from ledgerpulse.profile.build import Part, Run, history_rows
+from ledgerpulse.sources.schemas import CARDS, CRM_PROFILES, CUSTOMERS, LOANS
 from ledgerpulse.vocabulary import DEFAULT_PATTERN, DEFAULT_SEGMENT
 
 _STANDING = "struct(segment, double(clv_score) AS clv_score) AS new_standing"
@@ -20,36 +19,36 @@ _CREDIT_CARD_COLUMNS = ("card_id", "plafond_limit", "plafond_used", "plafond_ava
 
 
 @history_rows(CRM_PROFILES)
-def crm_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+def crm_rows(run: Run) -> DataFrame:
     facts = """struct(
         seq, has_mortgage, has_investments, push_opt_in, avg_session_duration_30d,
         relationship_mgr IS NOT NULL AS has_manager) AS new_crm"""
     streak = "coalesce(int(push_ignore_streak), 0) AS new_streak"
-    return profile_updates(feeds[CRM_PROFILES], CRM_PROFILES, facts, streak, _STANDING)
+    return profile_updates(run.feeds[CRM_PROFILES], CRM_PROFILES, facts, streak, _STANDING)
 
 
 @history_rows(CUSTOMERS)
-def customer_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+def customer_rows(run: Run) -> DataFrame:
     pattern = f"coalesce(active_pattern, '{DEFAULT_PATTERN}') AS new_pattern"
-    return profile_updates(feeds[CUSTOMERS], CUSTOMERS, pattern, _STANDING)
+    return profile_updates(run.feeds[CUSTOMERS], CUSTOMERS, pattern, _STANDING)
 
 
 @history_rows(LOANS)
-def loan_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+def loan_rows(run: Run) -> DataFrame:
     facts = "struct(seq, credit_line_usage_pct, days_past_due, avg_payment_delay_days) AS new_loan"
-    return profile_updates(feeds[LOANS], LOANS, facts)
+    return profile_updates(run.feeds[LOANS], LOANS, facts)
 
 
 @history_rows(CARDS)
-def credit_card_rows(feeds: Feeds, slicing: Slicing) -> DataFrame:
-    held = wallets(feeds[CARDS], slicing, USABLE_CREDIT_CARD, _CREDIT_CARD_COLUMNS)
+def credit_card_rows(run: Run) -> DataFrame:
+    held = wallets(run.feeds[CARDS], run.slicing, USABLE_CREDIT_CARD, _CREDIT_CARD_COLUMNS)
     wallet = "struct(cards_seen, cards) AS new_wallet"
     return held.selectExpr("customer_id", "tick", "seq", wallet)
 
 
 @history_rows(CARDS)
-def all_card_rows(feeds: Feeds, slicing: Slicing) -> DataFrame:
-    held = wallets(feeds[CARDS], slicing, "true", CARD_COLUMNS)
+def all_card_rows(run: Run) -> DataFrame:
+    held = wallets(run.feeds[CARDS], run.slicing, "true", CARD_COLUMNS)
     return held.selectExpr("customer_id", "tick", "seq", "cards AS new_cards")
 
 

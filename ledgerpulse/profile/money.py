@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from ledgerpulse.functions.sql import one_of
 from ledgerpulse.operators.balances import effective_snapshots
 from ledgerpulse.operators.running import count, earliest, largest, last_few, latest, total
-from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.profile.app import LAST_APP_USE
 from ledgerpulse.profile.baseline import ADOPTION
-from ledgerpulse.profile.build import IS_TRANSACTION, Part, history_rows
+from ledgerpulse.profile.build import IS_TRANSACTION, Part, Run, history_rows
 from ledgerpulse.profile.weeks import WEEK, WEEKLY
-from ledgerpulse.sources.schemas import ACCOUNTS, MONEY_TOTAL, TRANSACTIONS, Feeds
+from ledgerpulse.sources.schemas import ACCOUNTS, MONEY_TOTAL, TRANSACTIONS
 from ledgerpulse.vocabulary import WATCHED_CATEGORIES, WIRE_CHANNELS
 
 WEEKS_PER_MONTH = 4.33
@@ -80,8 +79,11 @@ WEEKLY_COUNTERPARTS = Part(
 
 
 @history_rows(TRANSACTIONS, ACCOUNTS)
-def snapshot_rows(feeds: Feeds, slicing: Slicing) -> DataFrame:
-    return effective_snapshots(feeds[TRANSACTIONS], feeds[ACCOUNTS], slicing)
+def snapshot_rows(run: Run) -> DataFrame:
+    opening = None
+    if run.carried is not None:
+        opening = run.carried.selectExpr("customer_id", "tick", "seq", "carried.balance AS amount")
+    return effective_snapshots(run.feeds[TRANSACTIONS], run.feeds[ACCOUNTS], run.slicing, opening)
 
 
 BALANCE = Part(

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpulse.functions.sql import extend, union_all, unnest
 from ledgerpulse.operators.cards import current_cards
 from ledgerpulse.operators.running import close_run, summaries
-from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.operators.timeline import arrivals, changes_profile, positions
-from ledgerpulse.profile.build import Part, history_rows, profile_history
+from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sources.schemas import CARDS, CUSTOMER_FEEDS, MASTER_FEEDS, Feeds
@@ -25,10 +24,10 @@ _BEFORE_ANY_ROW = "timestamp'0001-01-01T00:00:00Z'"
 
 
 @history_rows(*MASTER_FEEDS)
-def _ignored_rows(feeds: Feeds, _: Slicing) -> DataFrame:
+def _ignored_rows(run: Run) -> DataFrame:
     """Master rows that change nothing still make their customer known."""
     return union_all(
-        arrivals(feeds[feed].where(f"({changes_profile(feed)}) IS NOT TRUE"), feed.kind)
+        arrivals(run.feeds[feed].where(f"({changes_profile(feed)}) IS NOT TRUE"), feed.kind)
         for feed in MASTER_FEEDS
     )
 

@@ -84,8 +84,7 @@ class KeyedTable:
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run_id: str
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        stored = self.read(only=rows)
-        self.upsert(combine(rows if stored is None else union_all([rows, stored])), run_id)
+        self.upsert(combine(union_all([rows, self.read(only=rows)])), run_id)
 
     def superseded(self) -> list[str]:
         """Paths that no new reader needs, for the operator's retention job."""
