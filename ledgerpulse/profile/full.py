@@ -12,7 +12,7 @@ from ledgerpulse.functions.sql import extend
 from ledgerpulse.operators.baseline_feed import field, fill_defaults
 from ledgerpulse.operators.cards import CARD_COLUMNS
 from ledgerpulse.operators.holdings import with_holdings
-from ledgerpulse.operators.messages import counterparts_object, json_object
+from ledgerpulse.operators.messages import COUNTERPARTS_OBJECT, json_object, to_json
 from ledgerpulse.profile import app, baseline, master, money
 from ledgerpulse.profile.build import Part, profile_history
 from ledgerpulse.profile.snapshot import PROFILE_COLUMNS, SNAPSHOT_PARTS
@@ -62,7 +62,6 @@ def _profile_object() -> str:
             **{name: field(name) for name in _FROM_BASELINE},
             "merchant_cat_amounts_30d": _plus_spent_since("merchant_cat_amounts_30d", "outflow"),
             "merchant_cat_counts_30d": _plus_spent_since("merchant_cat_counts_30d", "payments"),
-            "counterparts": counterparts_object(field("counterparts")),
             "cards": f"""map_from_entries(
                 transform(coalesce(all_cards, array()), card -> struct(card.card_id, {card})))""",
             "recent_significant_events": f"transform(recent, event -> {recent})",
@@ -79,7 +78,7 @@ def _profile_object() -> str:
 
 
 def full_profiles(feeds: Feeds, *more_parts: Part) -> DataFrame:
-    """Every event with its flat profile columns and the nested struct ``full_profile``."""
+    """Every event with its flat profile, the nested ``full_profile`` and ``counterparts_json``."""
     history, slicing = profile_history(feeds, [*_PARTS, *more_parts])
     spent = "struct(category, double(category_outflow) AS outflow, category_payments AS payments)"
     events = with_holdings(
@@ -94,8 +93,10 @@ def full_profiles(feeds: Feeds, *more_parts: Part) -> DataFrame:
     adopted = baselines.selectExpr(
         "customer_id", "seq AS adopted_seq", *(n for n in _FROM_BASELINE if n not in events.columns)
     )
-    counterparts = baselines.selectExpr("customer_id", "seq AS counterparts_seq", "counterparts")
+    counterparts = baselines.selectExpr(
+        "customer_id", "seq AS counterparts_seq", f"{to_json(COUNTERPARTS_OBJECT)} AS listed"
+    )
     complete = events.join(adopted, ["customer_id", "adopted_seq"], "left").join(
         counterparts, ["customer_id", "counterparts_seq"], "left"
     )
-    return extend(complete, full_profile=_profile_object())
+    return extend(complete, full_profile=_profile_object(), counterparts_json="coalesce(listed, '{}')")

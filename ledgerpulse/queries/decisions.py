@@ -79,12 +79,6 @@ def _parsed(messages: DataFrame, schema: str, *columns: str) -> DataFrame:
     return with_body.selectExpr(*messages.columns, *(f"body.{column}" for column in columns))
 
 
-def _parsed_decisions(messages: DataFrame) -> DataFrame:
-    schema = "urgency string, nextAction string, detectedPatterns array<string>"
-    columns = ("urgency", "nextAction AS next_action", "detectedPatterns AS patterns")
-    return _parsed(messages, schema, *columns)
-
-
 def publish_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published event messages, with a few fields as a consumer would parse them."""
     sink = FolderSink(scratch_folder(spark, "activity_messages").path)
@@ -98,11 +92,13 @@ def publish_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published decision messages, with the decision as a consumer would parse it."""
     sink = FolderSink(scratch_folder(spark, "decision_messages").path)
     publish.publish_decisions(spark, sf_dir, sink, STAND_IN_POLICY)
-    return _parsed_decisions(sink.read(spark))
+    schema = "urgency string, nextAction string, detectedPatterns array<string>"
+    columns = ("urgency", "nextAction AS next_action", "detectedPatterns AS patterns")
+    return _parsed(sink.read(spark), schema, *columns)
 
 
 def publish_full_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """As ``publish_decisions``, with the complete nested profile in every message."""
+    """The published decision messages, each with the complete nested profile."""
     sink = FolderSink(scratch_folder(spark, "full_profile_messages").path)
     publish.publish_full_profiles(spark, sf_dir, sink, STAND_IN_POLICY)
-    return _parsed_decisions(sink.read(spark))
+    return sink.read(spark)

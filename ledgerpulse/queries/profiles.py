@@ -156,16 +156,16 @@ def profile_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def current_profiles_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current profiles, stored at the reporting date and then advanced with the remaining rows."""
-    table = scratch_folder(spark, "current_profiles").path
-    profiles.merge_profiles(spark, sf_dir, table, until=REPORTING_DATE)
-    return profiles.merge_profiles(spark, sf_dir, table).select(
-        "customer_id",
-        "event_count",
-        "balance",
-        "segment",
-        "streak",
-        "usage_pct",
-        "adopted_seq",
-        "w7_sum",
-        "wire_count",
-    )
+    kept = {
+        "event_count": weeks.EVENT_COUNT,
+        "balance": money.BALANCE,
+        "segment": master.STANDING,
+        "streak": app.PUSH_STREAK,
+        "usage_pct": master.LOAN,
+        "adopted_seq": baseline.ADOPTION,
+        "w7_sum": money.WEEKLY_TURNOVER,
+        "wire_count": money.WIRE_COUNT,
+    }
+    table, parts = scratch_folder(spark, "current_profiles").path, list(kept.values())
+    profiles.merge_profiles(spark, sf_dir, table, until=REPORTING_DATE, parts=parts)
+    return profiles.merge_profiles(spark, sf_dir, table, parts=parts).select("customer_id", *kept)

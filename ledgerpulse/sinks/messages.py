@@ -8,6 +8,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A message can be a hundred kilobytes, and Parquet readers load up to a row group's worth at once.
+_MESSAGES_PER_ROW_GROUP = 500
+
 
 class Sink(Protocol):
     def write(self, rows: DataFrame, run_id: str) -> None:
@@ -21,7 +24,10 @@ class FolderSink:
     path: str
 
     def write(self, rows: DataFrame, run_id: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/run={run_id}")
+        writer = rows.write.mode("overwrite")
+        if "message" in rows.columns:
+            writer = writer.option("parquet.block.row.count.limit", _MESSAGES_PER_ROW_GROUP)
+        writer.parquet(f"{self.path}/run={run_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("run")
