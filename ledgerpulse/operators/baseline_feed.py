@@ -19,10 +19,15 @@ _EMPTY = {
 }
 
 
+def empty_value(name: str) -> str:
+    """What a baseline field stands for when it is null."""
+    kind = BASELINES.fields[name]
+    return f"CAST({_EMPTY[kind.partition('<')[0]]} AS {kind})"
+
+
 def field(name: str) -> str:
     """A baseline field with its default. Nulls inside an array or map are left as they are."""
-    kind = BASELINES.fields[name].partition("<")[0]
-    return f"coalesce({name}, {_EMPTY[kind]})"
+    return f"coalesce({name}, {empty_value(name)})"
 
 
 def counterpart_field(entry: str, name: str) -> str:

@@ -5,6 +5,6 @@ for the parts it needs; only their feeds are read, and they are computed after o
 
 * ``build``: what a part is, and how parts become one row per event
 * ``weeks``, ``baseline``, ``money``, ``app``, ``master``: the parts
-* ``snapshot``, ``full``: the flat and the complete nested profile
+* ``snapshot``: the parts and columns of the standard flat profile
 * ``state``: continuing from saved state, for streams and incremental runs
 """

@@ -42,7 +42,7 @@ def baseline_rows(run: Run) -> DataFrame:
         "is_cold_start": f"{field('is_cold_start')} != 0",
         **{name: field(name) for name in ("computed_at", *_AMOUNTS)},
         "wires": " + ".join(wires),
-        "counterpart_count": f"size({field('counterparts')})",
+        "counterpart_count": "coalesce(array_size(map_keys(counterparts)), 0)",
     }
     return arrivals(run.feeds[BASELINES], BASELINES.kind, f"{struct(baseline)} AS baseline")
 
