@@ -53,6 +53,16 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column through a generator, which stops Catalyst copying it into filters."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
+def one_per_item(rows: DataFrame, items: str, name: str) -> DataFrame:
+    """Explode a costly array. A plain ``explode`` would compute it again to skip empty ones."""
+    return rows.selectExpr("*", f"explode_outer({items}) AS {name}").where(f"{name} IS NOT NULL")
+
+
 def unnest(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of a struct column as rows of their own."""
     return rows.where(f"{column} IS NOT NULL").selectExpr(f"{column}.*")

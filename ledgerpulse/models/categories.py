@@ -1,4 +1,4 @@
-"""Learn merchant categories from booking texts, so that uncategorised payments can enter the rules."""
+"""Learn merchant categories from booking texts, so that no payment escapes the category rules."""
 
 from __future__ import annotations
 

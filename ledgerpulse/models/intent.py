@@ -24,7 +24,8 @@ INTENT_TOKENS = f"""concat(
     array(concat_ws(':', 'category', {_CATEGORY}),
           concat_ws(':', 'size', {_SIZE}),
           concat_ws(':', 'category and size', {_CATEGORY}, {_SIZE}),
-          concat_ws(':', 'customer', request.segment, request.has_mortgage, request.has_investments)),
+          concat_ws(':', 'customer',
+                    request.segment, request.has_mortgage, request.has_investments)),
     transform(request.detected_patterns, pattern -> substring_index(pattern, ':', 1)))"""
 
 
@@ -48,10 +49,8 @@ def classify_intents(feeds: Feeds, train_before: datetime, output: str) -> DataF
             classified = token_classifier.predict(later, f"{output}/model")
         else:
             classified = extend(later, predicted=f"'{DEFAULT_PATTERN}'", confidence="0D")
-        predictions = write_table(
-            classified.selectExpr("seq", "customer_id", "label", "predicted AS intent_class", "confidence"),
-            f"{output}/predictions",
-        )
+        columns = ("seq", "customer_id", "label", "predicted AS intent_class", "confidence")
+        predictions = write_table(classified.selectExpr(*columns), f"{output}/predictions")
     recall = predictions.groupBy("label").agg(
         *named(transactions="count(*)", recall="avg(int(intent_class = label))")
     )

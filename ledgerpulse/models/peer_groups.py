@@ -83,7 +83,7 @@ def _cluster(customers: DataFrame, groups: int) -> DataFrame:
     if count == 0:
         return extend(customers, cluster="0")
     points = customers.withColumn("features", array_to_vector("shares"))
-    # Seeding samples each partition, so a layout that depends on the data alone makes it repeatable.
+    # Seeding samples each partition; a layout that depends on the data alone makes it repeatable.
     laid_out = points.repartition(count // _CUSTOMERS_PER_TASK + 1, "customer_id")
     model = KMeans(k=groups, predictionCol="cluster", maxIter=100, seed=1).fit(
         laid_out.sortWithinPartitions("customer_id")

@@ -86,7 +86,7 @@ def opportunity_scores(feeds: Feeds, output: str) -> DataFrame:
 
 
 def with_figures(customers: DataFrame, feeds: Feeds, figures: Figures) -> DataFrame:
-    """Add the model inputs to rows with a ``customer_id``; 0 where the customer has no such rows."""
+    """Add the model inputs to rows with a ``customer_id``; 0 where there is no history."""
     for feed, aggregates in figures.items():
         summary = feeds[feed].groupBy("customer_id").agg(*named(**aggregates))
         customers = customers.join(summary, "customer_id", "left")
@@ -131,5 +131,6 @@ def _learn(labelled: DataFrame, name: str, output: str) -> DataFrame:
         final_model.write().overwrite().save(f"{output}/model")
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=name, labelCol="target")
         area = literal(evaluator.evaluate(extend(scores, target="double(label)")))
-    write_table(scores.selectExpr("count(*) AS customers", f"{area} AS roc_auc"), f"{output}/quality")
+    quality = scores.selectExpr("count(*) AS customers", f"{area} AS roc_auc")
+    write_table(quality, f"{output}/quality")
     return scores

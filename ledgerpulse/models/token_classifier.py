@@ -40,8 +40,10 @@ def train(examples: DataFrame, path: str, *, balanced: bool = False) -> bool:
     place = f"int(array_position({array(map(literal, labels))}, label))"
     pipeline = Pipeline(
         stages=[
-            StringIndexerModel.from_labels(list(labels), inputCol="label", outputCol="label_number"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+            StringIndexerModel.from_labels(list(labels), "label", "label_number"),
+            HashingTF(
+                inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+            ),
             NaiveBayes(labelCol="label_number", weightCol="weight", smoothing=_SMOOTHING),
         ]
     )

@@ -86,7 +86,8 @@ def event_time_restatement(feeds: Feeds, thresholds: Thresholds = DEFAULT_THRESH
     restated = detect_events(on_time, thresholds).selectExpr(
         "kind", "seq", "patterns AS restated_patterns"
     )
-    return extend(live.join(restated, ["kind", "seq"]), changed="live_patterns != restated_patterns")
+    both = live.join(restated, ["kind", "seq"])
+    return extend(both, changed="live_patterns != restated_patterns")
 
 
 def rule_label_backtest(feeds: Feeds, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -98,4 +98,5 @@ def _jump_chains(snapshots: DataFrame, slicing: Slicing) -> DataFrame:
         reached = reached.unionByName(found)
         onward = jumps.selectExpr("customer_id", "link AS target", "target AS beyond")
         jumps = save(jumps.join(onward, by_target).selectExpr(*by_link, "beyond AS target"))
-    return links.join(reached, by_link, "left_semi").select("customer_id", "tick", "seq", "snapshot")
+    chains = links.join(reached, by_link, "left_semi")
+    return chains.select("customer_id", "tick", "seq", "snapshot")

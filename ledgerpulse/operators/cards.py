@@ -6,20 +6,18 @@ and status always come from the latest update. Transactions never change a card.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import extend, named
+from ledgerpulse.functions.sql import extend, named, union_all
 from ledgerpulse.operators.holdings import with_holdings
-from ledgerpulse.operators.running import Feature, accumulate, count, latest
+from ledgerpulse.operators.running import Feature, accumulate, latest
 from ledgerpulse.operators.slicing import Slicing, plan_slices
 from ledgerpulse.operators.timeline import profile_updates
 from ledgerpulse.sources.schemas import CARDS, MONEY
 
 USABLE_CREDIT_CARD = "card_type = 'credit' AND status = 'active' AND plafond_limit > 0"
-
-_OVERWRITTEN = ("card_number", "card_type", "status")
-_KEPT_IF_NULL = {"plafond_limit": MONEY, "plafond_used": MONEY, "billing_cycle_day": "int"}
-
 CARD_COLUMNS = (
     "card_id",
     "card_token",
@@ -31,20 +29,25 @@ CARD_COLUMNS = (
     "billing_cycle_day",
 )
 
+_OVERWRITTEN = ("card_number", "card_type", "status")
+_KEPT_IF_NULL = {"plafond_limit": MONEY, "plafond_used": MONEY, "billing_cycle_day": "int"}
+_STATE = ("card_id", *_OVERWRITTEN, *_KEPT_IF_NULL)
+_BEFORE_ANY_UPDATE = "timestamp'0001-01-01T00:00:00Z'"
+
 _KNOWN_VALUES = Feature(
     per={"card": "card_id"},
-    running={"update_no": count("true"), **{f"known_{name}": latest(name) for name in _KEPT_IF_NULL}},
+    running={f"known_{name}": latest(name) for name in _KEPT_IF_NULL},
 )
-_CARD_COUNT = Feature(needs=(_KNOWN_VALUES,), running={"cards_seen": count("update_no = 1")})
 
 
-def card_updates(cards: DataFrame) -> DataFrame:
-    """The card rows that name a customer and a card, with the fields that make up its state."""
-    return profile_updates(cards, CARDS, "card_id", *_OVERWRITTEN, *_KEPT_IF_NULL)
+def _updates(cards: DataFrame) -> DataFrame:
+    return profile_updates(cards, CARDS, *_STATE)
 
 
 def _completed(rows: DataFrame) -> DataFrame:
-    known = {name: f"CAST(coalesce(known_{name}, 0) AS {kind})" for name, kind in _KEPT_IF_NULL.items()}
+    known = {
+        name: f"CAST(coalesce(known_{name}, 0) AS {kind})" for name, kind in _KEPT_IF_NULL.items()
+    }
     return extend(
         extend(rows, **known),
         card_token="card_number",
@@ -54,7 +57,7 @@ def _completed(rows: DataFrame) -> DataFrame:
 
 def card_history(cards: DataFrame) -> DataFrame:
     """The full state of the card after each of its updates."""
-    updates = card_updates(cards)
+    updates = _updates(cards)
     return _completed(accumulate(updates, [_KNOWN_VALUES], plan_slices(updates, "customer_id")))
 
 
@@ -69,26 +72,38 @@ def current_cards(cards: DataFrame) -> DataFrame:
         f"known_{name}": f"max_by({name}, {order}) FILTER (WHERE {name} IS NOT NULL)"
         for name in _KEPT_IF_NULL
     }
-    merged = card_updates(cards).groupBy("customer_id", "card_id").agg(*named(last=last, **known))
+    merged = _updates(cards).groupBy("customer_id", "card_id").agg(*named(last=last, **known))
     return _completed(merged.select("*", "last.*")).select(
-        "seq", "record_ts", "customer_id", "card_id", *_OVERWRITTEN, *_KEPT_IF_NULL, "plafond_available"
+        "seq", "record_ts", "customer_id", *_STATE, "plafond_available"
+    )
+
+
+def with_known_cards(cards: DataFrame, known: DataFrame) -> DataFrame:
+    """New updates, preceded by the ``current_cards`` with which an earlier run ended."""
+    return union_all([cards, extend(known, record_ts=_BEFORE_ANY_UPDATE)])
+
+
+def first_updates(cards: DataFrame) -> DataFrame:
+    """The position of the update that introduces each card, unless an earlier run knew it."""
+    return (
+        _updates(cards)
+        .groupBy("customer_id", "card_id")
+        .agg(*named(first="min(struct(tick, seq, record_ts))"))
+        .where(f"first.record_ts != {_BEFORE_ANY_UPDATE}")
+        .select("customer_id", "first.tick", "first.seq")
     )
 
 
-def wallets(cards: DataFrame, slicing: Slicing, which: str, columns: tuple[str, ...]) -> DataFrame:
-    """After each card update: ``cards_seen`` so far, and the ``cards`` whose state meets ``which``.
+def wallets(cards: DataFrame, slicing: Slicing, which: str, columns: Sequence[str]) -> DataFrame:
+    """The position of each update, and the customer's ``cards`` that meet ``which`` after it.
 
     ``cards`` is an array of structs with the given columns, sorted by them.
     """
-    updates = card_updates(cards)
+    updates = _updates(cards)
     slicing = slicing.narrowed_to(updates)
-    states = _completed(accumulate(updates, [_CARD_COUNT], slicing)).selectExpr(
-        *slicing.partition,
-        "tick",
-        "seq",
-        "cards_seen",
-        "card_id",
-        f"IF({which}, struct({', '.join(columns)}), NULL) AS shown",
+    shown = f"IF({which}, struct({', '.join(columns)}), NULL) AS shown"
+    states = _completed(accumulate(updates, [_KNOWN_VALUES], slicing)).selectExpr(
+        *slicing.partition, "tick", "seq", "card_id", shown
     )
     held = with_holdings(states, slicing, "cards", item="card_id", value="shown")
-    return held.select("customer_id", "tick", "seq", "cards_seen", "cards")
+    return held.select("customer_id", "tick", "seq", "cards")

@@ -1,4 +1,4 @@
-"""The training labels on customer records. They judge rules and train models, and are never inputs."""
+"""The labels on customer records, which judge rules and train models but are never inputs."""
 
 from __future__ import annotations
 

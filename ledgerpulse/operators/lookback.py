@@ -28,4 +28,5 @@ def look_back(transactions: DataFrame, as_of: datetime, days: int | None = None)
     rows = transactions.where(f"{IS_BOOKED} AND transaction_date < {timestamp(as_of)}")
     if days is not None:
         rows = rows.where(f"transaction_date >= {timestamp(as_of - timedelta(days=days))}")
-    return extend(rows, age_days=f"({epoch_ms(as_of) - 1} - unix_millis(transaction_date)) div {DAY_MS}")
+    last_ms = epoch_ms(as_of) - 1
+    return extend(rows, age_days=f"({last_ms} - unix_millis(transaction_date)) div {DAY_MS}")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.sql import extend, literal, named, union_all
-from ledgerpulse.functions.times import DAY_MS
 from ledgerpulse.operators.running import (
     Feature,
     accumulate,
@@ -27,21 +26,26 @@ METRICS = ("ecb_rate", "btp_bund_spread", "irs_10y", "inflation_rate")
 STRESSED_SPREAD_BPS = 200.0
 MARKET_KEY = "market"
 
+_IS_ACCEPTED = "recorded_ms > previous_ms"
+
 _CLOCK = Feature(
     running={"updated_ms": largest("recorded_ms")},
-    derived={"accepted": "recorded_ms > greatest(lag(updated_ms) OVER ({window}), 0)"},
+    derived={"previous_ms": "greatest(lag(updated_ms) OVER ({window}), 0)"},
 )
 _READINGS = Feature(
     needs=(_CLOCK,),
     running={
         f"{name}_tick": latest(
-            f"IF(accepted AND metric_name = '{name}', struct(value, previous_value), NULL)"
+            f"IF({_IS_ACCEPTED} AND metric_name = '{name}', struct(value, previous_value), NULL)"
         )
         for name in METRICS
     },
     derived={
         **{name: f"coalesce(double({name}_tick.value), 0)" for name in METRICS},
-        **{f"{name}_previous": f"coalesce(double({name}_tick.previous_value), 0)" for name in METRICS},
+        **{
+            f"{name}_previous": f"coalesce(double({name}_tick.previous_value), 0)"
+            for name in METRICS
+        },
         "ecb_delta": "ecb_rate - ecb_rate_previous",
         "spread_delta": "btp_bund_spread - btp_bund_spread_previous",
         "ecb_direction": """CASE WHEN ecb_delta < 0 THEN 'falling' WHEN ecb_delta > 0 THEN 'rising'
@@ -62,8 +66,8 @@ def _in_arrival_order(ticks: DataFrame) -> DataFrame:
 def market_context(ticks: DataFrame) -> DataFrame:
     """One row per accepted tick, with the context after it. All numbers start at 0."""
     rows = _in_arrival_order(ticks)
-    accepted = accumulate(rows, [_READINGS], plan_slices(rows, MARKET_KEY)).where("accepted")
-    return accepted.select("seq", "record_ts", "updated_ms", *_READINGS.derived)
+    accepted = accumulate(rows, [_READINGS], plan_slices(rows, MARKET_KEY)).where(_IS_ACCEPTED)
+    return accepted.select("seq", "record_ts", "updated_ms", "previous_ms", *_READINGS.derived)
 
 
 def advance_context(state: DataFrame | None, ticks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -80,38 +84,36 @@ def current_context(state: DataFrame) -> DataFrame:
     return context.select("updated_ms", *_READINGS.derived)
 
 
-def _day(time: str) -> str:
-    return f"(unix_millis({time}) div {DAY_MS})"
-
-
 def attach_market_context(events: DataFrame, context: DataFrame) -> DataFrame:
     """Add to each event the context in force when it arrived, and that context's ``tick_seq``.
 
-    Each context is listed under the days it covers, which turns the as-of join into an equi-join
-    on the day. Spark broadcasts that list when it is small and shuffles it otherwise.
+    Time is divided into about as many buckets as there are contexts, and each context is listed
+    under those it covers. That turns the as-of join into an equi-join with a candidate or two per
+    event, which Spark runs by broadcast if the list is small and by shuffle otherwise.
     """
-    context = Scratch(context.sparkSession).save(context)
-    days = context.groupBy(*named(day=_day("record_ts"))).agg(*named(first_ts="min(record_ts)"))
-    next_days = days.selectExpr("day", "lead(first_ts) OVER (ORDER BY day) AS next_day_ts")
-    (last_day,) = context.selectExpr(f"coalesce(max({_day('record_ts')}), 0)").first()
-    periods = (
-        extend(context, day=_day("record_ts"))
-        .join(next_days, "day")
-        .selectExpr(
-            "seq AS tick_seq",
-            "record_ts AS valid_from",
-            """coalesce(lead(record_ts) OVER (PARTITION BY day ORDER BY record_ts, seq),
-                        next_day_ts) AS valid_until""",
-            *_READINGS.derived,
-        )
+    context = Scratch(context.sparkSession).save(
+        context.selectExpr("*", "seq AS tick_seq", "unix_micros(record_ts) AS valid_from")
     )
-    covered = f"sequence({_day('valid_from')}, coalesce({_day('valid_until')}, {last_day}))"
-    in_force = f"""covered_day = least({_day("record_ts")}, {last_day})
-                   AND record_ts >= valid_from AND coalesce(record_ts < valid_until, true)"""
-    listed = periods.selectExpr("*", f"explode({covered}) AS covered_day")
-    return events.join(listed, F.expr(in_force), "left").drop(
-        "covered_day", "valid_from", "valid_until"
+    last_us, bucket_us = context.selectExpr(
+        "coalesce(max(valid_from), 0)",
+        "coalesce((max(valid_from) - min(valid_from)) div count(*), 0) + 1",
+    ).first()
+
+    def bucket(micros: str) -> str:
+        return f"least({micros}, {last_us}) div {bucket_us}"
+
+    successors = context.selectExpr("previous_ms AS updated_ms", "valid_from AS valid_until")
+    listed = context.join(successors, "updated_ms", "left").selectExpr(
+        "tick_seq",
+        *_READINGS.derived,
+        "valid_from",
+        "valid_until",
+        f"explode(sequence({bucket('valid_from')}, {bucket('valid_until')})) AS bucket",
     )
+    arrival = "unix_micros(record_ts)"
+    in_force = f"""bucket = {bucket(arrival)}
+                   AND {arrival} >= valid_from AND coalesce({arrival} < valid_until, true)"""
+    return events.join(listed, F.expr(in_force), "left").drop("bucket", "valid_from", "valid_until")
 
 
 def market_regime(

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import extend, named
+from ledgerpulse.functions.sql import computed_once, extend, named
 from ledgerpulse.functions.times import timestamp, utc_date
 from ledgerpulse.operators.decisions import ACTION, PATTERN_CODES, URGENCY
 from ledgerpulse.vocabulary import DEFAULT_SEGMENT
@@ -63,14 +63,14 @@ def banker_worklist(
     length: int = WORKLIST_LENGTH,
 ) -> DataFrame:
     """Each relationship manager's most pressing customers, by their alerts in ``[start, end)``."""
+    in_period = decisions.where(f"record_ts >= {timestamp(start)} AND record_ts < {timestamp(end)}")
     alerted = (
-        decisions.where(f"record_ts >= {timestamp(start)} AND record_ts < {timestamp(end)}")
-        .selectExpr("customer_id", "record_ts", "inline(array(struct(next_action, urgency)))")
-        .where("next_action IN ('NOTIFY_BANKER', 'ESCALATE_RISK')")
+        computed_once(in_period, "action", "next_action")
+        .where("action IN ('NOTIFY_BANKER', 'ESCALATE_RISK')")
         .groupBy("customer_id")
         .agg(
             *named(
-                action_rank=f"max({ACTION.rank('next_action')})",
+                action_rank=f"max({ACTION.rank('action')})",
                 urgency_rank=f"max({URGENCY.rank('urgency')})",
                 alert_count="count(*)",
                 last_alert_at="max(record_ts)",

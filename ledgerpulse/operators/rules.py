@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import extend, literal, one_of
+from ledgerpulse.functions.sql import extend, literal, one_of, one_per_item
 from ledgerpulse.functions.times import DAY_MS
 from ledgerpulse.profile import app, baseline, master, money
 from ledgerpulse.profile.build import IS_TRANSACTION, Part
@@ -168,7 +168,8 @@ CATEGORY_BELOW_AVERAGE = Rule(
 CATEGORY_INCOME_SHARE = Rule(
     "I-12",
     (baseline.CATEGORY_SPEND,),
-    f"{_IS_SPENDING} AND estimated_monthly_income > 0 AND {INCOME_SHARE_PCT} >= {{income_share_pct}}",
+    f"""{_IS_SPENDING} AND estimated_monthly_income > 0
+        AND {INCOME_SHARE_PCT} >= {{income_share_pct}}""",
     ("merchant_category", _whole(INCOME_SHARE_PCT, "pct")),
 )
 CARD_LIMIT_USAGE = Rule(
@@ -218,7 +219,8 @@ NEW_SUBSCRIPTION = Rule(
     "I-13",
     (baseline.COUNTERPART,),
     f"""{_REPEATED_CHARGE} AND payee.is_recurring
-        AND payee.first_seen_date >= unix_millis(record_ts) - {{new_subscription_days}} * {DAY_MS}""",
+        AND payee.first_seen_date
+            >= unix_millis(record_ts) - {{new_subscription_days}} * {DAY_MS}""",
     ("counterpart",),
 )
 SUBSCRIPTION_PRICE_INCREASE = Rule(
@@ -276,8 +278,7 @@ def alerts(
     profiles: DataFrame, rules: Sequence[Rule], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """One row per event and ``pattern``, with the profile columns that explain it."""
-    detected = detect_patterns(profiles, thresholds, rules)
-    return detected.selectExpr("*", "explode_outer(patterns) AS pattern").where("pattern IS NOT NULL")
+    return one_per_item(detect_patterns(profiles, thresholds, rules), "patterns", "pattern")
 
 
 def by_credit_card(profiles: DataFrame) -> DataFrame:

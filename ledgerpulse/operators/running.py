@@ -176,7 +176,8 @@ def close_run(
         kept = final_rows(list(feature.per)).join(last.drop("carried"), key).where(feature.keep)
         # Distinct numbers let the many groups of a heavy key be cut into slices.
         spread = f"xxhash64({', '.join(feature.per)}) AS seq"
-        state.append(kept.selectExpr(key, f"{_SAVED_STATE_TICK + offset}L AS tick", spread, "carried"))
+        tick = f"{_SAVED_STATE_TICK + offset}L AS tick"
+        state.append(kept.selectExpr(key, tick, spread, "carried"))
     return stored.select("output"), union_all(state)
 
 
@@ -255,7 +256,7 @@ def _stored_in_order(rows: DataFrame, features: list[Feature], slicing: Slicing)
 
 
 def _slice_openings(local: DataFrame, step: list[Feature], index: int, key: str) -> DataFrame:
-    """Run one step's aggregates over the slices' own end values, and hand each to the next slice."""
+    """Run one step's aggregates over the slices' own end values, and pass each result on."""
     per = list(step[0].per)
     carried = {name: name for name in per}
     for feature in step:

@@ -96,9 +96,9 @@ class Slicing:
         span = 1
         while span * _SEARCH_FAN_OUT < self.cuts.most_per_key:
             span *= _SEARCH_FAN_OUT
-        rows = extend(rows, slice="0")
+        rows, join_type = extend(rows, slice="0"), "inner" if heavy_only else "left"
         while span:
-            rows = rows.join(self._branches(span), self.partition, "inner" if heavy_only else "left")
+            rows = rows.join(self._branches(span), self.partition, join_type)
             rows = extend(rows, slice=f"slice + {span} * {_CUTS_PASSED}")
             rows = rows.drop("cut_ticks", "cut_seqs")
             span //= _SEARCH_FAN_OUT
@@ -109,7 +109,7 @@ class Slicing:
         return plan_slices(rows, self.key, self.scratch) if self.is_cut else self
 
     def _branches(self, span: int) -> DataFrame:
-        """One level of the search tree: every ``span``-th cut, under the first slice of its node."""
+        """One level of the search tree: every ``span``-th cut, under its node's first slice."""
         offset = f"number % {span * _SEARCH_FAN_OUT}"
         branches = (
             self.cuts.table.where(f"number % {span} = 0")

@@ -24,8 +24,10 @@ _PERCENTILE_ACCURACY = 1000
 def daily_category_spend(transactions: DataFrame) -> DataFrame:
     """The ``outflow`` and ``txn_count`` per customer, booking day and category."""
     outflows = transactions.where(f"{IS_BOOKED} AND amount < 0 AND merchant_category != ''")
-    return outflows.groupBy("customer_id", *named(spend_date=_BOOKING_DATE), "merchant_category").agg(
-        *named(outflow="sum(-amount)", txn_count="count(*)")
+    return (
+        extend(outflows, spend_date=_BOOKING_DATE)
+        .groupBy(*DAILY_SPEND_KEYS)
+        .agg(*named(outflow="sum(-amount)", txn_count="count(*)"))
     )
 
 
@@ -43,12 +45,12 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
         transactions.where("customer_id IS NOT NULL AND amount IS NOT NULL")
         .groupBy("customer_id")
         .agg(*named(txn_count="count(*)", sizes=estimates))
-        .selectExpr("customer_id", "txn_count", "sizes[0] AS p50", "sizes[1] AS p95", "sizes[2] AS p99")
+        .select("customer_id", "txn_count", *named(p50="sizes[0]", p95="sizes[1]", p99="sizes[2]"))
     )
 
 
 def counterpart_sketches(transactions: DataFrame) -> DataFrame:
-    """Per customer and booking day: a HyperLogLog ``sketch`` of counterparts and the ``txn_count``."""
+    """Per customer and booking day: the ``txn_count`` and a HyperLogLog of the counterparts."""
     return (
         transactions.where(f"{IS_BOOKED} AND {not_blank('counterpart')}")
         .groupBy("customer_id", *named(booking_date=_BOOKING_DATE))
@@ -66,12 +68,14 @@ def distinct_counterparts(
     end = f"date_from_unix_date({day})"
     # Each day is merged once, into the shortest window that holds it; longer windows merge those.
     shortest = " ".join(f"WHEN booking_date >= {end} - {n} THEN {n}" for n in sorted(windows))
+    merged = named(txn_count="sum(txn_count)", sketch="hll_union_agg(sketch)")
     return (
         sketches.where(f"booking_date < {end} AND booking_date >= {end} - {max(windows)}")
         .groupBy("customer_id", *named(shortest=f"CASE {shortest} END"))
-        .agg(*named(txn_count="sum(txn_count)", sketch="hll_union_agg(sketch)"))
+        .agg(*merged)
         .selectExpr("*", f"explode({array(map(str, windows))}) AS window_days")
         .where("window_days >= shortest")
         .groupBy("customer_id", "window_days")
-        .agg(*named(txn_count="sum(txn_count)", counterparts="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(*merged)
+        .selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS counterparts")
     )

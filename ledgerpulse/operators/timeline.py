@@ -32,7 +32,15 @@ from ledgerpulse.sources.schemas import (
 # Within one instant, state changes come before the events that should see them. A baseline's map
 # entries travel as rows of their own, just ahead of it.
 KIND_ORDER = (
-    "CUSTOMER", "CRM", "ACCOUNT", "LOAN", "CARD", "BASELINE_ENTRY", "BASELINE", "APP", "TRANSACTION",
+    "CUSTOMER",
+    "CRM",
+    "ACCOUNT",
+    "LOAN",
+    "CARD",
+    "BASELINE_ENTRY",
+    "BASELINE",
+    "APP",
+    "TRANSACTION",
 )
 _TICKS_PER_MICROSECOND = 16
 
@@ -100,9 +108,8 @@ def union_activity(
 
 def project_activity(activity: DataFrame) -> DataFrame:
     """The fields that every consumer of an event reads, whatever its kind."""
-    return activity.select(
-        "kind", "seq", "customer_id", "event_id", "ts_ms", "amount", "merchant_category", "description"
-    )
+    booking = ("amount", "merchant_category", "description")
+    return activity.select("kind", "seq", "customer_id", "event_id", "ts_ms", *booking)
 
 
 def union_profile_updates(feeds: Feeds) -> DataFrame:
@@ -139,7 +146,7 @@ def customer_timeline(feeds: Feeds) -> DataFrame:
 
 
 def assign_event_time(activity: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Add the timestamp ``event_time``. Late rows stay unless a ``watermark`` delay is asked for."""
+    """Add the timestamp ``event_time``. Late rows stay unless a ``watermark`` delay is given."""
     timed = extend(activity, event_time="timestamp_millis(ts_ms)")
     return timed.withWatermark("event_time", watermark) if watermark else timed
 

@@ -1 +1 @@
-"""Batch jobs: each reads stored input, chains operators and writes a result that a rerun replaces."""
+"""Batch jobs: each reads stored input, chains operators and writes a result. Reruns are safe."""

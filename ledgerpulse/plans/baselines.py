@@ -44,9 +44,9 @@ def publish_baselines(
 
 def baseline_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that holds each customer's last received baseline, whole."""
-    return KeyedTable(spark, path, ["customer_id"])
+    return KeyedTable(spark, path, ["customer_id"], combine=latest_baselines)
 
 
 def merge_baselines(table: KeyedTable, received: DataFrame, run_id: str) -> None:
     """Upsert newly received baselines. The last arrival wins, in whatever order runs are made."""
-    table.merge(fill_defaults(received.where("customer_id IS NOT NULL")), latest_baselines, run_id)
+    table.upsert(fill_defaults(received), run_id)

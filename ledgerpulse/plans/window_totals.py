@@ -21,7 +21,7 @@ _KEYS = ["customer_id", "window_days"]
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """``txn_count`` and ``sum_amt`` for each customer and window that holds a transaction."""
-    return KeyedTable(spark, path, _KEYS, live="txn_count > 0")
+    return KeyedTable(spark, path, _KEYS, combine=_add_up, live="txn_count > 0")
 
 
 def refresh_totals(table: KeyedTable, transactions: DataFrame, as_of: datetime) -> None:
@@ -31,7 +31,7 @@ def refresh_totals(table: KeyedTable, transactions: DataFrame, as_of: datetime)
     before = None if last_run is None else int(last_run)
     if before is not None and before > now:
         raise ValueError("The table has already been refreshed to a later time")
-    table.merge(_movements(transactions, before, now), _add_up, run_id=str(now))
+    table.upsert(_movements(transactions, before, now), run_id=str(now))
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

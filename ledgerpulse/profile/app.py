@@ -87,7 +87,9 @@ _SCREENS_IN_BLOCK = Part(
     restarts=(*WEEKLY, "screens_block"),
     running={
         "first_screens": listed(f"{IS_APP_EVENT} AND app_events_7d <= {_SHORT_WEEK}", "screens"),
-        "block_screens": total(f"IF(visits_7d = 1, 1, {_GAIN}) * screens / screens_scale", "double"),
+        "block_screens": total(
+            f"IF(visits_7d = 1, 1, {_GAIN}) * screens / screens_scale", "double"
+        ),
     },
 )
 SCREENS_AVERAGE = Part(
@@ -100,7 +102,8 @@ SCREENS_AVERAGE = Part(
     derived={
         "screens_avg": f"""IF(
             app_events_7d <= {_SHORT_WEEK},
-            aggregate(first_screens, 0D, (mean, n) -> IF(mean = 0, n, {_DECAY} * mean + {_GAIN} * n)),
+            aggregate(first_screens, 0D,
+                      (mean, n) -> IF(mean = 0, n, {_DECAY} * mean + {_GAIN} * n)),
             screens_scale * (block_screens + pow({_DECAY}, {_BLOCK}) * coalesce(
                 IF(screens_block % 2 = 0, odd_block_screens, even_block_screens), 0)))"""
     },

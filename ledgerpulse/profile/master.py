@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.operators.cards import CARD_COLUMNS, USABLE_CREDIT_CARD, wallets
-from ledgerpulse.operators.running import latest
+from ledgerpulse.functions.sql import extend
+from ledgerpulse.operators.cards import CARD_COLUMNS, USABLE_CREDIT_CARD, first_updates, wallets
+from ledgerpulse.operators.running import latest, total
 from ledgerpulse.operators.timeline import profile_updates
 from ledgerpulse.profile.build import Part, Run, history_rows
 from ledgerpulse.sources.schemas import CARDS, CRM_PROFILES, CUSTOMERS, LOANS
@@ -39,17 +40,21 @@ def loan_rows(run: Run) -> DataFrame:
     return profile_updates(run.feeds[LOANS], LOANS, facts)
 
 
+@history_rows(CARDS)
+def new_card_rows(run: Run) -> DataFrame:
+    return extend(first_updates(run.feeds[CARDS]), is_new_card="true")
+
+
 @history_rows(CARDS)
 def credit_card_rows(run: Run) -> DataFrame:
     held = wallets(run.feeds[CARDS], run.slicing, USABLE_CREDIT_CARD, _CREDIT_CARD_COLUMNS)
-    wallet = "struct(cards_seen, cards) AS new_wallet"
-    return held.selectExpr("customer_id", "tick", "seq", wallet)
+    return held.withColumnRenamed("cards", "new_wallet")
 
 
 @history_rows(CARDS)
 def all_card_rows(run: Run) -> DataFrame:
     held = wallets(run.feeds[CARDS], run.slicing, "true", CARD_COLUMNS)
-    return held.selectExpr("customer_id", "tick", "seq", "cards AS new_cards")
+    return held.withColumnRenamed("cards", "new_cards")
 
 
 CRM = Part(
@@ -89,15 +94,18 @@ LOAN = Part(
 )
 """Credit usage and arrears of whichever of the customer's loans was reported last."""
 
+CARD_COUNT = Part(
+    reads=(new_card_rows,),
+    running={"card_count": total("int(is_new_card)", "int")},
+)
+"""How many different cards the customer has had."""
+
 CREDIT_CARDS = Part(
     reads=(credit_card_rows,),
     running={"wallet": latest("new_wallet")},
-    derived={
-        "card_count": "coalesce(int(wallet.cards_seen), 0)",
-        "credit_cards": "coalesce(wallet.cards, array())",
-    },
+    derived={"credit_cards": "coalesce(wallet, array())"},
 )
-"""How many cards the customer has had, and their usable credit cards in order of id."""
+"""The customer's usable credit cards, in order of id."""
 
 ALL_CARDS = Part(reads=(all_card_rows,), running={"all_cards": latest("new_cards")})
 """Every card of the customer, whatever its type or status; null before the first."""

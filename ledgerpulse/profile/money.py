@@ -110,15 +110,18 @@ BALANCE_DELTA = Part(
 )
 """Growth against the balance of 30 days ago, which is estimated from each baseline's net flow."""
 
-_WIRES_SEEN = Part(
+_WIRE_GAP = Part(
     needs=(WEEK, LAST_APP_USE),
     inputs={"is_wire": f"coalesce({one_of('channel', WIRE_CHANNELS)}, false)"},
     derived={"gap_s": "IF(is_wire AND last_app_ms > 0, (ts_ms - last_app_ms) div 1000, NULL)"},
 )
 _WIRES_THIS_WEEK = Part(
-    needs=(_WIRES_SEEN,),
+    needs=(_WIRE_GAP,),
     restarts=WEEKLY,
-    running={"wires_seen": count("is_wire"), "from_app_count": count(f"gap_s <= {FROM_APP_WITHIN_S}")},
+    running={
+        "wires_seen": count("is_wire"),
+        "from_app_count": count(f"gap_s <= {FROM_APP_WITHIN_S}"),
+    },
 )
 # Adopting a baseline lifts the count to the baseline's if that is higher. The lifts never add up
 # to more than the largest shortfall that any of the week's baselines found.

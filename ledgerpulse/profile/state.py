@@ -11,17 +11,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.functions.sql import extend, union_all, unnest
-from ledgerpulse.operators.cards import current_cards
-from ledgerpulse.operators.running import close_run, summaries
+from ledgerpulse.functions.sql import union_all, unnest
+from ledgerpulse.operators.cards import current_cards, with_known_cards
+from ledgerpulse.operators.running import close_run, summaries, with_needs
 from ledgerpulse.operators.timeline import arrivals, changes_profile, positions
 from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sources.schemas import CARDS, CUSTOMER_FEEDS, MASTER_FEEDS, Feeds
 
-_BEFORE_ANY_ROW = "timestamp'0001-01-01T00:00:00Z'"
-
 
 @history_rows(*MASTER_FEEDS)
 def _ignored_rows(run: Run) -> DataFrame:
@@ -36,12 +34,12 @@ class ProfileStore:
     """The saved state of ``parts`` for every customer seen so far. It never expires.
 
     A customer's state is several narrow rows (a summary, their cards, this week's counterparts and
-    the baseline entries in use), so no single row or task grows with the customer.
+    the baseline entries in use), so no single row or task grows with the customer's history.
     """
 
     def __init__(self, spark: SparkSession, path: str, parts: Sequence[Part]):
         self._spark = spark
-        self._parts = (*parts, Part(reads=(_ignored_rows,)))
+        self._parts = with_needs([*parts, Part(reads=(_ignored_rows,))])
         self._table = KeyedTable(spark, path, ["customer_id"])
 
     def advance(
@@ -53,20 +51,19 @@ class ProfileStore:
     ) -> None:
         """Apply new rows, after all rows applied before, unless ``run_id`` was already applied.
 
-        ``emit`` gets the new events, as the SQL ``columns`` over their profiles, before the state is
-        committed. If the run stops in between, repeating it emits them again, so ``emit`` must be
-        idempotent.
+        ``emit`` gets the new events, as the SQL ``columns`` over their profiles, before the state
+        is committed. If the run stops in between, repeating it emits them again, so ``emit`` must
+        be idempotent.
         """
         if self._table.has_applied(run_id):
             return
         feeds = {feed: feeds[feed] for feed in CUSTOMER_FEEDS}
         with Scratch(self._spark) as scratch:
             carried = None
-            if (stored := self._table.read(only=positions(feeds, CUSTOMER_FEEDS))) is not None:
-                saved = scratch.save(stored)
+            if self.last_run_id() is not None:
+                saved = self._state_of_customers_in(feeds, scratch)
                 carried = saved.where("carried IS NOT NULL").drop("card")
-                cards = unnest(saved, "card")
-                feeds[CARDS] = union_all([feeds[CARDS], extend(cards, record_ts=_BEFORE_ANY_ROW)])
+                feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
 
             history, slicing = profile_history(feeds, self._parts, carried, scratch)
             event = f"IF(is_event, struct({', '.join(columns)}), NULL)" if columns else None
@@ -82,7 +79,15 @@ class ProfileStore:
 
     def current_profiles(self) -> DataFrame:
         """One row per customer with the columns of the parts after their last row of any kind."""
-        state = self._table.read()
-        if state is None:
-            raise LookupError("No rows have been applied to this profile store yet")
-        return summaries(state, "customer_id")
+        return summaries(self._table.read(), "customer_id")
+
+    def _state_of_customers_in(self, feeds: Feeds, scratch: Scratch) -> DataFrame:
+        # Once the ids are stored Spark knows their size. If they are few it broadcasts them, and
+        # the large state table is filtered where it lies instead of being shuffled.
+        customers = scratch.save(positions(feeds, CUSTOMER_FEEDS).select("customer_id").distinct())
+        state = self._table.read(only=customers)
+        stored = state.schema["carried"].dataType.names
+        missing = [name for part in self._parts for name in part.running if name not in stored]
+        if missing:
+            raise ValueError(f"The stored profiles lack {missing}; replay into a new store")
+        return scratch.save(state)

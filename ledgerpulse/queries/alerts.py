@@ -58,8 +58,8 @@ def anomalous_wire(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def category_spend_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Categories in which spending has risen sharply, is above average or is below average."""
-    shifts = (rules.CATEGORY_SPEND_INCREASE, rules.CATEGORY_ABOVE_AVERAGE, rules.CATEGORY_BELOW_AVERAGE)
-    return _alerts(spark, sf_dir, *shifts).select(*_CATEGORY_ALERT)
+    higher = (rules.CATEGORY_SPEND_INCREASE, rules.CATEGORY_ABOVE_AVERAGE)
+    return _alerts(spark, sf_dir, *higher, rules.CATEGORY_BELOW_AVERAGE).select(*_CATEGORY_ALERT)
 
 
 def category_spend_increase(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,12 +85,14 @@ def category_income_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def card_limit_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credit cards that are close to their limit when their holder transacts."""
-    return _card_alerts(spark, sf_dir, rules.CARD_LIMIT_USAGE, f"{rules.CARD_USAGE_PCT} AS usage_pct")
+    usage = f"{rules.CARD_USAGE_PCT} AS usage_pct"
+    return _card_alerts(spark, sf_dir, rules.CARD_LIMIT_USAGE, usage)
 
 
 def card_block_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credit cards that would run out within four days at this week's pace."""
-    return _card_alerts(spark, sf_dir, rules.CARD_BLOCK_RISK, f"{rules.CARD_DAYS_LEFT} AS days_left")
+    days_left = f"{rules.CARD_DAYS_LEFT} AS days_left"
+    return _card_alerts(spark, sf_dir, rules.CARD_BLOCK_RISK, days_left)
 
 
 def large_outflow(spark: SparkSession, sf_dir: str) -> DataFrame:

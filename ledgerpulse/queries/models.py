@@ -27,7 +27,7 @@ def intent_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def category_from_description(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The predicted category of every transaction that has none or came after the training period."""
+    """The predicted category of every transaction that has none or came after training."""
     output = scratch_folder(spark, "category_model").path
     transactions = read_landed(spark, sf_dir, TRANSACTIONS)
     return categories.predict_categories(transactions, TRAIN_BEFORE, output)

@@ -74,7 +74,8 @@ def weekly_spend_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_counterparts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact number of payees and payers so far this week, and whether this one is new."""
-    return _at_events(spark, sf_dir, money.WEEKLY_COUNTERPARTS, "distinct_counterparts_7d", "is_new")
+    columns = ("distinct_counterparts_7d", "is_new")
+    return _at_events(spark, sf_dir, money.WEEKLY_COUNTERPARTS, *columns)
 
 
 def weekly_spend_delta(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,16 +48,15 @@ def score_events(detected: DataFrame, scorer: Scorer | None) -> DataFrame:
     A failure gives UNKNOWN, 0, 0 and a timeout TIMEOUT, 0, 0, both with ``scored`` false. Without
     a scorer nothing can fail: the intent is null, the scores are 0 and ``scored`` is true.
     """
-    if scorer is None:
-        return extend(
-            detected, scored="true", intent_class="string(NULL)", risk_score="0D", opportunity_score="0D"
-        )
     scores = ("risk_score", "opportunity_score")
+    if scorer is None:
+        zeros = dict.fromkeys(scores, "0D")
+        return extend(detected, scored="true", intent_class="string(NULL)", **zeros)
     finite = " AND ".join(f"abs(answer.{score}) < double('inf')" for score in scores)
     return extend(
         scorer(with_requests(detected)),
-        scored=f"""coalesce(
-            answer.timed_out IS NOT TRUE AND answer.intent_class IS NOT NULL AND {finite}, false)""",
+        scored=f"""answer.timed_out IS NOT TRUE AND answer.intent_class IS NOT NULL
+                   AND ({finite}) IS TRUE""",
         intent_class="""CASE WHEN scored THEN answer.intent_class
                              WHEN answer.timed_out THEN 'TIMEOUT' ELSE 'UNKNOWN' END""",
         **{score: f"IF(scored, answer.{score}, 0D)" for score in scores},

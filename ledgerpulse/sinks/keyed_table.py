@@ -1,8 +1,8 @@
 """A Parquet table that can be upserted by key, safely and at the cost of the change alone.
 
 Each upsert is a new numbered subfolder that counts only once its marker file exists, so a stopped
-write leaves the table as it was. Readers take each key from the newest folder that has it, and
-every few upserts a full snapshot replaces the folders before it. A table has one writer at a time.
+write leaves the table as it was. Readers apply these changes to the last full snapshot, and every
+few upserts a new snapshot is taken. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.functions.sql import named, union_all
+from ledgerpulse.functions.sql import extend, named, union_all
 from ledgerpulse.sinks.folders import Folder
 
 _MARKER = "_COMMITTED"
@@ -32,9 +32,11 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """Rows stored by ``keys``. A key may have several rows, which are replaced together.
+    """Rows stored by ``keys``.
 
-    Rows that fail the SQL condition ``live`` are tombstones: upserting one removes its key.
+    By default an upsert replaces all rows of its keys. With ``combine``, an associative function
+    that reduces rows to one per key, it is merged with them instead. Rows that fail the SQL
+    condition ``live`` count as removed.
     """
 
     def __init__(
@@ -43,12 +45,14 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         *,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         live: str = "true",
-        snapshot_every: int = 16,
+        snapshot_every: int = 32,
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._keys = list(keys)
+        self._combine = combine
         self._live = live
         self._snapshot_every = snapshot_every
         self._written: dict[int, Folder] = {}
@@ -58,38 +62,49 @@ class KeyedTable:
         return any(v.run_id == run_id and v.is_committed() for v in self._versions())
 
     def last_run_id(self) -> str | None:
-        """The ``run_id`` of the last completed upsert."""
+        """The ``run_id`` of the last completed upsert; None if there has been none."""
         versions = self._current_versions()
         return versions[-1].run_id if versions else None
 
-    def read(self, only: DataFrame | None = None) -> DataFrame | None:
-        """The current rows, or those whose keys occur in ``only``; None before the first upsert."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys occur in ``only``."""
         versions = self._current_versions()
-        return self._combine(versions, only) if versions else None
+        if not versions:
+            raise LookupError(f"Nothing has been written to {self._root.path} yet")
+        snapshot = self._spark.read.parquet(versions[0].folder.path)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, self._keys, "left_semi")
+
+        current = wanted(snapshot)
+        if versions[1:]:
+            reader = self._spark.read.schema(snapshot.schema)
+            changes = union_all(
+                extend(reader.parquet(version.folder.path), _version=str(version.number))
+                for version in versions[1:]
+            )
+            current = self._apply(wanted(changes), current)
+        return current.where(self._live).selectExpr(*snapshot.columns)
 
     def upsert(self, rows: DataFrame, run_id: str) -> None:
-        """Replace the keys that occur in ``rows``. A ``run_id`` is applied at most once."""
+        """Insert or update the keys that occur in ``rows``. A ``run_id`` is applied only once."""
         if not re.fullmatch(_RUN_ID, run_id):
             raise ValueError(f"A run id becomes part of a folder name and must match {_RUN_ID}")
         if self.has_applied(run_id):
             return
         versions = self._current_versions()
         number = versions[-1].number + 1 if versions else 0
-        self._commit(rows, number, "change" if versions else "snapshot", run_id)
+        change = self._combine(rows) if self._combine else rows
+        self._commit(change, number, "change" if versions else "snapshot", run_id)
         if len(versions) >= self._snapshot_every:
             self._commit(self.read(), number + 1, "snapshot", run_id)
             self._discard_own_before(versions[0].number)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run_id: str
-    ) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        self.upsert(combine(union_all([rows, self.read(only=rows)])), run_id)
-
     def superseded(self) -> list[str]:
         """Paths that no new reader needs, for the operator's retention job."""
         current = self._current_versions()
-        return [v.folder.path for v in self._versions() if current and v.number < current[0].number]
+        oldest_needed = current[0].number if current else 0
+        return [v.folder.path for v in self._versions() if v.number < oldest_needed]
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
@@ -104,27 +119,14 @@ class KeyedTable:
                 break
         return current
 
-    def _combine(self, versions: list[_Version], only: DataFrame | None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            if only is None:
-                return rows
-            return rows.join(only.select(self._keys).distinct(), self._keys, "left_semi")
-
-        snapshot = self._spark.read.parquet(versions[0].folder.path)
-        current = wanted(snapshot)
-        if versions[1:]:
-            reader = self._spark.read.schema(snapshot.schema)
-            changes = wanted(
-                union_all(
-                    reader.parquet(version.folder.path).selectExpr("*", f"{version.number} AS _version")
-                    for version in versions[1:]
-                )
-            )
-            newest = changes.groupBy(self._keys).agg(*named(_version="max(_version)"))
-            current = current.join(newest, self._keys, "left_anti").unionByName(
-                changes.join(newest, [*self._keys, "_version"], "left_semi").drop("_version")
-            )
-        return current.where(self._live).selectExpr(*snapshot.columns)
+    def _apply(self, changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+        newest = changes.groupBy(self._keys).agg(*named(_version="max(_version)"))
+        if self._combine:
+            earlier = snapshot.join(newest, self._keys, "left_semi")
+            changed = self._combine(earlier.unionByName(changes.drop("_version")))
+        else:
+            changed = changes.join(newest, [*self._keys, "_version"], "left_semi").drop("_version")
+        return snapshot.join(newest, self._keys, "left_anti").unionByName(changed)
 
     def _commit(self, rows: DataFrame, number: int, kind: str, run_id: str) -> None:
         folder = self._root.create_unique(f"{number:012d}-{kind}-{run_id}")
@@ -133,6 +135,6 @@ class KeyedTable:
         self._written[number] = folder
 
     def _discard_own_before(self, number: int) -> None:
-        """Drop what this writer wrote before the previous snapshot, which readers may still use."""
+        """Drop what this writer wrote before the previous snapshot, which may still be in use."""
         for old in [written for written in self._written if written < number]:
             self._written.pop(old).discard()

@@ -1,8 +1,8 @@
 """The nine feeds and their fields.
 
-On the wire a feed is JSON. Decoded or landed, it is a table with one column per field, after ``seq``
-(the record's unique position in its source) and ``record_ts`` (when it arrived). Those two are
-never null; any field may be. Every operator takes feeds in this form.
+On the wire a feed is JSON. Decoded or landed, it is a table with one column per field, after
+``seq`` (the record's unique position in its source) and ``record_ts`` (when it arrived). Those two
+are never null; any field may be. Every operator takes feeds in this form.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ class Feed:
                 return f"coalesce(currency, '{DEFAULT_CURRENCY}')"
             return f"unix_millis({name})" if kind == "timestamp" else name
 
-        return {self.renamed.get(name, name): value(name, kind) for name, kind in self.fields.items()}
+        fields = self.fields.items()
+        return {self.renamed.get(name, name): value(name, kind) for name, kind in fields}
 
     def json_name(self, name: str) -> str:
         return name if self.enveloped else camel_case(name)

@@ -17,8 +17,9 @@ BatchFunction = Callable[[DataFrame, str], None]
 
 def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that triggers every ``interval``, or without one handles what is there and stops."""
-    writer = stream.writeStream.option("checkpointLocation", f"{checkpoint}/stream")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger)
+    return writer.option("checkpointLocation", f"{checkpoint}/stream")
 
 
 def start_batches(

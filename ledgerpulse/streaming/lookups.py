@@ -1,7 +1,7 @@
 """Streams that keep a stored table current for other jobs to read.
 
-Each batch is reduced to one row per key and merged with the stored rows of those keys. The table
-is the only state, so nothing has to expire and no row is ever too late.
+Each batch is reduced to one row per key and upserted, at a cost that does not depend on the size of
+the table. The table is the only state, so nothing has to expire and no row is ever too late.
 """
 
 from __future__ import annotations
@@ -61,8 +61,9 @@ def start_market_context(
     market = market_table(spark, table)
 
     def apply_feeds(feeds: Feeds, run_id: str) -> None:
+        state = market.read() if market.last_run_id() else None
         with Scratch(spark) as scratch:
-            market.upsert(advance_context(market.read(), feeds[MARKET_DATA], scratch), run_id)
+            market.upsert(advance_context(state, feeds[MARKET_DATA], scratch), run_id)
 
     raw = as_source(source).subscribe(spark, [MARKET_DATA], checkpoint)
     apply_batch = decoding([MARKET_DATA], apply_feeds, f"{table}/quarantine")
@@ -71,7 +72,7 @@ def start_market_context(
 
 def card_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current state of every card."""
-    return KeyedTable(spark, path, ["customer_id", "card_id"])
+    return KeyedTable(spark, path, ["customer_id", "card_id"], combine=current_cards)
 
 
 def start_card_state(
@@ -84,18 +85,13 @@ def start_card_state(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``card_table`` at ``table`` from the landed card feed."""
-    cards = card_table(spark, table)
-
-    def apply_batch(updates: DataFrame, run_id: str) -> None:
-        cards.merge(updates, current_cards, run_id)
-
     updates = stream_landed(spark, input_dir, CARDS, max_files)
-    return start_batches(updates, apply_batch, checkpoint, interval)
+    return start_batches(updates, card_table(spark, table).upsert, checkpoint, interval)
 
 
 def daily_spend_table(spark: SparkSession, path: str) -> KeyedTable:
     """Outflow per customer, booking day and category."""
-    return KeyedTable(spark, path, DAILY_SPEND_KEYS)
+    return KeyedTable(spark, path, DAILY_SPEND_KEYS, combine=merge_daily_spend)
 
 
 def start_daily_spend(
@@ -111,7 +107,7 @@ def start_daily_spend(
     totals = daily_spend_table(spark, table)
 
     def apply_batch(transactions: DataFrame, run_id: str) -> None:
-        totals.merge(daily_category_spend(transactions), merge_daily_spend, run_id)
+        totals.upsert(daily_category_spend(transactions), run_id)
 
     transactions = stream_landed(spark, input_dir, TRANSACTIONS, max_files).select(
         "customer_id", "transaction_date", "merchant_category", "amount"

@@ -16,7 +16,7 @@ from tests.support.bank import START, Bank
 
 _CUSTOMERS = ["heavy"] * 7 + ["busy"] * 3 + ["a", "A", "a ", ""]
 _CATEGORIES = ["dining", "dining", "rent", "real_estate", "salary_income", "investment", "", "a:b"]
-_COUNTERPARTS = ["shop", "shop", "employer", "gym", "é😀", "", " \t", " "]
+_COUNTERPARTS = ["shop", "shop", "employer", "gym", "é😀", "", " \t", "\u00a0"]
 _AMOUNTS = [-200, -115, -100, -100, -100, -50, 0, 50, 100, 100, 100, 115, 200]
 
 
@@ -70,7 +70,10 @@ def awkward_bank(seed: int, size: int = 2500) -> Bank:
                     "screens_visited_n": pick(0, 0, 1, 4, 10),
                 }
             case schemas.ACCOUNTS:
-                return {"current_balance": pick(0, 100, -100, 50), "status": pick("active", "closed")}
+                return {
+                    "current_balance": pick(0, 100, -100, 50),
+                    "status": pick("active", "closed"),
+                }
             case schemas.CRM_PROFILES:
                 return {
                     "segment": pick("pmi", "retail"),
@@ -91,7 +94,7 @@ def awkward_bank(seed: int, size: int = 2500) -> Bank:
                 }
             case schemas.CARDS:
                 return {
-                    "card_id": pick("k1", "k1", "k1", "k2", "K", "😀", "￿"),
+                    "card_id": pick("k1", "k1", "k1", "k2", "K", "😀", "\uffff"),
                     "card_type": pick("credit", "credit", "debit"),
                     "card_number": pick("token1", "token2"),
                     "plafond_limit": pick(None, 0, 1000, 1000),
@@ -133,9 +136,9 @@ def awkward_bank(seed: int, size: int = 2500) -> Bank:
             "recorded_at": own_time and own_time.replace(microsecond=0),
         }
 
-    weights = {schemas.TRANSACTIONS: 14, schemas.APP_EVENTS: 8, schemas.ACCOUNTS: 8, schemas.CARDS: 3}
+    weights = {"transactions": 14, "app_events": 8, "accounts": 8, "cards": 3}
     for feed in chance.choices(
-        schemas.ALL_FEEDS, [weights.get(feed, 1.5) for feed in schemas.ALL_FEEDS], k=size
+        schemas.ALL_FEEDS, [weights.get(feed.topic, 1.5) for feed in schemas.ALL_FEEDS], k=size
     ):
         bank.now = START + timedelta(hours=6 * chance.randrange(168), microseconds=pick(0) is None)
         delay = pick(0, 0, 0, 0.0005, -31, 30.999, 86400 * 30, 86400 * 90, 86400 * 340)

@@ -83,8 +83,8 @@ class Bank:
     def use_app(self, customer: str, **fields: Any) -> int:
         return self.add(schemas.APP_EVENTS, customer_id=customer, **fields)
 
-    def account(self, customer: str, balance: float | None, status: str = "active", **fields) -> int:
-        fields |= {"current_balance": balance, "status": status}
+    def account(self, customer: str, balance: float | None, **fields: Any) -> int:
+        fields = {"current_balance": balance, "status": "active"} | fields
         return self.add(schemas.ACCOUNTS, customer_id=customer, **fields)
 
     def card(self, customer: str, card_id: str, **fields: Any) -> int:

@@ -22,7 +22,9 @@ from tests.support.bank import START, Bank, append_file
 from tests.support.compare import assert_same_rows, expected, rows_of
 
 
-def test_a_backfill_replaces_its_output_and_quarantines_orphans(spark, awkward, awkward_dir, tmp_path):
+def test_a_backfill_replaces_its_output_and_quarantines_orphans(
+    spark, awkward, awkward_dir, tmp_path
+):
     leftover = tmp_path / "decisions" / "arrival_date=1999-01-01"
     append_file(leftover, "seq bigint", [{"seq": 1}])
 
@@ -76,11 +78,13 @@ def test_an_activity_message_in_full(spark, tmp_path):
 
 
 def test_decision_messages_carry_the_decision_and_the_profile(spark, awkward_dir):
-    published = {row["seq"]: row for row in rows_of(decisions.publish_decisions(spark, awkward_dir))}
+    messages = decisions.publish_decisions(spark, awkward_dir)
+    published = {row["seq"]: row for row in rows_of(messages)}
     snapshots = {row["seq"]: row for row in rows_of(expected(awkward_dir, "profile_snapshots"))}
     wanted = rows_of(expected(awkward_dir, "decided_events"))
     assert len(published) == len(wanted)
-    outcome = ("customer_id", "intent_class", "risk_score", "opportunity_score", "urgency", "next_action")
+    scores = ("intent_class", "risk_score", "opportunity_score")
+    outcome = ("customer_id", *scores, "urgency", "next_action")
     for decision in wanted:
         row = published[decision["seq"]]
         message = json.loads(row["message"])
@@ -96,7 +100,8 @@ def test_decision_messages_carry_the_decision_and_the_profile(spark, awkward_dir
         for name, value in snapshots[decision["seq"]].items():
             if name not in ("kind", "seq", "ts_ms"):
                 is_number = name in ("w7_sum", "balance") or isinstance(value, float)
-                assert profile[camel_case(name)] == (pytest.approx(float(value)) if is_number else value)
+                in_json = pytest.approx(float(value)) if is_number else value
+                assert profile[camel_case(name)] == in_json
 
 
 def test_the_full_profile_holds_current_maps_cards_and_counterparts(spark, tmp_path):
@@ -128,7 +133,8 @@ def test_the_full_profile_holds_current_maps_cards_and_counterparts(spark, tmp_p
     assert profile["merchantCatCounts30d"] == {"dining": 1, "real_estate": 1}
     assert (profile["w365Count"], profile["w90MonthlySums"]) == (12, [1, 0, 3])
     assert (profile["channelCounts30d"], profile["featureUsage"]["essential"]) == ({"pos": 4}, 1)
-    assert {id: card["plafondAvailable"] for id, card in profile["cards"].items()} == {"k1": 500, "k2": 800}
+    available = {key: card["plafondAvailable"] for key, card in profile["cards"].items()}
+    assert available == {"k1": 500, "k2": 800}
     assert [event["amount"] for event in profile["recentSignificantEvents"]] == [5]
     assert profiles[last]["merchantCatAmounts30d"] == {}
     assert profiles[last]["counterparts"]["x"]["paymentCount12m"] == 6
@@ -137,7 +143,9 @@ def test_the_full_profile_holds_current_maps_cards_and_counterparts(spark, tmp_p
 
 def test_built_baselines_decode_to_the_figures_they_were_made_of(spark, sample_dir):
     built = baselines.build_baselines(spark, sample_dir)
-    raw = built.selectExpr("0L AS seq", "'baselines' AS topic", "now() AS record_ts", "message AS payload")
+    raw = built.selectExpr(
+        "0L AS seq", "'baselines' AS topic", "now() AS record_ts", "message AS payload"
+    )
     decoded = {row["customer_id"]: row for row in rows_of(cdc.decode(cdc.unwrap(raw), BASELINES))}
     assert len(decoded) == built.count()
 
@@ -169,8 +177,8 @@ def test_built_baselines_decode_to_the_figures_they_were_made_of(spark, sample_d
     for row in rows_of(expected(sample_dir, "past_bookings")):
         histories[row["customer_id"]].append(row)
     for customer, history in histories.items():
-        recent = (row for row in history if row["days_ago"] <= 90)
-        salaries = sum(row["amount"] for row in recent if row["merchant_category"] == "salary_income")
+        paydays = (row for row in history if row["merchant_category"] == "salary_income")
+        salaries = sum(row["amount"] for row in paydays if row["days_ago"] <= 90)
         assert decoded[customer]["estimated_monthly_income"] == pytest.approx(float(salaries) / 3)
         assert decoded[customer]["is_cold_start"] == all(row["days_ago"] < 30 for row in history)
 

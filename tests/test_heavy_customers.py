@@ -31,7 +31,8 @@ def test_results_are_those_of_whole_histories(spark, awkward_dir, query):
 
 
 def test_a_long_market_series_is_sliced_too(spark, sample_dir):
-    assert_same_rows(market.market_context(spark, sample_dir), expected(sample_dir, "market_context"))
+    context = market.market_context(spark, sample_dir)
+    assert_same_rows(context, expected(sample_dir, "market_context"))
 
 
 def test_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark):
@@ -51,7 +52,9 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark):
 
 
 def test_evenly_spread_keys_are_left_whole(spark):
-    rows = spark.range(5000).selectExpr("string(id % 500) AS customer_id", "id AS tick", "id AS seq")
+    rows = spark.range(5000).selectExpr(
+        "string(id % 500) AS customer_id", "id AS tick", "id AS seq"
+    )
     assert not plan_slices(rows, "customer_id").is_cut
 
 
@@ -67,7 +70,7 @@ def test_a_balance_swept_to_zero_is_reopened_every_time(spark, tmp_path):
 
 
 @pytest.mark.parametrize("slice_rows", ["300", "50000"])
-def test_the_screens_average_of_a_very_long_week_follows_the_recurrence(spark, tmp_path, slice_rows):
+def test_the_screens_average_holds_in_a_very_long_week(spark, tmp_path, slice_rows):
     spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
     bank, wanted, average = Bank(), {}, 0.0
     for screens in [0] * 100 + [n * 7 % 13 for n in range(8000)] + [0] * 2500 + [5, 9]:

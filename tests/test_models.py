@@ -41,9 +41,9 @@ def test_intents_are_recalled_evenly(spark, feeds, tmp_path):
 
 
 def test_categories_are_read_from_descriptions(spark, feeds, tmp_path):
-    predictions = rows_of(categories.predict_categories(feeds[TRANSACTIONS], TRAIN_BEFORE, str(tmp_path)))
-    assert all(row["predicted_category"] for row in predictions)
-    accuracy = np.mean([row["predicted_category"] == row["label"] for row in predictions if row["label"]])
+    rows = rows_of(categories.predict_categories(feeds[TRANSACTIONS], TRAIN_BEFORE, str(tmp_path)))
+    assert all(row["predicted_category"] for row in rows)
+    accuracy = np.mean([row["predicted_category"] == row["label"] for row in rows if row["label"]])
     assert accuracy > 0.8
     assert spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
 
@@ -54,7 +54,7 @@ def test_the_whole_description_counts_in_any_case_and_script(spark, tmp_path):
         bank.pay("c", -5, at=earlier, description=text, merchant_category=category)
     texts = {"FORNO": "groceries", "药房 7": "health", "1 " * 10_000 + "trattoria": "dining"}
     wanted = {
-        bank.pay("c", -5, at=TRAIN_BEFORE, description=text, merchant_category="misleading"): category
+        bank.pay("c", -5, at=TRAIN_BEFORE, description=text, merchant_category="wrong"): category
         for text, category in texts.items()
     }
     blank = bank.pay("c", None, at=earlier, merchant_category="")
@@ -74,10 +74,13 @@ def test_the_whole_description_counts_in_any_case_and_script(spark, tmp_path):
 def test_scores_rank_held_out_customers(spark, feeds, tmp_path, learn, figures):
     scores = learn(feeds, str(tmp_path))
     rows = scores.collect()
-    positives, negatives = (np.array([row[2] for row in rows if row.label is side]) for side in (True, False))
+    positives, negatives = (
+        np.array([score for _, label, score in rows if label is side]) for side in (True, False)
+    )
     area = (np.sign(positives[:, None] - negatives).mean() + 1) / 2
     assert area > 0.85
-    assert spark.read.parquet(f"{tmp_path}/quality").first().roc_auc == pytest.approx(area, abs=0.01)
+    reported = spark.read.parquet(f"{tmp_path}/quality").first()
+    assert reported.roc_auc == pytest.approx(area, abs=0.01)
 
     inputs = propensity.with_figures(scores.select("customer_id"), feeds, figures)
     later = propensity.score(inputs, PipelineModel.load(f"{tmp_path}/model"), "score")
@@ -89,7 +92,8 @@ def test_peer_groups_are_settled_compact_and_repeatable(feeds, large_dir, tmp_pa
     reshuffled = feeds[TRANSACTIONS].repartition(5)
     assert_same_rows(members, peer_groups.peer_groups(reshuffled, f"{tmp_path}/second"))
 
-    spending = """SELECT customer_id, merchant_category, -amount::DOUBLE AS spent FROM bank_transactions
+    spending = """SELECT customer_id, merchant_category, -amount::DOUBLE AS spent
+                  FROM bank_transactions
                   WHERE amount < 0 AND merchant_category NOT IN
                       ('', 'internal_transfer', 'salary_income', 'b2b_transfer', 'investment')"""
     spent = database(large_dir).execute(spending).df()

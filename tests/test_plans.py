@@ -25,7 +25,7 @@ def operators(plan: str, name: str) -> int:
 def test_the_whole_chain_has_no_join_and_no_python(plan):
     text = plan(decisions.decided_events)
     assert operators(text, "Join") == operators(text, "Python") == 0
-    assert operators(text, "Exchange") == 3, "the history, and two narrow ones for balances and cards"
+    assert operators(text, "Exchange") == 3, "the history; narrow ones for balances and cards"
 
 
 def test_lookups_in_baseline_maps_share_the_one_shuffle(plan):

@@ -26,8 +26,8 @@ REQUEST = dict.fromkeys(REQUEST_FIELDS) | {"kind": "APP", "description": 'é "x"
     ids=["none", "text", "empty", "wrong type", "not unicode"],
 )
 def test_a_malformed_answer_fails_alone(answer):
-    answers = call_all(lambda request: request["reply"], [{"reply": answer}, {"reply": ANSWER}], 5, 2)
-    assert answers == [None, ANSWER]
+    requests = [{"reply": answer}, {"reply": ANSWER}]
+    assert call_all(lambda request: request["reply"], requests, 5, 2) == [None, ANSWER]
 
 
 def test_an_error_is_not_retried():
@@ -97,14 +97,16 @@ class ScriptedTransport(HttpTransport):
 
 def test_the_service_protocol():
     good = b'{"intentClass": "HOME", "riskScore": 0.25, "opportunityScore": 1, "processingMs": 3}'
-    transport = ScriptedTransport([(200, good), (503, good), (200, b"<"), TimeoutError(), (200, good)])
+    replies = [(200, good), (503, good), (200, b"<"), TimeoutError(), (200, good)]
+    transport = ScriptedTransport(replies)
 
     answers = call_all(service_model(transport), [REQUEST] * 5, 30, 1)
 
     assert answers == [ANSWER, None, None, TIMED_OUT, ANSWER]
     assert transport.opened == transport.closed + 1 < 5, "sound connections are reused"
     method, target, body, headers = transport.sent[0]
-    assert (method, target, headers) == ("POST", "/enrich?v=2", {"Content-Type": "application/json"})
+    assert (method, target) == ("POST", "/enrich?v=2")
+    assert headers == {"Content-Type": "application/json"}
     sent = json.loads(body)
     assert (len(sent), sent["eventType"], sent["description"]) == (12, "APP", 'é "x"\n')
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgerpulse.functions.sql import named
 from ledgerpulse.sinks.folders import Folder, Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 
@@ -24,13 +25,24 @@ def table(spark, tmp_path):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, table):
-    assert table.read() is None
+    with pytest.raises(LookupError):
+        table.read()
     table.upsert(rows(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)), "first")
     table.upsert(rows(spark, ("a", 5), ("c", 0), ("d", 6)), "second")
     assert content(table) == [("a", 5), ("b", 3), ("d", 6)]
     assert content(table, only=rows(spark, ("a", 0), ("a", 0), ("b", 0))) == [("a", 5), ("b", 3)]
 
 
+def test_a_combining_table_merges_across_snapshots(spark, tmp_path):
+    def add_up(values):
+        return values.groupBy("key").agg(*named(value="sum(value)"))
+
+    totals = KeyedTable(spark, str(tmp_path), ["key"], combine=add_up, snapshot_every=2)
+    for number in range(4):
+        totals.upsert(rows(spark, ("a", 1), ("a", 10), (f"only {number % 2}", 5)), f"run{number}")
+    assert content(totals) == [("a", 44), ("only 0", 10), ("only 1", 10)]
+
+
 def test_a_run_is_applied_once(spark, table):
     for run_id, value in [("first", 1), ("second", 2), ("first", 3)]:
         table.upsert(rows(spark, ("a", value)), run_id)
@@ -73,6 +85,7 @@ def test_only_folders_made_by_this_run_can_be_discarded(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Scratch(spark) as scratch:
         (file,) = scratch.save(spark.range(3).coalesce(1)).inputFiles()
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        shared = configured or spark.sparkContext.getCheckpointDir()
         assert shared.removeprefix("file:") in file
     assert not Folder(spark, file).exists()

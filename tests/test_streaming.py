@@ -1,9 +1,10 @@
-"""Streams and incremental runs equal the batch result, however they are cut, stopped and resumed."""
+"""Streams and incremental runs equal the batch result, however they are cut and stopped."""
 
 from __future__ import annotations
 
 import json
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -62,8 +63,9 @@ class Deployment:
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 start().awaitTermination()
 
-    def run_roughly(self, start):
+    def run_roughly(self, start_job, spark, source):
         """Three deliveries with a restart for each; the second is replayed after it was applied."""
+        start = partial(start_job, spark, source, self.output, self.checkpoint)
         for number in self.deliveries(10, 29.5):
             if number == 1:
                 self.crash(start, after_commit=True)
@@ -90,12 +92,13 @@ def test_the_live_job_makes_the_decisions_of_the_backfill(spark, job):
         message = json.loads(row["message"])
         assert message["customerId"] == row["msg_key"] == row["customer_id"]
         assert message["detectedPatterns"] == row["patterns"]
-    rejects = [row for row in rows_of(expected(job.input, "cdc_unwrap")) if row["status"] == "rejected"]
+    verdicts = rows_of(expected(job.input, "cdc_unwrap"))
+    rejects = [row for row in verdicts if row["status"] == "rejected"]
     quarantine = FolderSink(f"{job.output}/quarantine").read(spark).collect()
     assert sorted(row.seq for row in quarantine) == sorted(row["seq"] for row in rejects) != []
 
 
-def test_streamed_profiles_equal_batch_snapshots_also_when_a_batch_is_sliced(spark, job, tiny_slices):
+def test_streamed_profiles_equal_batch_snapshots_sliced_or_not(spark, job, tiny_slices):
     for number in job.deliveries(3, 38):
         spark.conf.set(SLICE_ROWS_SETTING, "100" if number == 1 else "50000")
         start_profiles(spark, job.input, job.output, job.checkpoint).awaitTermination()
@@ -126,6 +129,9 @@ def test_a_row_in_a_later_batch_applies_later_whatever_its_timestamp(spark, tmp_
         store.advance(feeds, name, columns, lambda events: emitted.extend(events.collect()))
     assert emitted == [(70, [480])]
 
+    with pytest.raises(ValueError, match="loan"):
+        ProfileStore(spark, str(tmp_path / "state"), [master.LOAN]).advance(feeds, "other parts")
+
 
 def test_the_archive_keeps_its_first_start_across_restarts(spark, job):
     for number in job.deliveries(31):
@@ -136,7 +142,7 @@ def test_the_archive_keeps_its_first_start_across_restarts(spark, job):
 
 
 def test_baseline_cache(spark, job):
-    job.run_roughly(lambda: lookups.start_baseline_cache(spark, job.topics, job.output, job.checkpoint))
+    job.run_roughly(lookups.start_baseline_cache, spark, job.topics)
     stored = baseline_table(spark, job.output).read()
     wanted = expected(job.input, "cached_baselines")
     assert_same_rows(
@@ -146,21 +152,21 @@ def test_baseline_cache(spark, job):
 
 
 def test_market_context(spark, job):
-    job.run_roughly(lambda: lookups.start_market_context(spark, job.topics, job.output, job.checkpoint))
+    job.run_roughly(lookups.start_market_context, spark, job.topics)
     history = expected(job.input, "market_context").drop("seq").sort_by("updated_ms")
     context = current_context(lookups.market_table(spark, job.output).read())
     assert_same_rows(context, rows_of(history)[-1:])
 
 
 def test_card_state(spark, job):
-    job.run_roughly(lambda: lookups.start_card_state(spark, job.input, job.output, job.checkpoint))
+    job.run_roughly(lookups.start_card_state, spark, job.input)
     stored = lookups.card_table(spark, job.output).read().drop("record_ts")
     renamed = stored.withColumnsRenamed({"seq": "last_seq", "card_number": "card_token"})
     assert_same_rows(renamed, expected(job.input, "current_cards"))
 
 
 def test_daily_spend_counts_no_row_twice(spark, job):
-    job.run_roughly(lambda: lookups.start_daily_spend(spark, job.input, job.output, job.checkpoint))
+    job.run_roughly(lookups.start_daily_spend, spark, job.input)
     totals = lookups.daily_spend_table(spark, job.output).read()
     assert_same_rows(totals, expected(job.input, "daily_category_spend"))
 

@@ -194,7 +194,7 @@ case("growth", account(1200), baseline(w30_sum_amt=200.0), pay(200), balance_del
 
 NINE_WIRES = use_app(), pay(-1, channel="wire"), baseline(channel_counts_30d={"wire": 9}), use_app()
 case("baseline lifts the count", *NINE_WIRES, wire_count=9, from_app_share=1.0)
-case("and dilutes the share", *NINE_WIRES, pay(1, channel="wire"), wire_count=10, from_app_share=0.2)
+case("diluted share", *NINE_WIRES, pay(1, channel="wire"), wire_count=10, from_app_share=0.2)
 case(
     "screens average",
     *(use_app(screens_visited_n=screens) for screens in (0, 4, 2, 10)),
@@ -228,19 +228,20 @@ def test_thresholds_can_be_changed(feeds):
     chosen = [rules.LARGE_OUTFLOW]
     profiles = profile_events(feeds, *rules.parts_for(chosen))
     found = rules.alerts(profiles, chosen, rules.Thresholds(large_outflow_factor=1.4))
-    assert {row.customer_id for row in found.select("customer_id").collect()} == {"large", "not large"}
+    flagged = found.select("customer_id").collect()
+    assert {row.customer_id for row in flagged} == {"large", "not large"}
 
 
 @pytest.mark.parametrize(
-    ("patterns", "scored", "regardless", "wanted"),
+    ("pattern", "scored", "regardless", "wanted"),
     [
-        (["X-99:later"], True, False, ("SILENT", "SILENT")),
-        (["I-18"], True, False, ("LOW", "SILENT")),
-        (["P-02-PHASE2"], False, False, ("SILENT", "SILENT")),
-        (["P-02-PHASE2"], False, True, ("HIGH", "ESCALATE_RISK")),
+        ("X-99:later", True, False, ("SILENT", "SILENT")),
+        ("I-18", True, False, ("LOW", "SILENT")),
+        ("P-02-PHASE2", False, False, ("SILENT", "SILENT")),
+        ("P-02-PHASE2", False, True, ("HIGH", "ESCALATE_RISK")),
     ],
 )
-def test_decision(spark, patterns, scored, regardless, wanted):
-    event = spark.sql("SELECT array(:code) AS patterns, :ok AS scored", {"code": patterns[0], "ok": scored})
+def test_decision(spark, pattern, scored, regardless, wanted):
+    event = spark.sql("SELECT array(?) AS patterns, ? AS scored", [pattern, scored])
     decided = decisions.decide(event, decide_on_scorer_failure=regardless).first()
     assert (decided.urgency, decided.next_action) == wanted
