@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import array, named, not_blank
+from ledgerpulse.functions.sql import array, extend, named, not_blank
 from ledgerpulse.functions.times import DAY_MS, epoch_ms, utc_date
 from ledgerpulse.operators.lookback import IS_BOOKED
 from ledgerpulse.sources.schemas import MONEY_TOTAL
