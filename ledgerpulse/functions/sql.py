@@ -6,6 +6,7 @@ constant, an analyst can read it, and a whole expression reaches the JVM in one
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,11 @@ def not_blank(text: str) -> str:
     return rf"coalesce({text} RLIKE r'\P{{javaWhitespace}}', false)"
 
 
+def names_in(expressions: Iterable[str]) -> set[str]:
+    """Every word in ``expressions``, which includes all columns that they read."""
+    return set(re.findall(r"\w+", " ".join(expressions)))
+
+
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]

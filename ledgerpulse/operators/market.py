@@ -11,14 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.sql import extend, literal, named, union_all
-from ledgerpulse.operators.running import (
-    Feature,
-    accumulate,
-    close_run,
-    largest,
-    latest,
-    summaries,
-)
+from ledgerpulse.operators.running import Feature, accumulate, largest, latest
+from ledgerpulse.operators.saved_state import close_run, summaries
 from ledgerpulse.operators.slicing import plan_slices
 from ledgerpulse.sinks.folders import Scratch
 
@@ -74,7 +68,8 @@ def advance_context(state: DataFrame | None, ticks: DataFrame, scratch: Scratch)
     """The state to store once new ``ticks`` have been applied to the stored ``state``."""
     rows = union_all([_in_arrival_order(ticks), state])
     slicing = plan_slices(rows, MARKET_KEY, scratch)
-    _, advanced = close_run(accumulate(rows, [_READINGS], slicing), [_READINGS], slicing)
+    history = accumulate(rows, [_READINGS], slicing)
+    advanced, _ = close_run(history, [_READINGS], slicing, shown=_READINGS.derived)
     return advanced
 
 

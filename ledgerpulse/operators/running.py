@@ -7,24 +7,23 @@ Every aggregate here is associative: its value after some rows can stand in for
 history may begin with a *carried* row that holds such values. This one idea gives both
 
 * skew safety: each slice of a heavy key opens with carried rows for the slices before it;
-* incremental runs: ``close_run`` gives the carried rows with which the next run begins.
+* incremental runs: ``saved_state`` has the carried rows with which the next run begins.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import array, extend, named, struct, union_all
+from ledgerpulse.functions.sql import array, extend, names_in, struct, union_all
 from ledgerpulse.operators.slicing import Slicing
 
 # Carried rows sort before all real ones: first those that open a slice, then saved state.
 _SLICE_OPENING_TICK = -(2**62) - 2_000
-_SAVED_STATE_TICK = -(2**62) - 1_000
+SAVED_STATE_TICK = -(2**62) - 1_000
 
 _SO_FAR = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
@@ -76,7 +75,8 @@ def last_few(condition: str, item: str, length: int) -> Running:
     """The items of the last ``length`` rows that meet ``condition``, oldest first."""
     earlier = (f"lag({{value}}, {n}) IGNORE NULLS OVER ({{window}})" for n in range(length, 0, -1))
     items = f"flatten(array_compact({array([*earlier, '{value}'])}))"
-    template = f"nullif(reverse(slice(reverse({items}), 1, {length})), array())"
+    last = f"IF(size(kept) = 0, NULL, slice(kept, -least(size(kept), {length}), {length}))"
+    template = f"transform(array({items}), kept -> {last})[0]"
     return Running(template, f"IF({condition}, array({item}), NULL)")
 
 
@@ -104,10 +104,10 @@ class Feature:
         return max((need.depth + bool(self.running) for need in self.needs), default=1)
 
     @property
-    def words(self) -> list[str]:
-        """Every name in the expressions that are evaluated after the shuffle."""
+    def expressions(self) -> list[str]:
+        """The SQL that is evaluated after the shuffle."""
         values = (aggregate.value for aggregate in self.running.values())
-        return re.findall(r"\w+", " ".join([*values, *self.derived.values(), *self.per.values()]))
+        return [*self.per.values(), *values, *self.derived.values()]
 
 
 def with_needs(features: Iterable[Feature]) -> list[Feature]:
@@ -118,6 +118,11 @@ def with_needs(features: Iterable[Feature]) -> list[Feature]:
     return list(ordered)
 
 
+def ends_group(per: Iterable[str] = ()) -> str:
+    """The column that marks the last row of a key or slice, or of each ``per`` group within it."""
+    return "_".join(["ends", *per, "group"])
+
+
 def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -> DataFrame:
     """Add the columns of ``features`` to every row, as they stand after that row.
 
@@ -134,67 +139,17 @@ def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -
         if len(steps) > 2:
             heavy_rows = _stored_in_order(heavy_rows, features, slicing)
         for index, step in enumerate(steps):
-            local = _run_steps([heavy_rows, *openings], steps[: index + 1], slicing)
+            local = _run_steps(union_all([heavy_rows, *openings]), steps[: index + 1], slicing)
             openings.append(slicing.scratch.save(_slice_openings(local, step, index, slicing.key)))
 
-    result = _run_steps([slicing.assign(rows), *openings], steps, slicing)
-    return result.where(f"tick >= {_SAVED_STATE_TICK}") if openings else result
-
-
-def close_run(
-    accumulated: DataFrame, features: Iterable[Feature], slicing: Slicing, output: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Compute ``accumulated`` once; return the SQL column ``output`` and the final state.
-
-    The state is the carried rows that stand in for all these rows: per key a *summary* with its
-    final columns, and a row for every ``per`` group worth keeping. Put it before later rows to
-    continue the histories.
-    """
-    features, key = with_needs(features), slicing.key
-    grouped = [feature for feature in features if feature.per]
-    summary = [name for f in features if not f.per for name in (*f.running, *f.derived)]
-    scopes = [([], summary), *((list(f.per), list(f.running)) for f in grouped)]
-    ends = (
-        f"IF({_ends(per)}, struct({', '.join(per + columns)}), NULL) AS {_ends(per)}"
-        for per, columns in scopes
-    )
-    stored = slicing.scratch.save(
-        accumulated.selectExpr(*slicing.partition, f"{output or 'int(NULL)'} AS output", *ends)
-    )
-
-    def final_rows(per: list[str]) -> DataFrame:
-        rows = stored.selectExpr(*slicing.partition, f"{_ends(per)} AS carried")
-        rows = rows.where("carried IS NOT NULL")
-        if slicing.is_cut:
-            groups = rows.groupBy(key, *(f"carried.{name}" for name in per))
-            rows = groups.agg(*named(carried="max_by(carried, coalesce(slice, 0))"))
-        return rows.select(key, "carried", "carried.*")
-
-    last = final_rows([])
-    state = [last.selectExpr(key, f"{_SAVED_STATE_TICK}L AS tick", "0L AS seq", "carried")]
-    for offset, feature in enumerate(grouped, start=1):
-        kept = final_rows(list(feature.per)).join(last.drop("carried"), key).where(feature.keep)
-        # Distinct numbers let the many groups of a heavy key be cut into slices.
-        spread = f"xxhash64({', '.join(feature.per)}) AS seq"
-        tick = f"{_SAVED_STATE_TICK + offset}L AS tick"
-        state.append(kept.selectExpr(key, tick, spread, "carried"))
-    return stored.select("output"), union_all(state)
-
-
-def summaries(state: DataFrame, key: str) -> DataFrame:
-    """One flat row per key from the state that ``close_run`` gave."""
-    return state.where(f"tick = {_SAVED_STATE_TICK}").select(key, "carried.*")
+    result = _run_steps(union_all([slicing.assign(rows), *openings]), steps, slicing)
+    return result.where(f"tick >= {SAVED_STATE_TICK}") if openings else result
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
 
 
-def _ends(per: Iterable[str]) -> str:
-    """The column that marks the last row of a slice, or of each ``per`` group within it."""
-    return "_".join(["ends", *per, "group"])
-
-
 def _steps(features: list[Feature]) -> list[list[Feature]]:
     """Group features that can share a window operator.
 
@@ -210,20 +165,21 @@ def _steps(features: list[Feature]) -> list[list[Feature]]:
     return [step for step in steps if step]
 
 
-def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slicing) -> DataFrame:
-    rows = union_all(parts)
+def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) -> DataFrame:
+    """Shuffle ``rows`` once and chain the windows of ``steps``, each within a key or slice."""
     carried = rows.schema["carried"].dataType.names if "carried" in rows.columns else None
 
     def own_or_carried(name: str, sql: str) -> str:
         if carried is None:
             return sql
-        return f"IF(carried IS NULL, {sql}, {f'carried.{name}' if name in carried else 'NULL'})"
+        carried_value = f"carried.{name}" if name in carried else "NULL"
+        return f"IF(carried IS NULL, {sql}, {carried_value})"
 
     # Period counters never fall, so ordering by them first changes nothing except that windows
     # which restart and windows which do not can share one sort.
     counters = dict.fromkeys(name for step in steps for f in step for name in f.restarts)
     known: list[str] = []
-    flagged: set[str] = set()
+    first_whole_step = next((step for step in steps if not step[0].per), None)
     rows = slicing.distribute(rows)
     for step in steps:
         per = step[0].per
@@ -231,9 +187,8 @@ def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slic
         group = [*slicing.partition, *per]
         whole_order = [*([] if per else known), "tick", "seq"]
         running, derived = {}, {}
-        if _ends(per) not in flagged:
-            flagged.add(_ends(per))
-            running[_ends(per)] = f"lead(tick) OVER ({_window(group, whole_order)}) IS NULL"
+        if per or step is first_whole_step:
+            running[ends_group(per)] = f"lead(tick) OVER ({_window(group, whole_order)}) IS NULL"
         for feature in step:
             partition = [*group, *feature.restarts]
             order = [name for name in whole_order if name not in partition]
@@ -249,7 +204,7 @@ def _run_steps(parts: list[DataFrame], steps: list[list[Feature]], slicing: Slic
 
 def _stored_in_order(rows: DataFrame, features: list[Feature], slicing: Slicing) -> DataFrame:
     """Store the columns that ``features`` mention, so that later passes neither search nor sort."""
-    mentioned = {word for feature in features for word in feature.words}
+    mentioned = names_in(sql for feature in features for sql in feature.expressions)
     order = [*slicing.partition, "tick", "seq"]
     narrow = rows.select([name for name in rows.columns if name in {*order, "carried", *mentioned}])
     return slicing.scratch.save(slicing.distribute(narrow).sortWithinPartitions(order))
@@ -262,7 +217,7 @@ def _slice_openings(local: DataFrame, step: list[Feature], index: int, key: str)
     for feature in step:
         for name, aggregate in feature.running.items():
             carried[name] = aggregate.over(name, [key, *per, *feature.restarts], ["slice"])
-    openings = local.where(_ends(per)).selectExpr(
+    openings = local.where(ends_group(per)).selectExpr(
         key,
         f"lead(slice) OVER ({_window([key, *per], ['slice'])}) AS slice",
         f"{_SLICE_OPENING_TICK + index}L AS tick",

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.functions.times import epoch_ms
 from ledgerpulse.operators.timeline import positions
-from ledgerpulse.profile.build import Part
-from ledgerpulse.profile.snapshot import SNAPSHOT_PARTS, profile_snapshots
+from ledgerpulse.profile.build import View
+from ledgerpulse.profile.snapshot import SNAPSHOT, profile_snapshots
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.sinks.folders import write_table
 from ledgerpulse.sources.landed import LandedFeeds
@@ -32,15 +31,15 @@ def merge_profiles(
     input_dir: str,
     table: str,
     until: datetime | None = None,
-    parts: Sequence[Part] = SNAPSHOT_PARTS,
+    view: View = SNAPSHOT,
 ) -> DataFrame:
     """Advance the profiles stored at ``table`` and return the current one of every customer.
 
     A run applies the rows that arrived from the end of the last run up to ``until``, or all that
     are there. The table records where each run ended, so no row is applied twice. All runs on one
-    table must keep the same ``parts``.
+    table must keep the same ``view``.
     """
-    store = ProfileStore(spark, table, parts)
+    store = ProfileStore(spark, table, view.parts, view.columns)
     feeds: Feeds = LandedFeeds(spark, input_dir)
     last_run = store.last_run_id()
     if last_run is not None:

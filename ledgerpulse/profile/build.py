@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,6 +52,21 @@ class Part(Feature):
     """The rows it needs besides transactions and app events."""
 
 
+@dataclass(frozen=True)
+class View:
+    """A choice of profile columns, listed under the parts that provide them."""
+
+    columns_by_part: Mapping[Part, tuple[str, ...]]
+
+    @property
+    def parts(self) -> tuple[Part, ...]:
+        return tuple(self.columns_by_part)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(name for names in self.columns_by_part.values() for name in names)
+
+
 @history_rows(TRANSACTIONS, APP_EVENTS)
 def event_rows(run: Run) -> DataFrame:
     return extend(union_activity(run.feeds[TRANSACTIONS], run.feeds[APP_EVENTS]), is_event="true")

@@ -148,17 +148,27 @@ WIRE_ORIGIN = Part(
 )
 """``WIRE_COUNT`` with the share carried on to the events between transfers."""
 
+_IS_WATCHED = one_of("merchant_category", WATCHED_CATEGORIES)
+_IS_SIGNIFICANT = f"{IS_TRANSACTION} AND ({_IS_WATCHED} OR {_IS_LARGE})"
+
 RECENT_EVENTS = Part(
     needs=(ADOPTION,),
     inputs=_MAGNITUDE,
     running={
         "last_significant": last_few(
-            f"""{IS_TRANSACTION}
-                AND ({one_of("merchant_category", WATCHED_CATEGORIES)} OR {_IS_LARGE})""",
+            _IS_SIGNIFICANT,
             "struct(ts_ms, magnitude AS amount, merchant_category, channel)",
             RECENT_EVENTS_KEPT,
         )
     },
-    derived={"recent": "coalesce(last_significant, array())", "recent_count": "size(recent)"},
+    derived={"recent": "coalesce(last_significant, array())"},
 )
 """The last transactions that were large for the customer or fell in a watched category."""
+
+RECENT_COUNT = Part(
+    needs=(ADOPTION,),
+    inputs=_MAGNITUDE,
+    running={"significant_count": count(_IS_SIGNIFICANT)},
+    derived={"recent_count": f"int(least(significant_count, {RECENT_EVENTS_KEPT}))"},
+)
+"""The length of that list, which is much cheaper to carry than the list."""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.functions.sql import union_all, unnest
 from ledgerpulse.operators.cards import current_cards, with_known_cards
-from ledgerpulse.operators.running import close_run, summaries, with_needs
+from ledgerpulse.operators.running import with_needs
+from ledgerpulse.operators.saved_state import close_run, summaries
 from ledgerpulse.operators.timeline import arrivals, changes_profile, positions
 from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
 from ledgerpulse.sinks.folders import Scratch
@@ -37,9 +38,12 @@ class ProfileStore:
     the baseline entries in use), so no single row or task grows with the customer's history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, parts: Sequence[Part]):
+    def __init__(
+        self, spark: SparkSession, path: str, parts: Sequence[Part], shown: Sequence[str] = ()
+    ):
         self._spark = spark
         self._parts = with_needs([*parts, Part(reads=(_ignored_rows,))])
+        self._shown = shown
         self._table = KeyedTable(spark, path, ["customer_id"])
 
     def advance(
@@ -66,10 +70,12 @@ class ProfileStore:
                 feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
 
             history, slicing = profile_history(feeds, self._parts, carried, scratch)
-            event = f"IF(is_event, struct({', '.join(columns)}), NULL)" if columns else None
-            events, state = close_run(history, self._parts, slicing, event)
-            if emit is not None:
-                emit(unnest(events, "output"))
+            event = f"IF(is_event, struct({', '.join(columns)}), NULL) AS event"
+            state, rows = close_run(
+                history, self._parts, slicing, shown=self._shown, outputs=[event] if emit else []
+            )
+            if emit:
+                emit(unnest(rows, "event"))
             cards = current_cards(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
             self._table.upsert(union_all([state, cards]), run_id)
 
@@ -78,8 +84,8 @@ class ProfileStore:
         return self._table.last_run_id()
 
     def current_profiles(self) -> DataFrame:
-        """One row per customer with the columns of the parts after their last row of any kind."""
-        return summaries(self._table.read(), "customer_id")
+        """One row per customer with the ``shown`` columns after their last row of any kind."""
+        return summaries(self._table.read(), "customer_id").select("customer_id", *self._shown)
 
     def _state_of_customers_in(self, feeds: Feeds, scratch: Scratch) -> DataFrame:
         # Once the ids are stored Spark knows their size. If they are few it broadcasts them, and

@@ -7,12 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpulse.operators import cards, rules
 from ledgerpulse.plans import profiles
 from ledgerpulse.profile import app, baseline, master, money, snapshot, weeks
-from ledgerpulse.profile.build import IS_TRANSACTION, Part, profile_events
+from ledgerpulse.profile.build import IS_TRANSACTION, Part, View, profile_events
 from ledgerpulse.queries import EVENT_KEY, REPORTING_DATE
 from ledgerpulse.sinks.folders import scratch_folder
 from ledgerpulse.sources.landed import LandedFeeds, read_landed
 from ledgerpulse.sources.schemas import CARDS
 
+CURRENT_PROFILE = View(
+    {
+        weeks.EVENT_COUNT: ("event_count",),
+        money.BALANCE: ("balance",),
+        master.STANDING: ("segment",),
+        app.PUSH_STREAK: ("streak",),
+        master.LOAN: ("usage_pct",),
+        baseline.ADOPTION: ("adopted_seq",),
+        money.WEEKLY_TURNOVER: ("w7_sum",),
+        money.WIRE_COUNT: ("wire_count",),
+    }
+)
+
 
 def _at_events(spark: SparkSession, sf_dir: str, part: Part, *columns: str) -> DataFrame:
     return profile_events(LandedFeeds(spark, sf_dir), part).selectExpr(*EVENT_KEY, *columns)
@@ -157,16 +170,6 @@ def profile_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def current_profiles_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current profiles, stored at the reporting date and then advanced with the remaining rows."""
-    kept = {
-        "event_count": weeks.EVENT_COUNT,
-        "balance": money.BALANCE,
-        "segment": master.STANDING,
-        "streak": app.PUSH_STREAK,
-        "usage_pct": master.LOAN,
-        "adopted_seq": baseline.ADOPTION,
-        "w7_sum": money.WEEKLY_TURNOVER,
-        "wire_count": money.WIRE_COUNT,
-    }
-    table, parts = scratch_folder(spark, "current_profiles").path, list(kept.values())
-    profiles.merge_profiles(spark, sf_dir, table, until=REPORTING_DATE, parts=parts)
-    return profiles.merge_profiles(spark, sf_dir, table, parts=parts).select("customer_id", *kept)
+    table = scratch_folder(spark, "current_profiles").path
+    profiles.merge_profiles(spark, sf_dir, table, until=REPORTING_DATE, view=CURRENT_PROFILE)
+    return profiles.merge_profiles(spark, sf_dir, table, view=CURRENT_PROFILE)

@@ -12,6 +12,10 @@ SETTINGS = {
     # One profile plan generates more classes than the default cache of 100 holds, and a stream
     # would compile them all again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A sort that is still being filled gives no memory back to the windows that feed it. These
+    # limits make oversized tasks spill rather than fail, given about 4 GB of heap per core.
+    "spark.shuffle.spill.maxSizeInBytesForSpillThreshold": "512m",
+    "spark.sql.windowExec.buffer.spill.size.threshold": "128m",
 }
 
 

@@ -86,7 +86,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the several writes of a ``with`` block."""
+    """Compute ``rows`` once for the several jobs of a ``with`` block."""
     try:
         yield rows.persist()
     finally:

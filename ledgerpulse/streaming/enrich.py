@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS, DECISION_PARTS, Policy
 from ledgerpulse.operators.messages import MESSAGE_INPUTS, decision_messages
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds, patterns_sql
-from ledgerpulse.profile.snapshot import SNAPSHOT_PARTS
+from ledgerpulse.profile.snapshot import SNAPSHOT
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.scoring.events import Scorer
 from ledgerpulse.sinks.messages import Sink, as_sink
@@ -36,7 +36,7 @@ def start_enrichment(
     """
     policy = Policy(thresholds, scorer, decide_on_scorer_failure)
     destination = as_sink(sink or f"{output}/decisions")
-    store = ProfileStore(spark, f"{checkpoint}/profiles", (*SNAPSHOT_PARTS, *DECISION_PARTS))
+    store = ProfileStore(spark, f"{checkpoint}/profiles", (*SNAPSHOT.parts, *DECISION_PARTS))
     columns = ("seq", *MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
 
     def apply_feeds(feeds: Feeds, run_id: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpulse.functions.sql import union_all, unnest
-from ledgerpulse.profile.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_PARTS
+from ledgerpulse.profile.snapshot import SNAPSHOT, SNAPSHOT_COLUMNS
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
@@ -29,7 +29,7 @@ def start_profiles(
     As long as the eight tables advance together in arrival order, the snapshots equal those of the
     batch job. A row that comes in a later batch than its ``record_ts`` suggests applies on arrival.
     """
-    store = ProfileStore(spark, f"{checkpoint}/profiles", SNAPSHOT_PARTS)
+    store = ProfileStore(spark, f"{checkpoint}/profiles", SNAPSHOT.parts)
 
     def apply_batch(rows: DataFrame, run_id: str) -> None:
         def append(events: DataFrame) -> None:

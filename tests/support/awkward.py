@@ -151,6 +151,6 @@ def awkward_bank(seed: int, size: int = 2500) -> Bank:
 
     bank.baseline("only a baseline")
     bank.card("only a card", None)
-    bank.account("only a closed account", 5, "closed")
+    bank.account("only a closed account", 5, status="closed")
     bank.account("only an account", 5)
     return bank

@@ -18,6 +18,7 @@ from ledgerpulse.plans.profiles import merge_profiles
 from ledgerpulse.profile import master, money
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.queries import REPORTING_DATE
+from ledgerpulse.queries.profiles import CURRENT_PROFILE
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sinks.messages import FolderSink
@@ -106,13 +107,11 @@ def test_streamed_profiles_equal_batch_snapshots_sliced_or_not(spark, job, tiny_
 
 
 def test_merged_profiles_need_only_saved_state_and_new_rows(spark, awkward, awkward_dir, tmp_path):
-    table = str(tmp_path / "profiles")
-    merge_profiles(spark, awkward_dir, table, until=REPORTING_DATE)
-    merge_profiles(spark, awkward.land(tmp_path / "new", since=REPORTING_DATE), table)
-    merge_profiles(spark, awkward_dir, table, until=REPORTING_DATE)
-    repeated = merge_profiles(spark, awkward_dir, table)
-    wanted = expected(awkward_dir, "current_profiles")
-    assert_same_rows(repeated.select(wanted.column_names), wanted)
+    merge = partial(merge_profiles, spark, table=str(tmp_path / "profiles"), view=CURRENT_PROFILE)
+    merge(awkward_dir, until=REPORTING_DATE)
+    merge(awkward.land(tmp_path / "new", since=REPORTING_DATE))
+    merge(awkward_dir, until=REPORTING_DATE)
+    assert_same_rows(merge(awkward_dir), expected(awkward_dir, "current_profiles"))
 
 
 def test_a_row_in_a_later_batch_applies_later_whatever_its_timestamp(spark, tmp_path):

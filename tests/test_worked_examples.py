@@ -15,7 +15,7 @@ from ledgerpulse.operators import decisions, rules
 from ledgerpulse.operators.enrichment import Policy, enrich_events
 from ledgerpulse.profile import money
 from ledgerpulse.profile.build import profile_events
-from ledgerpulse.profile.snapshot import SNAPSHOT_PARTS
+from ledgerpulse.profile.snapshot import SNAPSHOT
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER
 from ledgerpulse.sources.landed import LandedFeeds
 from tests.support.bank import START, Bank
@@ -213,7 +213,7 @@ def feeds(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def last_events(feeds):
     policy = Policy(scorer=STAND_IN_SCORER)
-    events = enrich_events(feeds, policy, *SNAPSHOT_PARTS, money.WEEKLY_STATISTICS)
+    events = enrich_events(feeds, policy, *SNAPSHOT.parts, money.WEEKLY_STATISTICS)
     columns = {"customer_id", "seq"}.union(*CASES.values())
     rows = sorted(rows_of(events.select(*columns)), key=lambda row: row["seq"])
     return {row["customer_id"]: row for row in rows}
