@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerpulse.functions.sql import extend
 from ledgerpulse.functions.times import timestamp
 from ledgerpulse.models import token_classifier
-from ledgerpulse.sinks.folders import write_table
+from ledgerpulse.sinks.tables import write_table
 
 # The words of the whole description, in any script, with the channel and the size of the amount.
 BOOKING_TOKENS = rf"""concat(

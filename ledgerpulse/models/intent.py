@@ -12,7 +12,8 @@ from ledgerpulse.models import token_classifier
 from ledgerpulse.operators.enrichment import detect_events
 from ledgerpulse.profile.build import IS_TRANSACTION
 from ledgerpulse.scoring.events import with_requests
-from ledgerpulse.sinks.folders import Scratch, write_table
+from ledgerpulse.sinks.folders import Scratch
+from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.schemas import Feeds
 from ledgerpulse.vocabulary import DEFAULT_PATTERN
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.sql import array, extend, literal, named, one_of
-from ledgerpulse.sinks.folders import Scratch, write_table
+from ledgerpulse.sinks.folders import Scratch
+from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.schemas import MONEY_TOTAL
 from ledgerpulse.vocabulary import NON_SPENDING_CATEGORIES
 

@@ -19,9 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import extend, literal, named, union_all
+from ledgerpulse.models.storage import save_model
 from ledgerpulse.operators.labels import customer_labels
 from ledgerpulse.profile.app import screen_mentions
-from ledgerpulse.sinks.folders import Scratch, write_table
+from ledgerpulse.sinks.folders import Scratch
+from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.schemas import APP_EVENTS, CUSTOMERS, LOANS, TRANSACTIONS, Feed, Feeds
 from ledgerpulse.vocabulary import INVESTMENT_SCREEN_WORDS, MORTGAGE_SCREEN_WORDS
 
@@ -128,7 +130,7 @@ def _learn(labelled: DataFrame, name: str, output: str) -> DataFrame:
 
     area = "double(NULL)"
     if final_model is not None:
-        final_model.write().overwrite().save(f"{output}/model")
+        save_model(scores.sparkSession, final_model, f"{output}/model")
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=name, labelCol="target")
         area = literal(evaluator.evaluate(extend(scores, target="double(label)")))
     quality = scores.selectExpr("count(*) AS customers", f"{area} AS roc_auc")

@@ -6,13 +6,14 @@ so it suits tables with a row per transaction.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import array, extend, literal, named
+from ledgerpulse.models.storage import load_model, save_model
 
 HASHED_FEATURES = 2**14
 MAX_LABELS = 2_000
@@ -48,13 +49,13 @@ def train(examples: DataFrame, path: str, *, balanced: bool = False) -> bool:
         ]
     )
     model = pipeline.fit(extend(examples, weight=f"element_at({weights}, {place})"))
-    model.write().overwrite().save(path)
+    save_model(examples.sparkSession, model, path)
     return True
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``predicted`` label for ``tokens`` and its ``confidence``, from the saved model."""
-    indexer, hasher, classifier = PipelineModel.load(path).stages
+    indexer, hasher, classifier = load_model(rows.sparkSession, path).stages
     scored = classifier.transform(hasher.transform(rows))
     return scored.withColumn("chances", vector_to_array("probability")).select(
         *rows.columns,

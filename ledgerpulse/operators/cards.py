@@ -44,42 +44,43 @@ def _updates(cards: DataFrame) -> DataFrame:
     return profile_updates(cards, CARDS, *_STATE)
 
 
-def _completed(rows: DataFrame) -> DataFrame:
-    known = {
-        name: f"CAST(coalesce(known_{name}, 0) AS {kind})" for name, kind in _KEPT_IF_NULL.items()
-    }
+def completed(cards: DataFrame) -> DataFrame:
+    """Give cards their ``CARD_COLUMNS``, with 0 for what has never been reported."""
+    filled = {name: f"CAST(coalesce({name}, 0) AS {kind})" for name, kind in _KEPT_IF_NULL.items()}
     return extend(
-        extend(rows, **known),
+        extend(cards, **filled),
         card_token="card_number",
         plafond_available="plafond_limit - plafond_used",
     )
 
 
+def _states(updates: DataFrame, slicing: Slicing) -> DataFrame:
+    known = {name: f"known_{name}" for name in _KEPT_IF_NULL}
+    return completed(extend(accumulate(updates, [_KNOWN_VALUES], slicing), **known))
+
+
 def card_history(cards: DataFrame) -> DataFrame:
     """The full state of the card after each of its updates."""
     updates = _updates(cards)
-    return _completed(accumulate(updates, [_KNOWN_VALUES], plan_slices(updates, "customer_id")))
+    return _states(updates, plan_slices(updates, "customer_id"))
 
 
-def current_cards(cards: DataFrame) -> DataFrame:
-    """The state of each card after its last update, whose ``seq`` and ``record_ts`` it keeps.
+def merge_updates(cards: DataFrame) -> DataFrame:
+    """One update per card with the effect of all of them, and the position of the last.
 
-    Each result is itself a complete update, so stored cards can be merged with newer updates.
+    What was never reported stays null, so results can be merged again in any grouping.
     """
     order = "struct(record_ts, seq)"
     last = f"max_by(struct(seq, record_ts, {', '.join(_OVERWRITTEN)}), {order})"
     known = {
-        f"known_{name}": f"max_by({name}, {order}) FILTER (WHERE {name} IS NOT NULL)"
-        for name in _KEPT_IF_NULL
+        name: f"max_by({name}, {order}) FILTER (WHERE {name} IS NOT NULL)" for name in _KEPT_IF_NULL
     }
     merged = _updates(cards).groupBy("customer_id", "card_id").agg(*named(last=last, **known))
-    return _completed(merged.select("*", "last.*")).select(
-        "seq", "record_ts", "customer_id", *_STATE, "plafond_available"
-    )
+    return merged.select("customer_id", "card_id", "last.*", *known)
 
 
 def with_known_cards(cards: DataFrame, known: DataFrame) -> DataFrame:
-    """New updates, preceded by the ``current_cards`` with which an earlier run ended."""
+    """New updates, preceded by the ``merge_updates`` with which an earlier run ended."""
     return union_all([cards, extend(known, record_ts=_BEFORE_ANY_UPDATE)])
 
 
@@ -102,7 +103,7 @@ def wallets(cards: DataFrame, slicing: Slicing, which: str, columns: Sequence[st
     updates = _updates(cards)
     slicing = slicing.narrowed_to(updates)
     shown = f"IF({which}, struct({', '.join(columns)}), NULL) AS shown"
-    states = _completed(accumulate(updates, [_KNOWN_VALUES], slicing)).selectExpr(
+    states = _states(updates, slicing).selectExpr(
         *slicing.partition, "tick", "seq", "card_id", shown
     )
     held = with_holdings(states, slicing, "cards", item="card_id", value="shown")

@@ -9,7 +9,7 @@ from ledgerpulse.functions.times import utc_date
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS, Policy, enrich_events
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from ledgerpulse.scoring.events import Scorer
-from ledgerpulse.sinks.folders import write_table
+from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.landed import LandedFeeds, check_schemas
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS, Feed
 

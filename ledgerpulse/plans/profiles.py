@@ -11,7 +11,7 @@ from ledgerpulse.operators.timeline import positions
 from ledgerpulse.profile.build import View
 from ledgerpulse.profile.snapshot import SNAPSHOT, profile_snapshots
 from ledgerpulse.profile.state import ProfileStore
-from ledgerpulse.sinks.folders import write_table
+from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.landed import LandedFeeds
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS, Feeds
 
@@ -36,8 +36,9 @@ def merge_profiles(
     """Advance the profiles stored at ``table`` and return the current one of every customer.
 
     A run applies the rows that arrived from the end of the last run up to ``until``, or all that
-    are there. The table records where each run ended, so no row is applied twice. All runs on one
-    table must keep the same ``view``.
+    are there. The table records where each run ended, so no row is applied twice; while tables are
+    still being landed, pass an ``until`` up to which all are complete. All runs on one table must
+    keep the same ``view``.
     """
     store = ProfileStore(spark, table, view.parts, view.columns)
     feeds: Feeds = LandedFeeds(spark, input_dir)

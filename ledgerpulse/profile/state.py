@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.functions.sql import union_all, unnest
-from ledgerpulse.operators.cards import current_cards, with_known_cards
+from ledgerpulse.operators.cards import merge_updates, with_known_cards
 from ledgerpulse.operators.running import with_needs
 from ledgerpulse.operators.saved_state import close_run, summaries
 from ledgerpulse.operators.timeline import arrivals, changes_profile, positions
@@ -76,7 +76,7 @@ class ProfileStore:
             )
             if emit:
                 emit(unnest(rows, "event"))
-            cards = current_cards(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
+            cards = merge_updates(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
             self._table.upsert(union_all([state, cards]), run_id)
 
     def last_run_id(self) -> str | None:

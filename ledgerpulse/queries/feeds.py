@@ -51,7 +51,8 @@ def filter_profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each event's own time and how far it lags its feed."""
-    measured = timeline.measure_lateness(landed_activity(spark, sf_dir))
+    timed = timeline.assign_event_time(landed_activity(spark, sf_dir))
+    measured = timeline.measure_lateness(timed)
     return measured.select(*EVENT_KEY, "ts_ms", "high_ms", "late_ms", "is_late")
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.operators.cards import CARD_COLUMNS
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS
 from ledgerpulse.operators.market import current_context
 from ledgerpulse.plans.baselines import baseline_table
@@ -78,9 +77,7 @@ def card_state_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of current cards, kept from the card feed."""
     table, checkpoint = _output_and_checkpoint(spark, "card_state")
     lookups.start_card_state(spark, sf_dir, table, checkpoint).awaitTermination()
-    stored = lookups.card_table(spark, table).read()
-    renamed = stored.withColumnsRenamed({"seq": "last_seq", "card_number": "card_token"})
-    return renamed.select("customer_id", "card_id", "last_seq", *CARD_COLUMNS[1:])
+    return lookups.current_cards(spark, table)
 
 
 def daily_category_spend_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Where results go: keyed tables, message folders, Kafka and shared scratch space."""
+"""Where results go: tables, keyed tables, message folders, Kafka and shared scratch space."""

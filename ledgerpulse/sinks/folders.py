@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+"""The empty file that says that a folder has been written completely."""
+
 
 class Folder:
     """A folder path with the few file operations that DataFrames do not offer."""
@@ -22,9 +25,8 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _locate(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        hadoop_conf = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return location.getFileSystem(hadoop_conf), location
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def exists(self) -> bool:
         files, location = self._locate()
@@ -37,6 +39,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted full paths that match ``pattern`` below this folder."""
+        files, location = (self / pattern)._locate()
+        return sorted(match.getPath().toString() for match in files.globStatus(location) or ())
+
     def touch(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all on every file system."""
         files, location = (self / name)._locate()
@@ -77,13 +84,6 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, root).create_unique(label, temporary=True)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.selectExpr(*rows.columns) if partition_by else stored
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the several jobs of a ``with`` block."""
@@ -109,5 +109,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. The copy lasts until the ``with`` block or the application ends."""
-        self._folders.append(scratch_folder(self._spark, "scratch"))
-        return write_table(rows, self._folders[-1].path)
+        folder = scratch_folder(self._spark, "scratch")
+        self._folders.append(folder)
+        rows.write.mode("append").parquet(folder.path)
+        return self._spark.read.schema(rows.schema).parquet(folder.path)

@@ -14,9 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.functions.sql import extend, named, union_all
-from ledgerpulse.sinks.folders import Folder
+from ledgerpulse.sinks.folders import COMMIT_MARKER, Folder
 
-_MARKER = "_COMMITTED"
 _RUN_ID = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"(\d{{12}})-(snapshot|change)-({_RUN_ID})-[0-9a-f]+")
 
@@ -28,7 +27,7 @@ class _Version(NamedTuple):
     folder: Folder
 
     def is_committed(self) -> bool:
-        return (self.folder / _MARKER).exists()
+        return (self.folder / COMMIT_MARKER).exists()
 
 
 class KeyedTable:
@@ -131,7 +130,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, number: int, kind: str, run_id: str) -> None:
         folder = self._root.create_unique(f"{number:012d}-{kind}-{run_id}")
         rows.write.mode("append").parquet(folder.path)
-        folder.touch(_MARKER)
+        folder.touch(COMMIT_MARKER)
         self._written[number] = folder
 
     def _discard_own_before(self, number: int) -> None:

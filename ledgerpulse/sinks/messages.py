@@ -8,8 +8,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerpulse.sinks.tables import current_versions, write_table
+
 # A message can be a hundred kilobytes, and Parquet readers load up to a row group's worth at once.
-_MESSAGES_PER_ROW_GROUP = 500
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "500"}
 
 
 class Sink(Protocol):
@@ -19,18 +21,17 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class FolderSink:
-    """A Parquet table with one partition per run. A repeat replaces it, so nothing is doubled."""
+    """A folder with one table per run. A repeat replaces its table, so nothing is doubled."""
 
     path: str
 
     def write(self, rows: DataFrame, run_id: str) -> None:
-        writer = rows.write.mode("overwrite")
-        if "message" in rows.columns:
-            writer = writer.option("parquet.block.row.count.limit", _MESSAGES_PER_ROW_GROUP)
-        writer.parquet(f"{self.path}/run={run_id}")
+        options = _SMALL_ROW_GROUPS if "message" in rows.columns else None
+        write_table(rows, f"{self.path}/run-{run_id}", options=options)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("run")
+        """The rows of all completed runs."""
+        return spark.read.parquet(*current_versions(spark, f"{self.path}/run-*"))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerpulse.sinks.tables import locate_table, read_table
 from ledgerpulse.sources.schemas import Feed
 
 
@@ -19,7 +20,8 @@ def table_path(folder: str, table: str) -> str:
 
 def read_landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed's table as landed, read with its declared schema."""
-    return spark.read.schema(feed.schema).parquet(table_path(folder, feed.table))
+    files = locate_table(spark, table_path(folder, feed.table))
+    return spark.read.schema(feed.schema).parquet(files)
 
 
 def stream_parquet(
@@ -41,7 +43,8 @@ def stream_landed(
     spark: SparkSession, folder: str, feed: Feed, max_files: int | None = None
 ) -> DataFrame:
     """A feed's table as a stream."""
-    return stream_parquet(spark, table_path(folder, feed.table), feed.schema, max_files)
+    files = locate_table(spark, table_path(folder, feed.table))
+    return stream_parquet(spark, files, feed.schema, max_files)
 
 
 class LandedFeeds(dict[Feed, DataFrame]):
@@ -64,7 +67,7 @@ def check_schemas(spark: SparkSession, folder: str, feeds: Iterable[Feed]) -> No
     """
     problems = []
     for feed in feeds:
-        stored = dict(spark.read.parquet(table_path(folder, feed.table)).dtypes)
+        stored = dict(read_table(spark, table_path(folder, feed.table)).dtypes)
         problems += [
             f"{feed.table}.{name} is {stored.get(name, 'missing')}, expected {expected}"
             for name, expected in feed.column_types.items()

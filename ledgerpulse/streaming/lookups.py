@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerpulse.operators.cards import current_cards
+from ledgerpulse.operators.cards import CARD_COLUMNS, completed, merge_updates
 from ledgerpulse.operators.market import MARKET_KEY, advance_context
 from ledgerpulse.operators.spending import (
     DAILY_SPEND_KEYS,
@@ -71,8 +71,15 @@ def start_market_context(
 
 
 def card_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The current state of every card."""
-    return KeyedTable(spark, path, ["customer_id", "card_id"], combine=current_cards)
+    """All that has been reported about each card."""
+    return KeyedTable(spark, path, ["customer_id", "card_id"], combine=merge_updates)
+
+
+def current_cards(spark: SparkSession, path: str) -> DataFrame:
+    """The state of every card in the ``card_table`` at ``path``."""
+    cards = completed(card_table(spark, path).read())
+    card_id, *state = CARD_COLUMNS
+    return cards.selectExpr("customer_id", card_id, "seq AS last_seq", *state)
 
 
 def start_card_state(

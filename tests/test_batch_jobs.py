@@ -15,6 +15,7 @@ from ledgerpulse.plans.backfill import run_backfill
 from ledgerpulse.queries import REPORTING_DATE, baselines, decisions
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER
 from ledgerpulse.sinks.messages import FolderSink
+from ledgerpulse.sinks.tables import read_table, write_table
 from ledgerpulse.sources import cdc
 from ledgerpulse.sources.landed import SchemaMismatch, read_landed
 from ledgerpulse.sources.schemas import BASELINES, CUSTOMER_FEEDS, TRANSACTIONS, camel_case
@@ -25,13 +26,13 @@ from tests.support.compare import assert_same_rows, expected, rows_of
 def test_a_backfill_replaces_its_output_and_quarantines_orphans(
     spark, awkward, awkward_dir, tmp_path
 ):
-    leftover = tmp_path / "decisions" / "arrival_date=1999-01-01"
-    append_file(leftover, "seq bigint", [{"seq": 1}])
+    write_table(spark.range(3), f"{tmp_path}/decisions")
 
-    written = run_backfill(spark, awkward_dir, str(tmp_path), scorer=STAND_IN_SCORER)
+    run_backfill(spark, awkward_dir, str(tmp_path), scorer=STAND_IN_SCORER)
 
+    written = read_table(spark, f"{tmp_path}/decisions")
     assert_same_rows(written, expected(awkward_dir, "dated_decisions"))
-    assert (tmp_path / "decisions" / f"arrival_date={START.date()}").is_dir()
+    assert all("/arrival_date=" in file for file in written.inputFiles())
     orphans = [
         row["seq"]
         for feed in CUSTOMER_FEEDS
@@ -39,7 +40,7 @@ def test_a_backfill_replaces_its_output_and_quarantines_orphans(
         if row.get("customer_id") is None
         and (feed is BASELINES or any(row.get(name) is not None for name in feed.fields))
     ]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    quarantine = read_table(spark, str(tmp_path / "quarantine")).collect()
     assert sorted(row.seq for row in quarantine) == sorted(orphans) != []
 
 

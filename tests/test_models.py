@@ -7,11 +7,12 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from ledgerpulse.models import categories, intent, peer_groups, propensity
+from ledgerpulse.models.storage import load_model
 from ledgerpulse.queries import models
 from ledgerpulse.queries.models import TRAIN_BEFORE
+from ledgerpulse.sinks.tables import read_table
 from ledgerpulse.sources.landed import LandedFeeds
 from ledgerpulse.sources.schemas import CUSTOMERS, TRANSACTIONS
 from tests.support.bank import Bank
@@ -36,7 +37,7 @@ def test_intents_are_recalled_evenly(spark, feeds, tmp_path):
         hits[row["label"]].append(row["intent_class"] == row["label"])
     recalls = {label: np.mean(found) for label, found in hits.items()}
     assert len(recalls) == 5 and np.mean(list(recalls.values())) > 0.75, recalls
-    reported = spark.read.parquet(f"{tmp_path}/recall").collect()
+    reported = read_table(spark, f"{tmp_path}/recall").collect()
     assert {row.label: row.recall for row in reported} == pytest.approx(recalls)
 
 
@@ -45,7 +46,7 @@ def test_categories_are_read_from_descriptions(spark, feeds, tmp_path):
     assert all(row["predicted_category"] for row in rows)
     accuracy = np.mean([row["predicted_category"] == row["label"] for row in rows if row["label"]])
     assert accuracy > 0.8
-    assert spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
+    assert read_table(spark, f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
 
 
 def test_the_whole_description_counts_in_any_case_and_script(spark, tmp_path):
@@ -79,11 +80,11 @@ def test_scores_rank_held_out_customers(spark, feeds, tmp_path, learn, figures):
     )
     area = (np.sign(positives[:, None] - negatives).mean() + 1) / 2
     assert area > 0.85
-    reported = spark.read.parquet(f"{tmp_path}/quality").first()
+    reported = read_table(spark, f"{tmp_path}/quality").first()
     assert reported.roc_auc == pytest.approx(area, abs=0.01)
 
     inputs = propensity.with_figures(scores.select("customer_id"), feeds, figures)
-    later = propensity.score(inputs, PipelineModel.load(f"{tmp_path}/model"), "score")
+    later = propensity.score(inputs, load_model(spark, f"{tmp_path}/model"), "score")
     assert later.where("score BETWEEN 0 AND 1").count() == len(rows)
 
 

@@ -1,14 +1,16 @@
-"""Keyed tables and scratch folders."""
+"""Result tables, keyed tables and scratch folders."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerpulse.functions.sql import named
 from ledgerpulse.sinks.folders import Folder, Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
+from ledgerpulse.sinks.tables import read_table, write_table
 
 
 def rows(spark, *pairs):
@@ -24,6 +26,17 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), ["key"], live="value > 0", snapshot_every=2)
 
 
+def test_a_rewrite_replaces_a_table_whole_and_deletes_nothing(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    write_table(rows(spark, ("a", 1)), str(tmp_path))
+    with pytest.raises(PySparkException):
+        write_table(spark.range(1).selectExpr("1 / id AS value"), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).collect() == [("a", 1)]
+    write_table(rows(spark, ("b", 2)), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).collect() == [("b", 2)]
+    assert len(os.listdir(tmp_path)) == 4
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, table):
     with pytest.raises(LookupError):
         table.read()

@@ -159,9 +159,7 @@ def test_market_context(spark, job):
 
 def test_card_state(spark, job):
     job.run_roughly(lookups.start_card_state, spark, job.input)
-    stored = lookups.card_table(spark, job.output).read().drop("record_ts")
-    renamed = stored.withColumnsRenamed({"seq": "last_seq", "card_number": "card_token"})
-    assert_same_rows(renamed, expected(job.input, "current_cards"))
+    assert_same_rows(lookups.current_cards(spark, job.output), expected(job.input, "current_cards"))
 
 
 def test_daily_spend_counts_no_row_twice(spark, job):
