@@ -69,9 +69,9 @@ def large_outflow_backtest(
         .agg(*named(w90_min_amt="min(lowest)", first_us="min(first_us)"))
     )
     cold_start = f"first_us > (unix_date(as_of) - {COLD_START_DAYS}) * {DAY_MS * 1000}"
-    return booked.join(extend(baselines, is_cold_start=cold_start), ["customer_id", "as_of"]).where(
-        rules.LARGE_OUTFLOW.fires(thresholds)
-    )
+    # Each payment meets one baseline, and adaptive execution splits a heavy customer's months.
+    judged = booked.join(extend(baselines, is_cold_start=cold_start), ["customer_id", "as_of"])
+    return judged.where(rules.LARGE_OUTFLOW.fires(thresholds))
 
 
 def event_time_restatement(feeds: Feeds, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -38,6 +38,9 @@ def close_run(
     stored = slicing.scratch.save(accumulated.selectExpr(*slicing.partition, *outputs, *ends))
 
     last = _final_rows(stored, (), slicing)
+    if slicing.is_cut and grouped:
+        # Spark splits a skewed join only between two plain shuffles, not next to an aggregate.
+        last = slicing.scratch.save(last)
     state = [last.selectExpr(key, f"{SAVED_STATE_TICK}L AS tick", "0L AS seq", "carried")]
     for offset, feature in enumerate(grouped, start=1):
         groups = _final_rows(stored, feature.per, slicing).join(last.drop("carried"), key)

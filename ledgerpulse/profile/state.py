@@ -77,7 +77,7 @@ class ProfileStore:
             if emit:
                 emit(unnest(rows, "event"))
             cards = merge_updates(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
-            self._table.upsert(union_all([state, cards]), run_id)
+            self._table.upsert(union_all([state, cards]).hint("rebalance"), run_id)
 
     def last_run_id(self) -> str | None:
         """The ``run_id`` of the last completed ``advance``."""

@@ -44,8 +44,11 @@ def decoding(
     """Adapt a function of decoded ``feeds`` to raw records, sending rejects to ``quarantine``."""
 
     def apply_raw(raw: DataFrame, run_id: str) -> None:
+        # Parsing costs far more than a shuffle, and a broker puts all records of a heavy customer
+        # in one of its few partitions.
+        spread = raw.repartition("seq")
         with Scratch(raw.sparkSession) as scratch:
-            tables, rejects = cdc.decode_all(raw, feeds, scratch)
+            tables, rejects = cdc.decode_all(spread, feeds, scratch)
             FolderSink(quarantine).write(rejects, run_id)
             apply_feeds(tables, run_id)
 

@@ -37,7 +37,7 @@ def start_enrichment(
     policy = Policy(thresholds, scorer, decide_on_scorer_failure)
     destination = as_sink(sink or f"{output}/decisions")
     store = ProfileStore(spark, f"{checkpoint}/profiles", (*SNAPSHOT.parts, *DECISION_PARTS))
-    columns = ("seq", *MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
+    columns = (*MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
 
     def apply_feeds(feeds: Feeds, run_id: str) -> None:
         def publish(events: DataFrame) -> None:

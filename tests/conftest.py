@@ -18,6 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the session's zone.

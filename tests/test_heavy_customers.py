@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from ledgerpulse.operators.running import Feature, accumulate, count
@@ -78,3 +80,18 @@ def test_the_screens_average_holds_in_a_very_long_week(spark, tmp_path, slice_ro
         wanted[bank.use_app("kiosk", at=START, screens_visited_n=screens)] = average
     averages = rows_of(profiles.screens_ewma(spark, bank.land(tmp_path)))
     assert {row["seq"]: row["screens_avg"] for row in averages} == pytest.approx(wanted, rel=1e-11)
+
+
+def test_full_profiles_are_the_same_in_slices(spark, tmp_path):
+    bank, wanted, spent = Bank(), {}, {}
+    for number in range(600):
+        if number % 250 == 100:
+            bank.baseline("heavy", number)
+            spent = {}
+        category = "rare" if number % 200 == 5 else f"common {number % 3}"
+        spent = {**spent, category: spent.get(category, 0) + 2}
+        wanted[bank.pay("heavy", -2, merchant_category=category)] = spent
+    messages = decisions.publish_full_profiles(spark, bank.land(tmp_path)).collect()
+    published = {row.seq: json.loads(row.message)["profileSnapshot"] for row in messages}
+    assert len(messages) == len(wanted)
+    assert {seq: profile["merchantCatAmounts30d"] for seq, profile in published.items()} == wanted
