@@ -49,6 +49,16 @@ class Folder:
         files, location = (self / name)._locate()
         files.create(location, False).close()
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a small file and return its full address."""
+        files, location = (self / name)._locate()
+        stream = files.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return files.makeQualified(location).toString()
+
     def create_unique(self, prefix: str, *, temporary: bool = False) -> Folder:
         """Make a subfolder that nobody else uses. A temporary one goes when Spark shuts down."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
