@@ -28,6 +28,11 @@ class Folder:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def uri(self) -> str:
+        """The address with its file system, for readers and writers other than Spark's."""
+        files, location = self._locate()
+        return files.makeQualified(location).toUri().toString()
+
     def exists(self) -> bool:
         files, location = self._locate()
         return files.exists(location)
@@ -57,7 +62,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        return files.makeQualified(location).toString()
+        return (self / name).uri()
 
     def create_unique(self, prefix: str, *, temporary: bool = False) -> Folder:
         """Make a subfolder that nobody else uses. A temporary one goes when Spark shuts down."""
