@@ -49,8 +49,9 @@ class Chunking:
 def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """A row per chunk with its ``position`` and ``digest``. An empty text has one empty chunk."""
     fixed_pieces = F.expr(f"""
-        transform(sequence(1, greatest(length(bytes), 1), {_PIECE_CHARS}),
-                  at -> string(substring(bytes, at, {_PIECE_CHARS})))""")
+        flatten(transform(array(bytes), content -> transform(
+            sequence(1, greatest(length(content), 1), {_PIECE_CHARS}),
+            at -> string(substring(content, at, {_PIECE_CHARS})))))""")
     # Patterns see characters, so they would repair malformed UTF-8 and hide differences in it.
     pieces = F.when(
         (F.col("text") != "") & F.is_valid_utf8("text"),
