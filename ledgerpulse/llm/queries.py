@@ -6,20 +6,164 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from ledgerpulse.llm import exact_dedup, mixing
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerpulse.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+    top_k,
+    toxicity,
+)
+from ledgerpulse.llm.documents import text
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id,
+       score
+FROM scored
+QUALIFY rank <= 5
+"""
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the checksum of a row's id puts it in one of ``folds``. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every use of a document in a mixture of the corpus's own size with more even sources."""
     return mixing.mixture_schedule(read_table(spark, sf_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(7, 2)
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines and passages that an earlier one has, and what was cut."""
+    cut = line_dedup.remove_repeated_units(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "text", "n_removed", "removed_spans")
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id that near copies connect it to."""
+    found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``bpe.round_trip`` with the word-end tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return bpe.round_trip(docs, bpe.build_codec(docs, path)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
+    )
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoded text."""
+    return encoded_documents(read_table(spark, sf_dir, "documents")).drop("packed_ids")
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """A classifier learned from three quarters of the folder's labelled documents."""
+    labels = _training_labels(spark, sf_dir, "toxic", _in_fold(4, 2))
+    return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
+    scored = toxicity.score(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return _predictions(scored, _in_fold(4, 2), toxicity.THRESHOLD)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 50, the five best others by integer product."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        "vec_id", top_k.quantised(F.col("embedding")).alias("vector")
+    )
+    return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the id that stays of those with the same text."""
     return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def long_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(text()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether its label was held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(5, 0)
+    model = quality.fit(docs, _training_labels(spark, sf_dir, "quality", held_out))
+    return _predictions(quality.score(docs, model), held_out, quality.THRESHOLD)
