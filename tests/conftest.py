@@ -11,12 +11,13 @@ from tests.support.awkward import awkward_bank
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "ledgerpulse-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "1m",
@@ -32,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,3 +60,13 @@ def tiny_slices(spark):
     spark.conf.set(SLICE_ROWS_SETTING, "40")
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session that neither merges partitions, nor splits them, nor broadcasts unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    return session
