@@ -16,8 +16,10 @@ from ledgerpulse.llm.batches import Runs, buffer_of, class_runs, octets
 BLANK, LETTERS, MARKS, LINE_BREAK = range(4)
 FEATURE_BITS = 40
 
-Extractor = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
-"""Gives, for each kind of feature, the number of the text and the feature of every occurrence."""
+Occurrences = Iterable[tuple[np.ndarray, np.ndarray]]
+"""For each kind of feature, the number of the text and the feature of every occurrence."""
+
+Extractor = Callable[[pa.Array], Occurrences]
 
 
 def _byte_class(byte: int) -> int:
@@ -71,7 +73,7 @@ def tokenise(texts: pa.Array) -> Tokens:
     return Tokens(data, runs, classes[runs.starts], heads, hashes)
 
 
-def distinct_pairs(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def distinct_pairs(pairs: Occurrences) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a text's number and a feature once, in order."""
     keys = np.concatenate([(rows << FEATURE_BITS) | features for rows, features in pairs])
     keys.sort()
@@ -79,6 +81,13 @@ def distinct_pairs(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.n
     return keys >> FEATURE_BITS, keys & (2**FEATURE_BITS - 1)
 
 
+def repeated_pairs(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences of a feature in a text after the first."""
+    keys = np.sort((rows << FEATURE_BITS) | features)
+    keys = keys[1:][keys[1:] == keys[:-1]]
+    return keys >> FEATURE_BITS, keys & (2**FEATURE_BITS - 1)
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Chosen ``features`` of an extractor, numbered as the columns of a matrix."""

@@ -19,6 +19,7 @@ from ledgerpulse.llm.documents import text
 from ledgerpulse.llm.features import (
     LETTERS,
     FeatureSet,
+    Occurrences,
     Tokens,
     as_features,
     mixed,
@@ -65,7 +66,7 @@ def _shapes(tokens: Tokens) -> np.ndarray:
     return result
 
 
-def _ngram_features(texts: pa.Array):
+def _ngram_features(texts: pa.Array) -> Occurrences:
     tokens = tokenise(texts)
     rows, kinds = tokens.runs.owners, iter(range(16))
     for items, longest in ((tokens.hashes, _TOKEN_GRAMS), (_shapes(tokens), _SHAPE_GRAMS)):

@@ -1,7 +1,8 @@
 """A toxicity classifier that is penalised for reacting to which group a text mentions.
 
-The model is a sparse logistic regression on the words and word beginnings that a text contains.
-Its weights are never negative, so clean text around a toxic passage cannot hide it.
+The model is a sparse logistic regression on the words and word beginnings that a text has once, and
+those that it has again. Its weights are never negative, so clean text around a toxic passage cannot
+hide it.
 
 Identity terms are common in abuse, and a plain classifier learns to flag them. So every labelled
 text that has one is paired with copies in which the terms are swapped for others of their kind,
@@ -17,12 +18,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.batches import text_function
 from ledgerpulse.llm.documents import text
-from ledgerpulse.llm.features import LETTERS, FeatureSet, as_features, mixed, sigmoid, tokenise
+from ledgerpulse.llm.features import (
+    LETTERS,
+    FeatureSet,
+    Occurrences,
+    as_features,
+    mixed,
+    repeated_pairs,
+    sigmoid,
+    tokenise,
+)
 from ledgerpulse.llm.labelled import (
     Sample,
     collect_examples,
@@ -49,23 +59,29 @@ IDENTITY_TERMS = (
 
 THRESHOLD = 0.3
 _PREFIX_BYTES = (8, 7, 6, 5, 4)
-_MOST_SWEEPS = 200
+_AGAIN = len(_PREFIX_BYTES) + 1
+_CLEAR_EVIDENCE = 100
+_SWEEPS = 200
 _FULL_SWEEP_EVERY = 25
 
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is the price of a unit of weight, and ``pairing`` that of a squared change of
-    the logit, averaged over a text's ``swaps`` counterfactuals. Both are in units of log loss."""
+    """The penalties, in units of log loss.
+
+    A unit of weight costs ``sparsity`` over the evidence that its feature gives alone (an adaptive
+    lasso), so chance finds stay out while clear ones are hardly shrunk. A squared change of the
+    logit costs ``pairing``, averaged over a text's ``swaps`` counterfactuals.
+    """
 
-    sparsity: float = 1.0
+    sparsity: float = 6.0
     pairing: float = 5.0
     swaps: int = 3
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
     sample: Sample = Sample(max_features=4096)
 
 
-def _word_features(texts: pa.Array):
+def _words_and_beginnings(texts: pa.Array) -> Occurrences:
     tokens = tokenise(pc.utf8_lower(texts))
     words = np.flatnonzero(tokens.classes == LETTERS)
     rows, heads = tokens.runs.owners[words], tokens.heads[words]
@@ -76,6 +92,13 @@ def _word_features(texts: pa.Array):
         yield rows[reaching], as_features(mixed(prefixes, size), kind)
 
 
+def _word_features(texts: pa.Array) -> Occurrences:
+    for rows, features in _words_and_beginnings(texts):
+        yield rows, features
+        rows, features = repeated_pairs(rows, features)
+        yield rows, as_features(mixed(features.view(np.uint64), 0), _AGAIN)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     features: FeatureSet
@@ -117,6 +140,19 @@ def _rows_by_column(matrix: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     return np.split(rows, np.searchsorted(columns[order], np.arange(width)))[1:]
 
 
+def _evidence(labels: np.ndarray, having: list[np.ndarray]) -> np.ndarray:
+    """How much each feature alone raises the log-likelihood of the labels."""
+
+    def likelihood(ones, rows):
+        x_log_x = [n * np.log(np.maximum(n, 1)) for n in (ones, rows - ones, rows)]
+        return x_log_x[0] + x_log_x[1] - x_log_x[2]
+
+    ones = np.array([labels[rows].sum() for rows in having])
+    rows = np.array([len(rows) for rows in having])
+    split = likelihood(ones, rows) + likelihood(labels.sum() - ones, len(labels) - rows)
+    return split - likelihood(labels.sum(), len(labels))
+
+
 def _solve(
     labels: np.ndarray, having: list[np.ndarray], changes: list[tuple], settings: Training
 ) -> tuple[np.ndarray, float]:
@@ -127,6 +163,7 @@ def _solve(
     """
     weights, bias = np.zeros(len(having)), 0.0
     logits, gaps = np.zeros(len(labels)), np.zeros(len(labels) * settings.swaps)
+    prices = settings.sparsity / np.clip(_evidence(labels, having), 1e-6, _CLEAR_EVIDENCE)
     pairing = 2 * settings.pairing / max(settings.swaps, 1)
     # One imagined text with a tenth of a label keeps the bias finite when a class is missing.
     smoothed = np.append(labels, 0.1)
@@ -138,12 +175,12 @@ def _solve(
     # Of features that the examples cannot tell apart, only the first, most specific one is used.
     alike = [(rows.tobytes(), *map(bytes, change)) for rows, change in zip(having, changes)]
     usable = sorted({key: column for column, key in reversed(list(enumerate(alike)))}.values())
-    for sweep in range(_MOST_SWEEPS):
+    for sweep in range(_SWEEPS):
         for _ in range(5):
             bias += newton(sigmoid(np.append(logits, 0) + bias), smoothed, 0, 0)
         for column in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else usable:
             rows, (lost, gained) = having[column], changes[column]
-            slope = settings.sparsity + pairing * (gaps[lost].sum() - gaps[gained].sum())
+            slope = prices[column] + pairing * (gaps[lost].sum() - gaps[gained].sum())
             bend = pairing * (len(lost) + len(gained))
             step = newton(sigmoid(logits[rows] + bias), labels[rows], slope, bend)
             step = max(step, -weights[column])
@@ -190,8 +227,9 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Training = Training()) ->
     return ToxicityModel(FeatureSet(_word_features, features.features[used]), weights[used], bias)
 
 
-def _probability(docs: DataFrame, model: ToxicityModel):
-    return text_function(docs.sparkSession, model.probabilities, "double")(F.make_valid_utf8(text()))
+def _probability(docs: DataFrame, model: ToxicityModel) -> Column:
+    probability = text_function(docs.sparkSession, model.probabilities, "double")
+    return probability(F.make_valid_utf8(text()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
