@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.joins import salted_join
 from ledgerpulse.llm.workspace import Workspace, ship_library
+from ledgerpulse.operators.joins import salted_join
 
 LINKS_IN_MEMORY = 1 << 20
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.joins import broadcast_if_small
 from ledgerpulse.llm.workspace import stored
+from ledgerpulse.operators.joins import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word is a run of anything but ASCII white space."""

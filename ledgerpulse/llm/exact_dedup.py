@@ -21,8 +21,8 @@ from ledgerpulse.llm.documents import (
     one_row_per_copy,
     text,
 )
-from ledgerpulse.llm.joins import broadcast_if_small, salted_join
 from ledgerpulse.llm.workspace import Workspace, stored
+from ledgerpulse.operators.joins import broadcast_if_small, salted_join
 
 _PIECE_CHARS = 256
 _PIECE = rf"(?s)[^.!?\n]{{0,{_PIECE_CHARS - 1}}}."

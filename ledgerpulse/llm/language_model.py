@@ -34,9 +34,9 @@ from ledgerpulse.llm.batches import (
     word_runs,
 )
 from ledgerpulse.llm.documents import doc_id, text
-from ledgerpulse.llm.joins import salted_join
 from ledgerpulse.llm.log_bilinear import LogBilinear
 from ledgerpulse.llm.workspace import stored
+from ledgerpulse.operators.joins import salted_join
 
 END = 0
 """The unit that ends a text, and the context before its start. Its word is the empty one."""

@@ -29,9 +29,9 @@ from ledgerpulse.llm.batches import (
     word_runs,
 )
 from ledgerpulse.llm.documents import DOC_KEY, doc_id, doc_key, text
-from ledgerpulse.llm.joins import salted_join
 from ledgerpulse.llm.spans import cut_spans
 from ledgerpulse.llm.workspace import Workspace
+from ledgerpulse.operators.joins import salted_join
 
 _DIGEST = ["digest_high", "digest_low"]
 _UNIT_SCHEMA = (

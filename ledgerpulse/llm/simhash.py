@@ -32,8 +32,8 @@ from ledgerpulse.llm.documents import (
     one_row_per_copy,
     text,
 )
-from ledgerpulse.llm.joins import salted_join
 from ledgerpulse.llm.workspace import Workspace, stored
+from ledgerpulse.operators.joins import salted_join
 
 _BLOCK_BYTES = 1 << 20
 _WHITE_SPACE = re.compile(rb"\s")

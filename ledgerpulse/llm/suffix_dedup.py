@@ -28,9 +28,9 @@ from xxhash import xxh3_64_digest
 from ledgerpulse.llm.batches import map_slices, octets, window_minima
 from ledgerpulse.llm.collection_bwt import sorted_suffixes
 from ledgerpulse.llm.documents import DOC_KEY, doc_key, text
-from ledgerpulse.llm.joins import salted_join
 from ledgerpulse.llm.spans import cut_spans, using
 from ledgerpulse.llm.workspace import Workspace
+from ledgerpulse.operators.joins import salted_join
 from ledgerpulse.sinks.folders import scratch_folder
 
 _WINDOWS_PER_BLOCK = 1 << 18

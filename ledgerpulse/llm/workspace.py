@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerpulse.session import setting
 from ledgerpulse.sinks.folders import Scratch, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,13 +25,8 @@ class Workspace(Scratch):
     """
 
     def save(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
             return super().save(rows)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
 
 
 def stored(rows: DataFrame) -> DataFrame:
