@@ -10,7 +10,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerpulse.scoring.calls import call_all
+from ledgerpulse.queries.decisions import score_events_remote
+from ledgerpulse.scoring.calls import SPARE_THREADS, call_all
 from ledgerpulse.scoring.events import REQUEST_FIELDS, score_events
 from ledgerpulse.scoring.scorers import python_scorer
 from ledgerpulse.scoring.service import HttpTransport, service_model
@@ -56,6 +57,21 @@ def test_hung_calls_time_out_without_blocking_later_ones():
     assert time.monotonic() - started < 30
 
 
+def test_hung_calls_hold_a_bounded_number_of_threads_and_no_row_is_skipped():
+    alive = []
+
+    def model(request):
+        alive.append(threading.active_count())
+        time.sleep(request["seconds"])
+        return ANSWER
+
+    before = threading.active_count()
+    for _ in range(3):
+        answers = call_all(model, [{"seconds": 0.6}] * 60 + [{"seconds": 0}], 0.2, 10)
+        assert answers == [TIMED_OUT] * 60 + [ANSWER]
+    assert len(alive) == 3 * 61 and max(alive) - before <= 10 + 2 * SPARE_THREADS
+
+
 def test_the_number_of_calls_in_flight_is_reached_but_not_exceeded():
     open_calls, most = 0, 0
 
@@ -156,6 +172,22 @@ def test_no_row_is_lost_whatever_the_model_does(detected):
     ]
 
 
+def test_a_model_that_computes_is_not_timed_out_by_its_own_other_calls(detected):
+    def model(request):
+        until = time.thread_time() + 0.02
+        while time.thread_time() < until:
+            pass
+        return {"intent_class": "HOME", "risk_score": 0, "opportunity_score": 0}
+
+    many = detected.selectExpr("*", "explode(sequence(1, 40))").coalesce(1)
+    assert score_events(many, python_scorer(model)).where("scored").count() == 200
+
+
+def test_a_dry_run_of_the_remote_scoring_says_so(spark, awkward_dir):
+    with pytest.warns(UserWarning, match="Dry run"):
+        score_events_remote(spark, awkward_dir)
+
+
 def test_without_a_scorer_every_event_may_be_acted_on(detected):
     scored = score_events(detected, None).select("intent_class", "risk_score", "scored")
     assert scored.distinct().collect() == [(None, 0.0, True)]
