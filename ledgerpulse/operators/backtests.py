@@ -12,6 +12,7 @@ from ledgerpulse.functions.times import DAY_MS, utc_date
 from ledgerpulse.operators import rules
 from ledgerpulse.operators.baselines import COLD_START_DAYS
 from ledgerpulse.operators.enrichment import detect_events
+from ledgerpulse.operators.joins import salted_join
 from ledgerpulse.operators.labels import customer_labels
 from ledgerpulse.operators.lookback import IS_BOOKED
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds
@@ -69,8 +70,8 @@ def large_outflow_backtest(
         .agg(*named(w90_min_amt="min(lowest)", first_us="min(first_us)"))
     )
     cold_start = f"first_us > (unix_date(as_of) - {COLD_START_DAYS}) * {DAY_MS * 1000}"
-    # Each payment meets one baseline, and adaptive execution splits a heavy customer's months.
-    judged = booked.join(extend(baselines, is_cold_start=cold_start), ["customer_id", "as_of"])
+    baselines = extend(baselines, is_cold_start=cold_start)
+    judged = salted_join(booked, baselines, ["customer_id", "as_of"], spread_by=["seq"])
     return judged.where(rules.LARGE_OUTFLOW.fires(thresholds))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.sql import extend, literal, named, union_all
+from ledgerpulse.operators.joins import salted_join
 from ledgerpulse.operators.running import Feature, accumulate, largest, latest
 from ledgerpulse.operators.saved_state import close_run, summaries
 from ledgerpulse.operators.slicing import plan_slices
@@ -19,6 +20,8 @@ from ledgerpulse.sinks.folders import Scratch
 METRICS = ("ecb_rate", "btp_bund_spread", "irs_10y", "inflation_rate")
 STRESSED_SPREAD_BPS = 200.0
 MARKET_KEY = "market"
+BROADCAST_CONTEXTS = 50_000
+"""Up to this many contexts, which list as at most 20 MB, are broadcast."""
 
 _IS_ACCEPTED = "recorded_ms > previous_ms"
 
@@ -84,12 +87,14 @@ def attach_market_context(events: DataFrame, context: DataFrame) -> DataFrame:
 
     Time is divided into about as many buckets as there are contexts, and each context is listed
     under those it covers. That turns the as-of join into an equi-join with a candidate or two per
-    event, which Spark runs by broadcast if the list is small and by shuffle otherwise.
+    event. A short list is broadcast, so that no event moves. A long one is joined by shuffle, with
+    crowded buckets salted.
     """
     context = Scratch(context.sparkSession).save(
         context.selectExpr("*", "seq AS tick_seq", "unix_micros(record_ts) AS valid_from")
     )
-    last_us, bucket_us = context.selectExpr(
+    contexts, last_us, bucket_us = context.selectExpr(
+        "count(*)",
         "coalesce(max(valid_from), 0)",
         "coalesce((max(valid_from) - min(valid_from)) div count(*), 0) + 1",
     ).first()
@@ -106,9 +111,16 @@ def attach_market_context(events: DataFrame, context: DataFrame) -> DataFrame:
         f"explode(sequence({bucket('valid_from')}, {bucket('valid_until')})) AS bucket",
     )
     arrival = "unix_micros(record_ts)"
-    in_force = f"""bucket = {bucket(arrival)}
-                   AND {arrival} >= valid_from AND coalesce({arrival} < valid_until, true)"""
-    return events.join(listed, F.expr(in_force), "left").drop("bucket", "valid_from", "valid_until")
+    placed = extend(events, bucket=bucket(arrival))
+    in_force = f"{arrival} >= valid_from AND coalesce({arrival} < valid_until, true)"
+    if contexts <= BROADCAST_CONTEXTS:
+        listed = F.broadcast(listed.withColumnRenamed("bucket", "listed_under"))
+        attached = placed.join(listed, F.expr(f"bucket = listed_under AND {in_force}"), "left")
+    else:
+        attached = salted_join(
+            placed, listed, ["bucket"], spread_by=["seq"], how="left", condition=in_force
+        )
+    return attached.drop("bucket", "listed_under", "valid_from", "valid_until")
 
 
 def market_regime(

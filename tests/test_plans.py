@@ -7,6 +7,7 @@ import re
 import pytest
 
 from ledgerpulse.queries import alerts, baselines, decisions, market, profiles
+from tests.support.compare import assert_same_rows, expected
 
 
 @pytest.fixture
@@ -43,6 +44,15 @@ def test_time_windows_reach_the_scan(plan):
     assert "LessThan(transaction_date" in pushed and "GreaterThanOrEqual(transaction_date" in pushed
 
 
-def test_the_market_context_is_attached_by_an_equi_join(plan):
+def test_the_market_context_is_attached_without_moving_an_event(plan):
     text = plan(market.attach_market_context)
     assert operators(text, "NestedLoop") == operators(text, "Cartesian") == 0
+    tree = text.partition("\n\n")[0]
+    events_side = tree[: tree.index("+- BroadcastExchange")]
+    assert events_side.count("Scan parquet") == 2 and "Exchange" not in events_side
+
+
+def test_a_long_market_history_is_joined_by_shuffle_instead(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("ledgerpulse.operators.market.BROADCAST_CONTEXTS", 0)
+    attached = market.attach_market_context(spark, sample_dir)
+    assert_same_rows(attached, expected(sample_dir, "attach_market_context"))
