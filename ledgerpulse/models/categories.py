@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerpulse.functions.sql import extend
 from ledgerpulse.functions.times import timestamp
 from ledgerpulse.models import token_classifier
+from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.tables import write_table
 
 # The words of the whole description, in any script, with the channel and the size of the amount.
@@ -32,14 +33,15 @@ def predict_categories(transactions: DataFrame, train_before: datetime, output:
         f"label IS NOT NULL AND record_ts < {timestamp(train_before)} AS is_example",
     )
     others = rows.where("NOT is_example")
-    if token_classifier.train(rows.where("is_example"), f"{output}/model"):
-        classified = token_classifier.predict(others, f"{output}/model")
-    else:
-        classified = extend(others, predicted="string(NULL)")
-    predictions = write_table(
-        classified.selectExpr("seq", "customer_id", "label", "predicted AS predicted_category"),
-        f"{output}/predictions",
-    )
+    with Scratch(rows.sparkSession) as scratch:
+        if token_classifier.train(rows.where("is_example"), f"{output}/model"):
+            classified = token_classifier.predict(others, f"{output}/model", scratch)
+        else:
+            classified = extend(others, predicted="string(NULL)")
+        predictions = write_table(
+            classified.selectExpr("seq", "customer_id", "label", "predicted AS predicted_category"),
+            f"{output}/predictions",
+        )
     accuracy = predictions.selectExpr(
         "count(label) AS labelled", "avg(int(predicted_category = label)) AS accuracy"
     )

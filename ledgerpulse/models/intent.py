@@ -47,7 +47,7 @@ def classify_intents(feeds: Feeds, train_before: datetime, output: str) -> DataF
         rows = scratch.save(transactions)
         later = rows.where("NOT is_example")
         if token_classifier.train(rows.where("is_example"), f"{output}/model", balanced=True):
-            classified = token_classifier.predict(later, f"{output}/model")
+            classified = token_classifier.predict(later, f"{output}/model", scratch)
         else:
             classified = extend(later, predicted=f"'{DEFAULT_PATTERN}'", confidence="0D")
         columns = ("seq", "customer_id", "label", "predicted AS intent_class", "confidence")

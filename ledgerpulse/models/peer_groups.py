@@ -1,92 +1,126 @@
-"""Group customers by how their spending divides among categories, with k-means."""
+"""Group customers by how their spending divides among categories, with k-means.
+
+Mixes and centres are tables with a row per category, so there can be any number of categories.
+Spark's k-means makes a first grouping from short summaries of the mixes, and exact passes over the
+tables then move customers until hardly any has a nearer centre.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerpulse.functions.sql import array, extend, literal, named, one_of
+from ledgerpulse.operators.joins import salted_join
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.schemas import MONEY_TOTAL
 from ledgerpulse.vocabulary import NON_SPENDING_CATEGORIES
 
 PEER_GROUPS = 8
-MAX_CATEGORIES = 10_000
 
+# A summary has a place for each of the most used categories, and shared ones for all others.
+_OWN_PLACES, _SHARED_PLACES = 96, 32
 _CUSTOMERS_PER_TASK = 100_000
+_SETTLED_SHARE, _NEARER_BY = 0.995, 1e-4
 
 
-def spending_mix(transactions: DataFrame) -> DataFrame:
-    """Per customer: the total ``outflow`` on spending, and the map ``spent`` by category."""
+def spending_mix(transactions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per customer and ``category``: what was ``spent``, and its ``share`` of their ``outflow``."""
     spending = transactions.where(
         f"""customer_id IS NOT NULL AND amount < 0 AND merchant_category != ''
             AND NOT {one_of("merchant_category", NON_SPENDING_CATEGORIES)}"""
     )
-    return (
-        spending.groupBy("customer_id", "merchant_category")
-        .agg(*named(spent="sum(-amount)"))
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                outflow=f"CAST(sum(spent) AS {MONEY_TOTAL})",
-                spent="map_from_entries(collect_list(struct(merchant_category, double(spent))))",
-            )
-        )
-    )
+    by_category = spending.groupBy("customer_id", *named(category="merchant_category"))
+    spent = scratch.save(by_category.agg(*named(spent="sum(-amount)")))
+    totals = spent.groupBy("customer_id").agg(*named(outflow=f"CAST(sum(spent) AS {MONEY_TOTAL})"))
+    mixes = salted_join(spent, totals, ["customer_id"], spread_by=["category"])
+    return scratch.save(extend(mixes, share="double(spent) / double(outflow)"))
 
 
 def peer_groups(transactions: DataFrame, output: str, groups: int = PEER_GROUPS) -> DataFrame:
     """Each spending customer's ``cluster`` and their ``distance`` from its centre.
 
-    Writes these ``members`` and the ``centres``, each the mean of its members' shares, under
-    ``output``.
+    Writes these ``members`` under ``output``, and the ``centres`` as the mean ``share`` of each
+    cluster and category.
     """
     with Scratch(transactions.sparkSession) as scratch:
-        mixes = scratch.save(spending_mix(transactions))
-        categories = _category_list(mixes)
-        shares = f"transform({categories}, name -> coalesce(spent[name], 0) / double(outflow))"
-        members = _cluster(extend(mixes, shares=shares).drop("spent"), groups)
-        centres = write_table(extend(_means(members), categories=categories), f"{output}/centres")
-        squares = "zip_with(shares, centre, (own, mean) -> (own - mean) * (own - mean))"
-        # The broadcast is one row per group, each at most MAX_CATEGORIES wide.
-        placed = members.join(F.broadcast(centres), "cluster").selectExpr(
-            "customer_id",
-            "outflow",
-            "cluster",
-            f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
-        )
-        return write_table(placed, f"{output}/members")
-
-
-def _category_list(mixes: DataFrame) -> str:
-    """The sorted categories in use, as a SQL array."""
-    found = mixes.selectExpr("explode(map_keys(spent))").distinct().head(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} merchant categories; they should be codes")
-    return f"CAST({array(literal(name) for (name,) in sorted(found))} AS array<string>)"
-
-
-def _means(members: DataFrame) -> DataFrame:
+        mixes = spending_mix(transactions, scratch)
+        members = scratch.save(_first_grouping(scratch.save(_summaries(mixes)), groups))
+        while True:
+            centres = scratch.save(_centres(mixes, members))
+            placed = scratch.save(_placed(mixes, members, centres))
+            unsettled = f"avg(int(distance - nearest.distance <= {_NEARER_BY})) < {_SETTLED_SHARE}"
+            if not placed.selectExpr(unsettled).first()[0]:
+                break
+            members = placed.select("customer_id", "nearest.cluster")
+        write_table(centres, f"{output}/centres")
+        return write_table(placed.drop("nearest"), f"{output}/members")
+
+
+def _summaries(mixes: DataFrame) -> DataFrame:
+    """Each customer's ``shares`` as an array of fixed, small length."""
+    use = mixes.groupBy(*named(code="xxhash64(category)")).count()
+    most_used = [literal(row.code) for row in use.sort(-use["count"], "code").head(_OWN_PLACES)]
+    own = f"array_position(CAST({array(most_used)} AS array<bigint>), xxhash64(category))"
+    place = f"coalesce(nullif({own}, 0), -pmod(xxhash64(category), {_SHARED_PLACES}))"
+    places = f"sequence({1 - _SHARED_PLACES}L, {len(most_used)}L)"
     return (
-        members.selectExpr("cluster", "posexplode(shares) AS (place, share)")
-        .groupBy("cluster", "place")
-        .agg(*named(share="avg(share)"))
-        .groupBy("cluster")
-        .agg(*named(centre="sort_array(collect_list(struct(place, share))).share"))
+        mixes.groupBy("customer_id", "outflow", *named(place=place))
+        .agg(*named(share="double(sum(spent)) / double(outflow)"))
+        .groupBy("customer_id")
+        .agg(*named(shares="map_from_entries(collect_list(struct(place, share)))"))
+        .selectExpr("customer_id", f"transform({places}, n -> coalesce(shares[n], 0)) AS shares")
     )
 
 
-def _cluster(customers: DataFrame, groups: int) -> DataFrame:
-    count = customers.count()
-    if count == 0:
-        return extend(customers, cluster="0")
-    points = customers.withColumn("features", array_to_vector("shares"))
+def _first_grouping(summaries: DataFrame, groups: int) -> DataFrame:
+    count, vary = summaries.selectExpr("count(*)", "min(shares) < max(shares)").first()
+    if not vary:
+        return summaries.selectExpr("customer_id", "0 AS cluster")
+    points = summaries.select("customer_id", array_to_vector("shares").alias("features"))
     # Seeding samples each partition; a layout that depends on the data alone makes it repeatable.
     laid_out = points.repartition(count // _CUSTOMERS_PER_TASK + 1, "customer_id")
     model = KMeans(k=groups, predictionCol="cluster", maxIter=100, seed=1).fit(
         laid_out.sortWithinPartitions("customer_id")
     )
-    return model.transform(points)
+    return model.transform(points).select("customer_id", "cluster")
+
+
+def _centres(mixes: DataFrame, members: DataFrame) -> DataFrame:
+    sizes = dict(members.groupBy("cluster").count().collect())
+    size = array(literal(sizes.get(cluster, 0)) for cluster in range(max(sizes, default=0) + 1))
+    return (
+        salted_join(mixes, members, ["customer_id"], spread_by=["category"])
+        .groupBy("cluster", "category")
+        .agg(*named(share=f"sum(share) / {size}[cluster]"))
+    )
+
+
+def _placed(mixes: DataFrame, members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Members with their ``distance`` from their own centre, and the ``nearest`` centre of all."""
+    squares = centres.groupBy("cluster").agg(*named(square="sum(share * share)")).collect()
+    squares = dict(squares) or {0: 0.0}
+    by_category = centres.groupBy("category").agg(
+        *named(**{f"mean_{n}": f"sum(IF(cluster = {n}, share, 0))" for n in squares})
+    )
+    # Categories that a customer lacks count through the centre's own squared length.
+    distances = array(
+        f"""struct(sqrt(greatest({literal(square)} + sum(share * (share - 2 * mean_{n})), 0))
+                   AS distance, {n} AS cluster)"""
+        for n, square in squares.items()
+    )
+    return (
+        salted_join(mixes, by_category, ["category"], spread_by=["customer_id"])
+        .groupBy("customer_id")
+        .agg(*named(outflow="max(outflow)", choices=distances))
+        .join(members, "customer_id")
+        .selectExpr(
+            "customer_id",
+            "outflow",
+            "cluster",
+            "filter(choices, choice -> choice.cluster = cluster)[0].distance AS distance",
+            "array_min(choices) AS nearest",
+        )
+    )

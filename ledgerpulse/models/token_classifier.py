@@ -1,24 +1,22 @@
-"""A classifier over sets of text tokens: naive Bayes on hashed features.
+"""A classifier over sets of text tokens: multinomial naive Bayes, kept as a table.
 
-Training is one aggregate over the examples and the model's size does not depend on their number,
-so it suits tables with a row per transaction.
+The model has a row for each token and label that were seen together. Training is an aggregate and
+predicting a join, so there is no limit on the number of labels or of tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import array, extend, literal, named
-from ledgerpulse.models.storage import load_model, save_model
+from ledgerpulse.functions.sql import extend, named
+from ledgerpulse.operators.joins import salted_join
+from ledgerpulse.sinks.folders import Scratch
+from ledgerpulse.sinks.tables import read_table, write_table
 
-HASHED_FEATURES = 2**14
-MAX_LABELS = 2_000
-
-_SMOOTHING = 0.01
+_SMOOTHING = "0.01D"
+# Every row has the empty token. In training it counts examples; in the model it leads to the most
+# common label, so that rows with nothing but unknown tokens get a prediction too.
+_TOKEN_SET = "array_sort(array_union(array_compact(tokens), array('')))"
 
 
 def size_band(amount: str) -> str:
@@ -29,38 +27,52 @@ def size_band(amount: str) -> str:
 def train(examples: DataFrame, path: str, *, balanced: bool = False) -> bool:
     """Fit ``label`` to the array ``tokens`` and save the model; false if there are no examples.
 
-    With ``balanced`` every label weighs the same, however rare it is.
+    With ``balanced`` every label weighs the same, however rare it is. In the model, ``unseen`` is a
+    label's log probability of a token it never had, and ``gain`` is what the row's token adds.
     """
-    counts = examples.groupBy("label").count().orderBy("label").head(MAX_LABELS + 1)
-    if not counts:
-        return False
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"More than {MAX_LABELS} different labels; they should be codes")
-    labels, sizes = zip(*counts)
-    weights = array(literal(min(sizes) / size if balanced else 1.0) for size in sizes)
-    place = f"int(array_position({array(map(literal, labels))}, label))"
-    pipeline = Pipeline(
-        stages=[
-            StringIndexerModel.from_labels(list(labels), "label", "label_number"),
-            HashingTF(
-                inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-            ),
-            NaiveBayes(labelCol="label_number", weightCol="weight", smoothing=_SMOOTHING),
-        ]
-    )
-    model = pipeline.fit(extend(examples, weight=f"element_at({weights}, {place})"))
-    save_model(examples.sparkSession, model, path)
+    with Scratch(examples.sparkSession) as scratch:
+        pairs = examples.selectExpr("label", f"explode({_TOKEN_SET}) AS token")
+        counts = scratch.save(pairs.groupBy("label", "token").count())
+        (vocabulary,) = counts.selectExpr("count(DISTINCT token)").first()
+        if not vocabulary:
+            return False
+        sizes = counts.groupBy("label").agg(
+            *named(size="max(count)", mass="sum(IF(token = '', 0, count))")
+        )
+        labels = extend(
+            sizes,
+            weight="100 / size" if balanced else "1D",
+            prior="ln(weight * size)",
+            unseen=f"-ln(weight * mass / {_SMOOTHING} + {vocabulary})",
+        )
+        commonest = counts.where("token = ''").sort("count", "label", ascending=[False, True])
+        kept = counts.where("token != ''").union(extend(commonest.limit(1), count="0L"))
+        model = salted_join(kept, labels, ["label"], spread_by=["token"]).selectExpr(
+            "token", "label", "prior", "unseen", f"log1p(weight * count / {_SMOOTHING}) AS gain"
+        )
+        write_table(model, path)
     return True
 
 
-def predict(rows: DataFrame, path: str) -> DataFrame:
-    """Add the ``predicted`` label for ``tokens`` and its ``confidence``, from the saved model."""
-    indexer, hasher, classifier = load_model(rows.sparkSession, path).stages
-    scored = classifier.transform(hasher.transform(rows))
-    return scored.withColumn("chances", vector_to_array("probability")).select(
-        *rows.columns,
-        *named(
-            predicted=f"{array(map(literal, indexer.labels))}[int(prediction)]",
-            confidence="array_max(chances)",
-        ),
+def predict(rows: DataFrame, path: str, scratch: Scratch) -> DataFrame:
+    """Add the ``predicted`` label for ``tokens`` and its ``confidence``, from the saved model.
+
+    Each distinct set of tokens is scored once, against the labels seen with any of them.
+    """
+    rows = extend(rows, token_set=_TOKEN_SET)
+    sets = scratch.save(rows.groupBy("token_set").count())
+    tokens = sets.selectExpr("*", "explode(token_set) AS token")
+    # Rounding keeps the order in which gains are added from deciding between equal labels.
+    score = "round(max(prior) + (size(token_set) - 1) * max(unseen) + sum(gain), 9)"
+    scores = (
+        salted_join(tokens, read_table(rows.sparkSession, path), ["token"], spread_by=["token_set"])
+        .groupBy("token_set", "count", "label")
+        .agg(*named(score=score))
+    )
+    best = (
+        extend(scores, odds="exp(score - max(score) OVER (PARTITION BY token_set))")
+        .groupBy("token_set", "count")
+        .agg(*named(predicted="min(IF(odds = 1, label, NULL))", confidence="1 / sum(odds)"))
     )
+    joined = salted_join(rows, scratch.save(best), ["token_set"], spread_by=["seq"], size="count")
+    return joined.drop("token_set", "count")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from ledgerpulse.queries.models import TRAIN_BEFORE
 from ledgerpulse.sinks.tables import read_table
 from ledgerpulse.sources.landed import LandedFeeds
 from ledgerpulse.sources.schemas import CUSTOMERS, TRANSACTIONS
-from tests.support.bank import Bank
+from tests.support.bank import START, Bank
 from tests.support.compare import assert_same_rows, database, rows_of
 
 
@@ -109,6 +110,34 @@ def test_peer_groups_are_settled_compact_and_repeatable(feeds, large_dir, tmp_pa
     assert (own**2).sum() <= 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 
+def test_there_can_be_any_number_of_labels(spark, tmp_path):
+    bank, wanted = Bank(), {}
+    names = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    for name in names:
+        bank.pay("c", -5, at=START - timedelta(days=9), description=name, merchant_category=name)
+    for name in names[::100]:
+        wanted[bank.pay("c", -5, at=START, description=name)] = name
+    rows = models.category_from_description(spark, bank.land(tmp_path)).collect()
+    assert len(names) > 2500 and {row.seq: row.predicted_category for row in rows} == wanted
+
+
+def test_there_can_be_any_number_of_categories(spark, tmp_path):
+    bank, chance = Bank(), np.random.default_rng(1)
+    spent = np.zeros((300, 12_020))
+    for customer, row in enumerate(spent):
+        row[40 * customer : 40 * customer + 40] = 1
+        row[12_000 + chance.choice(20, 3)] = chance.integers(1, 9, 3)
+        for category in np.flatnonzero(row):
+            bank.pay(f"{customer:03}", -row[category], merchant_category=str(category))
+    found = models.spend_mix_clusters(spark, bank.land(tmp_path)).sort("customer_id").toArrow()
+    shares, cluster = spent / spent.sum(axis=1, keepdims=True), found["cluster"].to_numpy()
+    centres = [shares[cluster == group].mean(axis=0) for group in range(8)]
+    distances = np.array([np.linalg.norm(shares - centre, axis=1) for centre in centres])
+    own = distances[cluster, np.arange(300)]
+    assert found["distance"].to_numpy() == pytest.approx(own, abs=1e-7)
+    assert np.mean(own - distances.min(axis=0) <= 0.001) >= 0.98
+
+
 def test_a_single_customer_and_no_training_rows_still_get_answers(spark, tmp_path):
     bank = Bank()
     bank.add(CUSTOMERS, customer_id="c", segment="pmi", pattern_type="pmi_deterioration")
