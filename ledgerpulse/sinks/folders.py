@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import cache
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,35 @@ class Folder:
             stream.close()
         return (self / name).uri()
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        files, location = (self / name)._locate()
+        stream = files.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def pin(self, value: str) -> bool:
+        """Whether ``value`` is the one that this folder remembers: the first it was given."""
+        name = sha256(value.encode()).hexdigest()
+        if not self.names():
+            self.touch(name)
+        return self.names() == [name]
+
+    def create(self) -> Folder:
+        """Make this folder unless it exists."""
+        files, location = self._locate()
+        files.mkdirs(location)
+        return self
+
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move a file to ``target``, where it appears whole or not at all."""
+        files, location = (self / name)._locate()
+        _, new_location = (target / name)._locate()
+        if not files.exists(new_location) and not files.rename(location, new_location):
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
     def create_unique(self, prefix: str, *, temporary: bool = False) -> Folder:
         """Make a subfolder that nobody else uses. A temporary one goes when Spark shuts down."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -83,36 +113,38 @@ class Folder:
         files.delete(location, True)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+@cache
+def _local_scratch_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="ledgerpulse-")).as_uri()
+
+
+def scratch_root(spark: SparkSession) -> Folder:
+    """The folder in ``spark.checkpoint.dir``.
 
     Every executor can reach it, so what is written there survives the loss of any of them. Only a
-    local session may leave the setting out.
+    session that runs in one process may leave the setting out.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerpulse-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root).create_unique(label, temporary=True)
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, root or _local_scratch_root())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the several jobs of a ``with`` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder under ``scratch_root`` that lasts as long as the application."""
+    return scratch_root(spark).create_unique(label, temporary=True)
 
 
 class Scratch:
-    """Intermediate tables of one computation, written to cut their lineage."""
+    """Intermediate tables of one computation, written to cut their lineage.
+
+    A missing shared folder is reported at once, not only when an input grows enough to need it.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._root = scratch_root(spark)
         self._folders: list[Folder] = []
 
     def __enter__(self) -> Scratch:
@@ -124,7 +156,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. The copy lasts until the ``with`` block or the application ends."""
-        folder = scratch_folder(self._spark, "scratch")
+        folder = self._root.create_unique("scratch", temporary=True)
         self._folders.append(folder)
         rows.write.mode("append").parquet(folder.path)
         return self._spark.read.schema(rows.schema).parquet(folder.path)

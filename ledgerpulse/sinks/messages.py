@@ -13,6 +13,12 @@ from ledgerpulse.sinks.tables import current_versions, write_table
 # A message can be a hundred kilobytes, and Parquet readers load up to a row group's worth at once.
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "500"}
 
+DEFAULT_MESSAGE_BYTES = 1_000_000
+_RECORD_OVERHEAD_BYTES = 16_384
+
+ARRIVAL = "struct(tick, seq) AS arrival"
+"""An optional column that tells a sink the order of each key's messages. It is not delivered."""
+
 
 class Sink(Protocol):
     def write(self, rows: DataFrame, run_id: str) -> None:
@@ -27,25 +33,47 @@ class FolderSink:
 
     def write(self, rows: DataFrame, run_id: str) -> None:
         options = _SMALL_ROW_GROUPS if "message" in rows.columns else None
-        write_table(rows, f"{self.path}/run-{run_id}", options=options)
+        write_table(rows.drop("arrival"), f"{self.path}/run-{run_id}", options=options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all completed runs."""
-        return spark.read.parquet(*current_versions(spark, f"{self.path}/run-*"))
+        runs = current_versions(spark, f"{self.path}/run-*")
+        if not runs:
+            raise LookupError(f"Nothing has been written to {self.path} yet")
+        return spark.read.parquet(*runs)
 
 
 @dataclass(frozen=True)
 class KafkaSink:
-    """A Kafka topic. Delivery is at least once. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. Delivery is at least once. Needs Spark's Kafka connector on the class path.
+
+    A message is never cut: one of over ``max_message_bytes`` stops the job with its key and size.
+    Raise that limit together with the topic's ``max.message.bytes``.
+    """
 
     bootstrap_servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    max_message_bytes: int = DEFAULT_MESSAGE_BYTES
+
+    def records(self, rows: DataFrame) -> DataFrame:
+        """``key`` and ``value`` as they are sent. Like the topic, one task orders a whole key."""
+        if "arrival" in rows.columns:
+            rows = rows.repartition("msg_key").sortWithinPartitions("msg_key", "arrival")
+        size, limit = "octet_length(message)", self.max_message_bytes
+        too_large = f"""raise_error(format_string(
+            'The message for %s has %d bytes; max_message_bytes is {limit}', msg_key, {size}))"""
+        value = f"IF({size} > {limit}, {too_large}, message) AS value"
+        return rows.selectExpr("msg_key AS key", value)
 
     def write(self, rows: DataFrame, run_id: str) -> None:
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.topic}
-        records = rows.selectExpr("msg_key AS key", "message AS value")
-        records.write.format("kafka").options(**options, **self.options).save()
+        options = {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "kafka.max.request.size": str(self.max_message_bytes + _RECORD_OVERHEAD_BYTES),
+            "topic": self.topic,
+            **self.options,
+        }
+        self.records(rows).write.format("kafka").options(**options).save()
 
 
 def as_sink(output: str | Sink) -> Sink:

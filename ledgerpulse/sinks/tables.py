@@ -7,14 +7,17 @@ readable, and a wrong output path cannot destroy data. Old versions are left to
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.sinks.folders import COMMIT_MARKER, Folder
 
 _VERSIONS = "version-*"
+_NOTE = "note.json"
 
 
 @contextmanager
@@ -38,6 +41,20 @@ def write_table(
     return stored.selectExpr(*rows.columns) if partition_by else stored
 
 
+def append_once(rows: DataFrame, table: Folder, staging: Folder) -> None:
+    """Add ``rows`` to a plain Parquet folder, however often this is called with one ``staging``.
+
+    The files are completed there first, and a repeat only moves those that are still left.
+    """
+    spark = rows.sparkSession
+    if not current_versions(spark, staging.path):
+        write_table(rows, staging.path)
+    written = Folder(spark, locate_table(spark, staging.path))
+    for name in written.names():
+        if name.startswith("part-"):
+            written.hand_over(name, table)
+
+
 def current_versions(spark: SparkSession, tables: str) -> list[str]:
     """The Parquet folder of each table that matches the path or glob ``tables``."""
     markers = Folder(spark, tables).glob(f"{_VERSIONS}/{COMMIT_MARKER}")
@@ -53,3 +70,14 @@ def locate_table(spark: SparkSession, path: str) -> str:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path``."""
     return spark.read.parquet(locate_table(spark, path))
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Keep a few values of a job's own, such as how far it has come, as versioned JSON."""
+    with new_version(spark, path) as folder:
+        Folder(spark, folder).write(_NOTE, json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` last wrote at ``path``."""
+    return json.loads(Folder(spark, locate_table(spark, path)).read(_NOTE))

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerpulse.sinks.folders import Folder
 from ledgerpulse.sinks.tables import locate_table, read_table
 from ledgerpulse.sources.schemas import Feed
 
@@ -30,21 +31,29 @@ def stream_parquet(
     """Follow a Parquet table as a stream, oldest files first.
 
     Spark's file stream takes a folder or a glob but no single file, so the last part of the path
-    is written as a one-name glob, which matches either.
+    is written as a one-name glob, which matches either. The output of another stream is named
+    plainly, because only then does Spark keep to the files that it committed.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if (Folder(spark, path) / "_spark_metadata").exists():
+        return reader.parquet(path)
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
 def stream_landed(
-    spark: SparkSession, folder: str, feed: Feed, max_files: int | None = None
+    spark: SparkSession, folder: str, feed: Feed, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """A feed's table as a stream."""
-    files = locate_table(spark, table_path(folder, feed.table))
-    return stream_parquet(spark, files, feed.schema, max_files)
+    """A feed's table as a stream, for the job that owns ``checkpoint``.
+
+    A table that was moved or rewritten is refused, since all its rows would count a second time.
+    """
+    files = Folder(spark, locate_table(spark, table_path(folder, feed.table)))
+    if not (Folder(spark, checkpoint) / "tables" / feed.table).pin(files.uri()):
+        raise ValueError(f"{files.path} is not the table that {checkpoint} has been following")
+    return stream_parquet(spark, files.path, feed.schema, max_files)
 
 
 class LandedFeeds(dict[Feed, DataFrame]):

@@ -49,7 +49,8 @@ def decoding(
         spread = raw.repartition("seq")
         with Scratch(raw.sparkSession) as scratch:
             tables, rejects = cdc.decode_all(spread, feeds, scratch)
-            FolderSink(quarantine).write(rejects, run_id)
+            if rejects.count():
+                FolderSink(quarantine).write(rejects, run_id)
             apply_feeds(tables, run_id)
 
     return apply_raw

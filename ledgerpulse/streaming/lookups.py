@@ -92,7 +92,7 @@ def start_card_state(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``card_table`` at ``table`` from the landed card feed."""
-    updates = stream_landed(spark, input_dir, CARDS, max_files)
+    updates = stream_landed(spark, input_dir, CARDS, checkpoint, max_files)
     return start_batches(updates, card_table(spark, table).upsert, checkpoint, interval)
 
 
@@ -116,7 +116,7 @@ def start_daily_spend(
     def apply_batch(transactions: DataFrame, run_id: str) -> None:
         totals.upsert(daily_category_spend(transactions), run_id)
 
-    transactions = stream_landed(spark, input_dir, TRANSACTIONS, max_files).select(
+    transactions = stream_landed(spark, input_dir, TRANSACTIONS, checkpoint, max_files).select(
         "customer_id", "transaction_date", "merchant_category", "amount"
     )
     return start_batches(transactions, apply_batch, checkpoint, interval)
