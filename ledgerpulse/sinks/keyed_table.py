@@ -1,14 +1,16 @@
-"""A Parquet table that can be upserted by key, safely and at the cost of the change alone.
+"""A Parquet table that can be upserted and looked up by key, at the cost of those keys alone.
 
 Each upsert is a new numbered subfolder that counts only once its marker file exists, so a stopped
-write leaves the table as it was. Readers apply these changes to the last full snapshot, and every
-few upserts a new snapshot is taken. A table has one writer at a time.
+write leaves the table as it was. Readers apply these changes to the last snapshot. All files are
+sorted by a hash of the key, so a lookup skips the row groups without its keys. Snapshots are taken
+beside the writer, never in its way. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from threading import Thread
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,14 @@ from ledgerpulse.functions.sql import extend, named, union_all
 from ledgerpulse.sinks.folders import COMMIT_MARKER, Folder
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"
-_FOLDER_NAME = re.compile(rf"(\d{{12}})-(snapshot|change)-({_RUN_ID})-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"(\d{{12}})-(change|snapshot)-({_RUN_ID})-[0-9a-f]+")
+_BUCKETS = 16_384
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "10000"}
 
 
 class _Version(NamedTuple):
+    """A change, or a snapshot of all changes up to the one whose number and run it bears."""
+
     number: int
     is_snapshot: bool
     run_id: str
@@ -51,10 +57,12 @@ class KeyedTable:
         self._spark = spark
         self._root = Folder(spark, path)
         self._keys = list(keys)
+        self._bucket = f"int(pmod(xxhash64({', '.join(keys)}), {_BUCKETS}))"
         self._combine = combine
         self._live = live
         self._snapshot_every = snapshot_every
-        self._written: dict[int, Folder] = {}
+        self._written: list[_Version] = []
+        self._compaction = Thread()
 
     def has_applied(self, run_id: str) -> bool:
         """Whether an upsert with this ``run_id`` was completed."""
@@ -67,23 +75,7 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose keys occur in ``only``."""
-        versions = self._current_versions()
-        if not versions:
-            raise LookupError(f"Nothing has been written to {self._root.path} yet")
-        snapshot = self._spark.read.parquet(versions[0].folder.path)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, self._keys, "left_semi")
-
-        current = wanted(snapshot)
-        if versions[1:]:
-            reader = self._spark.read.schema(snapshot.schema)
-            changes = union_all(
-                extend(reader.parquet(version.folder.path), _version=str(version.number))
-                for version in versions[1:]
-            )
-            current = self._apply(wanted(changes), current)
-        return current.where(self._live).selectExpr(*snapshot.columns)
+        return self._read(self._current_versions(), only)
 
     def upsert(self, rows: DataFrame, run_id: str) -> None:
         """Insert or update the keys that occur in ``rows``. A ``run_id`` is applied only once."""
@@ -94,16 +86,28 @@ class KeyedTable:
         versions = self._current_versions()
         number = versions[-1].number + 1 if versions else 0
         change = self._combine(rows) if self._combine else rows
-        self._commit(change, number, "change" if versions else "snapshot", run_id)
-        if len(versions) >= self._snapshot_every:
-            self._commit(self.read(), number + 1, "snapshot", run_id)
-            self._discard_own_before(versions[0].number)
+        self._commit(extend(change, _bucket=self._bucket), number, run_id, is_snapshot=False)
+        if len(versions) >= self._snapshot_every and not self._compaction.is_alive():
+            self._compaction = Thread(target=self.compact, name="compaction", daemon=False)
+            self._compaction.start()
+
+    def compact(self) -> None:
+        """Fold the changes so far into a snapshot. Upserts may go on meanwhile."""
+        versions = self._current_versions()
+        if len(versions) > 1:
+            rows = extend(self._read(versions), _bucket=self._bucket).repartitionByRange("_bucket")
+            self._commit(rows, versions[-1].number, versions[-1].run_id, is_snapshot=True)
+            self._discard_own_before(versions[0])
+
+    def await_compaction(self) -> None:
+        """Wait for a snapshot that an upsert has started in the background."""
+        if self._compaction.is_alive():
+            self._compaction.join()
 
     def superseded(self) -> list[str]:
         """Paths that no new reader needs, for the operator's retention job."""
         current = self._current_versions()
-        oldest_needed = current[0].number if current else 0
-        return [v.folder.path for v in self._versions() if v.number < oldest_needed]
+        return [v.folder.path for v in self._versions() if current and v[:2] < current[0][:2]]
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
@@ -118,6 +122,30 @@ class KeyedTable:
                 break
         return current
 
+    def _read(self, versions: list[_Version], only: DataFrame | None = None) -> DataFrame:
+        if not versions:
+            raise LookupError(f"Nothing has been written to {self._root.path} yet")
+        oldest = self._spark.read.parquet(versions[0].folder.path)
+        wanted = self._narrowing_to(only)
+        current = wanted(oldest)
+        if versions[1:]:
+            reader = self._spark.read.schema(oldest.schema)
+            changes = union_all(
+                extend(reader.parquet(version.folder.path), _version=str(version.number))
+                for version in versions[1:]
+            )
+            current = self._apply(wanted(changes), current)
+        return current.where(self._live).select(oldest.drop("_bucket").columns)
+
+    def _narrowing_to(self, only: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """What keeps the stored rows of the keys in ``only``, by a filter that reaches the scan."""
+        if only is None:
+            return lambda rows: rows.drop("_bucket")
+        (buckets,) = only.selectExpr(f"collect_set({self._bucket})").first()
+        few = len(buckets) <= _BUCKETS // 4
+        in_buckets = f"_bucket IN ({', '.join(map(str, buckets or [-1]))})" if few else "true"
+        return lambda rows: rows.where(in_buckets).drop("_bucket").join(only, self._keys, "semi")
+
     def _apply(self, changes: DataFrame, snapshot: DataFrame) -> DataFrame:
         newest = changes.groupBy(self._keys).agg(*named(_version="max(_version)"))
         if self._combine:
@@ -127,13 +155,16 @@ class KeyedTable:
             changed = changes.join(newest, [*self._keys, "_version"], "left_semi").drop("_version")
         return snapshot.join(newest, self._keys, "left_anti").unionByName(changed)
 
-    def _commit(self, rows: DataFrame, number: int, kind: str, run_id: str) -> None:
+    def _commit(self, rows: DataFrame, number: int, run_id: str, *, is_snapshot: bool) -> None:
+        kind = "snapshot" if is_snapshot else "change"
         folder = self._root.create_unique(f"{number:012d}-{kind}-{run_id}")
-        rows.write.mode("append").parquet(folder.path)
+        writer = rows.sortWithinPartitions("_bucket").write.options(**_SMALL_ROW_GROUPS)
+        writer.mode("append").parquet(folder.path)
         folder.touch(COMMIT_MARKER)
-        self._written[number] = folder
+        self._written.append(_Version(number, is_snapshot, run_id, folder))
 
-    def _discard_own_before(self, number: int) -> None:
+    def _discard_own_before(self, oldest_in_use: _Version) -> None:
         """Drop what this writer wrote before the previous snapshot, which may still be in use."""
-        for old in [written for written in self._written if written < number]:
-            self._written.pop(old).discard()
+        for old in [version for version in self._written if version[:2] < oldest_in_use[:2]]:
+            self._written.remove(old)
+            old.folder.discard()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.errors import PySparkException
 
 from ledgerpulse.functions.sql import named
-from ledgerpulse.sinks.folders import Folder, Scratch
+from ledgerpulse.operators.slicing import plan_slices
+from ledgerpulse.sinks.folders import Folder, Scratch, scratch_root
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sinks.tables import read_table, write_table
 
@@ -23,7 +25,9 @@ def content(table, only=None):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ["key"], live="value > 0", snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], live="value > 0", snapshot_every=2)
+    yield table
+    table.await_compaction()
 
 
 def test_a_rewrite_replaces_a_table_whole_and_deletes_nothing(spark, tmp_path):
@@ -53,6 +57,7 @@ def test_a_combining_table_merges_across_snapshots(spark, tmp_path):
     totals = KeyedTable(spark, str(tmp_path), ["key"], combine=add_up, snapshot_every=2)
     for number in range(4):
         totals.upsert(rows(spark, ("a", 1), ("a", 10), (f"only {number % 2}", 5)), f"run{number}")
+    totals.await_compaction()
     assert content(totals) == [("a", 44), ("only 0", 10), ("only 1", 10)]
 
 
@@ -79,11 +84,41 @@ def test_snapshots_bound_the_table_but_spare_what_earlier_runs_wrote(spark, tabl
     KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows(spark, ("old", 1)), "earlier")
     for number in range(1, 7):
         table.upsert(rows(spark, ("a", number)), f"run{number}")
+        table.await_compaction()
     assert content(table) == [("a", 6), ("old", 1)]
     assert len(os.listdir(tmp_path)) == 5
     assert "earlier" in table.superseded()[0]
 
 
+def test_one_key_is_read_and_written_without_touching_the_rest(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), ["key"])
+    table.upsert(session.range(1_000_000).selectExpr("string(id) AS key", "1 AS value"), "load")
+    table.upsert(rows(session, ("7", 2)), "small")
+    table.compact()
+    table.upsert(rows(session, ("8", 3)), "after")
+
+    found = table.read(only=rows(session, ("7", 0)))
+    assert found.collect() == [("7", 2)]
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(n).metrics().get("numOutputRows") for n in range(scans.size()))
+    assert 0 < sum(metric.get().value() for metric in metrics if metric.isDefined()) < 21_000
+    assert session.read.parquet(f"{tmp_path}/*-after-*").count() == 1
+
+
+def test_an_upsert_does_not_wait_for_a_snapshot(spark, table, monkeypatch):
+    release, compact = threading.Event(), KeyedTable.compact
+    monkeypatch.setattr(KeyedTable, "compact", lambda self: release.wait(60) and compact(self))
+    for number in range(1, 6):
+        table.upsert(rows(spark, ("a", number), (f"only {number}", 1)), f"run{number}")
+    before = content(table)
+    assert not table.superseded()
+    release.set()
+    table.await_compaction()
+    assert (content(table), len(table.superseded()), table.last_run_id()) == (before, 5, "run5")
+
+
 def test_a_run_id_cannot_lead_out_of_the_table(spark, table):
     with pytest.raises(ValueError):
         table.upsert(rows(spark, ("a", 1)), "../elsewhere")
@@ -98,7 +133,15 @@ def test_only_folders_made_by_this_run_can_be_discarded(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Scratch(spark) as scratch:
         (file,) = scratch.save(spark.range(3).coalesce(1)).inputFiles()
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        shared = configured or spark.sparkContext.getCheckpointDir()
-        assert shared.removeprefix("file:") in file
+        assert spark.conf.get("spark.checkpoint.dir") == scratch_root(spark).path
+        assert scratch_root(spark).path in file
     assert not Folder(spark, file).exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_at_any_size(spark, monkeypatch):
+    one_row = spark.range(1).selectExpr("'c' AS customer_id")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        plan_slices(one_row, "customer_id")
