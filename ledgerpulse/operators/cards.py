@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import extend, named, union_all
+from ledgerpulse.functions.sql import array, extend, named, one_of, union_all
+from ledgerpulse.functions.times import utc_date
 from ledgerpulse.operators.holdings import with_holdings
-from ledgerpulse.operators.running import Feature, accumulate, latest
+from ledgerpulse.operators.running import Feature, accumulate, latest, total
 from ledgerpulse.operators.slicing import Slicing, plan_slices
-from ledgerpulse.operators.timeline import profile_updates
-from ledgerpulse.sources.schemas import CARDS, MONEY
+from ledgerpulse.operators.timeline import arrivals, profile_updates
+from ledgerpulse.sources.schemas import CARDS, MONEY, MONEY_TOTAL, TRANSACTIONS
+from ledgerpulse.vocabulary import CARD_CHANNELS
 
 USABLE_CREDIT_CARD = "card_type = 'credit' AND status = 'active' AND plafond_limit > 0"
 CARD_COLUMNS = (
@@ -95,16 +97,70 @@ def first_updates(cards: DataFrame) -> DataFrame:
     )
 
 
-def wallets(cards: DataFrame, slicing: Slicing, which: str, columns: Sequence[str]) -> DataFrame:
-    """The position of each update, and the customer's ``cards`` that meet ``which`` after it.
+def wallets(
+    cards: DataFrame, readers: DataFrame, slicing: Slicing, which: str, columns: Sequence[str]
+) -> DataFrame:
+    """The customer's ``cards`` that meet ``which``, at the last update before each of ``readers``.
 
-    ``cards`` is an array of structs with the given columns, sorted by them.
+    ``readers`` are the positions of the events that look at the cards. A run of updates with none
+    of them in between gives one wallet, however long it is. ``cards`` is an array of structs with
+    the given columns, sorted by them.
     """
-    updates = _updates(cards)
-    slicing = slicing.narrowed_to(updates)
-    shown = f"IF({which}, struct({', '.join(columns)}), NULL) AS shown"
-    states = _states(updates, slicing).selectExpr(
-        *slicing.partition, "tick", "seq", "card_id", shown
-    )
-    held = with_holdings(states, slicing, "cards", item="card_id", value="shown")
+    rows = union_all([_updates(cards), readers.select("customer_id", "tick", "seq")])
+    shown = f"IF(card_id IS NOT NULL AND ({which}), struct({', '.join(columns)}), NULL) AS shown"
+    states = _states(rows, slicing).selectExpr(*slicing.partition, "tick", "seq", "card_id", shown)
+    # The reader of a slice's last update may be the first row of the next slice.
+    at_end = "slice IS NOT NULL" if slicing.is_cut else "false"
+    is_read = f"item IS NOT NULL AND coalesce(lead(item IS NULL) OVER ({{window}}), {at_end})"
+    held = with_holdings(states, slicing, "cards", item="card_id", value="shown", at=is_read)
     return held.select("customer_id", "tick", "seq", "cards")
+
+
+_DAY_TOTAL = Feature(
+    per={"card": "card_id", "spend_day": "day"}, running={"spent": total("price", MONEY_TOTAL)}
+)
+# A ring of seven places, in which each weekday keeps its last date and that date's total.
+_SPENDING_DAYS = Feature(
+    needs=(_DAY_TOTAL,),
+    per={"card": "card_id"},
+    running={
+        **_KNOWN_VALUES.running,
+        "standing": latest("IF(price IS NULL, struct(card_type, status), NULL)"),
+        **{
+            f"ring_{n}": latest(f"IF(pmod(day, 7) = {n}, struct(day, spent), NULL)")
+            for n in range(7)
+        },
+    },
+    derived={"ring": array(f"ring_{n}" for n in range(7))},
+)
+
+
+def daily_card_spend(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """For each card purchase: the card's spending on the seven UTC dates up to it, oldest first.
+
+    ``days_until_exhaustion`` is how long the credit left would last at their average. It is null
+    unless the card is a usable credit card.
+    """
+    is_purchase = f"{one_of('channel', CARD_CHANNELS)} AND amount < 0 AND card_id IS NOT NULL"
+    day = f"unix_date({utc_date('unix_millis(record_ts)')}) AS day"
+    purchases = arrivals(
+        transactions.where(is_purchase), TRANSACTIONS.kind, "card_id", "-amount AS price", day
+    )
+    rows = union_all([purchases, _updates(cards)])
+    history = accumulate(rows, [_SPENDING_DAYS], plan_slices(rows, "customer_id"))
+    known = {name: f"known_{name}" for name in _KEPT_IF_NULL}
+    states = extend(history, card_type="standing.card_type", status="standing.status", **known)
+    on_date = "IF(ring[pmod(past, 7)].day = past, ring[pmod(past, 7)].spent, 0)"
+    week = " + ".join(f"daily_spend_7d[{n}]" for n in range(7))
+    return (
+        completed(states.where("price IS NOT NULL"))
+        .selectExpr(
+            "seq",
+            "customer_id",
+            "card_id",
+            f"transform(sequence(day - 6, day), past -> {on_date}) AS daily_spend_7d",
+            f"double({week}) / 7 AS avg_daily_spend",
+            f"IF({USABLE_CREDIT_CARD}, plafond_available, NULL) AS plafond_available",
+        )
+        .selectExpr("*", "double(plafond_available) / avg_daily_spend AS days_until_exhaustion")
+    )

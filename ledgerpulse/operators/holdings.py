@@ -1,4 +1,4 @@
-"""Turn changes to single items, such as cards, into the whole collection after each change."""
+"""Turn changes to single items, such as cards, into the whole collection where it is needed."""
 
 from __future__ import annotations
 
@@ -18,12 +18,14 @@ def with_holdings(
     item: str,
     value: str,
     restarts: Sequence[str] = (),
+    at: str = "true",
 ) -> DataFrame:
-    """Add the array ``name``: the sorted current ``value`` of every ``item`` of the row's key.
+    """The rows that meet ``at``, with the array ``name`` of the current ``value`` of each ``item``.
 
-    ``changes`` comes from ``accumulate``, whose partitioning is reused. A null value removes its
-    item, and a new value in ``restarts`` empties the collection. Each value is copied only to the
-    rows for which it is current, so the work is proportional to the size of the result.
+    ``changes`` comes from ``accumulate``, whose partitioning is reused, and ``{window}`` in ``at``
+    stands for a key's rows in order. A null value removes its item, and a new value in ``restarts``
+    empties the collection. Each value is copied only to the returned rows for which it is current,
+    so the work is proportional to the sizes of the input and of the result.
     """
     group = [*slicing.partition, *restarts]
     others = ", ".join(column for column in changes.columns if column not in group)
@@ -35,21 +37,27 @@ def with_holdings(
         held = _held_when_slices_open(rows, [slicing.key, *restarts])
         rows = slicing.distribute(union_all([rows, held]))
 
+    # A row's step is the number of the first returned row at or after it.
     partition = f"PARTITION BY {', '.join(group)}"
-    in_order = f"{partition} ORDER BY tick, seq ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    window = f"{partition} ORDER BY tick, seq"
+    returned = f"count_if(is_returned) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    rows = extend(rows, is_returned=f"tick IS NOT NULL AND ({at.format(window=window)}) IS TRUE")
     rows = extend(
         rows,
-        step=f"count(tick) OVER ({in_order} CURRENT ROW)",
-        steps=f"count(tick) OVER ({in_order} UNBOUNDED FOLLOWING)",
+        step=f"{returned} CURRENT ROW) + int(NOT is_returned)",
+        steps=f"{returned} UNBOUNDED FOLLOWING)",
     )
-    replaced_at = f"lead(step) OVER ({partition}, item ORDER BY step)"
-    rows = extend(rows, last_step=f"IF(value IS NULL, step, coalesce({replaced_at} - 1, steps))")
+    replaced_at = f"lead(step) OVER ({partition}, item ORDER BY tick, seq)"
+    until_replaced = f"coalesce({replaced_at} - 1, steps)"
+    last_step = f"IF(value IS NULL, step - int(NOT is_returned), {until_replaced})"
+    own_change = "IF(is_returned AND shown_at = step, change, NULL) AS change"
     return (
-        rows.selectExpr("*", "explode(sequence(step, last_step)) AS shown_at")
-        .selectExpr(*group, "shown_at", "value", "IF(shown_at = step, change, NULL) AS change")
+        extend(rows, last_step=last_step)
+        .where("last_step >= step")
+        .selectExpr("*", "explode(sequence(step, last_step)) AS shown_at")
+        .selectExpr(*group, "shown_at", "value", own_change)
         .groupBy(*group, "shown_at")
         .agg(*named(change="any_value(change, true)", **{name: "sort_array(collect_list(value))"}))
-        .where("shown_at > 0")
         .select(*group, "change.*", name)
     )
 

@@ -25,6 +25,9 @@ from ledgerpulse.operators.slicing import Slicing
 _SLICE_OPENING_TICK = -(2**62) - 2_000
 SAVED_STATE_TICK = -(2**62) - 1_000
 
+FOLLOWS = "follows"
+"""An optional column, true on a row that comes straight after the one whose position it has."""
+
 _SO_FAR = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
 
@@ -146,6 +149,10 @@ def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -
     return result.where(f"tick >= {SAVED_STATE_TICK}") if openings else result
 
 
+def _position(rows: DataFrame) -> list[str]:
+    return [name for name in ("tick", "seq", FOLLOWS) if name in rows.columns]
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
 
@@ -180,12 +187,12 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
     counters = dict.fromkeys(name for step in steps for f in step for name in f.restarts)
     known: list[str] = []
     first_whole_step = next((step for step in steps if not step[0].per), None)
-    rows = slicing.distribute(rows)
+    rows, position = slicing.distribute(rows), _position(rows)
     for step in steps:
         per = step[0].per
         rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
         group = [*slicing.partition, *per]
-        whole_order = [*([] if per else known), "tick", "seq"]
+        whole_order = [*([] if per else known), *position]
         running, derived = {}, {}
         if per or step is first_whole_step:
             running[ends_group(per)] = f"lead(tick) OVER ({_window(group, whole_order)}) IS NULL"
@@ -205,7 +212,7 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
 def _stored_in_order(rows: DataFrame, features: list[Feature], slicing: Slicing) -> DataFrame:
     """Store the columns that ``features`` mention, so that later passes neither search nor sort."""
     mentioned = names_in(sql for feature in features for sql in feature.expressions)
-    order = [*slicing.partition, "tick", "seq"]
+    order = [*slicing.partition, *_position(rows)]
     narrow = rows.select([name for name in rows.columns if name in {*order, "carried", *mentioned}])
     return slicing.scratch.save(slicing.distribute(narrow).sortWithinPartitions(order))
 

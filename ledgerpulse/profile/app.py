@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerpulse.functions.sql import one_of
-from ledgerpulse.operators.running import count, latest, listed, total
+from ledgerpulse.operators.running import count, latest
 from ledgerpulse.profile.build import IS_APP_EVENT, Part
 from ledgerpulse.profile.master import CRM, crm_rows
 from ledgerpulse.profile.weeks import WEEK, WEEKLY
@@ -31,6 +31,13 @@ FEATURE_USAGE = Part(
 )
 """Lifetime use by feature category. Using nothing but the essentials is a sign of leaving."""
 
+FEATURE_COUNTS = Part(
+    per={"feature": "feature_category"},
+    running={"feature_count": count("feature_category IS NOT NULL")},
+    keep="feature_count > 0",
+)
+"""Lifetime use of an app event's own feature category, whatever it is called."""
+
 SESSION_DELTA = Part(
     needs=(CRM,),
     running={
@@ -63,49 +70,3 @@ SCREEN_VIEWS = Part(
     },
 )
 """This week's views of mortgage and investment screens."""
-
-# The average of screens visited starts at the week's first non-zero count and then moves a tenth
-# of the way to each new one. An ordinary week is short enough to be folded value by value. For a
-# long one the recurrence is unrolled into a running sum of values scaled by decay ** -position.
-# That scale would overflow, so it restarts every block; what lies more than a whole block back
-# weighs less than 1e-46 and has no effect.
-_DECAY, _GAIN = "0.9D", "0.1D"
-_SHORT_WEEK, _BLOCK = 64, 1024
-
-_APP_EVENT_NUMBER = Part(
-    needs=(WEEK,),
-    inputs={"screens": f"IF({IS_APP_EVENT}, coalesce(screens_visited_n, 1S), NULL)"},
-    restarts=WEEKLY,
-    running={"app_events_7d": count(IS_APP_EVENT), "visits_7d": count("screens != 0")},
-    derived={
-        "screens_block": f"app_events_7d div {_BLOCK}",
-        "screens_scale": f"pow({_DECAY}, app_events_7d % {_BLOCK})",
-    },
-)
-_SCREENS_IN_BLOCK = Part(
-    needs=(_APP_EVENT_NUMBER,),
-    restarts=(*WEEKLY, "screens_block"),
-    running={
-        "first_screens": listed(f"{IS_APP_EVENT} AND app_events_7d <= {_SHORT_WEEK}", "screens"),
-        "block_screens": total(
-            f"IF(visits_7d = 1, 1, {_GAIN}) * screens / screens_scale", "double"
-        ),
-    },
-)
-SCREENS_AVERAGE = Part(
-    needs=(_SCREENS_IN_BLOCK,),
-    restarts=WEEKLY,
-    running={
-        "even_block_screens": latest("IF(screens_block % 2 = 0, block_screens, NULL)"),
-        "odd_block_screens": latest("IF(screens_block % 2 = 1, block_screens, NULL)"),
-    },
-    derived={
-        "screens_avg": f"""IF(
-            app_events_7d <= {_SHORT_WEEK},
-            aggregate(first_screens, 0D,
-                      (mean, n) -> IF(mean = 0, n, {_DECAY} * mean + {_GAIN} * n)),
-            screens_scale * (block_screens + pow({_DECAY}, {_BLOCK}) * coalesce(
-                IF(screens_block % 2 = 0, odd_block_screens, even_block_screens), 0)))"""
-    },
-)
-"""This week's exponentially weighted average of screens visited per app event."""

@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 from ledgerpulse.functions.sql import extend
 from ledgerpulse.operators.cards import CARD_COLUMNS, USABLE_CREDIT_CARD, first_updates, wallets
 from ledgerpulse.operators.running import latest, total
-from ledgerpulse.operators.timeline import profile_updates
+from ledgerpulse.operators.timeline import positions, profile_updates
 from ledgerpulse.profile.build import Part, Run, history_rows
-from ledgerpulse.sources.schemas import CARDS, CRM_PROFILES, CUSTOMERS, LOANS
+from ledgerpulse.sources.schemas import (
+    ACTIVITY_FEEDS,
+    CARDS,
+    CRM_PROFILES,
+    CUSTOMERS,
+    LOANS,
+    TRANSACTIONS,
+)
 from ledgerpulse.vocabulary import DEFAULT_PATTERN, DEFAULT_SEGMENT
 
 _STANDING = "struct(segment, double(clv_score) AS clv_score) AS new_standing"
@@ -47,13 +54,15 @@ def new_card_rows(run: Run) -> DataFrame:
 
 @history_rows(CARDS)
 def credit_card_rows(run: Run) -> DataFrame:
-    held = wallets(run.feeds[CARDS], run.slicing, USABLE_CREDIT_CARD, _CREDIT_CARD_COLUMNS)
+    readers = positions(run.feeds, [TRANSACTIONS])
+    held = wallets(run.feeds[CARDS], readers, run.slicing, USABLE_CREDIT_CARD, _CREDIT_CARD_COLUMNS)
     return held.withColumnRenamed("cards", "new_wallet")
 
 
 @history_rows(CARDS)
 def all_card_rows(run: Run) -> DataFrame:
-    held = wallets(run.feeds[CARDS], run.slicing, "true", CARD_COLUMNS)
+    readers = positions(run.feeds, ACTIVITY_FEEDS)
+    held = wallets(run.feeds[CARDS], readers, run.slicing, "true", CARD_COLUMNS)
     return held.withColumnRenamed("cards", "new_cards")
 
 
@@ -105,7 +114,7 @@ CREDIT_CARDS = Part(
     running={"wallet": latest("new_wallet")},
     derived={"credit_cards": "coalesce(wallet, array())"},
 )
-"""The customer's usable credit cards, in order of id."""
+"""The customer's usable credit cards, in order of id. They are up to date on transactions only."""
 
 ALL_CARDS = Part(reads=(all_card_rows,), running={"all_cards": latest("new_cards")})
 """Every card of the customer, whatever its type or status; null before the first."""

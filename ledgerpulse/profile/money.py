@@ -63,15 +63,17 @@ WEEKLY_DELTA = Part(
 )
 """This week's turnover against the weekly level that the baseline implies, in percent."""
 
-_PAYMENTS_TO_COUNTERPART = Part(
+FIRST_MEETINGS = Part(
     needs=(WEEK,),
     per={"met_in_week": "week_epoch", "met_token": "IF(is_event, counterpart, NULL)"},
     running={"meetings": count("met_token IS NOT NULL")},
     derived={"is_new": "coalesce(is_event AND meetings = 1, false)"},
     keep="meetings > 0 AND met_in_week = week_epoch",
 )
+"""``is_new``: whether a transaction is the week's first with its counterpart."""
+
 WEEKLY_COUNTERPARTS = Part(
-    needs=(_PAYMENTS_TO_COUNTERPART,),
+    needs=(FIRST_MEETINGS,),
     restarts=WEEKLY,
     running={"distinct_counterparts_7d": count("is_new")},
 )

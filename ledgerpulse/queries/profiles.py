@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.operators import cards, rules
 from ledgerpulse.plans import profiles
-from ledgerpulse.profile import app, baseline, master, money, snapshot, weeks
+from ledgerpulse.profile import app, baseline, master, money, screens, snapshot, weeks
 from ledgerpulse.profile.build import IS_TRANSACTION, Part, View, profile_events
 from ledgerpulse.queries import EVENT_KEY, REPORTING_DATE
 from ledgerpulse.sinks.folders import scratch_folder
 from ledgerpulse.sources.landed import LandedFeeds, read_landed
-from ledgerpulse.sources.schemas import CARDS
+from ledgerpulse.sources.schemas import CARDS, TRANSACTIONS
 
 CURRENT_PROFILE = View(
     {
@@ -74,6 +74,12 @@ def active_credit_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rules.by_credit_card(events).select("seq", "customer_id", "card.*")
 
 
+def card_daily_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """At each card purchase: the card's last seven days of spending, and how long it can last."""
+    feeds = LandedFeeds(spark, sf_dir)
+    return cards.daily_card_spend(feeds[TRANSACTIONS], feeds[CARDS])
+
+
 def weekly_epochs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer's own week in which each event arrived, and when that week ends."""
     return _at_events(spark, sf_dir, weeks.WEEK, "week_epoch", "next_reset")
@@ -91,6 +97,14 @@ def weekly_counterparts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _at_events(spark, sf_dir, money.WEEKLY_COUNTERPARTS, *columns)
 
 
+def weekly_counterpart_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The payees and payers of each of a customer's weeks, each with its first transaction."""
+    events = profile_events(LandedFeeds(spark, sf_dir), money.FIRST_MEETINGS)
+    return events.where("is_new").selectExpr(
+        "customer_id", "week_epoch", "counterpart", "seq AS first_seq", "record_ts AS first_seen_at"
+    )
+
+
 def weekly_spend_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The week's turnover against the weekly level that the adopted baseline implies."""
     return _at_events(spark, sf_dir, money.WEEKLY_DELTA, "w7_sum", "w30_avg_amt", "delta_pct")
@@ -130,7 +144,7 @@ def session_duration_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def screens_ewma(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The week's exponentially weighted average of screens visited."""
-    return _at_events(spark, sf_dir, app.SCREENS_AVERAGE, "screens_avg")
+    return _at_events(spark, sf_dir, screens.SCREENS_AVERAGE, "screens_avg")
 
 
 def push_ignore_streak(spark: SparkSession, sf_dir: str) -> DataFrame:

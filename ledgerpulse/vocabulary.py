@@ -3,6 +3,9 @@
 # Channels that move money by bank transfer.
 WIRE_CHANNELS = ("wire", "instant")
 
+# Channels on which a card pays for a purchase.
+CARD_CHANNELS = ("pos", "online")
+
 # Categories that make a transaction significant whatever its size.
 WATCHED_CATEGORIES = (
     "real_estate",

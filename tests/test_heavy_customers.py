@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
+from ledgerpulse.operators.joins import salted_join
 from ledgerpulse.operators.running import Feature, accumulate, count
 from ledgerpulse.operators.slicing import SLICE_ROWS_SETTING, plan_slices
-from ledgerpulse.queries import baselines, decisions, feeds, market, profiles
+from ledgerpulse.profile import master, screens
+from ledgerpulse.profile.state import ProfileStore
+from ledgerpulse.queries import alerts, baselines, decisions, feeds, market, profiles
+from ledgerpulse.sources.landed import LandedFeeds
 from tests.support.bank import START, Bank
 from tests.support.compare import assert_same_rows, expected, rows_of
 
@@ -21,6 +26,7 @@ pytestmark = pytest.mark.usefixtures("tiny_slices")
         feeds.assign_event_time,
         feeds.customer_timeline,
         profiles.active_credit_cards,
+        profiles.card_daily_spend,
         profiles.weekly_spend_stats,
         profiles.recent_significant_events,
         profiles.profile_snapshots,
@@ -53,6 +59,16 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark):
     assert max(map(tasks.count, set(tasks))) < 400
 
 
+def test_a_salted_join_spreads_a_heavy_key_and_loses_no_row(many_partitions):
+    rows = many_partitions.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    even = many_partitions.range(0, 30_000, 2).selectExpr("id AS key", "id + 1 AS value")
+    joined = salted_join(rows, even, ["key"], spread_by=["id"], how="left")
+    found = joined.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert sorted(found.id) == list(range(30_000))
+    assert found.value.equals((found.key + 1).where(found.key % 2 == 0))
+    assert found.task.value_counts().max() < 1.5 * 30_000 / 12
+
+
 def test_evenly_spread_keys_are_left_whole(spark):
     rows = spark.range(5000).selectExpr(
         "string(id % 500) AS customer_id", "id AS tick", "id AS seq"
@@ -71,15 +87,63 @@ def test_a_balance_swept_to_zero_is_reopened_every_time(spark, tmp_path):
     assert {row["seq"]: row["balance"] for row in balances} == wanted
 
 
+def advanced(store, feeds, run, *columns) -> list:
+    """The events that one more run of a profile store emits."""
+    events = []
+    store.advance(feeds, str(run), columns, lambda rows, _: events.extend(rows.collect()))
+    return events
+
+
+def visit(bank, counts, average=0.0) -> dict[int, float]:
+    """Add app events with these numbers of screens; return the average after each."""
+    wanted = {}
+    for n in counts:
+        average = 0.9 * average + 0.1 * n if average else n
+        wanted[bank.use_app("kiosk", at=START, screens_visited_n=n)] = average
+    return wanted
+
+
 @pytest.mark.parametrize("slice_rows", ["300", "50000"])
-def test_the_screens_average_holds_in_a_very_long_week(spark, tmp_path, slice_rows):
+def test_the_screens_average_is_exact_in_a_very_long_week(spark, tmp_path, monkeypatch, slice_rows):
     spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
-    bank, wanted, average = Bank(), {}, 0.0
-    for screens in [0] * 100 + [n * 7 % 13 for n in range(8000)] + [0] * 2500 + [5, 9]:
-        average = 0.9 * average + 0.1 * screens if average else screens
-        wanted[bank.use_app("kiosk", at=START, screens_visited_n=screens)] = average
+    monkeypatch.setattr(screens, "_SPAN_BLOCKS", 30)
+    bank, cancelling = Bank(), [0] * 70 + [1, -9, 5, -45] + [1, -9] * 1000
+    wanted = visit(bank, cancelling + [n * 7 % 13 for n in range(8000)] + [0] * 2500 + [5, 9])
+    assert list(wanted.values())[70:73] == [1, 0, 5]
     averages = rows_of(profiles.screens_ewma(spark, bank.land(tmp_path)))
-    assert {row["seq"]: row["screens_avg"] for row in averages} == pytest.approx(wanted, rel=1e-11)
+    assert {row["seq"]: row["screens_avg"] for row in averages} == wanted
+
+
+def test_the_screens_average_is_exact_across_runs(spark, tmp_path):
+    store, average = ProfileStore(spark, f"{tmp_path}/state", [screens.SCREENS_AVERAGE]), 0.0
+    for run, counts in enumerate([[0] * 64, [0] * 6 + [1], [-9, 5], [3, 8, 1] * 100, [2] * 30]):
+        spark.conf.set(SLICE_ROWS_SETTING, "20" if run == 3 else "50000")
+        bank = Bank()
+        wanted = visit(bank, counts, average)
+        feeds = LandedFeeds(spark, bank.land(tmp_path / str(run)))
+        found = dict(advanced(store, feeds, run, "seq", "screens_avg"))
+        assert found == wanted
+        *_, average = wanted.values()
+
+
+def test_twenty_thousand_cards_take_seconds(spark, tmp_path):
+    spark.conf.set(SLICE_ROWS_SETTING, "50000")
+    first, second = Bank(), Bank()
+    for number in range(20_000):
+        first.card("fleet", f"k{number}", plafond_limit=1000, plafond_used=900 * (number == 7))
+    first.pay("fleet", -1)
+    second.card("fleet", "k8", plafond_used=5)
+    second.pay("fleet", -1)
+    folder, started = first.land(tmp_path / "first"), time.monotonic()
+
+    assert [row.card_id for row in alerts.card_limit_usage(spark, folder).collect()] == ["k7"]
+    assert decisions.detect_patterns(spark, folder).first().patterns == ["I-16:k7"]
+    store, found = ProfileStore(spark, f"{tmp_path}/state", [master.CREDIT_CARDS]), []
+    columns = ["size(credit_cards)", "array_remove(credit_cards.plafond_used, 0)"]
+    for run, landed in enumerate([folder, second.land(tmp_path / "second")]):
+        found += advanced(store, LandedFeeds(spark, landed), run, *columns)
+    assert found == [(20_000, [900]), (20_000, [900, 5])]
+    assert time.monotonic() - started < 180, "a wallet after every update would take half an hour"
 
 
 def test_full_profiles_are_the_same_in_slices(spark, tmp_path):
