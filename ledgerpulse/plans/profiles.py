@@ -4,28 +4,46 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from ledgerpulse.functions.sql import named
 from ledgerpulse.functions.times import epoch_ms
 from ledgerpulse.operators.timeline import positions
 from ledgerpulse.profile.build import View
 from ledgerpulse.profile.snapshot import SNAPSHOT, profile_snapshots
 from ledgerpulse.profile.state import ProfileStore
-from ledgerpulse.sinks.tables import write_table
+from ledgerpulse.sinks.tables import read_note, write_note, write_table
 from ledgerpulse.sources.landed import LandedFeeds
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS, Feeds
 
+_EARLIEST_US = epoch_ms(datetime.min) * 1000
+
 
 def write_snapshots(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Write the profile after every event to ``output/snapshots`` and return that table."""
     return write_table(profile_snapshots(LandedFeeds(spark, input_dir)), f"{output}/snapshots")
 
 
+class LaggingTable(ValueError):
+    """Rows have landed that arrived before the time up to which profiles are already stored."""
+
+
 def _arrived(feeds: Feeds, comparison: str, micros: int) -> Feeds:
     condition = f"record_ts {comparison} timestamp_micros({micros})"
     return {feed: feeds[feed].where(condition) for feed in CUSTOMER_FEEDS}
 
 
+def _extents(feeds: Feeds, start_us: int) -> list[Row]:
+    """Per kind, before and from ``start_us``: the number of ``rows`` and the ``last`` of them."""
+    return (
+        positions(feeds, CUSTOMER_FEEDS)
+        .selectExpr("kind", "unix_micros(record_ts) AS micros", "seq")
+        .groupBy("kind", *named(is_new=f"micros >= {start_us}L"))
+        .agg(*named(rows="count(*)", last="max(array(micros, seq))"))
+        .collect()
+    )
+
+
 def merge_profiles(
     spark: SparkSession,
     input_dir: str,
@@ -36,20 +54,29 @@ def merge_profiles(
     """Advance the profiles stored at ``table`` and return the current one of every customer.
 
     A run applies the rows that arrived from the end of the last run up to ``until``, or all that
-    are there. The table records where each run ended, so no row is applied twice; while tables are
-    still being landed, pass an ``until`` up to which all are complete. All runs on one table must
-    keep the same ``view``.
+    are there. The table records where each run ended, so no row is applied twice. It also records
+    how far each feed had come, and raises ``LaggingTable`` rather than skip rows that landed too
+    late; while tables are still being landed, pass an ``until`` up to which all are complete. All
+    runs on one table must keep the same ``view``.
     """
-    store = ProfileStore(spark, table, view.parts, view.columns)
+    store, marks = ProfileStore(spark, table, view.parts, view.columns), f"{table}/applied"
     feeds: Feeds = LandedFeeds(spark, input_dir)
+    if until is not None:
+        feeds = _arrived(feeds, "<", epoch_ms(until) * 1000)
     last_run = store.last_run_id()
-    if last_run is not None:
-        feeds = _arrived(feeds, ">=", int(last_run))
-    if until is None:
-        newest = "coalesce(max(unix_micros(record_ts)) + 1, 0)"
-        (end_us,) = positions(feeds, CUSTOMER_FEEDS).selectExpr(newest).first()
-    else:
-        end_us = epoch_ms(until) * 1000
-    if last_run is None or end_us > int(last_run):
-        store.advance(_arrived(feeds, "<", end_us), run_id=str(end_us))
+    start_us = _EARLIEST_US if last_run is None else int(last_run)
+    applied = {} if last_run is None else read_note(spark, f"{marks}/{last_run}")
+
+    extents = _extents(feeds, start_us)
+    for old in (extent for extent in extents if not extent.is_new):
+        rows, last = applied.get(old.kind, (0, []))
+        if old.rows > rows or old.last > last:
+            raise LaggingTable(f"{old.kind} rows landed after later ones were applied to {table}")
+    for new in (extent for extent in extents if extent.is_new):
+        applied[new.kind] = (applied.get(new.kind, (0,))[0] + new.rows, new.last)
+
+    end_us = max((last[0] + 1 for _, last in applied.values()), default=_EARLIEST_US)
+    if last_run is None or end_us > start_us:
+        write_note(spark, f"{marks}/{end_us}", applied)
+        store.advance(_arrived(feeds, ">=", start_us), run_id=str(end_us))
     return store.current_profiles()

@@ -11,24 +11,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.functions.sql import union_all, unnest
+from ledgerpulse.functions.sql import extend, union_all, unnest
 from ledgerpulse.operators.cards import merge_updates, with_known_cards
-from ledgerpulse.operators.running import with_needs
+from ledgerpulse.operators.running import SAVED_STATE_TICK, with_needs
 from ledgerpulse.operators.saved_state import close_run, summaries
-from ledgerpulse.operators.timeline import arrivals, changes_profile, positions
+from ledgerpulse.operators.slicing import Slicing
+from ledgerpulse.operators.timeline import positions
 from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
-from ledgerpulse.sources.schemas import CARDS, CUSTOMER_FEEDS, MASTER_FEEDS, Feeds
+from ledgerpulse.sources.schemas import ACTIVITY_FEEDS, CARDS, CUSTOMER_FEEDS, Feeds
 
+_PRESENCE_TICK = SAVED_STATE_TICK + 500
 
-@history_rows(*MASTER_FEEDS)
-def _ignored_rows(run: Run) -> DataFrame:
-    """Master rows that change nothing still make their customer known."""
-    return union_all(
-        arrivals(run.feeds[feed].where(f"({changes_profile(feed)}) IS NOT TRUE"), feed.kind)
-        for feed in MASTER_FEEDS
-    )
+
+@history_rows(*CUSTOMER_FEEDS)
+def _presence_rows(run: Run) -> DataFrame:
+    """A row ahead of each customer's new ones, so that any row at all makes them known."""
+    quiet_feeds = (feed for feed in CUSTOMER_FEEDS if feed not in ACTIVITY_FEEDS)
+    customers = positions(run.feeds, quiet_feeds).select("customer_id").distinct()
+    return extend(customers, tick=f"{_PRESENCE_TICK}L", seq="0L")
 
 
 class ProfileStore:
@@ -42,7 +44,7 @@ class ProfileStore:
         self, spark: SparkSession, path: str, parts: Sequence[Part], shown: Sequence[str] = ()
     ):
         self._spark = spark
-        self._parts = with_needs([*parts, Part(reads=(_ignored_rows,))])
+        self._parts = with_needs([*parts, Part(reads=(_presence_rows,))])
         self._shown = shown
         self._table = KeyedTable(spark, path, ["customer_id"])
 
@@ -51,13 +53,14 @@ class ProfileStore:
         feeds: Feeds,
         run_id: str,
         columns: Sequence[str] = (),
-        emit: Callable[[DataFrame], None] | None = None,
+        emit: Callable[[DataFrame, Slicing], None] | None = None,
+        emitted: str = "is_event",
     ) -> None:
         """Apply new rows, after all rows applied before, unless ``run_id`` was already applied.
 
-        ``emit`` gets the new events, as the SQL ``columns`` over their profiles, before the state
-        is committed. If the run stops in between, repeating it emits them again, so ``emit`` must
-        be idempotent.
+        ``emit`` gets the ``emitted`` rows, as the SQL ``columns`` over their profiles, and their
+        slicing, before the state is committed. If the run stops in between, repeating it emits them
+        again, so ``emit`` must be idempotent.
         """
         if self._table.has_applied(run_id):
             return
@@ -70,12 +73,12 @@ class ProfileStore:
                 feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
 
             history, slicing = profile_history(feeds, self._parts, carried, scratch)
-            event = f"IF(is_event, struct({', '.join(columns)}), NULL) AS event"
+            event = f"IF({emitted}, struct({', '.join(columns)}), NULL) AS event"
             state, rows = close_run(
                 history, self._parts, slicing, shown=self._shown, outputs=[event] if emit else []
             )
             if emit:
-                emit(unnest(rows, "event"))
+                emit(unnest(rows, "event"), slicing)
             cards = merge_updates(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
             self._table.upsert(union_all([state, cards]).hint("rebalance"), run_id)
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerpulse.functions.sql import union_all, unnest
+from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.profile.snapshot import SNAPSHOT, SNAPSHOT_COLUMNS
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
-from ledgerpulse.sources.landed import stream_landed
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS
 from ledgerpulse.streaming.batches import start_batches
+from ledgerpulse.streaming.frontier import Frontier
 
 
 def start_profiles(
@@ -26,23 +26,21 @@ def start_profiles(
 ) -> StreamingQuery:
     """Append the profile after every new event to the folder ``output``.
 
-    As long as the eight tables advance together in arrival order, the snapshots equal those of the
-    batch job. A row that comes in a later batch than its ``record_ts`` suggests applies on arrival.
+    The eight tables advance together in arrival order, so the snapshots equal those of the batch
+    job however the tables are divided into files and batches. A row that lands only after later
+    ones were applied is not dropped; it applies when it lands.
     """
     store = ProfileStore(spark, f"{checkpoint}/profiles", SNAPSHOT.parts)
+    tables = Frontier(spark, input_dir, CUSTOMER_FEEDS, checkpoint)
 
     def apply_batch(rows: DataFrame, run_id: str) -> None:
-        def append(events: DataFrame) -> None:
+        def append(events: DataFrame, _: Slicing) -> None:
             FolderSink(output).write(events, run_id)
 
-        # Stored with a column per feed, so that each part of the profile scans only what it needs.
-        with Scratch(spark) as scratch:
-            batch = scratch.save(rows)
-            feeds = {feed: unnest(batch, feed.table) for feed in CUSTOMER_FEEDS}
-            store.advance(feeds, run_id, SNAPSHOT_COLUMNS, append)
-
-    tagged = union_all(
-        stream_landed(spark, input_dir, feed, max_files).selectExpr(f"struct(*) AS {feed.table}")
-        for feed in CUSTOMER_FEEDS
-    )
-    return start_batches(tagged, apply_batch, checkpoint, interval)
+        last_run = store.last_run_id()
+        if last_run != run_id:
+            with Scratch(spark) as scratch:
+                feeds = tables.release(rows, run_id, last_run, scratch)
+                store.advance(feeds, run_id, SNAPSHOT_COLUMNS, append)
+
+    return start_batches(tables.stream(max_files), apply_batch, checkpoint, interval)
