@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS, DECISION_PARTS, Policy
+from ledgerpulse.operators.full_messages import FULL_PARTS, FULL_ROWS, full_inputs, full_messages
 from ledgerpulse.operators.messages import MESSAGE_INPUTS, decision_messages
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds, patterns_sql
+from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.profile.snapshot import SNAPSHOT
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.scoring.events import Scorer
-from ledgerpulse.sinks.messages import Sink, as_sink
-from ledgerpulse.sources.schemas import ALL_FEEDS, CUSTOMER_FEEDS, Feeds
+from ledgerpulse.sinks.keyed_table import KeyedTable
+from ledgerpulse.sinks.messages import ARRIVAL, Sink, as_sink
+from ledgerpulse.sources.schemas import ALL_FEEDS, BASELINES, Feeds
 from ledgerpulse.sources.topics import TopicSource, as_source
 from ledgerpulse.streaming.batches import decoding, start_batches
 
@@ -27,25 +30,42 @@ def start_enrichment(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     decide_on_scorer_failure: bool = False,
     sink: str | Sink | None = None,
+    full: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish decisions to ``sink``, by default the folder ``output/decisions``.
 
-    Rejected records go to ``output/quarantine``. Profiles, with each customer's waiting and adopted
-    baselines, are kept under ``checkpoint``. Market records are validated but change no decision.
+    Messages carry the flat profile or, with ``full``, the complete nested one, for which every
+    received baseline is kept whole. Rejected records go to ``output/quarantine``, and all state is
+    under ``checkpoint``. Market records are decoded but change no decision.
     """
     policy = Policy(thresholds, scorer, decide_on_scorer_failure)
     destination = as_sink(sink or f"{output}/decisions")
-    store = ProfileStore(spark, f"{checkpoint}/profiles", (*SNAPSHOT.parts, *DECISION_PARTS))
-    columns = (*MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
+    parts = FULL_PARTS if full else (*SNAPSHOT.parts, *DECISION_PARTS)
+    store = ProfileStore(spark, f"{checkpoint}/profiles", parts)
+    received = KeyedTable(spark, f"{checkpoint}/baselines", ["customer_id", "seq"])
 
-    def apply_feeds(feeds: Feeds, run_id: str) -> None:
-        def publish(events: DataFrame) -> None:
-            messages = decision_messages(policy.respond(events))
-            destination.write(messages.select(*DECISION_COLUMNS, "msg_key", "message"), run_id)
+    def deliver(messages: DataFrame, run_id: str) -> None:
+        columns = (*DECISION_COLUMNS, "msg_key", "message", ARRIVAL)
+        destination.write(messages.selectExpr(*columns), run_id)
 
+    def publish_flat(feeds: Feeds, run_id: str) -> None:
+        def publish(events: DataFrame, _: Slicing) -> None:
+            deliver(decision_messages(policy.respond(events)), run_id)
+
+        columns = (*MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
         store.advance(feeds, run_id, columns, publish)
 
+    def publish_full(feeds: Feeds, run_id: str) -> None:
+        def publish(rows: DataFrame, slicing: Slicing) -> None:
+            in_use = rows.selectExpr("customer_id", "explode(array(versions.*)) AS seq").distinct()
+            baselines = received.read(only=slicing.scratch.save(in_use))
+            deliver(full_messages(rows, baselines, slicing, policy), run_id)
+
+        received.upsert(feeds[BASELINES], run_id)
+        store.advance(feeds, run_id, full_inputs(policy), publish, FULL_ROWS)
+
     raw = as_source(source).subscribe(spark, ALL_FEEDS, checkpoint)
-    apply_batch = decoding(CUSTOMER_FEEDS, apply_feeds, f"{output}/quarantine")
+    apply_feeds = publish_full if full else publish_flat
+    apply_batch = decoding(ALL_FEEDS, apply_feeds, f"{output}/quarantine")
     return start_batches(raw, apply_batch, checkpoint, interval)

@@ -14,22 +14,26 @@ from ledgerpulse.operators.enrichment import DECISION_COLUMNS
 from ledgerpulse.operators.market import current_context
 from ledgerpulse.operators.slicing import SLICE_ROWS_SETTING
 from ledgerpulse.plans.baselines import baseline_table
-from ledgerpulse.plans.profiles import merge_profiles
+from ledgerpulse.plans.ingest import ingest_feeds
+from ledgerpulse.plans.profiles import LaggingTable, merge_profiles
 from ledgerpulse.profile import master, money
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.queries import REPORTING_DATE
-from ledgerpulse.queries.profiles import CURRENT_PROFILE
+from ledgerpulse.queries.decisions import publish_full_profiles
+from ledgerpulse.queries.profiles import CURRENT_PROFILE, current_profiles_merge
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER
+from ledgerpulse.sinks.folders import Folder
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sinks.messages import FolderSink
+from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.landed import LandedFeeds, table_path
-from ledgerpulse.sources.schemas import RAW_SCHEMA, RAW_TABLE
+from ledgerpulse.sources.schemas import CUSTOMER_FEEDS, LOANS, RAW_SCHEMA, RAW_TABLE, TRANSACTIONS
 from ledgerpulse.sources.topics import ArchivedTopics
 from ledgerpulse.streaming import lookups
 from ledgerpulse.streaming.archive import start_archive
 from ledgerpulse.streaming.enrich import start_enrichment
 from ledgerpulse.streaming.profiles import start_profiles
-from tests.support.bank import EARLIEST, LATEST, START, Bank
+from tests.support.bank import EARLIEST, LATEST, START, Bank, append_file
 from tests.support.compare import assert_same_rows, expected, rows_of
 
 
@@ -106,6 +110,98 @@ def test_streamed_profiles_equal_batch_snapshots_sliced_or_not(spark, job, tiny_
     assert_same_rows(FolderSink(job.output).read(spark), expected(job.input, "profile_snapshots"))
 
 
+def test_tables_in_different_numbers_of_files_advance_together(spark, tmp_path):
+    def land(feed, *hours, **fields):
+        rows = [{"seq": n, "record_ts": START + timedelta(hours=n), **fields} for n in hours]
+        append_file(tmp_path / f"{feed.table}.parquet", feed.schema, rows)
+
+    land(LOANS, 0, customer_id="c", credit_line_usage_pct=10)
+    land(LOANS, 2, customer_id="c", credit_line_usage_pct=90)
+    land(TRANSACTIONS, 1, 2, 3, customer_id="c", amount=-5)
+    for feed in set(CUSTOMER_FEEDS) - {LOANS, TRANSACTIONS}:
+        land(feed)
+    folders = (str(tmp_path / name) for name in ("", "output", "checkpoint"))
+    query = start_profiles(spark, *folders, max_files=1)
+    query.awaitTermination()
+    snapshots = FolderSink(f"{tmp_path}/output").read(spark).select("seq", "usage_pct", "balance")
+    assert sorted(snapshots.collect()) == [(1, 10, -5), (2, 90, -10), (3, 90, -15)]
+    assert len(query.recentProgress) == 2
+
+
+def test_ingesting_again_makes_no_stream_count_a_row_twice(spark, job, tmp_path):
+    landed, totals = str(tmp_path / "landed"), str(tmp_path / "totals")
+    for _ in job.deliveries(20):
+        ingest_feeds(spark, job.topics, landed)
+        lookups.start_daily_spend(spark, landed, totals, f"{totals}-checkpoint").awaitTermination()
+        start_profiles(spark, landed, job.output, job.checkpoint).awaitTermination()
+    daily = lookups.daily_spend_table(spark, totals).read()
+    assert_same_rows(daily, expected(job.input, "daily_category_spend"))
+    assert_same_rows(FolderSink(job.output).read(spark), expected(job.input, "profile_snapshots"))
+    with pytest.raises(ValueError, match="other topics"):
+        ingest_feeds(spark, job.topics, landed, [LOANS])
+
+
+def test_an_ingest_stopped_while_it_lands_files_is_completed(spark, job, monkeypatch):
+    list(job.deliveries())
+    hand_over = Folder.hand_over
+
+    def stop(*arguments):
+        hand_over(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "hand_over", stop)
+        ingest_feeds(spark, job.topics, job.output, [LOANS, TRANSACTIONS])
+    for feed, rows in ingest_feeds(spark, job.topics, job.output, [LOANS, TRANSACTIONS]).items():
+        assert_same_rows(rows, LandedFeeds(spark, job.input)[feed].dropna(subset="customer_id"))
+
+
+def test_a_stream_refuses_a_table_that_was_rewritten(spark, awkward_dir, job):
+    payments = LandedFeeds(spark, awkward_dir)[TRANSACTIONS]
+    start = partial(lookups.start_daily_spend, spark, job.input, job.output, job.checkpoint)
+    write_table(payments, table_path(job.input, TRANSACTIONS.table))
+    start().awaitTermination()
+    write_table(payments, table_path(job.input, TRANSACTIONS.table))
+    with pytest.raises(ValueError, match="has been following"):
+        start()
+
+
+def test_the_live_job_can_publish_the_full_profiles_of_the_batch_job(spark, job):
+    for _ in job.deliveries(20):
+        folders = (job.topics, job.output, job.checkpoint)
+        start_enrichment(spark, *folders, STAND_IN_SCORER, full=True).awaitTermination()
+    live, batch = (
+        [json.loads(row.message) | {"processedAt": None} for row in messages.collect()]
+        for messages in (
+            FolderSink(f"{job.output}/decisions").read(spark),
+            publish_full_profiles(spark, job.input),
+        )
+    )
+    assert_same_rows(live, batch)
+
+
+def test_one_row_of_any_kind_gives_a_customer_a_profile(spark, tmp_path):
+    bank = Bank()
+    for feed in CUSTOMER_FEEDS:
+        bank.add(feed, customer_id=feed.table)
+    bank.card("with a card", "k")
+    bank.account("with nothing", 0)
+    bank.account("with no balance", None, at=REPORTING_DATE)
+    found = current_profiles_merge(spark, bank.land(tmp_path))
+    assert found.count() == 11
+    assert_same_rows(found, expected(str(tmp_path), "current_profiles"))
+
+
+def test_rows_of_a_lagging_table_are_refused_not_skipped(spark, tmp_path):
+    first, late = Bank(), Bank()
+    first.pay("c", -5, at=START + timedelta(hours=1))
+    late.loan("c", credit_line_usage_pct=90)
+    merge = partial(merge_profiles, spark, table=f"{tmp_path}/profiles", view=CURRENT_PROFILE)
+    merge(first.land(tmp_path))
+    with pytest.raises(LaggingTable, match="LOAN"):
+        merge(late.land(tmp_path))
+
+
 def test_merged_profiles_need_only_saved_state_and_new_rows(spark, awkward, awkward_dir, tmp_path):
     merge = partial(merge_profiles, spark, table=str(tmp_path / "profiles"), view=CURRENT_PROFILE)
     merge(awkward_dir, until=REPORTING_DATE)
@@ -125,7 +221,7 @@ def test_a_row_in_a_later_batch_applies_later_whatever_its_timestamp(spark, tmp_
     for name, bank in [("first", first), ("second", second)]:
         feeds = LandedFeeds(spark, bank.land(tmp_path / name))
         columns = ["balance", "credit_cards.plafond_available"]
-        store.advance(feeds, name, columns, lambda events: emitted.extend(events.collect()))
+        store.advance(feeds, name, columns, lambda events, _: emitted.extend(events.collect()))
     assert emitted == [(70, [480])]
 
     with pytest.raises(ValueError, match="loan"):
