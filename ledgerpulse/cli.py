@@ -7,6 +7,7 @@ import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +17,11 @@ from ledgerpulse.operators.enrichment import Policy
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from ledgerpulse.plans import baselines, profiles, publish, window_totals
 from ledgerpulse.plans.backfill import run_backfill
-from ledgerpulse.plans.ingest import ingest_feeds
+from ledgerpulse.plans.ingest import start_ingest
+from ledgerpulse.plans.walk_forward import run_walk_forward
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER, service_scorer
 from ledgerpulse.session import build_session
-from ledgerpulse.sinks.messages import KafkaSink, Sink
+from ledgerpulse.sinks.messages import DEFAULT_MESSAGE_BYTES, KafkaSink, Sink
 from ledgerpulse.sources.landed import LandedFeeds, read_landed
 from ledgerpulse.sources.schemas import ALL_FEEDS, TRANSACTIONS
 from ledgerpulse.sources.topics import ArchivedTopics, KafkaTopics, TopicSource
@@ -34,6 +36,16 @@ _OPTIONS = {
     "input": dict(required=True, help="folder of landed tables"),
     "source": dict(required=True, help="table of raw records, or kafka://<servers>"),
     "topics": dict(type=json.loads, default={}, help='Kafka names as JSON, e.g. {"cards": "a.b"}'),
+    "kafka-options": dict(
+        type=lambda path: json.loads(Path(path).read_text(encoding="utf-8")),
+        default={},
+        help='JSON file of client settings, e.g. {"kafka.security.protocol": "SASL_SSL"}',
+    ),
+    "max-offsets": dict(type=int, help="most Kafka records in a micro-batch"),
+    "max-files": dict(type=int, help="most files of each table in a micro-batch"),
+    "max-message-bytes": dict(
+        type=int, default=DEFAULT_MESSAGE_BYTES, help="largest message that the Kafka topic takes"
+    ),
     "start": dict(type=datetime.fromisoformat, help="skip archived activity before this time"),
     "output": dict(required=True, help="folder for the results"),
     "to": dict(required=True, help="folder for the messages, or kafka://<servers>/<topic>"),
@@ -57,8 +69,10 @@ _OPTIONS = {
     "full": dict(action="store_true", help="include the complete nested profile"),
 }
 _POLICY = ("thresholds", "scorer", "decide-on-scorer-failure")
-_RAW_STREAM = ("source", "topics", "start", "checkpoint", "interval")
-_LANDED_STREAM = ("input", "checkpoint", "interval")
+_SOURCE = ("source", "topics", "kafka-options", "max-offsets", "max-files", "interval")
+_RAW_STREAM = (*_SOURCE, "start", "checkpoint")
+_LANDED_STREAM = ("input", "checkpoint", "max-files", "interval")
+_MESSAGES = ("to", "kafka-options", "max-message-bytes")
 
 Job = Callable[[SparkSession, Namespace], StreamingQuery | None]
 _JOBS: dict[Job, tuple[str, ...]] = {}
@@ -75,15 +89,27 @@ def _job(*options: str) -> Callable[[Job], Job]:
 def _source(args: Namespace) -> TopicSource:
     if args.source.startswith(_KAFKA):
         names = {feed: args.topics.get(feed.topic, feed.topic) for feed in ALL_FEEDS}
-        return KafkaTopics(args.source.removeprefix(_KAFKA), names)
-    return ArchivedTopics(args.source, getattr(args, "start", None))
+        limit = {"maxOffsetsPerTrigger": str(args.max_offsets)} if args.max_offsets else {}
+        return KafkaTopics(args.source.removeprefix(_KAFKA), names, limit | args.kafka_options)
+    return ArchivedTopics(args.source, getattr(args, "start", None), args.max_files)
+
+
+def _destination(text: str, args: Namespace) -> str | Sink:
+    if not text.startswith(_KAFKA):
+        return text
+    servers, topic = text.removeprefix(_KAFKA).split("/", 1)
+    return KafkaSink(servers, topic, args.kafka_options, args.max_message_bytes)
+
+
+def _policy(args: Namespace) -> Policy:
+    return Policy(args.thresholds, args.scorer, args.decide_on_scorer_failure)
 
 
-def _destination(text: str) -> str | Sink:
-    return KafkaSink(*text.removeprefix(_KAFKA).split("/", 1)) if text.startswith(_KAFKA) else text
+def _pace(args: Namespace) -> dict:
+    return {"max_files": args.max_files, "interval": args.interval}
 
 
-@_job(*_RAW_STREAM, "output", "sink", *_POLICY)
+@_job(*_RAW_STREAM, "output", "sink", "max-message-bytes", "full", *_POLICY)
 def enrich(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream raw topics into one decision message per event."""
     return start_enrichment(
@@ -94,7 +120,8 @@ def enrich(spark: SparkSession, args: Namespace) -> StreamingQuery:
         args.scorer,
         thresholds=args.thresholds,
         decide_on_scorer_failure=args.decide_on_scorer_failure,
-        sink=args.sink and _destination(args.sink),
+        sink=args.sink and _destination(args.sink, args),
+        full=args.full,
         interval=args.interval,
     )
 
@@ -124,29 +151,25 @@ def market_context(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_job(*_LANDED_STREAM, "output")
 def stream_profiles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream landed feeds into one profile snapshot per event."""
-    return start_profiles(spark, args.input, args.output, args.checkpoint, interval=args.interval)
+    return start_profiles(spark, args.input, args.output, args.checkpoint, **_pace(args))
 
 
 @_job(*_LANDED_STREAM, "table")
 def card_state(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of current cards."""
-    return lookups.start_card_state(
-        spark, args.input, args.table, args.checkpoint, interval=args.interval
-    )
+    return lookups.start_card_state(spark, args.input, args.table, args.checkpoint, **_pace(args))
 
 
 @_job(*_LANDED_STREAM, "table")
 def daily_spend(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of daily spending by category."""
-    return lookups.start_daily_spend(
-        spark, args.input, args.table, args.checkpoint, interval=args.interval
-    )
+    return lookups.start_daily_spend(spark, args.input, args.table, args.checkpoint, **_pace(args))
 
 
-@_job("source", "topics", "output")
-def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Decode raw topics into a folder of landed tables."""
-    ingest_feeds(spark, _source(args), args.output)
+@_job(*_SOURCE, "output")
+def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append new raw records to a folder of landed tables."""
+    return start_ingest(spark, _source(args), args.output, interval=args.interval)
 
 
 @_job("input", "output", *_POLICY)
@@ -162,24 +185,29 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_job("input", "to", "full", *_POLICY)
+@_job("input", "output", *_POLICY)
+def walk_forward(spark: SparkSession, args: Namespace) -> None:
+    """Replay landed feeds into decisions, with baselines built month by month."""
+    run_walk_forward(spark, args.input, args.output, _policy(args))
+
+
+@_job("input", *_MESSAGES, "full", *_POLICY)
 def publish_decisions(spark: SparkSession, args: Namespace) -> None:
     """Replay landed feeds into decision messages."""
     run = publish.publish_full_profiles if args.full else publish.publish_decisions
-    policy = Policy(args.thresholds, args.scorer, args.decide_on_scorer_failure)
-    run(spark, args.input, _destination(args.to), policy)
+    run(spark, args.input, _destination(args.to, args), _policy(args))
 
 
-@_job("input", "to")
+@_job("input", *_MESSAGES)
 def publish_activity(spark: SparkSession, args: Namespace) -> None:
     """Publish landed transactions and app events as messages."""
-    publish.publish_activity(spark, args.input, _destination(args.to))
+    publish.publish_activity(spark, args.input, _destination(args.to, args))
 
 
-@_job("input", "to", "as-of")
+@_job("input", *_MESSAGES, "as-of")
 def build_baselines(spark: SparkSession, args: Namespace) -> None:
     """Compute and publish every customer's baseline."""
-    baselines.publish_baselines(spark, args.input, _destination(args.to), args.as_of)
+    baselines.publish_baselines(spark, args.input, _destination(args.to, args), args.as_of)
 
 
 @_job("input", "table", "as-of")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import extend, named, not_blank
 from ledgerpulse.functions.times import DAY_MS, epoch_ms
-from ledgerpulse.operators.lookback import MONTH_DAYS, YEAR_DAYS, look_back
+from ledgerpulse.operators.lookback import MONTH_DAYS, VIEWPOINT, YEAR_DAYS, look_back
 from ledgerpulse.operators.running import Feature, accumulate, latest
 from ledgerpulse.operators.slicing import POSITION, plan_slices
 
@@ -18,13 +18,13 @@ SUBSCRIPTION_AMOUNT_VARIATION = 0.15
 OVERDUE_DEVIATIONS = 1.5
 
 _GAPS = Feature(
-    per={"payee": "counterpart"},
+    per={"seen_from": "as_of_ms", "payee": "counterpart"},
     running={"paid_ms": latest("tick")},
     derived={"gap_ms": "paid_ms - lag(paid_ms) OVER ({window})"},
 )
 
 
-def counterpart_profiles(transactions: DataFrame, as_of: datetime) -> DataFrame:
+def counterpart_profiles(transactions: DataFrame, as_of: datetime | None) -> DataFrame:
     """One row per customer and counterpart with a payment in the last 365 days.
 
     Payments are *recurring* if there are enough and the gaps between them vary little, and a
@@ -37,7 +37,7 @@ def counterpart_profiles(transactions: DataFrame, as_of: datetime) -> DataFrame:
     )
     totals = (
         accumulate(payments, [_GAPS], plan_slices(payments, "customer_id"))
-        .groupBy("customer_id", *named(counterpart="payee"))
+        .groupBy(*VIEWPOINT, *named(counterpart="payee"))
         .agg(
             *named(
                 payment_count="count(*)",

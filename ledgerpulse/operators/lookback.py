@@ -6,12 +6,12 @@ days. Transactions at or after ``as_of`` never count, so a result does not depen
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import extend
-from ledgerpulse.functions.times import DAY_MS, epoch_ms, timestamp
+from ledgerpulse.functions.sql import extend, literal
+from ledgerpulse.functions.times import DAY_MS, epoch_ms
 
 MONTH_DAYS = 30
 YEAR_DAYS = 365
@@ -19,14 +19,21 @@ WINDOW_DAYS = (30, 90, 180, YEAR_DAYS)
 
 IS_BOOKED = "customer_id IS NOT NULL AND amount IS NOT NULL AND transaction_date IS NOT NULL"
 
+VIEWPOINT = ("customer_id", "as_of_ms")
+"""What figures are grouped by, so that one job can look back from many instants."""
 
-def look_back(transactions: DataFrame, as_of: datetime, days: int | None = None) -> DataFrame:
+
+def look_back(
+    transactions: DataFrame, as_of: datetime | None, days: int | None = None
+) -> DataFrame:
     """The booked transactions before ``as_of``, or of its last ``days``, with their ``age_days``.
 
-    The age is 0 on the last day, so a transaction is in window N if ``age_days < N``.
+    The age is 0 on the last day, so a transaction is in window N if ``age_days < N``. Without
+    ``as_of``, each row is seen from the instant in its own column ``as_of_ms``.
     """
-    rows = transactions.where(f"{IS_BOOKED} AND transaction_date < {timestamp(as_of)}")
+    if as_of is not None:
+        transactions = extend(transactions, as_of_ms=literal(epoch_ms(as_of)))
+    rows = transactions.where(f"{IS_BOOKED} AND transaction_date < timestamp_millis(as_of_ms)")
     if days is not None:
-        rows = rows.where(f"transaction_date >= {timestamp(as_of - timedelta(days=days))}")
-    last_ms = epoch_ms(as_of) - 1
-    return extend(rows, age_days=f"({last_ms} - unix_millis(transaction_date)) div {DAY_MS}")
+        rows = rows.where(f"transaction_date >= timestamp_millis(as_of_ms - {days * DAY_MS})")
+    return extend(rows, age_days=f"(as_of_ms - 1 - unix_millis(transaction_date)) div {DAY_MS}")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.operators import decisions
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS, Policy, detect_events, enrich_events
 from ledgerpulse.plans import publish
 from ledgerpulse.plans.backfill import run_backfill
+from ledgerpulse.plans.walk_forward import BASELINE_FIGURES, run_walk_forward
 from ledgerpulse.queries import EVENT_KEY
 from ledgerpulse.scoring import events as scoring
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER, python_scorer, service_scorer
@@ -45,9 +48,12 @@ def score_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_events_remote(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every event scored by the model service at ``spark.ledgerpulse.modelServiceUrl``.
 
-    Without that setting this is a dry run: the stand-in answers the same JSON inside the task.
+    Without that setting this warns and makes a dry run, in which the stand-in answers the JSON.
     """
     url = spark.conf.get(SERVICE_URL_SETTING, None)
+    if not url:
+        message = f"Dry run: {SERVICE_URL_SETTING} is not set, so a stand-in makes up the scores"
+        warnings.warn(message, stacklevel=2)
     return _scores(spark, sf_dir, service_scorer(url or stand_in_service))
 
 
@@ -74,6 +80,13 @@ def enrich_events_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_backfill(spark, sf_dir, output, scorer=STAND_IN_SCORER)
 
 
+def walk_forward_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every event decided with monthly baselines built from the history known at the time."""
+    output = scratch_folder(spark, "walk_forward").path
+    decided = run_walk_forward(spark, sf_dir, output, STAND_IN_POLICY)
+    return decided.select(*EVENT_KEY, *BASELINE_FIGURES, "patterns", "urgency", "next_action")
+
+
 def _parsed(messages: DataFrame, schema: str, *columns: str) -> DataFrame:
     with_body = messages.selectExpr("*", f"from_json(message, '{schema}') AS body")
     return with_body.selectExpr(*messages.columns, *(f"body.{column}" for column in columns))

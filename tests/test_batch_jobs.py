@@ -5,22 +5,35 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerpulse import cli
-from ledgerpulse.functions.times import epoch_ms
+from ledgerpulse.functions.times import epoch_ms, timestamp
+from ledgerpulse.operators.baselines import build_baselines
+from ledgerpulse.operators.enrichment import DECISION_COLUMNS
 from ledgerpulse.plans import publish, window_totals
 from ledgerpulse.plans.backfill import run_backfill
+from ledgerpulse.plans.ingest import ingest_feeds
+from ledgerpulse.plans.walk_forward import run_walk_forward
 from ledgerpulse.queries import REPORTING_DATE, baselines, decisions
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER
-from ledgerpulse.sinks.messages import FolderSink
+from ledgerpulse.sinks.messages import FolderSink, KafkaSink
 from ledgerpulse.sinks.tables import read_table, write_table
 from ledgerpulse.sources import cdc
-from ledgerpulse.sources.landed import SchemaMismatch, read_landed
-from ledgerpulse.sources.schemas import BASELINES, CUSTOMER_FEEDS, TRANSACTIONS, camel_case
+from ledgerpulse.sources.landed import SchemaMismatch, read_landed, table_path
+from ledgerpulse.sources.schemas import (
+    BASELINES,
+    CUSTOMER_FEEDS,
+    RAW_TABLE,
+    TRANSACTIONS,
+    camel_case,
+)
+from ledgerpulse.streaming import lookups
 from tests.support.bank import START, Bank, append_file
-from tests.support.compare import assert_same_rows, expected, rows_of
+from tests.support.compare import assert_same_rows, database, expected, rows_of
 
 
 def test_a_backfill_replaces_its_output_and_quarantines_orphans(
@@ -120,6 +133,7 @@ def test_the_full_profile_holds_current_maps_cards_and_counterparts(spark, tmp_p
     )
     bank.pay("c", -30, merchant_category="dining")
     bank.pay("c", -5, merchant_category="real_estate", channel="wire")
+    bank.use_app("c", feature_category="Beta ")
     midway = bank.use_app("c", feature_category="essential")
     bank.baseline("c", 2)
     last = bank.use_app("c")
@@ -127,18 +141,111 @@ def test_the_full_profile_holds_current_maps_cards_and_counterparts(spark, tmp_p
     messages = decisions.publish_full_profiles(spark, bank.land(tmp_path)).collect()
 
     profiles = {row.seq: json.loads(row.message)["profileSnapshot"] for row in messages}
-    assert len(messages) == 6
+    assert len(messages) == 7
     profile = profiles[midway]
     assert profile["merchantCatAmounts30d"] == {"dining": 130, "rent": 800, "real_estate": 5}
     assert profile["merchantCatCounts30d"] == {"dining": 1, "real_estate": 1}
     assert (profile["w365Count"], profile["w90MonthlySums"]) == (12, [1, 0, 3])
-    assert (profile["channelCounts30d"], profile["featureUsage"]["essential"]) == ({"pos": 4}, 1)
+    assert profile["channelCounts30d"] == {"pos": 4}
+    assert profile["featureUsage"] == profiles[last]["featureUsage"] == {"Beta ": 1, "essential": 1}
     available = {key: card["plafondAvailable"] for key, card in profile["cards"].items()}
     assert available == {"k1": 500, "k2": 800}
     assert [event["amount"] for event in profile["recentSignificantEvents"]] == [5]
     assert profiles[last]["merchantCatAmounts30d"] == {}
     assert profiles[last]["counterparts"]["x"]["paymentCount12m"] == 6
     assert (profiles[unknown]["cards"], profiles[unknown]["counterparts"]) == ({}, {})
+    series = ("w30WeeklySums", "w90MonthlySums", "w180MonthlySums")
+    assert [profiles[unknown][name] for name in series] == [[0] * 4, [0] * 3, [0] * 6]
+    assert [profiles[last][name] for name in series] == [[], [], []]
+
+
+def test_kafka_gets_each_customers_messages_in_arrival_order_and_none_cut(spark, tmp_path):
+    bank, sent = Bank(), []
+    for number in range(60):
+        at = START + timedelta(seconds=number * 37 % 60)
+        bank.use_app("c", at=at) if number % 2 else bank.pay("c", -1, at=at, description="é" * 500)
+
+    class RecordingSink(KafkaSink):
+        def write(self, rows, run_id):
+            sent.extend(json.loads(row.value) for row in self.records(rows).collect())
+
+    folder = bank.land(tmp_path)
+    publish.publish_activity(spark, folder, RecordingSink("broker:9092", "events"))
+    assert [row["eventTimestamp"] - epoch_ms(START) for row in sent] == list(range(0, 60_000, 1000))
+    with pytest.raises(PySparkException, match=r"message for c has \d{4} bytes.* is 1000"):
+        publish.publish_activity(spark, folder, RecordingSink("broker:9092", "events", {}, 1000))
+
+
+def test_the_command_line_passes_batch_limits_and_client_settings_on(tmp_path):
+    settings = {"kafka.security.protocol": "SASL_SSL"}
+    (tmp_path / "kafka.json").write_text(json.dumps(settings))
+    given = f"--kafka-options {tmp_path}/kafka.json --max-offsets 9 --max-message-bytes 7"
+    args = cli.parse(f"enrich --source kafka://b --output o --checkpoint c {given}".split())
+    assert cli._source(args).options == settings | {"maxOffsetsPerTrigger": "9"}
+    assert cli._destination("kafka://b/t", args) == KafkaSink("b", "t", settings, 7)
+
+
+RERUN_JOBS = {
+    "ingest --source {raw} --output {out}": partial(read_landed, feed=TRANSACTIONS),
+    "archive --source {raw} --output {out} --checkpoint {out}.c": (
+        lambda spark, out: ingest_feeds(spark, out, f"{out}.landed", [TRANSACTIONS])[TRANSACTIONS]
+    ),
+    "card-state --input {landed} --table {out} --checkpoint {out}.c": lookups.current_cards,
+    "daily-spend --input {landed} --table {out} --checkpoint {out}.c --max-files 1": (
+        lambda spark, out: lookups.daily_spend_table(spark, out).read()
+    ),
+    "snapshots --input {landed} --output {out}": (
+        lambda spark, out: read_table(spark, f"{out}/snapshots")
+    ),
+    "build-baselines --input {landed} --to {out} --as-of 2025-07-01": (
+        lambda spark, out: FolderSink(out).read(spark)
+    ),
+}
+
+
+@pytest.mark.parametrize("command", RERUN_JOBS)
+def test_a_job_run_twice_doubles_nothing(spark, tmp_path, command):
+    bank, out = Bank(), str(tmp_path / "out")
+    bank.card("c", "k")
+    bank.pay("c", -10)
+    landed = bank.land(tmp_path / "landed")
+    raw = table_path(landed, RAW_TABLE)
+    args = cli.parse(command.format(landed=landed, raw=raw, out=out).split())
+    for _ in range(2):
+        if stream := args.run(spark, args):
+            stream.awaitTermination()
+    assert RERUN_JOBS[command](spark, out).count() == 1
+
+
+def test_walking_forward_uses_each_months_own_knowledge(spark, sample_dir, tmp_path):
+    decided = run_walk_forward(spark, sample_dir, str(tmp_path), decisions.STAND_IN_POLICY)
+    monthly = read_table(spark, f"{tmp_path}/baselines")
+
+    payments = read_landed(spark, sample_dir, TRANSACTIONS)
+    known = payments.where(f"record_ts < {timestamp(REPORTING_DATE)}")
+    july = monthly.where(f"computed_at = {epoch_ms(REPORTING_DATE)}")
+    july = july.drop("seq", "record_ts", "balance_30d_ago")
+    alone = build_baselines(known, REPORTING_DATE).join(july, "customer_id", "semi")
+    assert july.count() > 50
+    assert_same_rows(july, alone.select([alone[name].cast(kind) for name, kind in july.dtypes]))
+
+    tables, received = database(sample_dir), monthly.toArrow()
+    tables.sql("DROP VIEW customer_baselines")
+    tables.register("customer_baselines", received)
+    assert_same_rows(decided.select(*DECISION_COLUMNS), expected(tables, "decided_events"))
+
+
+def test_a_booking_of_years_ago_still_ends_the_cold_start(spark, tmp_path):
+    bank = Bank()
+    first = bank.pay("c", -10, at=START - timedelta(days=800))
+    late = bank.pay("c", -30, at=START, transaction_date=START - timedelta(days=5))
+    last = bank.use_app("c", at=REPORTING_DATE)
+    rows = decisions.walk_forward_decisions(spark, bank.land(tmp_path)).collect()
+    assert {row.seq: (row.computed_at, row.is_cold_start, row.w90_avg_amt) for row in rows} == {
+        first: (0, False, 0),
+        late: (epoch_ms(START), False, 0),
+        last: (epoch_ms(REPORTING_DATE), False, -30),
+    }
 
 
 def test_built_baselines_decode_to_the_figures_they_were_made_of(spark, sample_dir):
