@@ -103,7 +103,7 @@ class BpeRules:
         return letters.translate(self._bytes_of_letters).encode("latin-1")
 
     def _split_carefully(self, chunk: str) -> list[str]:
-        """Split with the Unicode tables of ``tokenizers``, which differ in version from Python's."""
+        """Split with the Unicode tables of ``tokenizers``, whose version is not Python's."""
         words, normalizer = [], self._splitter.normalizer
         for n, part in enumerate(self._special.split(chunk)):
             if n % 2:

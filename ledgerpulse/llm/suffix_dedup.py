@@ -126,7 +126,7 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 
 def _repeats_in(pieces: pa.RecordBatch, search: RepeatSearch, folder_uri: str) -> pa.RecordBatch:
-    """The range of each piece that repeated windows cover; its windows all overlap at the anchor."""
+    """The one range of each piece that repeated windows cover; they all overlap at the anchor."""
     width = search.min_bytes + search.slack
     contents = pieces["bytes"].to_pylist()
     first_window = search.slack - pieces["lead"].to_numpy()

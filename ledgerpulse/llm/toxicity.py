@@ -6,7 +6,7 @@ hide it.
 
 Identity terms are common in abuse, and a plain classifier learns to flag them. So every labelled
 text that has one is paired with copies in which the terms are swapped for others of their kind,
-and the squared change of the logit is added to the loss (counterfactual logit pairing, Garg et al.).
+and the squared change of the logit joins the loss (counterfactual logit pairing, Garg et al.).
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ class ToxicityModel:
 def swap_identities(
     texts: pa.Array, variant: int, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
 ) -> pa.Array:
-    """The texts with each identity term replaced by another of its kind; ``variant`` picks which."""
+    """The texts with each identity term replaced by the one of its kind that ``variant`` picks."""
     others = {term: [t for t in kind if t != term] for kind in terms for term in kind if kind[1:]}
     if not others:
         return texts

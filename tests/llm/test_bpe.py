@@ -88,7 +88,7 @@ def test_an_unsupported_tokenizer_is_refused(tokenizer_path):
 
 def digests(rows) -> list[tuple]:
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    encoded = [(n, library.encode(text or "", add_special_tokens=False).ids) for n, text, *_ in rows]
+    encoded = [(row[0], library.encode(row[1] or "", add_special_tokens=False).ids) for row in rows]
     return ordered(
         (
             number,

@@ -19,7 +19,8 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(many_partitions):
     links = [*zip(path, path[1:]), *((max(star), node) for node in star)]
     links += [(chance.choice(rest), chance.choice(rest)) for _ in range(250)]
     with Workspace(many_partitions) as work:
-        roots = components.connected_components(table(many_partitions, links, "a long, b long"), work)
+        edges = table(many_partitions, links, "a long, b long")
+        roots = components.connected_components(edges, work)
         found = sorted(map(tuple, roots.collect()))
     wanted = brute_force.smallest_reachable(nodes, links)
     assert found == sorted((node, root) for node, root in wanted.items() if node != root)

@@ -29,7 +29,8 @@ def network():
 
 def plain_scores(network, parameters, far, near):
     context, target, position, bias = network._parts(parameters)
-    return target @ (context[far] @ position[0] + context[near] @ position[1]) + bias + np.log(NOISE)
+    predicted = context[far] @ position[0] + context[near] @ position[1]
+    return target @ predicted + bias + np.log(NOISE)
 
 
 def test_probabilities_are_the_softmax_of_the_scores(network):
@@ -77,14 +78,15 @@ def test_word_order_is_learned_and_all_words_share_one_distribution(spark):
     assert 10**empty.score + sum(first) == pytest.approx(1, abs=1e-5)
 
 
-def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, small_dir, small_texts):
+def test_the_query_counts_exactly_and_beats_unigrams_when_held_out(spark, small_dir, small_texts):
     held_out = {n: zlib.crc32(str(n).encode()) % 7 == 2 for n in small_texts}
     training = [text for n, text in small_texts.items() if not held_out[n]]
-    wanted = dict(zip(small_texts, brute_force.unigram_scores(training, list(small_texts.values()))))
+    wanted = dict(zip(small_texts, brute_force.unigram_scores(training, [*small_texts.values()])))
     rows = queries.language_model_scores(spark, small_dir).collect()
     assert len(rows) == len(wanted)
     for row in rows:
-        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(wanted[row.doc_id], 1e-11)
+        found = (row.n_tokens, row.n_known, row.base_score)
+        assert found == pytest.approx(wanted[row.doc_id], rel=1e-11)
         assert row.held_out == held_out[row.doc_id]
         assert row.train_tokens == sum(wanted[n][0] for n in wanted if not held_out[n])
     unseen = [row for row in rows if row.held_out]

@@ -78,7 +78,8 @@ def test_the_query_leaves_no_passage_that_the_input_had_twice(spark, small_dir,
 
 def test_odd_rows(odd_docs):
     found = remove_repeated_units(odd_docs)
-    wanted = [(row[0], "" if n == 8 else row[1] or "", "own start") for n, row in enumerate(ODD_ROWS)]
+    texts = ["" if n == 8 else row[1] or "" for n, row in enumerate(ODD_ROWS)]
+    wanted = [(row[0], text, "own start") for row, text in zip(ODD_ROWS, texts)]
     assert tuples(found, "doc_id", "text", "start") == ordered(wanted)
     assert set(found.columns) == {*odd_docs.columns, "n_removed"}
 

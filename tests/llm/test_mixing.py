@@ -21,14 +21,15 @@ def entropy(weights) -> float:
 
 @pytest.fixture(scope="module")
 def weigh(spark):
-    totals = table(spark, [(name, 1000 * n) for name, n in SIZES.items()], "s string, source_tokens long")
+    totals = table(spark, [(1000 * size,) for size in SIZES.values()], "source_tokens long")
     return lambda **settings: source_weights(totals, Mixture(**settings)).toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
     sources = Counter(SIZES).elements()
-    return table(spark, [(n, "w " * (5 + n % 11), name) for n, name in enumerate(sources)], DOCUMENTS)
+    rows = [(n, "w " * (5 + n % 11), name) for n, name in enumerate(sources)]
+    return table(spark, rows, DOCUMENTS)
 
 
 @pytest.fixture(scope="module")
@@ -76,13 +77,15 @@ def test_blocks_stay_together_in_a_new_order_each_epoch(schedule):
 
 def test_every_stretch_has_the_weights(schedule):
     half = schedule[schedule.position < 0.5].groupby("source")
-    assert (half.n_tokens.sum() / 3000).tolist() == pytest.approx(half.weight.max().tolist(), abs=0.01)
+    shares = half.n_tokens.sum() / 3000
+    assert shares.tolist() == pytest.approx(half.weight.max().tolist(), abs=0.01)
 
 
 def test_only_the_seed_changes_the_draw(docs, schedule):
     again = mix_sources(docs.repartition(7), Mixture(budget_tokens=6000))
     other = mix_sources(docs, Mixture(budget_tokens=6000, seed=1))
-    assert tuples(again, "doc_id") == ordered(zip(schedule.doc_id.tolist())) != tuples(other, "doc_id")
+    drawn = ordered(zip(schedule.doc_id.tolist()))
+    assert tuples(again, "doc_id") == drawn != tuples(other, "doc_id")
 
 
 def test_the_query_keeps_the_size_and_runs_no_python(spark, small_dir, small_texts):

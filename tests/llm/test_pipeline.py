@@ -34,7 +34,8 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
 
     results = staged(spark, docs, sample_dir, tmp_path)
 
-    polite, unique, distinct, mixed, encoded = (Counter(row.doc_id for row in rows.collect()) for rows in results)
+    ids = (Counter(row.doc_id for row in rows.collect()) for rows in results)
+    polite, unique, distinct, mixed, encoded = ids
     assert polite == Counter([*range(60), 71, 80, 81])
     assert polite - unique == {9: 1}
     assert unique - distinct == {81: 1}
@@ -66,5 +67,5 @@ def test_a_run_encodes_no_copies(spark, small_dir, small_texts):
 
 def test_the_rest_of_the_library_does_not_need_this_package():
     package = Path(ledgerpulse.__file__).parent
-    others = (path for path in package.rglob("*.py") if "llm" not in path.relative_to(package).parts)
+    others = set(package.rglob("*.py")) - set(package.glob("llm/*.py"))
     assert not [path for path in others if re.search(r"\bllm\b", path.read_text(encoding="utf-8"))]

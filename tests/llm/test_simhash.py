@@ -27,7 +27,9 @@ def test_shingles_reach_across_the_blocks_of_a_long_text(monkeypatch):
         assert simhash.fingerprint(text.encode()) == brute_force.fingerprint(text)
 
 
-@pytest.mark.parametrize(("distance", "segments"), [(2, 32), (2, 4), (0, 16), (1, 2), (3, 8), (4, 16)])
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(2, 32), (2, 4), (0, 16), (1, 2), (3, 8), (4, 16)]
+)
 def test_the_range_join_finds_exactly_the_pairs_within_the_distance(spark, distance, segments):
     chance, values = random.Random(distance), set()
     for centre in [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(6))]:
@@ -35,9 +37,11 @@ def test_the_range_join_finds_exactly_the_pairs_within_the_distance(spark, dista
         for _ in range(30):
             values.add(centre ^ sum(1 << bit for bit in chance.sample(near, chance.randrange(5))))
     signed = sorted(value - (value >> 63 << 64) for value in values)
-    wanted = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    pairs = combinations(signed, 2)
+    wanted = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     fingerprints = table(spark, zip(signed * 2), "fingerprint long")
-    links = simhash.fingerprint_links(fingerprints, SimHash(max_distance=distance, segments=segments))
+    settings = SimHash(max_distance=distance, segments=segments)
+    links = simhash.fingerprint_links(fingerprints, settings)
     assert set(map(tuple, links.distinct().collect())) == wanted
 
 

@@ -22,7 +22,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.nearest_vectors(spark, sample_dir), wanted)
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(shard_components=30, tile_scores=25, fan_in=3)])
+@pytest.mark.parametrize(
+    "tiling", [Tiling(), Tiling(shard_components=30, tile_scores=25, fan_in=3)]
+)
 def test_ties_go_to_the_smaller_id_in_any_tiling(spark, tiling):
     chance = random.Random(1)
     vectors = {n: [1, 1, 1] if n % 3 else chance.choices([-1, 0, 1], k=3) for n in range(-99, 300)}
