@@ -128,7 +128,7 @@ def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Sl
     spark = rows.sparkSession
     scratch = scratch or Scratch(spark)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if _input_bytes(rows) <= slice_rows * _NEVER_CUT_BELOW * _STORED_ROW_BYTES:
+    if input_bytes(rows) <= slice_rows * _NEVER_CUT_BELOW * _STORED_ROW_BYTES:
         return Slicing(key, scratch)
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -153,7 +153,7 @@ def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Sl
     return Slicing(key, scratch, tasks, cuts)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows``. Spark reports a huge number where it cannot tell."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))

@@ -207,7 +207,7 @@ RERUN_JOBS = {
 def test_a_job_run_twice_doubles_nothing(spark, tmp_path, command):
     bank, out = Bank(), str(tmp_path / "out")
     bank.card("c", "k")
-    bank.pay("c", -10)
+    bank.pay("c", -10, merchant_category="dining")
     landed = bank.land(tmp_path / "landed")
     raw = table_path(landed, RAW_TABLE)
     args = cli.parse(command.format(landed=landed, raw=raw, out=out).split())
