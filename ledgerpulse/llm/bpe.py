@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from ledgerpulse.llm.batches import buffer_of, concatenated, cut_at, lists, map_slices
 from ledgerpulse.llm.bpe_rules import BpeRules
 from ledgerpulse.llm.documents import doc_id, text
+from ledgerpulse.llm.frequent import most_frequent
 from ledgerpulse.llm.transducer import Transducer, compile_transducer
+from ledgerpulse.llm.workspace import Workspace
 from ledgerpulse.sinks.folders import scratch_folder
 
 _SLICE_BYTES = 6 << 20
-_LONGEST_LEXICON_WORD = 64
 
 # The last byte but one of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
@@ -113,17 +114,10 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 <<
         words, per_text = _words(batch["text"], _rules(tokenizer_file))
         return [words, np.bincount(per_text.values.to_numpy(), minlength=len(words))]
 
-    frequent = (
-        map_slices(_texts(docs), count, "word binary, n long", budget=_SLICE_BYTES)
-        .where(F.length("word") <= _LONGEST_LEXICON_WORD)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .orderBy(F.desc("n"), "word")
-        .limit(lexicon_words)
-        .toArrow()["word"]
-        .combine_chunks()
-    )
+    partial = map_slices(_texts(docs), count, "word binary, n long", budget=_SLICE_BYTES)
+    counts = partial.groupBy("word").agg(F.sum("n").alias("count")).where("count > 1")
+    with Workspace(spark) as work:
+        frequent = most_frequent(work.save(counts), lexicon_words)["word"].combine_chunks()
     entries = dict(zip(frequent.to_pylist(), map(tuple, rules.merge(frequent).to_pylist())))
     entries |= {word: (number,) for word, number in rules.special_words.items()}
     return Codec(tokenizer_file, _distribute(spark, compile_transducer(entries), "fst"))

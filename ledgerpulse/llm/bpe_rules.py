@@ -5,6 +5,8 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -128,29 +130,34 @@ class BpeRules:
         flat = pa.array(list(chain.from_iterable(words)), pa.large_string())
         return lists(bounds_of(np.fromiter(map(len, words), np.int64)), flat)
 
-    def _merge_long(self, ids: list[int]) -> list[int]:
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+    def _merge_long(self, word: np.ndarray) -> list[int]:
         """Merge one word with a heap of its pairs, in time close to linear."""
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
+        ids, end, gone = array("i", word.astype(np.intc).tobytes()), len(word), -1
+        after, before = array("i", range(1, end + 1)), array("i", range(-1, end))
+        ranks, merged = self._rank_of_pair, memoryview(self._merged)
 
         def rank_at(left: int) -> int | None:
-            if left < 0 or ids[left] is None or after[left] == len(ids):
+            if left < 0 or ids[left] == gone or after[left] == end:
                 return None
-            pair = ids[left] * self._size + ids[after[left]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else None
+            return ranks.get(ids[left] * self._size + ids[after[left]])
 
-        queue = [(rank, n) for n in range(len(ids)) if (rank := rank_at(n)) is not None]
+        queue = [rank * end + n for n in range(end) if (rank := rank_at(n)) is not None]
         heapq.heapify(queue)
         while queue:
-            rank, left = heapq.heappop(queue)
+            rank, left = divmod(heapq.heappop(queue), end)
             if rank != rank_at(left):
                 continue
             right = after[left]
-            ids[left], ids[right] = int(self._merged[rank]), None
+            ids[left], ids[right] = merged[rank], gone
             after[left], before[after[right]] = after[right], left
             for n in (before[left], left):
                 if (rank := rank_at(n)) is not None:
-                    heapq.heappush(queue, (rank, n))
-        return [n for n in ids if n is not None]
+                    heapq.heappush(queue, rank * end + n)
+        return [n for n in ids if n != gone]
 
     def merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of non-empty words: always merge the lowest ranked pair, the leftmost first.
@@ -163,7 +170,7 @@ class BpeRules:
         ids[bounds[1:] - 1] = self._final_ids[data[bounds[1:] - 1]]
         result, sizes = np.full(len(ids), -1, np.int32), lengths.copy()
         for n in np.flatnonzero(lengths > _LONGEST_BATCHED_WORD):
-            merged = self._merge_long(ids[starts[n] : bounds[n + 1]].tolist())
+            merged = self._merge_long(ids[starts[n] : bounds[n + 1]])
             result[starts[n] : starts[n] + len(merged)], sizes[n] = merged, len(merged)
 
         widest, no_merge = min(lengths.max(initial=0), _LONGEST_BATCHED_WORD), len(self._merged)

@@ -80,6 +80,13 @@ def test_ids_that_make_no_text_are_decoded_like_the_library(spark, no_docs, toke
     assert tuples(decoded) == [(0, library.decode([172, 64, 60_000, 127])), (1, ""), (2, "")]
 
 
+def test_a_very_long_word_is_merged_whole(tokenizer_path):
+    word = "a" * 100_001 + prose(1, 30_000).replace(" ", "")
+    rules = BpeRules(Path(tokenizer_path).read_text(encoding="utf-8"))
+    wanted = Tokenizer.from_file(tokenizer_path).encode(word).ids
+    assert rules.merge(pa.array([word])).to_pylist() == [wanted]
+
+
 def test_an_unsupported_tokenizer_is_refused(tokenizer_path):
     spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
     with pytest.raises(ValueError, match="NFKD"):
