@@ -15,6 +15,7 @@ DOC_KEY = ["key_id", "key_hash"]
 """Two columns, never null, that tell documents apart even where ids are null or repeated."""
 
 _KEY_BYTES = 32
+_COPIES_PER_TASK = 100_000
 
 
 def doc_id() -> Column:
@@ -35,9 +36,13 @@ def doc_key() -> list[Column]:
 
 def one_row_per_copy(verdicts: DataFrame) -> DataFrame:
     """Repeat each document's verdict ``copies`` times. Only the first copy can be ``kept``."""
-    numbered = verdicts.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    first_kept = F.col("kept") & (F.col("copy") == 1)
-    return numbered.withColumn("kept", first_kept).drop("copy", "copies", *DOC_KEY)
+    step = _COPIES_PER_TASK
+    numbered = (
+        verdicts.selectExpr("*", f"explode(sequence(1L, copies, {step}L)) AS copy")
+        .repartition(*DOC_KEY, "copy")
+        .withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {step - 1}, copies)))"))
+    )
+    return numbered.withColumn("kept", F.expr("kept AND copy = 1")).drop("copy", "copies", *DOC_KEY)
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.select(*DOC_KEY, "start", "end")
+        .distinct()
         .withColumn("opens", F.col("start") > reached)
         .withColumn("run", F.count_if("opens").over(so_far))
         .groupBy(*DOC_KEY, "run")

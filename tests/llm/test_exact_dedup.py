@@ -64,5 +64,11 @@ def test_dropping_keeps_whole_rows(odd_docs, monkeypatch, broadcast_bytes):
     assert tuples(kept, "doc_id", "text", "source", "kept") == ordered(wanted)
 
 
+def test_a_row_repeated_very_often_is_kept_once(spark):
+    docs = spark.range(250_001).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
+    found = exact_duplicates(docs).groupBy("kept", "group_size").count()
+    assert tuples(found) == [(False, 250_001, 250_000), (True, 250_001, 1)]
+
+
 def test_an_empty_table(no_docs):
     assert exact_duplicates(no_docs).count() == 0
