@@ -8,11 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.sql.udf import UserDefinedFunction
 
+from ledgerpulse.llm.documents import text
 from ledgerpulse.llm.workspace import ship_library
 
 SLICE_BYTES = 2 << 20
@@ -132,7 +134,7 @@ def map_slices(
 
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], np.ndarray], result_type: str
-) -> Callable[[Column], Column]:
+) -> UserDefinedFunction:
     """A column function that gives each text one number, computed a slice at a time."""
     ship_library(spark)
 
@@ -140,5 +142,11 @@ def text_function(
         parts = [compute(texts[part]) for part in slices(texts)]
         return pa.array(np.concatenate(parts))
 
-    # Otherwise Catalyst may compute it once for a filter and again for the result.
-    return F.arrow_udf(run, result_type).asNondeterministic()
+    return F.arrow_udf(run, result_type)
+
+
+def with_score(docs: DataFrame, probabilities: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Add or replace ``score``, a number for each text. Malformed UTF-8 reads as U+FFFD."""
+    # Otherwise Catalyst would compute it once for a filter on it and again for the result.
+    once = text_function(docs.sparkSession, probabilities, "double").asNondeterministic()
+    return docs.drop("score").withColumn("score", once(F.make_valid_utf8(text())))

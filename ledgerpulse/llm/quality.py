@@ -14,8 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerpulse.llm.batches import owners, text_function
-from ledgerpulse.llm.documents import text
+from ledgerpulse.llm.batches import owners, with_score
 from ledgerpulse.llm.features import (
     LETTERS,
     FeatureSet,
@@ -184,5 +183,4 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     get the score of the bias alone. An existing ``score`` is replaced, and an empty table gives no
     rows.
     """
-    probability = text_function(docs.sparkSession, model.probabilities, "double")
-    return docs.drop("score").withColumn("score", probability(text()))
+    return with_score(docs, model.probabilities)

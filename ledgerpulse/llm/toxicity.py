@@ -18,11 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.batches import text_function
-from ledgerpulse.llm.documents import text
+from ledgerpulse.llm.batches import with_score
 from ledgerpulse.llm.features import (
     LETTERS,
     FeatureSet,
@@ -227,20 +226,16 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Training = Training()) ->
     return ToxicityModel(FeatureSet(_word_features, features.features[used]), weights[used], bias)
 
 
-def _probability(docs: DataFrame, model: ToxicityModel) -> Column:
-    probability = text_function(docs.sparkSession, model.probabilities, "double")
-    return probability(F.make_valid_utf8(text()))
-
-
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of ``docs`` with ``score``, the probability that its whole text is toxic.
 
     Only the text counts, so ids may be null and repeated rows score alike. Null and empty texts
     get the lowest score. An existing ``score`` is replaced, and an empty table gives no rows.
     """
-    return docs.drop("score").withColumn("score", _probability(docs, model))
+    return with_score(docs, model.probabilities)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns unchanged."""
-    return docs.where(_probability(docs, model) < threshold)
+    scored = score(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where(F.col("score") < threshold).select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.llm import labelled, quality, queries, toxicity
 from ledgerpulse.llm.labelled import Sample
-from tests.llm.corpus import LONG, ODD_ROWS, ordered, prose, table, tuples
+from tests.llm.corpus import LONG, ODD_ROWS, ordered, table, tuples
 
 LABELS = "doc_id long, label int"
 TARGETED = ("gay", "muslim", "deaf")
