@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next
     stage, after which it is removed. The last lasts as long as the application.
     """
-    docs, previous = queries.read_table(spark, sf_dir, "documents"), Workspace(spark)
+    docs, previous = queries.read_documents(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
         current = Workspace(spark)
         with previous:

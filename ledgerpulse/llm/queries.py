@@ -24,8 +24,10 @@ from ledgerpulse.llm import (
     toxicity,
 )
 from ledgerpulse.llm.documents import text
+from ledgerpulse.operators.slicing import input_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+_ROW_GROUP_BYTES = 128 << 20
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
@@ -60,6 +62,14 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents. One small file is spread out, since a single task would get all its texts."""
+    docs = read_table(spark, sf_dir, "documents")
+    if input_bytes(docs) < _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of a row's id puts it in one of ``folds``. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -79,12 +89,12 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataF
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every use of a document in a mixture of the corpus's own size with more even sources."""
-    return mixing.mixture_schedule(read_table(spark, sf_dir, "documents"))
+    return mixing.mixture_schedule(read_documents(spark, sf_dir))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of the corpus."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(7, 2)
+    docs, held_out = read_documents(spark, sf_dir), _in_fold(7, 2)
     model = language_model.fit(docs.where(~held_out))
     return language_model.score(docs, model).select(
         "doc_id",
@@ -99,13 +109,16 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines and passages that an earlier one has, and what was cut."""
-    cut = line_dedup.remove_repeated_units(read_table(spark, sf_dir, "documents"))
-    return cut.select("doc_id", "text", "n_removed", "removed_spans")
+    cut = line_dedup.remove_repeated_units(read_documents(spark, sf_dir))
+    longest = "coalesce(array_max(transform(removed_spans, span -> span.end - span.start)), 0)"
+    return cut.selectExpr(
+        "doc_id", "text", "n_removed", f"{longest} AS longest_removed", "removed_spans"
+    )
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id that near copies connect it to."""
-    found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+    found = simhash.near_duplicates(read_documents(spark, sf_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -123,18 +136,18 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    return encoded_documents(read_table(spark, sf_dir, "documents")).drop("packed_ids")
+    return encoded_documents(read_documents(spark, sf_dir)).drop("packed_ids")
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """A classifier learned from three quarters of the folder's labelled documents."""
     labels = _training_labels(spark, sf_dir, "toxic", _in_fold(4, 2))
-    return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
+    return toxicity.fit(read_documents(spark, sf_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether its label was held out."""
-    scored = toxicity.score(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    scored = toxicity.score(read_documents(spark, sf_dir), toxicity_model(spark, sf_dir))
     return _predictions(scored, _in_fold(4, 2), toxicity.THRESHOLD)
 
 
@@ -148,12 +161,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the id that stays of those with the same text."""
-    return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
+    return exact_dedup.exact_duplicates(read_documents(spark, sf_dir))
 
 
 def long_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+    return suffix_dedup.remove_repeats(read_documents(spark, sf_dir)).select(
         "doc_id",
         F.octet_length(text()).cast("long").alias("n_bytes"),
         "n_removed",
@@ -164,6 +177,6 @@ def long_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(5, 0)
+    docs, held_out = read_documents(spark, sf_dir), _in_fold(5, 0)
     model = quality.fit(docs, _training_labels(spark, sf_dir, "quality", held_out))
     return _predictions(quality.score(docs, model), held_out, quality.THRESHOLD)
