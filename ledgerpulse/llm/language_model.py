@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +44,7 @@ END = 0
 _ENDING_BYTES = 3
 _LONGEST_LISTED_WORD = 64
 _STATE_PART = 1024
+_LARGE_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,10 @@ class Training:
 
 
 class Tokens(NamedTuple):
-    """Some texts' words, which of the distinct ones are listed (else -1), and all trigrams."""
+    """Some texts' words, their places among the listed ones (else -1), and all trigrams."""
 
     runs: Runs
-    words: pa.DictionaryArray
+    words: pa.Array
     listed: np.ndarray
     trigrams: np.ndarray
 
@@ -98,12 +99,12 @@ class Vocabulary:
 
     def tokenise(self, texts: pa.Array) -> Tokens:
         runs, words = _words(texts)
-        words = words.dictionary_encode()
-        listed = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy()
-        ending = pc.index_in(pc.binary_slice(words.dictionary, -_ENDING_BYTES), self.endings)
-        classes = self.common + ending.fill_null(len(self.endings)).to_numpy()
-        units = 1 + np.where((0 <= listed) & (listed < self.common), listed, classes)
-        unit = np.insert(units[words.indices.to_numpy()], runs.first[1:], END).astype(np.intp)
+        listed = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        others = np.flatnonzero((listed < 0) | (listed >= self.common))
+        ending = pc.index_in(pc.binary_slice(words.take(others), -_ENDING_BYTES), self.endings)
+        unit = listed.astype(np.intp)
+        unit[others] = self.common + ending.fill_null(len(self.endings)).to_numpy()
+        unit = np.insert(1 + unit, runs.first[1:], END)
         near = np.roll(unit, 1)
         far = np.where(near == END, END, np.roll(unit, 2))
         return Tokens(runs, words, listed, np.stack([far, near, unit]))
@@ -126,7 +127,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
         with_end = pa.concat_arrays([words, pa.array([b""], words.type)])
         return [with_end, np.append(counts.to_numpy(), batch.num_rows)]
 
-    partial = map_slices(texts, count, "word binary, count long", budget=8 << 20)
+    partial = map_slices(texts, count, "word binary, count long", budget=_LARGE_SLICE_BYTES)
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -212,7 +213,8 @@ def fit(docs: DataFrame, settings: Training = Training()) -> LanguageModel:
         "coalesce(sum(count + 1) FILTER (WHERE length(word) > 0), 0)",
     ).first()
     vocabulary = _vocabulary(counts, ends, word_mass, settings)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    units_only = replace(vocabulary, words=vocabulary.words[: vocabulary.common])
+    shared = docs.sparkSession.sparkContext.broadcast(units_only)
     noise = vocabulary.mass / vocabulary.mass.sum()
     network = LogBilinear.untrained(noise, settings.dimensions, settings.seed)
     share = F.pmod(F.xxhash64(doc_id(), text()), F.lit(settings.shares))
@@ -226,14 +228,13 @@ def fit(docs: DataFrame, settings: Training = Training()) -> LanguageModel:
 def _partial_scores(batch: pa.RecordBatch, vocabulary: Vocabulary, network: LogBilinear) -> list:
     """Per text, everything that the broadcast can tell, and the words that it does not list."""
     tokens = vocabulary.tokenise(batch["text"])
-    indices = tokens.words.indices.to_numpy()
-    counts = np.append(vocabulary.counts, 0)[tokens.listed][indices]
+    counts = np.append(vocabulary.counts, 0)[tokens.listed]
     counts = np.insert(counts, tokens.runs.first[1:], vocabulary.mass[END] - 1)
     per_count = network.log_probabilities(tokens.trigrams) / math.log(10)
     per_count -= np.log10(vocabulary.mass)[tokens.trigrams[2]]
     starts = tokens.runs.first[:-1] + np.arange(batch.num_rows)
-    unlisted = np.flatnonzero(tokens.listed[indices] < 0)
-    words = tokens.words.dictionary.take(indices[unlisted]).cast(pa.binary())
+    unlisted = np.flatnonzero(tokens.listed < 0)
+    words = tokens.words.take(unlisted).cast(pa.binary())
     return [
         batch["doc_id"],
         np.diff(tokens.runs.first) + 1,
@@ -260,6 +261,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             lambda part: _partial_scores(part, *shared.value),
             "doc_id long, n_tokens long, known long, log_counts double, log_per_count double, "
             "unlisted array<binary>",
+            budget=_LARGE_SLICE_BYTES,
         ).withColumn("row", F.monotonically_increasing_id())
     )
     unlisted = partial.select("row", F.explode("unlisted").alias("word"))
