@@ -56,6 +56,7 @@ def awkward_bank(seed: int, size: int = 2500) -> Bank:
                     "channel": pick("wire", "instant", "pos", "WIRE"),
                     "counterpart": pick(*_COUNTERPARTS),
                     "description": pick(*['say "hi"\n\\ 谢谢 😀'] * 9, "😀" * 1000, "x" * 1001),
+                    "card_id": ("k1", "k1", "k2", None, "unknown")[len(bank.rows[feed]) % 5],
                     "transaction_date": own_time,
                     "value_date": pick(START.date()),
                 }
