@@ -13,12 +13,14 @@ MOST_SALTS = 4096
 HEAVY_KEYS = 4096
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark a stored table for broadcast if it is provably small; else leave it to a shuffle join.
+def is_small(table: DataFrame, row_bytes: int) -> bool:
+    """Whether a stored table, whose rows have at most ``row_bytes`` each, may be broadcast."""
+    return table.count() * row_bytes <= BROADCAST_BYTES
 
-    ``row_bytes`` is an upper bound on the size of one row.
-    """
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+
+def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``; otherwise leave it to a shuffle join."""
+    return F.broadcast(table) if is_small(table, row_bytes) else table
 
 
 def salted_join(
