@@ -22,7 +22,7 @@ from ledgerpulse.llm.documents import (
     text,
 )
 from ledgerpulse.llm.workspace import Workspace, stored
-from ledgerpulse.operators.joins import broadcast_if_small, salted_join
+from ledgerpulse.operators.joins import broadcast_if_small, is_small, salted_join
 
 _PIECE_CHARS = 256
 _PIECE = rf"(?s)[^.!?\n]{{0,{_PIECE_CHARS - 1}}}."
@@ -41,10 +41,6 @@ class Chunking:
     most_pieces: int = 64
     digest_bits: int = 64
 
-    @property
-    def most_bytes(self) -> int:
-        return self.most_pieces * _PIECE_CHARS * 4
-
 
 def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """A row per chunk with its ``position`` and ``digest``. An empty text has one empty chunk."""
@@ -76,7 +72,7 @@ def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     )
 
 
-def _identified(occurrences: DataFrame, chunking: Chunking, work: Workspace) -> DataFrame:
+def _identified(occurrences: DataFrame, work: Workspace) -> DataFrame:
     """Add ``variant``, so that ``(digest, variant)`` stands for exactly one chunk content."""
     distinct = occurrences.select("digest", "chunk").distinct()
     ambiguous = work.save(distinct.groupBy("digest").count().where("count > 1").select("digest"))
@@ -88,13 +84,13 @@ def _identified(occurrences: DataFrame, chunking: Chunking, work: Workspace) ->
         .distinct()
         .withColumn("variant", F.row_number().over(Window.partitionBy("digest").orderBy("chunk")))
     )
-    return salted_join(
-        occurrences,
-        broadcast_if_small(variants, chunking.most_bytes),
-        ["digest", "chunk"],
-        spread_by=[*DOC_KEY, "position"],
-        how="left",
-    ).fillna({"variant": 0})
+    (longest,) = variants.agg(F.max(F.octet_length("chunk"))).first()
+    content, place = ["digest", "chunk"], [*DOC_KEY, "position"]
+    if is_small(variants, longest + 32):
+        joined = occurrences.join(F.broadcast(variants), content, "left")
+    else:
+        joined = salted_join(occurrences, variants, content, spread_by=place, how="left")
+    return joined.fillna({"variant": 0})
 
 
 def recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -102,7 +98,7 @@ def recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     entries = F.sort_array(F.collect_set(F.struct("position", "digest", "variant")))
     with Workspace(docs.sparkSession) as work:
         return stored(
-            _identified(chunks(docs, chunking), chunking, work)
+            _identified(chunks(docs, chunking), work)
             .groupBy(*DOC_KEY, "doc_id", "text_sha256")
             .agg(
                 F.transform(entries, lambda entry: entry.dropFields("position")).alias("recipe"),

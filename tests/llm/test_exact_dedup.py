@@ -26,7 +26,7 @@ def test_chunks_spell_the_text_and_fall_back_in_step_after_an_edit(spark):
         found[row.doc_id].append(row.chunk)
     assert list(map("".join, found)) == texts
     assert len(found[0]) > 10 and found[0][1:] == found[1][1 - len(found[0]) :]
-    assert max(len(chunk.encode()) for parts in found for chunk in parts) <= Chunking().most_bytes
+    assert max(len(chunk) for parts in found for chunk in parts) == 256 * Chunking().most_pieces
     assert "Python" not in cut._jdf.queryExecution().executedPlan().toString()
 
 
