@@ -34,6 +34,7 @@ from ledgerpulse.llm.batches import (
     word_runs,
 )
 from ledgerpulse.llm.documents import doc_id, text
+from ledgerpulse.llm.frequent import most_frequent
 from ledgerpulse.llm.log_bilinear import LogBilinear
 from ledgerpulse.llm.workspace import stored
 from ledgerpulse.operators.joins import salted_join
@@ -42,9 +43,8 @@ END = 0
 """The unit that ends a text, and the context before its start. Its word is the empty one."""
 
 _ENDING_BYTES = 3
-_LONGEST_LISTED_WORD = 64
 _STATE_PART = 1024
-_LARGE_SLICE_BYTES = 8 << 20
+_COUNTING_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -127,18 +127,13 @@ def _count_words(texts: DataFrame) -> DataFrame:
         with_end = pa.concat_arrays([words, pa.array([b""], words.type)])
         return [with_end, np.append(counts.to_numpy(), batch.num_rows)]
 
-    partial = map_slices(texts, count, "word binary, count long", budget=_LARGE_SLICE_BYTES)
+    partial = map_slices(texts, count, "word binary, count long", budget=_COUNTING_SLICE_BYTES)
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _vocabulary(counts: DataFrame, ends: int, word_mass: int, settings: Training) -> Vocabulary:
     words = counts.where(F.length("word") > 0)
-    listed = (
-        words.where(F.length("word") <= _LONGEST_LISTED_WORD)
-        .orderBy(F.desc("count"), "word")
-        .limit(max(settings.listed_words, settings.common_words))
-        .toArrow()
-    )
+    listed = most_frequent(words, max(settings.listed_words, settings.common_words))
     common = listed[: settings.common_words].filter(pc.field("count") >= settings.min_count)
     common_words = F.broadcast(counts.sparkSession.createDataFrame(common, counts.schema))
     endings = (
@@ -261,7 +256,6 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             lambda part: _partial_scores(part, *shared.value),
             "doc_id long, n_tokens long, known long, log_counts double, log_per_count double, "
             "unlisted array<binary>",
-            budget=_LARGE_SLICE_BYTES,
         ).withColumn("row", F.monotonically_increasing_id())
     )
     unlisted = partial.select("row", F.explode("unlisted").alias("word"))
