@@ -155,8 +155,9 @@ def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Sl
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows``. Spark reports a huge number where it cannot tell."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
 def _choose_cuts(

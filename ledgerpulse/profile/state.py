@@ -16,21 +16,24 @@ from ledgerpulse.operators.cards import merge_updates, with_known_cards
 from ledgerpulse.operators.running import SAVED_STATE_TICK, with_needs
 from ledgerpulse.operators.saved_state import close_run, summaries
 from ledgerpulse.operators.slicing import Slicing
-from ledgerpulse.operators.timeline import positions
+from ledgerpulse.operators.timeline import arrivals, positions
 from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sources.schemas import ACTIVITY_FEEDS, CARDS, CUSTOMER_FEEDS, Feeds
 
+# After all saved state and before all new rows.
 _PRESENCE_TICK = SAVED_STATE_TICK + 500
 
 
 @history_rows(*CUSTOMER_FEEDS)
 def _presence_rows(run: Run) -> DataFrame:
-    """A row ahead of each customer's new ones, so that any row at all makes them known."""
+    """An empty row for each that is no event, so that any row at all makes its customer known."""
     quiet_feeds = (feed for feed in CUSTOMER_FEEDS if feed not in ACTIVITY_FEEDS)
-    customers = positions(run.feeds, quiet_feeds).select("customer_id").distinct()
-    return extend(customers, tick=f"{_PRESENCE_TICK}L", seq="0L")
+    return union_all(
+        extend(arrivals(run.feeds[feed], feed.kind), tick=f"{_PRESENCE_TICK + number}L")
+        for number, feed in enumerate(quiet_feeds)
+    )
 
 
 class ProfileStore:

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpulse.sinks.tables import current_versions, write_table
 
 # A message can be a hundred kilobytes, and Parquet readers load up to a row group's worth at once.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "500"}
+# No two are equal, so a dictionary of them would be built only to be thrown away.
+_FOR_MESSAGES = {
+    "parquet.block.row.count.limit": "500",
+    "parquet.enable.dictionary#message": "false",
+}
 
 DEFAULT_MESSAGE_BYTES = 1_000_000
 _RECORD_OVERHEAD_BYTES = 16_384
@@ -32,7 +36,7 @@ class FolderSink:
     path: str
 
     def write(self, rows: DataFrame, run_id: str) -> None:
-        options = _SMALL_ROW_GROUPS if "message" in rows.columns else None
+        options = _FOR_MESSAGES if "message" in rows.columns else None
         write_table(rows.drop("arrival"), f"{self.path}/run-{run_id}", options=options)
 
     def read(self, spark: SparkSession) -> DataFrame:
