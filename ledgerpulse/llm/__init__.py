@@ -4,8 +4,8 @@ They take a DataFrame of documents with an integer ``doc_id`` and a ``text``, an
 
 * A null text is an empty text, and a text of any length is processed whole.
 * ``doc_id`` may be null or repeated. Rows equal in both id and text are *copies* of one document.
-* Other columns are never read, so their names do not matter. Functions that return documents pass
-  them through; functions that add a column replace one of the same name.
+* Columns that an operator does not ask for may have any names. Functions that return documents
+  pass them through; functions that add a column replace one of the same name.
 * An empty table gives an empty result with the usual columns.
 
 Intermediate tables go to ``spark.checkpoint.dir``, so no result depends on one executor. Nothing
