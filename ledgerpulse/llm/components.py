@@ -14,6 +14,8 @@ from ledgerpulse.operators.joins import salted_join
 
 LINKS_IN_MEMORY = 1 << 20
 
+_SCHEMA = "node long, root long"
+
 
 def _stars(links: np.ndarray) -> np.ndarray:
     """The same components as links from each node to the smallest one, in the order of nodes."""
@@ -29,7 +31,7 @@ def _stars(links: np.ndarray) -> np.ndarray:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links, which are sorted by node, with no more links in stars."""
+    """Replace a partition's links with no more links, in stars that point to smaller nodes."""
 
     def as_batch(links: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"node": links[:, 0], "root": links[:, 1]})
@@ -39,7 +41,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(np.column_stack([batch["node"], batch["root"]]))
         if sum(map(len, held)) >= LINKS_IN_MEMORY:
             stars = _stars(np.concatenate(held))
-            # The last node may have more links to come, which must meet the one it has now.
+            # In sorted input the last node may have more links to come, which must meet this one.
             held = [stars[-1:]]
             yield as_batch(stars[:-1])
     yield as_batch(_stars(np.concatenate(held)))
@@ -61,11 +63,10 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     largest component. The result is a table in ``work``.
     """
     ship_library(links.sparkSession)
-    ends = links.columns
-    links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    links = links.toDF("node", "root").mapInArrow(_contract, _SCHEMA)
     while True:
         grouped = links.repartition("node").sortWithinPartitions("node")
-        stars = work.save(grouped.mapInArrow(_contract, "node long, root long"))
+        stars = work.save(grouped.mapInArrow(_contract, _SCHEMA))
         if _settled(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")

@@ -36,6 +36,7 @@ from ledgerpulse.llm.workspace import Workspace, stored
 from ledgerpulse.operators.joins import salted_join
 
 _BLOCK_BYTES = 1 << 20
+_FINGERPRINTS_PER_TASK = 50_000
 _WHITE_SPACE = re.compile(rb"\s")
 
 
@@ -121,16 +122,22 @@ def _cells_within(fingerprints: DataFrame, steps: int, segments: int) -> DataFra
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Every pair ``low`` < ``high`` of values of ``fingerprint`` within the distance, at least once.
+    """Every pair ``low`` < ``high`` of a stored ``fingerprint`` column that links, at least once.
 
-    Two points share a cell here exactly when their Manhattan distance is within range.
+    Two points share a cell here exactly when their Manhattan distance is within range. The cells
+    that a large group of near copies crowds are split over tasks.
     """
-    distinct = fingerprints.select("fingerprint").distinct()
+    # Spark would size these tasks by the fingerprints' bytes, not by the cells that they become.
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    tasks = max(fingerprints.count() // _FINGERPRINTS_PER_TASK, cores)
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     half = settings.max_distance // 2
     low = _cells_within(distinct, half, settings.segments).toDF("low", "cell")
     high = _cells_within(distinct, settings.max_distance - half, settings.segments)
-    candidates = low.join(high.toDF("high", "cell").hint("merge"), "cell").where("low < high")
-    return candidates.where(f"bit_count(low ^ high) <= {settings.max_distance}").drop("cell")
+    verified = f"low < high AND bit_count(low ^ high) <= {settings.max_distance}"
+    return salted_join(
+        low, high.toDF("high", "cell"), ["cell"], spread_by=["low"], condition=verified
+    ).drop("cell")
 
 
 def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
