@@ -112,6 +112,12 @@ def slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(column)])
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, because a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -125,9 +131,9 @@ def map_slices(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[sized_by], budget):
-                yield pa.record_batch(list(compute(batch[part])), schema=fields)
+        parts = (batch[part] for batch in batches for part in slices(batch[sized_by], budget))
+        yield from (pa.record_batch(list(compute(part)), schema=fields) for part in parts)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -138,9 +144,12 @@ def text_function(
     """A column function that gives each text one number, computed a slice at a time."""
     ship_library(spark)
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[part]) for part in slices(texts)]
-        return pa.array(np.concatenate(parts))
+    def run_batch(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([compute(texts[part]) for part in slices(texts)]))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(run_batch, batches)
+        _release_memory()
 
     return F.arrow_udf(run, result_type)
 

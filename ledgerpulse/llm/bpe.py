@@ -30,7 +30,7 @@ from ledgerpulse.llm.transducer import Transducer, compile_transducer
 from ledgerpulse.llm.workspace import Workspace
 from ledgerpulse.sinks.folders import scratch_folder
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 
 # The last byte but one of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
@@ -44,12 +44,12 @@ class Codec:
     lexicon_file: str
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _rules(name: str) -> BpeRules:
     return BpeRules(Path(SparkFiles.get(name)).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _lexicon(name: str) -> Transducer:
     return Transducer(SparkFiles.get(name))
 
