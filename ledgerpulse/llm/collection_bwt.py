@@ -6,10 +6,10 @@ suffix of every string into the transform built so far, at the place that the LF
 corrects the common prefix lengths on both sides of it. Columns and transform live in files that
 are only ever read and written from start to end.
 
-The transform is kept in ``phases`` files, by a suffix's column modulo ``phases``. That is the
-transform over the alphabet of (phase, byte) pairs, and a step rewrites only one of its files. With
-one phase it is the ordinary suffix array. With more, suffixes meet only those of their own phase,
-which loses nothing where the strings are aligned so that matches start in the same column.
+The transform is divided into *phases* by a suffix's column modulo their number. That is the
+transform over the alphabet of (phase, byte) pairs, and a step rewrites only one phase of the file.
+With one phase it is the ordinary suffix array. With more, suffixes meet only those of their own
+phase, which loses nothing where the strings are aligned so that matches start in the same column.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 SUFFIX = np.dtype([("symbol", "<u2"), ("lcp", "<u2"), ("string", "<u2"), ("column", "<u2")])
@@ -41,17 +42,8 @@ def _private_folder(parent_uri: str) -> Iterator[fs.FileSystem]:
         files.delete_dir(path)
 
 
-def _read(files: fs.FileSystem, column: int) -> np.ndarray:
-    """Consume the file of the phase that last received ``column``."""
-    with files.open_input_stream(f"suffixes-{column}", None) as stream:
-        rows = np.frombuffer(stream.read(), SUFFIX)
-    files.delete_file(f"suffixes-{column}")
-    return rows
-
-
-def _write(files: fs.FileSystem, name: str, values: np.ndarray) -> None:
-    with files.open_output_stream(name, None) as stream:
-        stream.write(np.ascontiguousarray(values).ravel().view(np.uint8))
+def _write(stream: pa.NativeFile, values: np.ndarray) -> None:
+    stream.write(np.ascontiguousarray(values).ravel().view(np.uint8))
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -66,6 +58,12 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
 
 
+def _empty_suffixes(column: int, preceding: np.ndarray) -> np.ndarray:
+    rows = np.zeros(len(preceding), SUFFIX)
+    rows["symbol"], rows["string"], rows["column"] = preceding, np.arange(len(rows)), column
+    return rows
+
+
 def _inserted(
     shorter: np.ndarray, target: np.ndarray, column: int, preceding: np.ndarray
 ) -> np.ndarray:
@@ -94,26 +92,34 @@ def _inserted(
 
 
 def sorted_suffixes(strings: np.ndarray, phases: int, folder_uri: str) -> Iterator[np.ndarray]:
-    """Build the transform of the rows of ``strings`` and yield it phase by phase, as ``SUFFIX``.
+    """Build the transform of the rows of ``strings``, and yield each phase once it is complete.
 
-    Equal suffixes come in the order of their strings. The work files go to a folder of their own
-    under ``folder_uri``, and no more than two phases are in memory at a time.
+    Phases are arrays of ``SUFFIX`` and come from the highest to 0. Equal suffixes are in the order
+    of their strings. The work files go to a folder of their own under ``folder_uri``, and only the
+    phases of one step are in memory at a time.
     """
     count, width = strings.shape
     if max(count, width) > LARGEST_SIDE:
         raise ValueError(f"A collection has at most {LARGEST_SIDE} strings and columns")
     with _private_folder(folder_uri) as files:
-        _write(files, "columns", np.vstack([strings.T[::-1], np.zeros(count, np.uint8)]))
-        with files.open_input_stream("columns", None) as columns:
-            phase = np.zeros(count, SUFFIX)
-            phase["symbol"] = np.frombuffer(columns.read(count), np.uint8)
-            phase["string"], phase["column"] = np.arange(count), width
-            _write(files, f"suffixes-{width}", phase)
-            for column in reversed(range(width)):
-                earlier = column + phases
-                target = _read(files, earlier) if earlier <= width else np.empty(0, SUFFIX)
-                preceding = np.frombuffer(columns.read(count), np.uint8)
-                phase = _inserted(phase, target, column, preceding)
-                _write(files, f"suffixes-{column}", phase)
-        for column in range(min(phases, width + 1)):
-            yield _read(files, column)
+        with files.open_output_stream("columns") as stream:
+            _write(stream, np.vstack([strings.T[::-1], np.zeros(count, np.uint8)]))
+        files.open_output_stream("transform-0").close()
+        with files.open_input_stream("columns") as columns:
+            for sweep, first in enumerate(range(width, -1, -phases)):
+                with (
+                    files.open_input_stream(f"transform-{sweep}") as old,
+                    files.open_output_stream(f"transform-{sweep + 1}") as new,
+                ):
+                    for column in range(first, max(first - phases, -1), -1):
+                        preceding = np.frombuffer(columns.read(count), np.uint8)
+                        target = np.frombuffer(old.read(sweep * count * SUFFIX.itemsize), SUFFIX)
+                        if column == width:
+                            phase = _empty_suffixes(column, preceding)
+                        else:
+                            phase = _inserted(phase, target, column, preceding)
+                        if column < phases:
+                            yield phase
+                        else:
+                            _write(new, phase)
+                files.delete_file(f"transform-{sweep}")

@@ -225,8 +225,8 @@ def remove_repeats(
     rows repeat each other. Other columns pass through unless they clash with the added ones. An
     empty table gives no rows.
 
-    Tasks keep their work files under ``work_uri``, by default in ``spark.checkpoint.dir``. Any
-    address that PyArrow can write will do, but the files are many, so low latency matters.
+    Tasks keep their work files under ``work_uri``, by default in ``spark.checkpoint.dir``. It
+    must be an address that PyArrow can write as well as Spark.
     """
     spark = docs.sparkSession
     texts = docs.select(*doc_key(), text().cast("binary").alias("bytes"), F.expr("1L AS copies"))

@@ -22,7 +22,7 @@ def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path, phases, count, a
     strings = np.random.default_rng(count).choice(np.frombuffer(alphabet, np.uint8), (count, 24))
     found = [rows.tolist() for rows in sorted_suffixes(strings, phases, tmp_path.as_uri())]
     assert len(found) == min(phases, 25) and not any(tmp_path.iterdir())
-    for phase, rows in enumerate(found):
+    for phase, rows in enumerate(reversed(found)):
         starts = [(n, column) for n in range(count) for column in range(phase, 25, phases)]
         suffixes = sorted((strings[n, column:].tobytes(), n, column) for n, column in starts)
         above = [b"", *(suffix for suffix, _, _ in suffixes)]
