@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 but the last return rows of ``docs`` with their columns unchanged, whatever those are called. Null
 texts count as empty, texts of any length are handled whole, and an empty table gives no rows.
 
+The two stages whose result passes through Python as it is written set the session to small Arrow
+batches, which bounds memory and changes no result. ``run`` puts the setting back.
+
 Run it with ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``.
 """
 
@@ -14,8 +17,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.llm import exact_dedup, mixing, queries, simhash, toxicity
-from ledgerpulse.llm.workspace import Workspace
-from ledgerpulse.session import build_session
+from ledgerpulse.llm.workspace import SMALL_BATCHES, Workspace
+from ledgerpulse.session import build_session, setting
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only texts decide, so null ids and repeated rows make no difference. Empty texts score lowest.
     """
+    spark.conf.set(*SMALL_BATCHES)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -49,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeated or without an id too, its packed token ids and their digests."""
+    spark.conf.set(*SMALL_BATCHES)
     return queries.encoded_documents(docs)
 
 
@@ -70,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = queries.read_documents(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
         current = Workspace(spark)
-        with previous:
+        with previous, setting(spark, *SMALL_BATCHES):
             docs = current.save(stage(spark, docs, sf_dir))
         previous = current
     return docs

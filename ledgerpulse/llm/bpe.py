@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,26 +37,16 @@ _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
 @dataclass(frozen=True)
 class Codec:
-    """The names under which executors find a tokenizer's file and its compiled lexicon."""
+    """A tokenizer's rules, and the name under which executors find its compiled lexicon."""
 
-    tokenizer_file: str
+    rules: Broadcast[BpeRules]
     lexicon_file: str
 
 
-@lru_cache(maxsize=1)
-def _rules(name: str) -> BpeRules:
-    return BpeRules(Path(SparkFiles.get(name)).read_text(encoding="utf-8"))
-
-
-@lru_cache(maxsize=1)
-def _lexicon(name: str) -> Transducer:
-    return Transducer(SparkFiles.get(name))
-
-
-def _distribute(spark: SparkSession, content: bytes, extension: str) -> str:
+def _distribute(spark: SparkSession, lexicon: bytes) -> str:
     """Give a file to all executors, future ones included, and return its name."""
-    name = f"{uuid.uuid4().hex}.{extension}"
-    spark.sparkContext.addFile(scratch_folder(spark, "codec").write(name, content))
+    name = f"{uuid.uuid4().hex}.fst"
+    spark.sparkContext.addFile(scratch_folder(spark, "lexicon").write(name, lexicon))
     return name
 
 
@@ -92,9 +81,9 @@ def _words(texts: pa.Array, rules: BpeRules) -> tuple[pa.Array, pa.ListArray]:
 
 
 def _ids(texts: pa.Array, codec: Codec) -> pa.ListArray:
-    rules = _rules(codec.tokenizer_file)
+    rules = codec.rules.value
     words, per_text = _words(texts, rules)
-    known, listed = _lexicon(codec.lexicon_file).translate(words)
+    known, listed = Transducer(SparkFiles.get(codec.lexicon_file)).translate(words)
     both = pa.concat_arrays([listed, rules.merge(words.filter(~known))])
     places = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
     return _expanded(both.take(places), per_text)
@@ -106,12 +95,11 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 <<
     ``tokenizer_path`` is a ``tokenizers`` JSON file of a byte-level BPE that this process can
     open. A codec encodes any texts exactly, and those like ``docs`` fastest.
     """
-    spark, definition = docs.sparkSession, Path(tokenizer_path).read_bytes()
-    rules = BpeRules(definition.decode())
-    tokenizer_file = _distribute(spark, definition, "json")
+    spark, rules = docs.sparkSession, BpeRules(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast(rules)
 
     def count(batch: pa.RecordBatch) -> list:
-        words, per_text = _words(batch["text"], _rules(tokenizer_file))
+        words, per_text = _words(batch["text"], shared.value)
         return [words, np.bincount(per_text.values.to_numpy(), minlength=len(words))]
 
     partial = map_slices(_texts(docs), count, "word binary, n long", budget=_SLICE_BYTES)
@@ -120,7 +108,7 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 <<
         frequent = most_frequent(work.save(counts), lexicon_words)["word"].combine_chunks()
     entries = dict(zip(frequent.to_pylist(), map(tuple, rules.merge(frequent).to_pylist())))
     entries |= {word: (number,) for word, number in rules.special_words.items()}
-    return Codec(tokenizer_file, _distribute(spark, compile_transducer(entries), "fst"))
+    return Codec(shared, _distribute(spark, compile_transducer(entries)))
 
 
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -139,7 +127,7 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     """
 
     def compute(batch: pa.RecordBatch) -> list:
-        return [batch["doc_id"], _rules(codec.tokenizer_file).decode(batch["ids"])]
+        return [batch["doc_id"], codec.rules.value.decode(batch["ids"])]
 
     rows = encoded.select(doc_id(), "ids")
     return map_slices(rows, compute, "doc_id long, text string", sized_by="ids")
@@ -158,7 +146,7 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
             batch["doc_id"],
             ids.value_lengths(),
             cut_at(packed, ids.offsets.to_numpy() * np.int64(4)),
-            _rules(codec.tokenizer_file).decode(ids),
+            codec.rules.value.decode(ids),
         ]
 
     schema = "doc_id long, n_tokens long, packed_ids binary, decoded string"

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpulse.session import setting
 from ledgerpulse.sinks.folders import Scratch, scratch_folder
 
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+"""Rows of text are long, and each task holds a batch several times over, outside the heap."""
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -25,7 +28,8 @@ class Workspace(Scratch):
     """
 
     def save(self, rows: DataFrame) -> DataFrame:
-        with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        spark = rows.sparkSession
+        with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, *SMALL_BATCHES):
             return super().save(rows)
 
 
