@@ -112,6 +112,12 @@ def slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(column)])
 
 
+def portions(batch: pa.RecordBatch, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows of ``budget`` bytes on average. An executor buffers each outside its heap."""
+    rows = max(batch.num_rows * budget // max(batch.nbytes, 1), 1)
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system, because a worker outlives its task."""
     pa.default_memory_pool().release_unused()
@@ -131,8 +137,9 @@ def map_slices(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch[sized_by], budget))
-        yield from (pa.record_batch(list(compute(part)), schema=fields) for part in parts)
+        for batch in batches:
+            for part in slices(batch[sized_by], budget):
+                yield from portions(pa.record_batch(list(compute(batch[part])), schema=fields))
         _release_memory()
 
     return rows.mapInArrow(run, schema)

@@ -29,7 +29,7 @@ from ledgerpulse.llm.transducer import Transducer, compile_transducer
 from ledgerpulse.llm.workspace import Workspace
 from ledgerpulse.sinks.folders import scratch_folder
 
-_SLICE_BYTES = 4 << 20
+_COUNTING_SLICE_BYTES = 4 << 20
 
 # The last byte but one of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
@@ -102,7 +102,7 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 <<
         words, per_text = _words(batch["text"], shared.value)
         return [words, np.bincount(per_text.values.to_numpy(), minlength=len(words))]
 
-    partial = map_slices(_texts(docs), count, "word binary, n long", budget=_SLICE_BYTES)
+    partial = map_slices(_texts(docs), count, "word binary, n long", budget=_COUNTING_SLICE_BYTES)
     counts = partial.groupBy("word").agg(F.sum("n").alias("count")).where("count > 1")
     with Workspace(spark) as work:
         frequent = most_frequent(work.save(counts), lexicon_words)["word"].combine_chunks()
@@ -117,7 +117,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], _ids(batch["text"], codec)]
 
-    return map_slices(_texts(docs), compute, "doc_id long, ids array<int>", budget=_SLICE_BYTES)
+    return map_slices(_texts(docs), compute, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
@@ -150,4 +150,4 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
         ]
 
     schema = "doc_id long, n_tokens long, packed_ids binary, decoded string"
-    return map_slices(_texts(docs), compute, schema, budget=_SLICE_BYTES)
+    return map_slices(_texts(docs), compute, schema)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from ledgerpulse.llm.batches import bounds_of, buffer_of, lists
+from ledgerpulse.llm.batches import bounds_of, buffer_of, lists, slices
 
 # The split pattern that the ByteLevel pre-tokenizer has built in.
 _BYTE_LEVEL_PATTERN = (
@@ -26,6 +26,8 @@ _SPECIAL_MARK = "# "
 """Starts the word for a special token. No other word has a space after such a character."""
 
 _LONGEST_BATCHED_WORD = 64
+_SPLIT_BYTES = 64 << 10
+"""How much text is split at a time. As Python objects, short words take 25 times their bytes."""
 
 
 def _byte_letters() -> list[str]:
@@ -34,6 +36,14 @@ def _byte_letters() -> list[str]:
     return [chr(n if chr(n).isprintable() and n != 0x20 else next(spare)) for n in range(256)]
 
 
+def _as_text(spelled: pa.Array) -> pa.Array:
+    """Bytes as strings. They are copied only if malformed UTF-8 has to become U+FFFD."""
+    try:
+        return spelled.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
+
+
 def _steps(stage: dict | None) -> list[dict]:
     if stage is None:
         return []
@@ -117,11 +127,13 @@ class BpeRules:
         return words
 
     def split(self, chunks: pa.Array) -> pa.ListArray:
-        """The normalised words of each stretch of text.
+        """The normalised words of each stretch of text."""
+        parts = [chunks[part] for part in slices(chunks, _SPLIT_BYTES)] or [chunks]
+        return pa.concat_arrays([self._split_some(part) for part in parts])
 
-        Latin text without combining marks is already composed and reads the same in every version
-        of Unicode, so the pattern alone splits it.
-        """
+    def _split_some(self, chunks: pa.Array) -> pa.ListArray:
+        # Latin text without combining marks is already composed and reads the same in every
+        # version of Unicode, so the pattern alone splits it.
         careful = pc.match_substring_regex(chunks, self._needs_care)
         plain = pc.if_else(careful, "", chunks).to_numpy(zero_copy_only=False)
         words = list(map(self._pattern.findall, map(str.lower, plain) if self._lower else plain))
@@ -198,4 +210,4 @@ class BpeRules:
         if tokens.null_count:
             bounds, tokens = bounds_of(tokens.is_valid())[bounds], tokens.drop_null()
         joined = pc.binary_join(lists(bounds, tokens), b"" if self._spells_bytes else b" ")
-        return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
+        return _as_text(joined)

@@ -87,6 +87,14 @@ def test_a_very_long_word_is_merged_whole(tokenizer_path):
     assert rules.merge(pa.array([word])).to_pylist() == [wanted]
 
 
+def test_more_text_than_is_split_at_a_time_keeps_its_order(tokenizer_path):
+    rules = BpeRules(Path(tokenizer_path).read_text(encoding="utf-8"))
+    chunks = [*(prose(seed, 500) for seed in range(60)), *AWKWARD, ""]
+    one_by_one = [rules.split(pa.array([chunk]))[0].as_py() for chunk in chunks]
+    assert rules.split(pa.array(chunks)).to_pylist() == one_by_one
+    assert rules.split(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_an_unsupported_tokenizer_is_refused(tokenizer_path):
     spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
     with pytest.raises(ValueError, match="NFKD"):
