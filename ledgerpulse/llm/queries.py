@@ -28,6 +28,8 @@ from ledgerpulse.operators.slicing import input_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 _ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 256 << 10
+_TASKS_PER_ROW_GROUP = 8
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
@@ -63,10 +65,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents. One small file is spread out, since a single task would get all its texts."""
+    """The documents. One small file is spread out, since a single task would get all its texts.
+
+    Its size decides over how many tasks, not the number of cores: a model that is averaged over
+    tasks would otherwise learn less on a larger cluster.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    if input_bytes(docs) < _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
+    size = input_bytes(docs)
+    if size < _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(min(size // _LEAST_TASK_BYTES + 1, _TASKS_PER_ROW_GROUP))
     return docs
 
 
