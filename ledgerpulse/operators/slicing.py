@@ -11,10 +11,13 @@ can be cut apart.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerpulse.functions.sql import extend, named, one_of
 from ledgerpulse.sinks.folders import Scratch
@@ -26,8 +29,12 @@ POSITION = "struct(tick, seq)"
 # Slicing costs extra passes, so a key is cut only if it would hold up its stage: if it has more
 # than one core's share of all rows. Measured in slices, that limit always lies between these two.
 _NEVER_CUT_BELOW, _ALWAYS_CUT_ABOVE = 4, 10
-# Input too small to hold a heavy key, at about this many bytes a row, is not even sampled.
+# Input that would hold enough rows for a heavy key at this many bytes each is sampled uncounted.
 _STORED_ROW_BYTES = 60
+# A file name that a reader would not take for a glob pattern.
+_PLAIN_PARQUET_PATH = re.compile(r"[^*?\[\]{}\\]+\.parquet")
+# Spark would start a job just to look up more files than this by name.
+_FEW_FILES = 32
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 1.5
 # Slices grow beyond the configured size rather than exceed about this number in all.
@@ -123,12 +130,12 @@ class Slicing:
 def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Slicing:
     """Size up ``rows`` from a sample, and cut the values of the text ``key`` that are too heavy.
 
-    Without heavy keys this costs at most one scan of the key column.
+    Without heavy keys this costs a count of small input, or one scan of the key column.
     """
     spark = rows.sparkSession
     scratch = scratch or Scratch(spark)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if input_bytes(rows) <= slice_rows * _NEVER_CUT_BELOW * _STORED_ROW_BYTES:
+    if _has_few_rows(rows, slice_rows * _NEVER_CUT_BELOW):
         return Slicing(key, scratch)
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -160,6 +167,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
+def _has_few_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether it is cheap to show that the input of ``rows`` has at most ``limit`` rows.
+
+    Small files prove nothing, because one key's rows compress best of all. So they are counted,
+    a few Parquet files by their footers. Other input beside such files is judged by its size.
+    """
+    if input_bytes(rows) > limit * _STORED_ROW_BYTES:
+        return False
+    files = [unquote(uri) for uri in rows.inputFiles()]
+    if 0 < len(files) <= _FEW_FILES and all(map(_PLAIN_PARQUET_PATH.fullmatch, files)):
+        rows = rows.sparkSession.read.schema(StructType()).parquet(*files)
+    return rows.coalesce(1).count() <= limit
+
+
 def _choose_cuts(
     sample: DataFrame, key: str, samples_per_slice: int, limit: float, scratch: Scratch
 ) -> Cuts | None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerpulse.operators.joins import salted_join
@@ -69,6 +71,21 @@ def test_a_salted_join_spreads_a_heavy_key_and_loses_no_row(many_partitions):
     assert found.task.value_counts().max() < 1.5 * 30_000 / 12
 
 
+@pytest.mark.parametrize("folder", ["plain", "with a space and 100%"])
+def test_a_heavy_key_is_found_in_a_tiny_well_compressed_file(spark, tmp_path, folder):
+    spark.conf.set(SLICE_ROWS_SETTING, "1000")
+    path = tmp_path / folder / "rows.parquet"
+    path.parent.mkdir()
+    pq.write_table(
+        pa.table({"customer_id": ["heavy"] * 30_000, "tick": [7] * 30_000, "seq": range(30_000)}),
+        path,
+        use_dictionary=["customer_id", "tick"],
+        column_encoding={"seq": "DELTA_BINARY_PACKED"},
+    )
+    assert path.stat().st_size < 3000
+    assert plan_slices(spark.read.parquet(str(path)), "customer_id").cuts.few_keys == ("heavy",)
+
+
 def test_evenly_spread_keys_are_left_whole(spark):
     rows = spark.range(5000).selectExpr(
         "string(id % 500) AS customer_id", "id AS tick", "id AS seq"
