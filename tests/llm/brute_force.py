@@ -6,8 +6,12 @@ import math
 import re
 import string
 from collections import Counter
-from itertools import groupby
+from fractions import Fraction
+from hashlib import sha256
+from itertools import combinations, groupby
+from os.path import commonprefix
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -81,3 +85,53 @@ def top_k(queries: dict, candidates: dict, k: int, exclude_own: bool = True) ->
         best = enumerate(sorted(scores)[:k], 1)
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
     return rows
+
+
+def are_one_edit_apart(one: str, other: str) -> bool:
+    same = len(commonprefix([one, other]))
+    a, b = one[same:], other[same:]
+    return a != b and (a[1:] == b[1:] or a[1:] == b or a == b[1:])
+
+
+def spelling_variants(counts: dict[str, int], dominance: int = 5) -> list[tuple]:
+    """Rows of word, form, root, count, number of near words and the form's count."""
+    near = {word: [] for word in counts}
+    for one, other in combinations(counts, 2):
+        if abs(len(one) - len(other)) < 2 and are_one_edit_apart(one, other):
+            near[one].append(other)
+            near[other].append(one)
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= dominance * counts[word] else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+
+
+def periodic_runs(items: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Rows of start, length and period, by comparing the items with themselves at every shift."""
+    symbols, smallest = np.unique(np.array(items, object), return_inverse=True)[1], {}
+    for period in range(1, len(items) // min_repeats + 1):
+        equal = np.concatenate([[False], symbols[period:] == symbols[:-period], [False]])
+        starts, ends = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2).T
+        for n in np.flatnonzero(ends + period - starts >= max(min_words, min_repeats * period)):
+            smallest.setdefault((int(starts[n]), int(ends[n] + period - starts[n])), period)
+    runs = [(start, length, period) for (start, length), period in smallest.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(items: list[str], runs: list[tuple]) -> str:
+    dropped = {n for start, length, period in runs for n in range(start + period, start + length)}
+    return " ".join(item for n, item in enumerate(items) if n not in dropped)
+
+
+def run_digests(items: list[str]) -> tuple:
+    """The number of runs, the strongest with its exponent, and digests of runs and kept words."""
+    runs = periodic_runs(items)
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    digests = (sha256(text.encode()).hexdigest() for text in (lines, collapsed(items, runs)))
+    return len(runs), *([*best, 1000 * best[1] // best[2]] if best else [None] * 4), *digests
