@@ -1,8 +1,8 @@
 """Grouping a corpus's words with the much commoner spellings that they are one edit away from.
 
-Near words are the pairs accepted by the composition of the vocabulary's minimal acceptor, a one-edit
-transducer and the acceptor again (``word_automata``). No machine could hold that automaton for a
-large corpus, so the composition is divided by its initial states:
+Near words are the pairs accepted by the composition of the vocabulary's minimal acceptor, a
+one-edit transducer and the acceptor again (``word_automata``). No machine could hold that automaton
+for a large corpus, so the composition is divided by its initial states:
 
 1. Two near words differ first at some place, and agree before and after it. A *partition* stands
    for one word length and one range of such places. Its words share the prefix before the range,
@@ -72,7 +72,7 @@ def count_words(docs: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
 
 
 def _halves(entries: DataFrame) -> DataFrame:
-    """Enter each word in the two partitions that divide its range of places, ``low`` to ``high``."""
+    """Enter each word in the two partitions that divide its places from ``low`` to ``high``."""
     middle = "int((low + high) div 2)"
     ranges = f"stack(2, low, {middle}, {middle}, high) AS (low, high)"
     return extend(
@@ -103,8 +103,8 @@ def _partitioned(words: DataFrame, spelling: Spelling, work: Workspace) -> DataF
 def _pairs_in(entries: Iterator[tuple], spelling: Spelling) -> Iterator[tuple]:
     """Near words with their counts, from rows of ``_PARTITION``, word and count in that order."""
     acceptor = Acceptor()
-    for (size, low, high, _, suffix), members in groupby(entries, itemgetter(slice(-2))):
-        cores = {f"{word} "[low : len(word) + 1 - len(suffix)]: (word, n) for *_, word, n in members}
+    for (_, low, high, _, suffix), members in groupby(entries, itemgetter(slice(-2))):
+        cores = {f"{word} "[low:].removesuffix(suffix): (word, n) for *_, word, n in members}
         shorter = {core for core in cores if len(core) == high - low}
         if not shorter:
             continue

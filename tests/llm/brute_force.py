@@ -108,7 +108,10 @@ def spelling_variants(counts: dict[str, int], dominance: int = 5) -> list[tuple]
     def root(word: str) -> str:
         return root(forms[word]) if forms[word] else word
 
-    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+    return [
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form))
+        for word, form in forms.items()
+    ]
 
 
 def periodic_runs(items: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
