@@ -19,6 +19,9 @@ from ledgerpulse.llm.workspace import ship_library
 
 SLICE_BYTES = 2 << 20
 
+# The last byte but one of each white space character beyond ASCII.
+_WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
+
 
 class Runs(NamedTuple):
     """Byte ranges in a buffer of texts. Those of text ``n`` are ``first[n]:first[n + 1]``."""
@@ -87,6 +90,16 @@ def word_runs(data: np.ndarray, bounds: np.ndarray) -> Runs:
     return class_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
 
 
+def chunk_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The ``bounds`` and the spaces that follow no white space. No token reaches across those."""
+    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    last = data[spaces - 1]
+    after_blank = (last <= 0x20) | ((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[spaces[~after_blank]] = True
+    return np.flatnonzero(is_cut)
+
+
 def octets(data: np.ndarray | bytes) -> np.ndarray:
     """For each position, the next eight bytes as a little-endian number, padded with zeros."""
     padded = b"".join([data, bytes(8)])
@@ -104,6 +117,28 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return best.astype(np.uint32).astype(np.int64)
 
 
+class Memo:
+    """Applies ``compute`` to distinct values only, and remembers the first ``budget`` bytes of it.
+
+    Common words turn up early, so a worker soon computes little but the rare ones of each slice.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], budget: int = 32 << 20):
+        self._compute, self._budget = compute, budget
+        self._values = pa.array([], pa.large_binary())
+        self._results = compute(self._values)
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        distinct = values.dictionary_encode()
+        places = pc.index_in(distinct.dictionary, self._values).fill_null(-1).to_numpy().copy()
+        new = distinct.dictionary.filter(places < 0)
+        places[places < 0] = len(self._values) + np.arange(len(new))
+        results = pa.concat_arrays([self._results, self._compute(new)])
+        if results.nbytes <= self._budget:
+            self._values, self._results = pa.concat_arrays([self._values, new]), results
+        return results.take(places[distinct.indices.to_numpy()])
+
+
 def slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows of about ``budget`` bytes or list items, plus at most one long row."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length

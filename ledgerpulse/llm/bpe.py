@@ -21,7 +21,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.batches import buffer_of, concatenated, cut_at, lists, map_slices
+from ledgerpulse.llm.batches import buffer_of, chunk_cuts, concatenated, cut_at, lists, map_slices
 from ledgerpulse.llm.bpe_rules import BpeRules
 from ledgerpulse.llm.documents import doc_id, text
 from ledgerpulse.llm.frequent import most_frequent
@@ -31,9 +31,6 @@ from ledgerpulse.sinks.folders import scratch_folder
 
 _COUNTING_SLICE_BYTES = 4 << 20
 
-# The last byte but one of each white space character beyond ASCII.
-_WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
-
 
 @dataclass(frozen=True)
 class Codec:
@@ -62,16 +59,10 @@ def _expanded(table: pa.ListArray, indices: pa.ListArray) -> pa.ListArray:
 def _words(texts: pa.Array, rules: BpeRules) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of indices into them.
 
-    No word reaches across a space that follows anything but white space. So texts are first cut
-    there, and only the distinct chunks are normalised and split.
+    Texts are first cut into chunks, and only the distinct ones are normalised and split.
     """
     data, bounds = buffer_of(texts)
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last = data[spaces - 1]
-    after_blank = (last <= 0x20) | ((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = is_cut[spaces[~after_blank]] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = chunk_cuts(data, bounds)
     chunks = cut_at(data, cuts).dictionary_encode()
     split = rules.split(chunks.dictionary.cast(pa.large_string()))
     words = split.values.dictionary_encode()

@@ -30,7 +30,7 @@ _SPLIT_BYTES = 64 << 10
 """How much text is split at a time. As Python objects, short words take 25 times their bytes."""
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that spells each byte: itself if printable, else the next one from U+0100."""
     spare = iter(range(0x100, 0x200))
     return [chr(n if chr(n).isprintable() and n != 0x20 else next(spare)) for n in range(256)]
@@ -44,15 +44,15 @@ def _as_text(spelled: pa.Array) -> pa.Array:
         return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
 
 
-def _steps(stage: dict | None) -> list[dict]:
+def steps_of(stage: dict | None) -> list[dict]:
     if stage is None:
         return []
     return stage.get("normalizers") or stage.get("pretokenizers") or [stage]
 
 
-def _split_pattern(spec: dict) -> regex.Pattern:
+def split_pattern(spec: dict) -> regex.Pattern:
     """The pattern that finds words. Raises ``ValueError`` for what this module cannot reproduce."""
-    model, steps = spec["model"], _steps(spec["pre_tokenizer"])
+    model, steps = spec["model"], steps_of(spec["pre_tokenizer"])
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
             pattern = regex.compile(_BYTE_LEVEL_PATTERN)
@@ -69,8 +69,8 @@ def _split_pattern(spec: dict) -> regex.Pattern:
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     unsupported = [
-        *(step for step in _steps(spec["normalizer"]) if step not in harmless),
-        *(step for step in _steps(spec["decoder"]) if step["type"] != "ByteLevel"),
+        *(step for step in steps_of(spec["normalizer"]) if step not in harmless),
+        *(step for step in steps_of(spec["decoder"]) if step["type"] != "ByteLevel"),
         *(option for option in options if model.get(option)),
         *(t for t in spec["added_tokens"] if " " in t["content"] or any(map(t.get, flags))),
     ]
@@ -84,8 +84,8 @@ class BpeRules:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        self._pattern = _split_pattern(spec)
-        model, letters = spec["model"], _byte_letters()
+        self._pattern = split_pattern(spec)
+        model, letters = spec["model"], byte_letters()
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.special_words = {(_SPECIAL_MARK + name).encode(): n for name, n in special.items()}
@@ -100,7 +100,7 @@ class BpeRules:
         names = [re.escape(name) for name in sorted(special, key=len, reverse=True)]
         self._special = re.compile(f"({'|'.join(names) or '(?!)'})")
         self._needs_care = "|".join([r"[^\x00-\x{2ff}]", *names])
-        self._lower = {"type": "Lowercase"} in _steps(spec["normalizer"])
+        self._lower = {"type": "Lowercase"} in steps_of(spec["normalizer"])
         without_model = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         self._splitter = Tokenizer.from_str(json.dumps(without_model))
         self._bytes_of_letters = {ord(letter): n for n, letter in enumerate(letters)}

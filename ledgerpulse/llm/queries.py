@@ -17,9 +17,11 @@ from ledgerpulse.llm import (
     language_model,
     line_dedup,
     mixing,
+    periodic_runs,
     quality,
     simhash,
     suffix_dedup,
+    token_counts,
     top_k,
     toxicity,
 )
@@ -27,6 +29,7 @@ from ledgerpulse.llm.documents import text
 from ledgerpulse.operators.slicing import input_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 _ROW_GROUP_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 256 << 10
 _TASKS_PER_ROW_GROUP = 8
@@ -129,10 +132,14 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The file of the word-end tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``bpe.round_trip`` with the word-end tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return bpe.round_trip(docs, bpe.build_codec(docs, path)).select(
+    """``bpe.round_trip`` with the word-end tokenizer, and digests of its ids and decoded texts."""
+    return bpe.round_trip(docs, bpe.build_codec(docs, tokenizer_path(tokenizer_dir))).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -187,3 +194,28 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, sf_dir), _in_fold(5, 0)
     model = quality.fit(docs, _training_labels(spark, sf_dir, "quality", held_out))
     return _predictions(quality.score(docs, model), held_out, quality.THRESHOLD)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the strongest, and digests of all results."""
+    found = periodic_runs.find_runs(docs)
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return found.withColumn("best", periodic_runs.strongest_run(F.col("runs"))).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def token_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and how many of its characters fit a context window."""
+    return token_counts.prefix_tables(read_documents(spark, sf_dir), tokenizer_path()).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        token_counts.characters_within(CONTEXT_TOKENS).alias("chars_within_limit"),
+    )
