@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,15 @@ from ledgerpulse.llm.documents import text
 from ledgerpulse.llm.workspace import ship_library
 
 SLICE_BYTES = 2 << 20
+PIECE_BYTES = 256 << 10
+"""Longer texts are worked on in pieces of about this size."""
+
+# ASCII white space that follows no white space of any kind, in UTF-8. No token reaches across it.
+_BETWEEN_TOKENS = re.compile(
+    rb"[\t-\r ](?<![\x00-\x20].)(?<!\xc2[\x85\xa0].)"
+    rb"(?<!(?:\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80).)",
+    re.DOTALL,
+)
 
 # The last byte but one of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
@@ -147,6 +157,24 @@ def slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(column)])
 
 
+def blocks(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """All of ``texts`` as pieces, about ``budget`` bytes at a time, with the number of each text.
+
+    A short text is one piece. A long one is cut between tokens, so that the arrays made from it
+    grow with its longest token rather than with its length.
+    """
+    data, bounds = buffer_of(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(bounds) > PIECE_BYTES):
+        start, end = bounds[row : row + 2]
+        while found := _BETWEEN_TOKENS.search(data, start + PIECE_BYTES, end):
+            cuts.append(start := found.start())
+    later_texts = np.searchsorted(bounds, cuts)
+    rows = np.insert(np.arange(len(texts)), later_texts, later_texts - 1)
+    pieces = cut_at(data, np.insert(bounds, later_texts, cuts))
+    return ((rows[part], pieces[part]) for part in [*slices(pieces, budget)] or [slice(0)])
+
+
 def portions(batch: pa.RecordBatch, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows of ``budget`` bytes on average. An executor buffers each outside its heap."""
     rows = max(batch.num_rows * budget // max(batch.nbytes, 1), 1)

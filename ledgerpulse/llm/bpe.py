@@ -12,6 +12,7 @@ are ignored, and an empty table gives no rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,7 +22,15 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.batches import buffer_of, chunk_cuts, concatenated, cut_at, lists, map_slices
+from ledgerpulse.llm.batches import (
+    blocks,
+    buffer_of,
+    chunk_cuts,
+    concatenated,
+    cut_at,
+    lists,
+    map_slices,
+)
 from ledgerpulse.llm.bpe_rules import BpeRules
 from ledgerpulse.llm.documents import doc_id, text
 from ledgerpulse.llm.frequent import most_frequent
@@ -47,8 +56,8 @@ def _distribute(spark: SparkSession, lexicon: bytes) -> str:
     return name
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_id(), F.make_valid_utf8(text()).alias("text"))
+def _texts(docs: DataFrame, *others: str) -> DataFrame:
+    return docs.select(doc_id(), F.make_valid_utf8(text()).alias("text"), *others)
 
 
 def _expanded(table: pa.ListArray, indices: pa.ListArray) -> pa.ListArray:
@@ -71,7 +80,7 @@ def _words(texts: pa.Array, rules: BpeRules) -> tuple[pa.Array, pa.ListArray]:
     return words.dictionary, _expanded(per_chunk, per_text)
 
 
-def _ids(texts: pa.Array, codec: Codec) -> pa.ListArray:
+def _ids_of_pieces(texts: pa.Array, codec: Codec) -> pa.ListArray:
     rules = codec.rules.value
     words, per_text = _words(texts, rules)
     known, listed = Transducer(SparkFiles.get(codec.lexicon_file)).translate(words)
@@ -80,6 +89,12 @@ def _ids(texts: pa.Array, codec: Codec) -> pa.ListArray:
     return _expanded(both.take(places), per_text)
 
 
+def _ids(texts: pa.Array, codec: Codec) -> pa.ListArray:
+    rows, ids = zip(*((rows, _ids_of_pieces(pieces, codec)) for rows, pieces in blocks(texts)))
+    first_pieces = np.searchsorted(np.concatenate(rows), np.arange(len(texts) + 1))
+    return concatenated(pa.concat_arrays(ids), first_pieces)
+
+
 def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 << 17) -> Codec:
     """Count all words of ``docs`` and compile the ``lexicon_words`` most frequent.
 
@@ -89,9 +104,14 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 <<
     spark, rules = docs.sparkSession, BpeRules(Path(tokenizer_path).read_text(encoding="utf-8"))
     shared = spark.sparkContext.broadcast(rules)
 
+    def count_in(pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words, per_text = _words(pieces, shared.value)
+        return words, np.bincount(per_text.values.to_numpy(), minlength=len(words))
+
     def count(batch: pa.RecordBatch) -> list:
-        words, per_text = _words(batch["text"], shared.value)
-        return [words, np.bincount(per_text.values.to_numpy(), minlength=len(words))]
+        parts = blocks(batch["text"], _COUNTING_SLICE_BYTES)
+        words, counts = zip(*(count_in(pieces) for _, pieces in parts))
+        return [pa.concat_arrays(words), np.concatenate(counts)]
 
     partial = map_slices(_texts(docs), count, "word binary, n long", budget=_COUNTING_SLICE_BYTES)
     counts = partial.groupBy("word").agg(F.sum("n").alias("count")).where("count > 1")
@@ -124,10 +144,11 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     return map_slices(rows, compute, "doc_id long, text string", sized_by="ids")
 
 
-def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
+def round_trip(docs: DataFrame, codec: Codec, carried: Sequence[str] = ()) -> DataFrame:
     """Encode and decode in one pass: ``doc_id``, ``n_tokens``, ``packed_ids`` and ``decoded``.
 
-    The ids are packed as little-endian unsigned 32-bit integers, as training jobs read them.
+    The ids are packed as little-endian unsigned 32-bit integers, as training jobs read them. The
+    columns ``carried`` follow unchanged.
     """
 
     def compute(batch: pa.RecordBatch) -> list:
@@ -138,7 +159,9 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
             ids.value_lengths(),
             cut_at(packed, ids.offsets.to_numpy() * np.int64(4)),
             codec.rules.value.decode(ids),
+            *(batch[name] for name in carried),
         ]
 
     schema = "doc_id long, n_tokens long, packed_ids binary, decoded string"
-    return map_slices(_texts(docs), compute, schema)
+    schema += "".join(f", `{name}` {kind}" for name, kind in docs.select(*carried).dtypes)
+    return map_slices(_texts(docs, *carried), compute, schema)

@@ -22,9 +22,11 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ledgerpulse.llm.batches import (
     Runs,
+    blocks,
     buffer_of,
     contents,
     map_slices,
+    owners,
     window_minima,
     word_runs,
 )
@@ -38,15 +40,17 @@ _UNIT_SCHEMA = (
     "key_id long, key_hash long, rank long, start int, end int, digest_high long, digest_low long"
 )
 _LAST_RANK = 2**63 - 1
+_PASSAGES_PER_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
 class Units:
     """What counts as a unit.
 
-    Units are lines or, with ``paragraphs``, the stretches between blank lines. Those with fewer
-    than ``min_words`` always stay. Of a repeat of ``passage_words`` or more, wherever it lies,
-    less than half that length is left at either end; None looks at lines or paragraphs alone.
+    Units are lines or, with ``paragraphs``, the stretches between blank lines, if they have at
+    least ``min_words``. Of a repeat of ``passage_words`` or more, wherever it lies, less than half
+    that length is left at either end. Short and blank lines inside such a passage go with it;
+    elsewhere they stay. None for ``passage_words`` looks at lines or paragraphs alone.
     """
 
     paragraphs: bool = False
@@ -61,50 +65,69 @@ def _normalised(word: bytes) -> bytes:
     return folded.encode(errors="surrogateescape")
 
 
-def _word_hashes(data: np.ndarray, words: Runs) -> np.ndarray:
-    encoded = contents(data, words).dictionary_encode()
-    distinct = map(_normalised, encoded.dictionary.to_numpy(zero_copy_only=False))
-    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+def _hashed_words(texts: pa.Array) -> tuple[Runs, np.ndarray]:
+    """The places of all words in the texts' buffer, and the hashes of their normal forms."""
+    parts, base = [], 0
+    for _, pieces in blocks(texts):
+        data, bounds = buffer_of(pieces)
+        words = word_runs(data, bounds)
+        encoded = contents(data, words).dictionary_encode()
+        distinct = map(_normalised, encoded.dictionary.to_numpy(zero_copy_only=False))
+        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
+        places = ((edges + base).astype(np.uint32) for edges in words[:2])
+        parts.append((*places, hashes[encoded.indices.to_numpy()]))
+        base += len(data)
+    starts, ends, hashes = map(np.concatenate, zip(*parts))
+    first = np.searchsorted(starts, buffer_of(texts)[1].astype(np.uint32))
+    return Runs(starts, ends, first), hashes
+
+
+def _text_of(words: Runs, numbers: np.ndarray) -> np.ndarray:
+    return np.searchsorted(words.first, numbers, "right") - 1
 
 
 def _lines(data: np.ndarray, bounds: np.ndarray, words: Runs, units: Units) -> np.ndarray:
     """Rows of first word, end word, first byte and end byte. The bytes include the line break."""
-    separator = 2 if units.paragraphs else 1
-    line_starts = np.concatenate([[0], np.flatnonzero(data == 0x0A) + 1, [len(data)] * separator])
-    line, owner = np.searchsorted(line_starts, words.starts, "right") - 1, words.owners
-    opens = (np.diff(line, prepend=0) >= separator) | (np.diff(owner, prepend=-1) > 0)
-    edges = np.append(np.flatnonzero(opens), len(line))
+    separator, breaks = 2 if units.paragraphs else 1, np.flatnonzero(data == 0x0A)
+    next_words = np.searchsorted(words.starts, breaks.astype(np.uint32))
+    next_words, breaks_before = np.unique(next_words, return_counts=True)
+    edges = np.union1d(next_words[breaks_before >= separator], words.first)
     first, end = edges[:-1], edges[1:]
-    first_byte = np.maximum(line_starts[line[first]], bounds[owner[first]])
-    end_byte = np.minimum(line_starts[line[end - 1] + separator], bounds[owner[first] + 1])
+    line_starts = np.concatenate([[0], breaks + 1, [len(data)] * separator])
+    first_line, last_line = np.searchsorted(breaks, words.starts[[first, end - 1]])
+    owner = _text_of(words, first)
+    first_byte = np.maximum(line_starts[first_line], bounds[owner])
+    end_byte = np.minimum(line_starts[last_line + separator], bounds[owner + 1])
     return np.column_stack([first, end, first_byte, end_byte])[end - first >= units.min_words]
 
 
 def _passage_parts(words: Runs, hashes: np.ndarray, passage_words: int) -> np.ndarray:
     """Rows as for lines: of the runs of half its length, each possible passage selects one."""
-    length = passage_words // 2 + 1
-    passages = max(len(hashes) - passage_words + 1, 0)
-    order = hashes + np.roll(hashes, 1 - length) * np.uint64(0x9E3779B97F4A7C15)
-    selected = window_minima(order, passage_words - length + 1)[:passages]
-    owner = words.owners
-    selected = selected[owner[:passages] == owner[passage_words - 1 :]]
-    first = selected[np.diff(selected, prepend=-1) > 0]
+    length, chosen = passage_words // 2 + 1, [np.empty(0, np.int64)]
+    for base in range(0, len(hashes) - passage_words + 1, _PASSAGES_PER_BLOCK):
+        block = hashes[base : base + _PASSAGES_PER_BLOCK + passage_words - 1]
+        passages = len(block) - passage_words + 1
+        order = block + np.roll(block, 1 - length) * np.uint64(0x9E3779B97F4A7C15)
+        selected = window_minima(order, passage_words - length + 1)[:passages]
+        owner = owners(np.clip(words.first, base, base + len(block)))
+        selected = selected[owner[:passages] == owner[passage_words - 1 :]]
+        chosen.append(base + selected[np.diff(selected, prepend=-1) > 0])
+    first = np.unique(np.concatenate(chosen))
     end = first + length
     return np.column_stack([first, end, words.starts[first], words.ends[end - 1]])
 
 
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> list:
     data, bounds = buffer_of(batch["text"])
-    words = word_runs(data, bounds)
-    hashes = _word_hashes(data, words)
+    words, hashes = _hashed_words(batch["text"])
     found = _lines(data, bounds, words, units)
     if units.passage_words:
         found = np.concatenate([found, _passage_parts(words, hashes, units.passage_words)])
     first, end, first_byte, end_byte = found.T
-    packed = hashes.tobytes()
-    ranges = map(slice, (8 * first).tolist(), (8 * end).tolist())
-    digests = np.frombuffer(b"".join([xxh3_128_digest(packed[part]) for part in ranges]), np.int64)
-    owner = words.owners[first]
+    packed, digests = hashes.data, bytearray()
+    for start, stop in zip(first.data, end.data):
+        digests += xxh3_128_digest(packed[start:stop])
+    digests, owner = np.frombuffer(digests, np.int64), _text_of(words, first)
     return [
         *(batch[name].take(owner) for name in (*DOC_KEY, "rank")),
         first_byte - bounds[owner],
@@ -124,9 +147,10 @@ def remove_repeated_units(
     The occurrence with the smallest integer ``rank`` stays (by default the id; nulls last), then
     that with the smallest id, then the first in its text.
 
-    Blank lines stay, and a null text comes back empty. Rows equal in id and text are one document
-    and are cut alike; different texts under one id rank in a fixed, arbitrary order. Other columns
-    pass through, but those in ``spans.CUT_COLUMNS`` are replaced. An empty table gives no rows.
+    A null text comes back empty, and a very long one is hashed in blocks. Rows equal in id and text
+    are one document and are cut alike; different texts under one id rank in a fixed, arbitrary
+    order. Other columns pass through, but those in ``spans.CUT_COLUMNS`` are replaced. An empty
+    table gives no rows.
     """
     rank = F.coalesce((doc_id() if rank is None else rank).cast("long"), F.lit(_LAST_RANK))
     texts = docs.select(*doc_key(), rank.alias("rank"), text().cast("binary").alias("text"))

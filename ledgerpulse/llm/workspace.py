@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -38,6 +39,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).save(rows)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` in a copy of their session that has ``SMALL_BATCHES``, whoever computes them."""
+    spark, view = rows.sparkSession, f"small_batches_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in [*spark.conf.getAll.items(), SMALL_BATCHES]:
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    moved = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return moved
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed on them."""
     context = spark.sparkContext

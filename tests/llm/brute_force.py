@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import string
+import unicodedata
 from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
@@ -12,7 +13,7 @@ from itertools import combinations, groupby
 from os.path import commonprefix
 
 import numpy as np
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -66,6 +67,28 @@ def repeat_removal(texts: list[str | None], length: int) -> list[tuple[list, byt
     return results
 
 
+def repeated_unit_spans(texts: list[str]) -> list[list[tuple[int, int]]]:
+    """For each text, the byte runs of its lines and selected runs of 26 words that came before."""
+    first_seen, results = {}, []
+    for number, raw in enumerate(map(str.encode, texts)):
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", raw))
+        forms = [unicodedata.normalize("NFKC", word[0].decode()).casefold() for word in found]
+        hashes = [xxh3_64_intdigest(form.encode()) for form in forms]
+        order = [(a + b * 0x9E3779B97F4A7C15) % 2**64 >> 32 for a, b in zip(hashes, hashes[25:])]
+        selected = {min(range(n, n + 25), key=order.__getitem__) for n in range(len(found) - 49)}
+        units = [(found[n].start(), found[n + 25].end(), *forms[n : n + 26]) for n in selected]
+        for line in re.finditer(rb"[^\n]*\n|[^\n]+", raw):
+            own = [f for f, word in zip(forms, found) if line.start() <= word.start() < line.end()]
+            units += [(*line.span(), *own)] if own else []
+        removed = bytearray(len(raw))
+        for start, end, *unit in sorted(units):
+            owner, first_end = first_seen.setdefault(tuple(unit), (number, end))
+            start = max(start, first_end) if owner == number else start
+            removed[start:end] = b"\1" * (end - start)
+        results.append(runs_of(removed))
+    return results
+
+
 def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
     """For each text: its tokens, those of them seen in training, and its add-one log10 score."""
     counts = Counter(token for text in training for token in [*words(text), None])

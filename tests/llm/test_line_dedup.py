@@ -39,6 +39,20 @@ def test_lines_match_brute_force(spark, small_texts):
     assert cleaned(spark, [text for _, text in sorted(small_texts.items())], LINES_ONLY) == wanted
 
 
+def test_the_query_matches_brute_force_with_lines_and_passages(spark, small_dir, small_texts):
+    texts = [text for _, text in sorted(small_texts.items())]
+    found = queries.texts_without_repeated_lines(spark, small_dir).orderBy("doc_id").collect()
+    assert [row.removed_spans for row in found] == brute_force.repeated_unit_spans(texts)
+
+
+def test_short_and_blank_lines_go_only_inside_a_repeated_passage(spark):
+    block = "".join(f"{prose(n, 12)}\n\n" for n in range(8))
+    texts = [block, block, f"{prose(0, 12)}\n\nown"]
+    assert cleaned(spark, texts, Units(min_words=20, passage_words=None)) == texts
+    first, second, third = cleaned(spark, texts, Units(min_words=20))
+    assert (first, third) == (block, texts[2]) and len(second.split()) <= 48
+
+
 def test_paragraphs_short_units_and_another_rank(spark):
     texts = ["a b\nc d\n\nx\n\ne f", "a b\nother\n\nx\n\nA B C\nD\n"]
     units = Units(paragraphs=True, min_words=2)
