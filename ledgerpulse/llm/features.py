@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -11,10 +11,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ledgerpulse.llm.batches import Runs, buffer_of, class_runs, octets
+from ledgerpulse.llm.batches import blocks, bounds_of, buffer_of, class_runs, octets, owners
 
 BLANK, LETTERS, MARKS, LINE_BREAK = range(4)
 FEATURE_BITS = 40
+_UNSORTED_PAIRS = 1 << 21
 
 Occurrences = Iterable[tuple[np.ndarray, np.ndarray]]
 """For each kind of feature, the number of the text and the feature of every occurrence."""
@@ -45,18 +46,23 @@ def as_features(hashes: np.ndarray, kind: int) -> np.ndarray:
 
 
 class Tokens(NamedTuple):
-    """Runs of letters and digits, of punctuation, and of line breaks."""
+    """Runs of letters and digits, of punctuation, and of line breaks, with their texts' numbers."""
 
-    data: np.ndarray
-    runs: Runs
+    rows: np.ndarray
     classes: np.ndarray
     heads: np.ndarray
+    """The first eight bytes."""
+    last_bytes: np.ndarray
     hashes: np.ndarray
 
 
-def tokenise(texts: pa.Array) -> Tokens:
-    """``heads`` are a token's first eight bytes; its hash adds its length, middle and end."""
-    data, bounds = buffer_of(texts)
+def token_blocks(texts: pa.Array) -> Iterator[Tokens]:
+    """All tokens of ``texts`` in order, a bounded number at a time."""
+    return (_tokenise(*block) for block in blocks(texts))
+
+
+def _tokenise(rows: np.ndarray, pieces: pa.Array) -> Tokens:
+    data, bounds = buffer_of(pieces)
     classes = _BYTE_CLASSES.take(data)
     # Beyond ASCII, the Latin-1 symbols and the block General Punctuation are marks.
     symbols = np.flatnonzero(data[:-1] == 0xC2)
@@ -66,25 +72,33 @@ def tokenise(texts: pa.Array) -> Tokens:
     values, lengths = octets(data), runs.ends - runs.starts
     heads = values[runs.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = mixed(heads, lengths.view(np.uint64))
+    # Every further eight bytes of a long token are hashed with their place, and added up.
     long = np.flatnonzero(lengths > 8)
-    tails = runs.ends[long] - 8
-    middles = (runs.starts[long] + tails) // 2
-    hashes[long] = mixed(mixed(hashes[long], values[middles]), values[tails])
-    return Tokens(data, runs, classes[runs.starts], heads, hashes)
-
-
-def distinct_pairs(pairs: Occurrences) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text's number and a feature once, in order."""
-    keys = np.concatenate([(rows << FEATURE_BITS) | features for rows, features in pairs])
-    keys.sort()
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    return keys >> FEATURE_BITS, keys & (2**FEATURE_BITS - 1)
-
-
-def repeated_pairs(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences of a feature in a text after the first."""
-    keys = np.sort((rows << FEATURE_BITS) | features)
-    keys = keys[1:][keys[1:] == keys[:-1]]
+    first_parts = bounds_of((lengths[long] - 1) // 8)
+    token = owners(first_parts)
+    offset = 8 * (np.arange(len(token)) - first_parts[token] + 1)
+    places = runs.starts[long][token] + np.minimum(offset, lengths[long][token] - 8)
+    parts = mixed(mixed(values[places], offset.view(np.uint64)), 0)
+    hashes[long] = mixed(hashes[long], np.add.reduceat(parts, first_parts[:-1]))
+    return Tokens(rows[runs.owners], classes[runs.starts], heads, data[runs.ends - 1], hashes)
+
+
+def distinct_pairs(pairs: Occurrences, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text's number and a feature at most so many ``times``, in order."""
+
+    def thinned(parts: list[np.ndarray]) -> np.ndarray:
+        keys = np.concatenate(parts)
+        keys.sort()
+        is_wanted = np.ones(len(keys), bool)
+        np.not_equal(keys[times:], keys[:-times], out=is_wanted[times:])
+        return keys[is_wanted]
+
+    held = [np.empty(0, np.int64)]
+    for rows, features in pairs:
+        held.append((rows << FEATURE_BITS) | features)
+        if sum(map(len, held)) > 2 * len(held[0]) + _UNSORTED_PAIRS:
+            held = [thinned(held)]
+    keys = thinned(held)
     return keys >> FEATURE_BITS, keys & (2**FEATURE_BITS - 1)
 
 
@@ -105,5 +119,20 @@ class FeatureSet:
         return distinct_pairs((rows[at >= 0], at[at >= 0]) for rows, at in found)
 
 
+@dataclass(frozen=True)
+class HashedFeatures:
+    """All features of an extractor, hashed into the ``2 ** bits`` columns of a matrix."""
+
+    extract: Extractor
+    bits: int
+
+    def indicators(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the ones in the matrix of texts and features, row by row."""
+        return distinct_pairs(
+            (rows, (mixed(seen.view(np.uint64), 0) >> np.uint64(64 - self.bits)).view(np.int64))
+            for rows, seen in self.extract(texts)
+        )
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(logits, -500)))

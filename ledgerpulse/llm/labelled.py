@@ -1,7 +1,7 @@
 """Bounded training sets for the text classifiers.
 
-Spark draws the sample, counts its features and turns its texts into short lists of columns. Only
-those lists are collected, within stated bounds, for a sequential solver.
+Spark draws the sample and turns its texts into lists of columns. Only those lists are collected,
+within stated bounds, for a sequential solver.
 """
 
 from __future__ import annotations
@@ -11,28 +11,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.batches import lists, map_slices
 from ledgerpulse.llm.documents import doc_id, text
-from ledgerpulse.llm.features import Extractor, FeatureSet, distinct_pairs
+from ledgerpulse.llm.features import FeatureSet, HashedFeatures
 from ledgerpulse.llm.workspace import Workspace
 
-_EVERY_TEXT = -1
-"""A feature that all texts have, whose counts are the sizes of the classes."""
-
 
 @dataclass(frozen=True)
 class Sample:
     """The bounds of a training set, whose rows are chosen by a seeded hash.
 
-    It has at most ``max_rows`` labelled documents and the ``max_features`` features that say most
-    about their labels. Fewer rows are used if they would hold over ``max_entries`` indicators.
+    It has at most ``max_rows`` labelled documents. Fewer are used if they would hold over
+    ``max_entries`` indicators.
     """
 
     max_rows: int = 30_000
-    max_features: int = 1 << 14
     max_entries: int = 8_000_000
     seed: int = 0
 
@@ -57,43 +53,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, sample: Sample) -> DataFr
     return joined.select(F.xxhash64(seed, "doc_id", "text").alias("draw"), "label", "text")
 
 
-def _log_likelihood(ones: Column, zeros: Column) -> Column:
-    """The log-likelihood of so many labels under their own shares."""
-    x_log_x = [F.coalesce(n * F.log(n), F.lit(0.0)) for n in (ones, zeros, ones + zeros)]
-    return x_log_x[0] + x_log_x[1] - x_log_x[2]
-
-
-def telling_features(
-    texts: DataFrame, extract: Extractor, sample: Sample, *, only_for_ones: bool = False
-) -> FeatureSet:
-    """Of the features in two or more texts, those with the most information about the label."""
-
-    def count(batch: pa.RecordBatch) -> list:
-        rows, features = distinct_pairs(extract(batch["text"]))
-        labels = batch["label"].to_numpy()
-        keys = np.append(2 * features + labels[rows], 2 * _EVERY_TEXT + labels)
-        keys, counts = np.unique(keys, return_counts=True)
-        return [keys >> 1, counts * (keys & 1), counts * (1 - (keys & 1))]
-
-    with Workspace(texts.sparkSession) as work:
-        counts = work.save(
-            map_slices(texts, count, "feature long, ones long, zeros long")
-            .groupBy("feature")
-            .agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
-            .where("ones + zeros > 1")
-        )
-        classes = counts.where(F.col("feature") == _EVERY_TEXT).collect()
-        _, all_ones, all_zeros = classes[0] if classes else (None, 0, 0)
-        ones, zeros = F.col("ones"), F.col("zeros")
-        counts = counts.where(F.col("feature") != _EVERY_TEXT)
-        if only_for_ones:
-            counts = counts.where(ones * all_zeros > zeros * all_ones)
-        told = _log_likelihood(ones, zeros) + _log_likelihood(all_ones - ones, all_zeros - zeros)
-        best = counts.orderBy(told.desc(), "feature").limit(sample.max_features)
-        return FeatureSet(extract, best.toArrow()["feature"].to_numpy())
-
-
-def column_lists(features: FeatureSet, texts: pa.Array) -> pa.ListArray:
+def column_lists(features: FeatureSet | HashedFeatures, texts: pa.Array) -> pa.ListArray:
     """For each text, the sorted columns of the features that it has."""
     rows, columns = features.indicators(texts)
     return lists(np.searchsorted(rows, np.arange(len(texts) + 1)), columns.astype(np.int32))

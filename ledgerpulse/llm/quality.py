@@ -1,9 +1,10 @@
 """A quality classifier: a support vector machine on naive Bayes features (Wang and Manning).
 
-A text is the set of its n-grams of tokens and of token shapes. Each indicator is scaled by the log
-of the ratio of its counts in the two classes, the vector is brought to unit length so that long
-texts weigh no more, and a linear model with the hinge loss is fitted by dual coordinate descent
-(Hsieh et al.). Margins become probabilities through a sigmoid fitted on held-back folds (Platt).
+A text is the set of its n-grams of tokens and of token shapes, all hashed into a fixed number of
+columns. Each indicator is scaled by the log of the ratio of its counts in the two classes, the
+vector is brought to unit length so that long texts weigh no more, and a linear model with the hinge
+loss is fitted by dual coordinate descent (Hsieh et al.). Margins become probabilities through a
+sigmoid fitted on held-back folds (Platt).
 """
 
 from __future__ import annotations
@@ -17,21 +18,15 @@ from pyspark.sql import DataFrame
 from ledgerpulse.llm.batches import owners, with_score
 from ledgerpulse.llm.features import (
     LETTERS,
-    FeatureSet,
+    HashedFeatures,
     Occurrences,
     Tokens,
     as_features,
     mixed,
     sigmoid,
-    tokenise,
-)
-from ledgerpulse.llm.labelled import (
-    Sample,
-    collect_examples,
-    column_lists,
-    labelled_texts,
-    telling_features,
+    token_blocks,
 )
+from ledgerpulse.llm.labelled import Sample, collect_examples, column_lists, labelled_texts
 
 THRESHOLD = 0.3
 _TOKEN_GRAMS = 2
@@ -50,31 +45,40 @@ class Training:
     tolerance: float = 0.02
     max_epochs: int = 50
     calibration_folds: int = 3
+    column_bits: int = 19
     sample: Sample = Sample(max_rows=20_000)
 
 
-def _shapes(tokens: Tokens) -> np.ndarray:
-    """Marks stay as they are; a word is the case of its two ends, or a repeat of the last word."""
+def _shapes(tokens: Tokens, last_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks stay as they are; a word is the case of its two ends, or a repeat of the last word.
+
+    ``last_word`` stands for the word before these tokens, and is returned for the next ones.
+    """
     words = np.flatnonzero(tokens.classes == LETTERS)
-    first, last = tokens.data[tokens.runs.starts[words]], tokens.data[tokens.runs.ends[words] - 1]
-    shapes = 3 * _CASES[first] + _CASES[last]
-    repeated = (np.diff(tokens.hashes[words]) == 0) & (np.diff(tokens.runs.owners[words]) == 0)
-    shapes[1:][repeated] = _REPEATED_WORD
+    shapes = 3 * _CASES[tokens.heads[words].astype(np.uint8)] + _CASES[tokens.last_bytes[words]]
+    in_text = np.append(last_word, mixed(tokens.hashes[words], tokens.rows[words].view(np.uint64)))
+    shapes[np.diff(in_text) == 0] = _REPEATED_WORD
     result = tokens.hashes.copy()
     result[words] = mixed(shapes, 1)
-    return result
+    return result, in_text[-1:]
 
 
 def _ngram_features(texts: pa.Array) -> Occurrences:
-    tokens = tokenise(texts)
-    rows, kinds = tokens.runs.owners, iter(range(16))
-    for items, longest in ((tokens.hashes, _TOKEN_GRAMS), (_shapes(tokens), _SHAPE_GRAMS)):
-        grams = items
-        yield rows, as_features(grams, next(kinds))
-        for reach in range(1, longest):
-            grams = mixed(grams[:-1], items[reach:])
-            in_one_text = rows[reach:] == rows[:-reach]
-            yield rows[reach:][in_one_text], as_features(grams[in_one_text], next(kinds))
+    rows, last_word = np.empty(0, np.int64), np.zeros(1, np.uint64)
+    hashes = shapes = np.empty(0, np.uint64)
+    for tokens in token_blocks(texts):
+        own_shapes, last_word = _shapes(tokens, last_word)
+        # The last tokens of a block come again, for the n-grams that reach into the next.
+        following = zip((rows, hashes, shapes), (tokens.rows, tokens.hashes, own_shapes))
+        rows, hashes, shapes = (np.append(old[1 - _SHAPE_GRAMS :], new) for old, new in following)
+        kinds = iter(range(16))
+        for items, longest in ((hashes, _TOKEN_GRAMS), (shapes, _SHAPE_GRAMS)):
+            grams = items
+            yield rows, as_features(grams, next(kinds))
+            for reach in range(1, longest):
+                grams = mixed(grams[:-1], items[reach:])
+                in_one_text = rows[reach:] == rows[:-reach]
+                yield rows[reach:][in_one_text], as_features(grams[in_one_text], next(kinds))
 
 
 def _unit_values(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -145,7 +149,7 @@ def _calibration(margins: np.ndarray, good: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    features: FeatureSet
+    features: HashedFeatures
     machine: Machine
     slope: float
     offset: float
@@ -162,12 +166,12 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Training = Training()) ->
     ones 1 wins. With one class every text leans to it, and without labels all score 0.5.
     """
     texts = labelled_texts(docs, labels, settings.sample)
-    features = telling_features(texts, _ngram_features, settings.sample)
+    features = HashedFeatures(_ngram_features, settings.column_bits)
     examples = collect_examples(
         texts, lambda batch: [column_lists(features, batch)], ["ngrams"], settings.sample
     )
     matrix, good = examples["ngrams"].combine_chunks(), examples["label"].to_numpy() == 1
-    width, margins = len(features.features), np.zeros(len(good))
+    width, margins = 2**features.bits, np.zeros(len(good))
     for fold in range(settings.calibration_folds):
         held = np.arange(len(good)) % settings.calibration_folds == fold
         machine = fit_machine(matrix.filter(~held), good[~held], width, settings)
@@ -180,7 +184,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row of ``docs`` with ``score``, the probability that its whole text is good.
 
     Only the text counts, so ids may be null and repeated rows score alike. Null and empty texts
-    get the score of the bias alone. An existing ``score`` is replaced, and an empty table gives no
-    rows.
+    get the score of the bias alone, and very long ones are read in blocks. An existing ``score`` is
+    replaced, and an empty table gives no rows.
     """
     return with_score(docs, model.probabilities)

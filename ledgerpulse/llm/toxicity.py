@@ -7,6 +7,10 @@ hide it.
 Identity terms are common in abuse, and a plain classifier learns to flag them. So every labelled
 text that has one is paired with copies in which the terms are swapped for others of their kind,
 and the squared change of the logit joins the loss (counterfactual logit pairing, Garg et al.).
+
+Every feature of the sample may get a weight, though few do. The solver holds a working set, and
+Spark computes the slope of the loss for all others and adds those that would lower it, until none
+is left.
 """
 
 from __future__ import annotations
@@ -16,29 +20,25 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.batches import with_score
+from ledgerpulse.llm.batches import map_slices, with_score
 from ledgerpulse.llm.features import (
     LETTERS,
     FeatureSet,
     Occurrences,
     as_features,
+    distinct_pairs,
     mixed,
-    repeated_pairs,
     sigmoid,
-    tokenise,
-)
-from ledgerpulse.llm.labelled import (
-    Sample,
-    collect_examples,
-    column_lists,
-    labelled_texts,
-    telling_features,
+    token_blocks,
 )
+from ledgerpulse.llm.labelled import Sample, collect_examples, column_lists, labelled_texts
+from ledgerpulse.llm.workspace import Workspace
 
 # Neutral English words for groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -62,6 +62,7 @@ _AGAIN = len(_PREFIX_BYTES) + 1
 _CLEAR_EVIDENCE = 100
 _SWEEPS = 200
 _FULL_SWEEP_EVERY = 25
+_SLOPE_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -70,32 +71,39 @@ class Training:
 
     A unit of weight costs ``sparsity`` over the evidence that its feature gives alone (an adaptive
     lasso), so chance finds stay out while clear ones are hardly shrunk. A squared change of the
-    logit costs ``pairing``, averaged over a text's ``swaps`` counterfactuals.
+    logit costs ``pairing``, averaged over a text's ``swaps`` counterfactuals. The working set
+    grows by up to ``features_per_pass`` at a time.
     """
 
     sparsity: float = 6.0
     pairing: float = 5.0
     swaps: int = 3
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
-    sample: Sample = Sample(max_features=4096)
+    features_per_pass: int = 4096
+    sample: Sample = Sample()
+
+    @property
+    def pull_per_gap(self) -> float:
+        """The slope of the pairing penalty for a difference of 1 between two logits."""
+        return 2 * self.pairing / max(self.swaps, 1)
 
 
 def _words_and_beginnings(texts: pa.Array) -> Occurrences:
-    tokens = tokenise(pc.utf8_lower(texts))
-    words = np.flatnonzero(tokens.classes == LETTERS)
-    rows, heads = tokens.runs.owners[words], tokens.heads[words]
-    yield rows, as_features(tokens.hashes[words], 0)
-    for kind, size in enumerate(_PREFIX_BYTES, 1):
-        reaching = np.flatnonzero(heads >> np.uint64(8 * size - 8))
-        prefixes = heads[reaching] & np.uint64(256**size - 1)
-        yield rows[reaching], as_features(mixed(prefixes, size), kind)
+    for tokens in token_blocks(pc.utf8_lower(texts)):
+        words = np.flatnonzero(tokens.classes == LETTERS)
+        rows, heads = tokens.rows[words], tokens.heads[words]
+        yield rows, as_features(tokens.hashes[words], 0)
+        for kind, size in enumerate(_PREFIX_BYTES, 1):
+            reaching = np.flatnonzero(heads >> np.uint64(8 * size - 8))
+            prefixes = heads[reaching] & np.uint64(256**size - 1)
+            yield rows[reaching], as_features(mixed(prefixes, size), kind)
 
 
 def _word_features(texts: pa.Array) -> Occurrences:
-    for rows, features in _words_and_beginnings(texts):
-        yield rows, features
-        rows, features = repeated_pairs(rows, features)
-        yield rows, as_features(mixed(features.view(np.uint64), 0), _AGAIN)
+    rows, features = distinct_pairs(_words_and_beginnings(texts), times=2)
+    again = np.flatnonzero((np.diff(rows) == 0) & (np.diff(features) == 0))
+    yield np.delete(rows, again), np.delete(features, again)
+    yield rows[again], as_features(mixed(features[again].view(np.uint64), 0), _AGAIN)
 
 
 @dataclass(frozen=True)
@@ -104,9 +112,12 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def logits(self, texts: pa.Array) -> np.ndarray:
         rows, columns = self.features.indicators(texts)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+        return self.bias + np.bincount(rows, self.weights[columns], len(texts))
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        return sigmoid(self.logits(texts))
 
 
 def swap_identities(
@@ -163,7 +174,7 @@ def _solve(
     weights, bias = np.zeros(len(having)), 0.0
     logits, gaps = np.zeros(len(labels)), np.zeros(len(labels) * settings.swaps)
     prices = settings.sparsity / np.clip(_evidence(labels, having), 1e-6, _CLEAR_EVIDENCE)
-    pairing = 2 * settings.pairing / max(settings.swaps, 1)
+    pairing = settings.pull_per_gap
     # One imagined text with a tenth of a label keeps the bias finite when a class is missing.
     smoothed = np.append(labels, 0.1)
 
@@ -190,14 +201,61 @@ def _solve(
     return weights, bias
 
 
-def fit(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
-    """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks as 1 or 0.
-
-    The rows used are bounded by ``settings.sample``. Null labels are ignored, and of conflicting
-    ones 1 wins. Without any toxic example every text scores 0.1 or less.
+def _log_likelihood(ones: Column, zeros: Column) -> Column:
+    """The log-likelihood of so many labels under their own shares."""
+    x_log_x = [F.coalesce(n * F.log(n), F.lit(0.0)) for n in (ones, zeros, ones + zeros)]
+    return x_log_x[0] + x_log_x[1] - x_log_x[2]
+
+
+def _pulls(batch: pa.RecordBatch, model: ToxicityModel, settings: Training) -> list:
+    """Per feature: its toxic and other texts, and how fast the loss falls as its weight rises."""
+    texts, labels = [batch["text"]], batch["label"].to_numpy()
+    logits = model.logits(texts[0]) if len(model.weights) else np.full(len(labels), model.bias)
+    pulls = [labels - sigmoid(logits)]
+    for variant in range(settings.swaps):
+        swapped = swap_identities(texts[0], variant, settings.identity_terms)
+        changed = np.flatnonzero(pc.not_equal(swapped, texts[0]))
+        texts.append(swapped.take(changed))
+        pulls.append(settings.pull_per_gap * (logits[changed] - model.logits(texts[-1])))
+        pulls[0][changed] -= pulls[-1]
+    rows, features = distinct_pairs(_word_features(pa.concat_arrays(texts)))
+    columns, features = pd.factorize(features)
+    unlabelled = (0, sum(map(len, texts[1:])))
+    per_text = (np.pad(labels, unlabelled), np.pad(1 - labels, unlabelled), np.concatenate(pulls))
+    return [features, *(np.bincount(columns, values[rows]) for values in per_text)]
+
+
+def _worth_adding(
+    texts: DataFrame, model: ToxicityModel | None, held: np.ndarray, settings: Training
+) -> np.ndarray:
+    """The most telling of the features not ``held`` whose weight would be worth its price.
+
+    Only those of two texts or more that lean towards the toxic ones have a price at all.
     """
-    texts = labelled_texts(docs, labels, settings.sample)
-    features = telling_features(texts, _word_features, settings.sample, only_for_ones=True)
+    all_ones, all_zeros = texts.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if model is None:
+        odds = (all_ones + 0.1) / (all_zeros + 0.9)
+        model = ToxicityModel(FeatureSet(_word_features, held), np.empty(0), np.log(odds))
+    schema = "feature long, ones double, zeros double, pull double"
+    sums = map_slices(texts, lambda batch: _pulls(batch, model, settings), schema)
+    sums = sums.groupBy("feature").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    ones, zeros = F.col("ones"), F.col("zeros")
+    evidence = (
+        _log_likelihood(ones, zeros)
+        + _log_likelihood(all_ones - ones, all_zeros - zeros)
+        - _log_likelihood(F.lit(all_ones), F.lit(all_zeros))
+    )
+    gain = (F.col("pull") - _SLOPE_TOLERANCE) * F.least(evidence, F.lit(_CLEAR_EVIDENCE))
+    leans_toxic = (ones + zeros > 1) & (ones * all_zeros > zeros * all_ones)
+    best = sums.where(leans_toxic & (gain > settings.sparsity)).orderBy(evidence.desc(), "feature")
+    best = best.limit(len(held) + settings.features_per_pass).toArrow()["feature"].to_numpy()
+    return best[~np.isin(best, held)][: settings.features_per_pass]
+
+
+def _fit_on(
+    texts: DataFrame, features: FeatureSet, settings: Training
+) -> tuple[ToxicityModel, DataFrame]:
+    """The best model of these ``features``, and the ``texts`` that fitted the sample's bounds."""
     variants = [f"swapped_{n}" for n in range(settings.swaps)]
 
     def describe(originals: pa.Array) -> list[pa.ListArray]:
@@ -223,14 +281,31 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Training = Training()) ->
     having = _rows_by_column(examples["original"], width)
     weights, bias = _solve(examples["label"].to_numpy(), having, changes, settings)
     used = np.flatnonzero(weights)
-    return ToxicityModel(FeatureSet(_word_features, features.features[used]), weights[used], bias)
+    model = ToxicityModel(FeatureSet(_word_features, features.features[used]), weights[used], bias)
+    return model, texts.where(F.col("draw") <= pc.max(examples["draw"]).as_py())
+
+
+def fit(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
+    """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks as 1 or 0.
+
+    The rows used are bounded by ``settings.sample``. Null labels are ignored, and of conflicting
+    ones 1 wins. Without any toxic example every text scores 0.1 or less.
+    """
+    with Workspace(docs.sparkSession) as work:
+        texts = work.save(labelled_texts(docs, labels, settings.sample).distinct())
+        model, held = None, np.empty(0, np.int64)
+        while len(added := _worth_adding(texts, model, held, settings)) or model is None:
+            held = np.append(held, added)
+            model, texts = _fit_on(texts, FeatureSet(_word_features, held), settings)
+        return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of ``docs`` with ``score``, the probability that its whole text is toxic.
 
     Only the text counts, so ids may be null and repeated rows score alike. Null and empty texts
-    get the lowest score. An existing ``score`` is replaced, and an empty table gives no rows.
+    get the lowest score, and very long ones are read in blocks. An existing ``score`` is replaced,
+    and an empty table gives no rows.
     """
     return with_score(docs, model.probabilities)
 

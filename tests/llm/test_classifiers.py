@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm import labelled, quality, queries, toxicity
+from ledgerpulse.llm.features import distinct_pairs, token_blocks
 from ledgerpulse.llm.labelled import Sample
 from tests.llm.corpus import LONG, ODD_ROWS, ordered, table, tuples
 
@@ -62,6 +65,95 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found(fair_model):
     assert clean < toxicity.THRESHOLD < abusive
 
 
+def plain_tokens(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+|\n+|(?:[^\w\s]|_)+", text)
+
+
+def plain_word_features(text: str) -> set:
+    words = [token.encode() for token in plain_tokens(text.lower()) if token.isalnum()]
+    seen = Counter((n, word[:n]) for word in words for n in (4, 5, 6, 7, 8) if len(word) >= n)
+    seen.update(("whole", word) for word in words)
+    return {*seen, *(("again", feature) for feature, count in seen.items() if count > 1)}
+
+
+def plain_ngram_features(text: str) -> set:
+    tokens, shapes, last_word = plain_tokens(text), [], None
+    for token in tokens:
+        ends = tuple((c.isdigit(), c.isascii() and c.isupper()) for c in (token[0], token[-1]))
+        shapes.append(token if not token.isalnum() else "again" if token == last_word else ends)
+        last_word = token if token.isalnum() else last_word
+    return {
+        (kind, *items[start : start + size])
+        for kind, items, longest in (("token", tokens, 2), ("shape", shapes, 4))
+        for size in range(1, longest + 1)
+        for start in range(len(items) - size + 1)
+    }
+
+
+@pytest.mark.parametrize(
+    ("extract", "plain"),
+    [
+        (toxicity._word_features, plain_word_features),
+        (quality._ngram_features, plain_ngram_features),
+    ],
+)
+def test_any_two_texts_share_the_features_that_plain_python_finds(extract, plain):
+    chance = random.Random(1)
+    pieces = ["a", "A", "ab", "7", "é", "idiot", "x" * 13, " ", " ", "\n", ",", "!?", "…"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(60)]
+    rows, features = distinct_pairs(extract(pa.array(texts)))
+    found, wanted = [set(features[rows == n]) for n in range(60)], list(map(plain, texts))
+    shared = [[len(a & b) for a in sets for b in sets] for sets in (found, wanted)]
+    assert shared[0] == shared[1]
+
+
+def test_every_byte_of_a_long_token_counts():
+    words = ["a" * 70, *("a" * n + "b" + "a" * (69 - n) for n in range(70))]
+    (tokens,) = token_blocks(pa.array([" ".join(words)]))
+    assert len(set(tokens.hashes)) == len(words)
+
+
+def test_toxicity_is_the_optimum_over_all_features_from_any_working_set(spark):
+    chance, words = np.random.default_rng(1), ["gay", *(f"w{n}" for n in range(9))]
+    has = (chance.random((400, len(words))) < 0.3).astype(float)
+    labels = (has[:, :5].sum(axis=1) + chance.normal(0, 0.7, 400) > 2).astype(int)
+    examples = [(" ".join(np.compress(row, words)), int(label)) for row, label in zip(has, labels)]
+    options = dict(pairing=0.05, swaps=1, identity_terms=(("gay", "bi"),), features_per_pass=2)
+    model = fitted(spark, toxicity, examples, toxicity.Training(**options))
+
+    def likelihood(ones):
+        return sum(n * np.log(n / len(ones)) for n in (ones.sum(), len(ones) - ones.sum()))
+
+    split = [likelihood(labels[column == 1]) + likelihood(labels[column == 0]) for column in has.T]
+    prices = 6 / np.clip(np.array(split) - likelihood(labels), 1e-6, 100)
+    prices[labels @ has <= labels.mean() * has.sum(axis=0)] = np.inf
+    weights, bias = np.zeros(len(words)), 0.0
+    for _ in range(5000):
+        errors = 1 / (1 + np.exp(-np.append(has @ weights, 0) - bias)) - np.append(labels, 0.1)
+        slopes = errors[:-1] @ has + prices
+        slopes[0] += 2 * 0.05 * has[:, 0].sum() * weights[0]
+        weights, bias = np.maximum(weights - slopes / 200, 0), bias - errors.sum() / 200
+    assert len(model.weights) == np.count_nonzero(weights) > 4
+    found = model.logits(pa.array([text for text, _ in examples]))
+    assert found == pytest.approx(has @ weights + bias, abs=1e-3)
+
+
+def test_the_machine_is_that_of_a_plain_dense_solver():
+    chance = np.random.default_rng(1)
+    has = chance.random((120, 12)) < 0.4
+    good = has[:, :4].sum(axis=1) + chance.normal(0, 0.5, 120) > 1.5
+    in_good, in_bad = (1 + has[side].sum(axis=0) for side in (good, ~good))
+    scaled = has * np.log(in_good / in_good.sum() * in_bad.sum() / in_bad)
+    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-12)
+    signed, duals = np.column_stack([scaled, np.ones(120)]) * (2 * good[:, None] - 1), np.zeros(120)
+    for _ in range(50_000):
+        duals = np.clip(duals + (1 - signed @ (duals @ signed)) / 100, 0, 1)
+
+    matrix = pa.array([np.flatnonzero(row) for row in has])
+    machine = quality.fit_machine(matrix, good, 12, quality.Training(1, 1, 1e-7, 5000))
+    assert [*machine.weights, machine.bias] == pytest.approx(duals @ signed, abs=1e-3)
+
+
 def test_the_machine_meets_the_optimum_of_a_worked_case():
     # Each example is its one feature, so x is 1 or -1, and the widest margin has weights of 1.
     matrix, good = pa.array([[0], [0], [1], [1]]), np.array([True, True, False, False])
