@@ -6,6 +6,11 @@ ending. A class shares its probability among its words and one unknown word by t
 one. The result is a normalised distribution over every word of the corpus.
 
 Word counts stay in a table. Only the most frequent are broadcast, and the others are joined.
+
+For training, texts are turned into units once and dealt by a hash into *shards* of a fixed size.
+Each shard trains a copy of the network, in a fixed order and with a seed of its own, and the copies
+are averaged. So files, partitions and cores change nothing, and a larger corpus gives more shards,
+not shorter ones.
 """
 
 from __future__ import annotations
@@ -13,12 +18,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -26,17 +31,20 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.llm.batches import (
     Runs,
+    blocks,
+    bounds_of,
     buffer_of,
     contents,
+    cut_at,
     lists,
     map_slices,
-    slices,
+    owners,
     word_runs,
 )
 from ledgerpulse.llm.documents import doc_id, text
 from ledgerpulse.llm.frequent import most_frequent
 from ledgerpulse.llm.log_bilinear import LogBilinear
-from ledgerpulse.llm.workspace import stored
+from ledgerpulse.llm.workspace import Workspace, stored
 from ledgerpulse.operators.joins import salted_join
 
 END = 0
@@ -44,6 +52,8 @@ END = 0
 
 _ENDING_BYTES = 3
 _STATE_PART = 1024
+_PASSAGE_TOKENS = 1 << 12
+_BLOCK_TOKENS = 1 << 18
 _COUNTING_SLICE_BYTES = 8 << 20
 
 
@@ -52,8 +62,9 @@ class Training:
     """The size of a model and how it learns.
 
     Up to ``common_words`` words and as many ``endings``, if seen ``min_count`` times, get units.
-    Tasks learn side by side, and are averaged after each of the ``shares`` into which an epoch
-    divides the corpus. ``listed_words`` bounds the broadcast counts and changes no result.
+    An epoch divides the corpus into ``shares``. The shards of a share, of about ``shard_tokens``
+    each, learn side by side and are then averaged. ``listed_words`` bounds the broadcast counts and
+    changes no result.
     """
 
     common_words: int = 1023
@@ -62,24 +73,38 @@ class Training:
     dimensions: int = 16
     noise_samples: int = 16
     learning_rate: float = 0.1
-    steps_per_slice: int = 100
+    steps_per_block: int = 100
     epochs: int = 1
     shares: int = 3
+    shard_tokens: int = 1 << 20
     listed_words: int = 1 << 17
     seed: int = 0
 
 
 class Tokens(NamedTuple):
-    """Some texts' words, their places among the listed ones (else -1), and all trigrams."""
+    """The tokens of some texts, ends included; those of text ``n`` are ``first[n]:first[n + 1]``.
 
-    runs: Runs
-    words: pa.Array
+    ``listed`` has their places among the listed words, -1 for other words and -2 for ends.
+    """
+
+    first: np.ndarray
+    units: np.ndarray
     listed: np.ndarray
-    trigrams: np.ndarray
+    unlisted_words: pa.Array
+
+    @property
+    def trigrams(self) -> np.ndarray:
+        return _trigrams(np.pad(self.units, (2, 0), constant_values=END))
+
 
+def _trigrams(units: np.ndarray) -> np.ndarray:
+    """A column for each unit but the first two: the two before it in its text, and itself."""
+    near = units[1:-1]
+    return np.stack([np.where(near == END, near, units[:-2]), near, units[2:]])
 
-def _words(texts: pa.Array) -> tuple[Runs, pa.Array]:
-    data, bounds = buffer_of(pc.ascii_lower(texts))
+
+def _words(pieces: pa.Array) -> tuple[Runs, pa.Array]:
+    data, bounds = buffer_of(pc.ascii_lower(pieces.view(pa.large_string())))
     runs = word_runs(data, bounds)
     return runs, contents(data, runs)
 
@@ -97,17 +122,30 @@ class Vocabulary:
     endings: pa.Array
     mass: np.ndarray
 
-    def tokenise(self, texts: pa.Array) -> Tokens:
-        runs, words = _words(texts)
+    @property
+    def unit_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.mass))
+
+    def _look_up(self, rows: np.ndarray, pieces: pa.Array) -> tuple:
+        runs, words = _words(pieces)
         listed = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         others = np.flatnonzero((listed < 0) | (listed >= self.common))
         ending = pc.index_in(pc.binary_slice(words.take(others), -_ENDING_BYTES), self.endings)
-        unit = listed.astype(np.intp)
-        unit[others] = self.common + ending.fill_null(len(self.endings)).to_numpy()
-        unit = np.insert(1 + unit, runs.first[1:], END)
-        near = np.roll(unit, 1)
-        far = np.where(near == END, END, np.roll(unit, 2))
-        return Tokens(runs, words, listed, np.stack([far, near, unit]))
+        units = listed + 1
+        units[others] = 1 + self.common + ending.fill_null(len(self.endings)).to_numpy()
+        unlisted_words = words.filter(listed < 0).cast(pa.binary())
+        return rows, np.diff(runs.first), units.astype(self.unit_type), listed, unlisted_words
+
+    def tokenise(self, texts: pa.Array) -> Tokens:
+        *parts, unlisted_words = zip(*(self._look_up(*block) for block in blocks(texts)))
+        rows, sizes, units, listed = map(np.concatenate, parts)
+        ends = bounds_of(sizes)[np.searchsorted(rows, np.arange(len(texts)), "right")]
+        return Tokens(
+            np.append(0, ends) + np.arange(len(texts) + 1),
+            np.insert(units, ends, END),
+            np.insert(listed, ends, -2),
+            pa.concat_arrays(unlisted_words),
+        )
 
 
 @dataclass(frozen=True)
@@ -123,7 +161,8 @@ class LanguageModel:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> list:
-        words, counts = _words(batch["text"])[1].value_counts().flatten()
+        parts = (_words(pieces)[1] for _, pieces in blocks(batch["text"], _COUNTING_SLICE_BYTES))
+        words, counts = pa.concat_arrays([words.value_counts() for words in parts]).flatten()
         with_end = pa.concat_arrays([words, pa.array([b""], words.type)])
         return [with_end, np.append(counts.to_numpy(), batch.num_rows)]
 
@@ -156,34 +195,62 @@ def _vocabulary(counts: DataFrame, ends: int, word_mass: int, settings: Training
     )
 
 
+def _passages(batch: pa.RecordBatch, vocabulary: Vocabulary) -> list:
+    """Texts as passages of units, each with the two units before it. Long texts give several."""
+    tokens = vocabulary.tokenise(batch["text"])
+    first_passages = bounds_of(-(-np.diff(tokens.first) // _PASSAGE_TOKENS))
+    rows = owners(first_passages)
+    numbers = np.arange(len(rows)) - first_passages[rows]
+    starts = tokens.first[rows] + numbers * _PASSAGE_TOKENS
+    before = np.pad(tokens.units, (2, 0))[starts[:, None] + [0, 1]]
+    before[numbers == 0] = END
+    units = np.insert(tokens.units, np.repeat(starts, 2), before.ravel())
+    bounds = np.append(starts + 2 * np.arange(len(rows)), len(units)) * units.itemsize
+    return [batch["draw"].take(rows), numbers, cut_at(units.view(np.uint8), bounds)]
+
+
+def _trigram_blocks(passages: Iterator[bytes], unit_type: np.dtype) -> Iterator[np.ndarray]:
+    held, tokens = [], 0
+    for passage in passages:
+        held.append(_trigrams(np.frombuffer(passage, unit_type)))
+        tokens += held[-1].shape[1]
+        if tokens >= _BLOCK_TOKENS:
+            yield np.concatenate(held, axis=1, dtype=np.intp)
+            held, tokens = [], 0
+    if held:
+        yield np.concatenate(held, axis=1, dtype=np.intp)
+
+
 def _train_and_average(
-    texts: DataFrame, vocabulary: Broadcast, network: LogBilinear, settings: Training, turn: int
+    shards: DataFrame, unit_type: np.dtype, network: LogBilinear, settings: Training, turn: int
 ) -> LogBilinear:
-    """Let every task train a copy of ``network`` on its texts, and weigh the copies by tokens."""
-    start = texts.sparkSession.sparkContext.broadcast(network)
+    """Train a copy of ``network`` on each of the sorted ``shards``, and weigh them by tokens."""
+    start = shards.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([settings.seed, turn, TaskContext.get().partitionId()])
-        own, tokens = start.value.with_state(start.value.state), 0
-        for batch in batches:
-            for part in slices(batch["text"]):
-                trigrams = vocabulary.value.tokenise(batch["text"][part]).trigrams
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for shard, members in groupby(rows, lambda row: row[0]):
+            random = np.random.default_rng([settings.seed, turn, shard])
+            own, tokens = start.value.with_state(start.value.state), 0
+            for trigrams in _trigram_blocks((units for _, units in members), unit_type):
+                # What is left at the end of a shard gets steps of the same size as the rest.
+                share = trigrams.shape[1] / _BLOCK_TOKENS if tokens else 1
                 tokens += trigrams.shape[1]
                 own.learn(
                     trigrams,
                     random,
-                    steps=settings.steps_per_slice,
+                    steps=math.ceil(share * settings.steps_per_block),
                     noise_samples=settings.noise_samples,
                     rate=settings.learning_rate,
                 )
-        if tokens:
             starts = np.arange(0, own.state.size, _STATE_PART)
             values = lists(np.append(starts, own.state.size), own.state.ravel())
             weights = np.full(len(starts), float(tokens))
             yield pa.record_batch({"start": starts, "tokens": weights, "values": values})
 
     parts = (
-        texts.mapInArrow(train, "start long, tokens double, values array<float>")
+        shards.select("shard", "units")
+        .mapInArrow(train, "start long, tokens double, values array<float>")
         .groupBy("start")
         .agg(Summarizer.mean(array_to_vector(F.col("values")), F.col("tokens")))
         .collect()
@@ -194,6 +261,35 @@ def _train_and_average(
     return network.with_state(np.concatenate([mean.toArray() for _, mean in sorted(parts)]))
 
 
+def _trained(
+    docs: DataFrame, vocabulary: Vocabulary, tokens: int, settings: Training
+) -> LogBilinear:
+    noise = vocabulary.mass / vocabulary.mass.sum()
+    network = LogBilinear.untrained(noise, settings.dimensions, settings.seed)
+    common = np.arange(vocabulary.common)
+    units_only = replace(
+        vocabulary, words=vocabulary.words.take(common), counts=vocabulary.counts[common]
+    )
+    texts = docs.select(F.xxhash64(F.lit(settings.seed), doc_id(), text()).alias("draw"), text())
+    schema = "draw long, number long, units binary"
+    passages = map_slices(texts, lambda batch: _passages(batch, units_only), schema)
+    # With a column for each share, a turn reads nothing but its own.
+    share = f"pmod(draw, {settings.shares})"
+    by_share = passages.selectExpr("xxhash64(draw, number) AS draw", "units").selectExpr(
+        "draw", *(f"IF({share} = {n}, units, NULL) AS share_{n}" for n in range(settings.shares))
+    )
+    count = tokens // (settings.shares * settings.shard_tokens) + 1
+    shard = f"int(pmod(draw >> 16, {count})) AS shard"
+    with Workspace(docs.sparkSession) as work:
+        by_share = work.save(by_share)
+        for turn in range(settings.epochs * settings.shares):
+            own = by_share.selectExpr(shard, "draw", f"share_{turn % settings.shares} AS units")
+            shards = own.dropna().repartitionById(count, "shard")
+            shards = shards.sortWithinPartitions("shard", "draw")
+            network = _train_and_average(shards, vocabulary.unit_type, network, settings, turn)
+    return network
+
+
 def fit(docs: DataFrame, settings: Training = Training()) -> LanguageModel:
     """Count and learn from every token of every row of ``docs``; repeated rows count again.
 
@@ -208,36 +304,26 @@ def fit(docs: DataFrame, settings: Training = Training()) -> LanguageModel:
         "coalesce(sum(count + 1) FILTER (WHERE length(word) > 0), 0)",
     ).first()
     vocabulary = _vocabulary(counts, ends, word_mass, settings)
-    units_only = replace(vocabulary, words=vocabulary.words[: vocabulary.common])
-    shared = docs.sparkSession.sparkContext.broadcast(units_only)
-    noise = vocabulary.mass / vocabulary.mass.sum()
-    network = LogBilinear.untrained(noise, settings.dimensions, settings.seed)
-    share = F.pmod(F.xxhash64(doc_id(), text()), F.lit(settings.shares))
-    for turn in range(settings.epochs * settings.shares):
-        texts = docs.where(share == turn % settings.shares).select(text())
-        network = _train_and_average(texts, shared, network, settings, turn)
-    shared.destroy()
+    network = _trained(docs, vocabulary, tokens, settings)
     return LanguageModel(counts, tokens, distinct, vocabulary, network)
 
 
 def _partial_scores(batch: pa.RecordBatch, vocabulary: Vocabulary, network: LogBilinear) -> list:
     """Per text, everything that the broadcast can tell, and the words that it does not list."""
     tokens = vocabulary.tokenise(batch["text"])
-    counts = np.append(vocabulary.counts, 0)[tokens.listed]
-    counts = np.insert(counts, tokens.runs.first[1:], vocabulary.mass[END] - 1)
-    per_count = network.log_probabilities(tokens.trigrams) / math.log(10)
-    per_count -= np.log10(vocabulary.mass)[tokens.trigrams[2]]
-    starts = tokens.runs.first[:-1] + np.arange(batch.num_rows)
-    unlisted = np.flatnonzero(tokens.listed < 0)
-    words = tokens.words.take(unlisted).cast(pa.binary())
-    return [
-        batch["doc_id"],
-        np.diff(tokens.runs.first) + 1,
-        np.add.reduceat(counts > 0, starts),
-        np.add.reduceat(np.log10(counts + 1), starts),
-        np.add.reduceat(per_count, starts),
-        lists(np.searchsorted(unlisted, tokens.runs.first), words),
-    ]
+    known_counts = np.append(vocabulary.counts, [vocabulary.mass[END] - 1, 0])
+    units, sums = np.pad(tokens.units, (2, 0), constant_values=END), np.zeros((3, batch.num_rows))
+    for start in range(0, len(tokens.units), _BLOCK_TOKENS):
+        counts = known_counts[tokens.listed[start : start + _BLOCK_TOKENS]]
+        trigrams = _trigrams(units[start : start + len(counts) + 2].astype(np.intp))
+        per_count = network.log_probabilities(trigrams) / math.log(10)
+        per_count -= np.log10(vocabulary.mass)[trigrams[2]]
+        rows = owners(np.clip(tokens.first, start, start + len(counts)))
+        for total, values in zip(sums, (counts > 0, np.log10(counts + 1), per_count)):
+            total += np.bincount(rows, values, batch.num_rows)
+    first_unlisted = np.searchsorted(np.flatnonzero(tokens.listed == -1), tokens.first)
+    unlisted = lists(first_unlisted, tokens.unlisted_words)
+    return [batch["doc_id"], np.diff(tokens.first), sums[0].astype(np.int64), *sums[1:], unlisted]
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -246,8 +332,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a
     unigram model with add-one smoothing. ``n_known`` counts the tokens seen in training.
 
-    A null or empty text is one end token. Rows are scored each on its own, so ids may be null or
-    repeated. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text is one end token, and a very long one is read in blocks. Rows are scored
+    each on its own, so ids may be null or repeated. Other columns are ignored, and an empty table
+    gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
     partial = stored(

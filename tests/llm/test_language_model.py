@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -93,6 +94,47 @@ def test_the_query_counts_exactly_and_beats_unigrams_when_held_out(spark, small_
     assert sum(row.score for row in unseen) > 0.97 * sum(row.base_score for row in unseen)
 
 
+def test_a_score_is_the_sum_over_its_tokens_one_by_one(spark, small_texts):
+    training, unseen = [*small_texts.values()][:60], [*small_texts.values()][60:64]
+    settings = Training(common_words=40, endings=30, listed_words=500)
+    model = language_model.fit(table(spark, enumerate(training)), settings)
+    counts = Counter(word.encode() for text in training for word in [*brute_force.words(text), ""])
+    own = [b"", *model.vocabulary.words[:40].to_pylist()]
+    endings = model.vocabulary.endings.to_pylist()
+
+    def unit_of(word: bytes) -> int:
+        return own.index(word) if word in own else len(own) + [*endings, word[-3:]].index(word[-3:])
+
+    mass = np.array([0] * len(own) + [1] * (len(endings) + 1))
+    for word, count in counts.items():
+        mass[unit_of(word)] += count + 1
+    context, target, position, bias = model.network._parts(model.network.state[0].astype(float))
+    wanted = []
+    for text in unseen:
+        far, near, total = 0, 0, 0.0
+        for word in map(str.encode, [*brute_force.words(text), ""]):
+            predicted = context[far] @ position[0] + context[near] @ position[1]
+            weights, unit = np.exp(target @ predicted + bias) * mass, unit_of(word)
+            total += math.log10(weights[unit] / weights.sum() * (counts[word] + 1) / mass[unit])
+            far, near = near, unit
+        wanted.append(total)
+    scored = language_model.score(table(spark, enumerate(unseen)), model).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx(wanted, rel=1e-6)
+
+
+def test_files_change_no_score_and_shards_do_not_stop_the_learning(spark, sample_dir, tmp_path):
+    docs, scores = queries.read_table(spark, sample_dir, "documents"), []
+    held_out = "crc32(string(doc_id)) % 7 = 2"
+    for files in (1, 2, 24):
+        docs.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        laid_out = spark.read.parquet(f"{tmp_path}/{files}")
+        model = language_model.fit(laid_out.where(f"NOT {held_out}"), Training(shard_tokens=2**16))
+        rows = sorted(language_model.score(laid_out.where(held_out), model).collect())
+        scores.append([row.score for row in rows])
+    assert scores[1] == pytest.approx(scores[0], rel=1e-6) == scores[2]
+    assert sum(scores[0]) / sum(row.n_tokens for row in rows) > -3.72
+
+
 def test_odd_rows(odd_docs):
     model = language_model.fit(odd_docs, Training(common_words=20, listed_words=100))
     texts = [text for _, text, _ in ODD_ROWS]
