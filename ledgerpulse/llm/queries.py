@@ -7,6 +7,7 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (`
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents. One small file is spread out, since a single task would get all its texts.
 
-    Its size decides over how many tasks, not the number of cores: a model that is averaged over
-    tasks would otherwise learn less on a larger cluster.
+    No result depends on how the rows are divided among files or tasks.
     """
     docs = read_table(spark, sf_dir, "documents")
     size = input_bytes(docs)
@@ -137,14 +137,18 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """``bpe.round_trip`` with the word-end tokenizer, and digests of its ids and decoded texts."""
-    return bpe.round_trip(docs, bpe.build_codec(docs, tokenizer_path(tokenizer_dir))).select(
+    codec = bpe.build_codec(docs, tokenizer_path(tokenizer_dir))
+    return bpe.round_trip(docs, codec, carried).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "packed_ids",
+        *carried,
     )
 
 
@@ -179,13 +183,20 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def long_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    The last two columns also show the repeats that are too short to be removed: the bytes that lie
+    in repeats of 200, and the longest stretch of such bytes.
+    """
+    sizes = "transform(repeated_spans, span -> bigint(span.end - span.start))"
     return suffix_dedup.remove_repeats(read_documents(spark, sf_dir)).select(
         "doc_id",
         F.octet_length(text()).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr(f"aggregate({sizes}, 0L, (total, size) -> total + size) AS n_repeated"),
+        F.expr(f"coalesce(array_max({sizes}), 0) AS longest_repeated"),
     )
 
 

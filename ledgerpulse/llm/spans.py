@@ -18,7 +18,7 @@ def using(value: Column, compute: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), compute)[0]
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
+def _maximal_runs(spans: DataFrame, name: str) -> DataFrame:
     """A row per document with its spans in order, joined where they touch or overlap."""
     in_order = Window.partitionBy(DOC_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -31,18 +31,23 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
         .groupBy(*DOC_KEY, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy(DOC_KEY)
-        .agg(F.sort_array(F.collect_list("span")).alias("runs"))
+        .agg(F.sort_array(F.collect_list("span")).alias(name))
     )
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(docs: DataFrame, spans: DataFrame, **marked: DataFrame) -> DataFrame:
     """Add ``CUT_COLUMNS`` to every row of ``docs``, given rows of a key, ``start`` and ``end``.
 
     ``removed_spans`` are the maximal removed runs as half-open offsets in the UTF-8 bytes of the
     original text, ``n_removed`` is their total length, and ``kept_bytes`` is everything else.
-    ``spans`` is computed at once, so the tables it reads are no longer needed afterwards.
+    The maximal runs of ``marked`` spans are added under their names, but not cut. All spans are
+    computed at once, so the tables they read are no longer needed afterwards.
     """
-    runs = stored(_maximal_runs(spans))
+    runs = _maximal_runs(spans, "removed_spans")
+    for name, others in marked.items():
+        runs = runs.join(_maximal_runs(others, name), DOC_KEY, "full")
+    runs = stored(runs)
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("removed_spans", *marked)]
     removed = F.col("removed_spans")
     total = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
@@ -55,9 +60,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.array_join(gaps, "").cast("binary")
 
     return (
-        docs.drop(*CUT_COLUMNS)
+        docs.drop(*CUT_COLUMNS, *marked)
         .select(*doc_key(), F.struct("*").alias("row"))
         .join(runs, DOC_KEY, "left")
-        .select("row.*", F.coalesce("runs", F.array()).alias("removed_spans"))
+        .select("row.*", *lists)
         .withColumns({"n_removed": total, "kept_bytes": using(text().cast("binary"), remainder)})
     )

@@ -1,22 +1,25 @@
 """Removal of every long byte string that occurs twice, found with collection suffix arrays.
 
-No one suffix array could hold a corpus, so its *windows* (the byte strings of the minimum length)
-are dealt out such that equal ones meet:
+No one suffix array could hold a corpus, so its *windows* (the byte strings of the shortest length
+of interest) are dealt out such that equal ones meet:
 
 1. Each window selects an *anchor*, a substring chosen by content. Neighbouring windows with the
-   same anchor make a *piece*. Equal windows have equal anchors, so only pieces whose anchor
-   occurs twice can hold a repeat, and equal pieces are sent on once, with their number.
-2. The pieces are shuffled by anchor and aligned at it. Tasks build the Burrows-Wheeler transform
-   and common prefixes of thousands of pieces at a time, a column at a time (``collection_bwt``).
-   A window is repeated if it shares its whole length with a neighbouring suffix.
-3. An anchor with too many different pieces for one collection is split by sending those pieces
-   through the same steps with longer anchors. An anchor as long as a window has only one piece.
+   same anchor make a *piece*, with as many further bytes as the longest length of interest needs.
+   Equal windows have equal anchors, so only pieces whose anchor occurs twice can hold a repeat.
+   Equal pieces are sent on once, with their number.
+2. The pieces are shuffled by anchor and aligned at it; one that occurs again enters twice. Tasks
+   build the Burrows-Wheeler transform and common prefixes of thousands of pieces at a time, a
+   column at a time (``collection_bwt``). Those common prefixes alone say what is repeated.
+3. An anchor with too many different pieces for one task is split by sending those pieces through
+   the same steps with longer anchors, for one length at a time. An anchor of that whole length has
+   only one piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -30,47 +33,59 @@ from ledgerpulse.llm.collection_bwt import sorted_suffixes
 from ledgerpulse.llm.documents import DOC_KEY, doc_key, text
 from ledgerpulse.llm.spans import cut_spans, using
 from ledgerpulse.llm.workspace import Workspace
-from ledgerpulse.operators.joins import salted_join
+from ledgerpulse.operators.joins import broadcast_if_small, salted_join
 from ledgerpulse.sinks.folders import scratch_folder
 
 _WINDOWS_PER_BLOCK = 1 << 18
+_ANCHOR_ROW_BYTES = 24
 _PIECE_KEY = ["piece_id", "piece_hash"]
 _PIECE_SCHEMA = (
-    "key_id long, key_hash long, start int, length int, lead int, stretch int, copies long, "
-    "anchor long, piece_id long, piece_hash long"
+    "key_id long, key_hash long, start int, length int, lead int, windows int, stretch int, "
+    "copies long, anchor long, piece_id long, piece_hash long"
 )
-_REPEAT_SCHEMA = "piece_id long, piece_hash long, low int, high int"
+_REPEAT_SCHEMA = "piece_id long, piece_hash long, repeat_bytes int, low int, high int"
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """Repeats of ``min_bytes`` or more are removed. The other settings change only the cost.
+    """Repeats of ``min_bytes`` or more are removed, and those of ``noted_bytes`` are reported.
 
-    Longer anchors send fewer texts to the suffix arrays but cut them into more pieces. A collection
-    has about ``collection_pieces`` pieces, of which at most ``anchor_pieces`` share an anchor.
+    That is half of ``min_bytes`` by default, and never more. The other settings change only the
+    cost. Longer anchors send fewer texts to the suffix arrays but cut them into more pieces. A
+    collection has about ``collection_pieces`` pieces; at most ``anchor_pieces`` share an anchor.
     """
 
     min_bytes: int = 400
-    anchor_bytes: int = 100
+    anchor_bytes: int = 56
     collection_pieces: int = 8192
-    anchor_pieces: int = 512
-    phases: int = 128
+    anchor_pieces: int = 128
+    phases: int = 256
+    noted_bytes: int | None = None
+
+    @property
+    def window(self) -> int:
+        return min(self.noted_bytes or -(-self.min_bytes // 2), self.min_bytes)
+
+    @property
+    def lengths(self) -> list[int]:
+        return sorted({self.window, self.min_bytes})
 
     @property
     def slack(self) -> int:
         """How far from the start of a window its anchor can begin."""
-        return max(self.min_bytes - self.anchor_bytes, 0)
+        return max(self.window - self.anchor_bytes, 0)
 
-    def with_longer_anchors(self) -> RepeatSearch:
-        return replace(self, anchor_bytes=self.min_bytes - self.slack // 20)
+    def with_longer_anchors(self, length: int) -> RepeatSearch:
+        anchor_bytes = length - self.slack // 13
+        return replace(self, min_bytes=length, noted_bytes=length, anchor_bytes=anchor_bytes)
 
 
-def _piece_ranges(content: bytes, search: RepeatSearch) -> Iterator[tuple[int, int, int]]:
-    """The start, end and anchor position of each piece. Every window lies in exactly one."""
-    anchor_bytes = search.min_bytes - search.slack
-    far = max(anchor_bytes - 8, 0)
-    for base in range(0, len(content) - search.min_bytes + 1, _WINDOWS_PER_BLOCK):
-        block = content[base : base + _WINDOWS_PER_BLOCK + search.min_bytes - 1]
+def _piece_ranges(content: bytes, windows: int, search: RepeatSearch) -> Iterator[tuple]:
+    """Each piece's start, number of windows and anchor. Each of the first ``windows`` has one."""
+    anchor_bytes = search.window - search.slack
+    far, windows = max(anchor_bytes - 8, 0), min(windows, len(content) - search.window + 1)
+    for base in range(0, windows, _WINDOWS_PER_BLOCK):
+        block = content[base : min(base + _WINDOWS_PER_BLOCK, windows) + search.window - 1]
         places = len(block) - anchor_bytes + 1
         values = octets(block) << np.uint64(8 * max(8 - anchor_bytes, 0))
         order = values[:places] * np.uint64(0x9E3779B97F4A7C15) + values[far : far + places]
@@ -79,7 +94,7 @@ def _piece_ranges(content: bytes, search: RepeatSearch) -> Iterator[tuple[int, i
         edges = np.concatenate([[0], moves, [len(anchors)]])
         yield from zip(
             (edges[:-1] + base).tolist(),
-            (edges[1:] + (base + search.min_bytes - 1)).tolist(),
+            (edges[1:] - edges[:-1]).tolist(),
             (anchors[edges[:-1]] + base).tolist(),
         )
 
@@ -88,22 +103,22 @@ def _pieces(batch: pa.RecordBatch, search: RepeatSearch) -> list:
     """Describe the pieces of some texts without their bytes.
 
     Periodic text gives the same piece again and again. Such a series is one row that counts as a
-    repeat and reaches ``stretch`` bytes beyond its first piece.
+    further copy and reaches ``stretch`` bytes beyond its first piece.
     """
-    anchor_bytes = search.min_bytes - search.slack
+    anchor_bytes, reach = search.window - search.slack, search.min_bytes - 1
     numbers, digests = [], []
-    for row, content in enumerate(batch["bytes"].to_pylist()):
-        previous, series_end = None, 0
-        for start, end, anchor in _piece_ranges(content, search):
-            piece = content[start:end]
+    for row, whole in enumerate(zip(batch["bytes"].to_pylist(), batch["windows"].to_pylist())):
+        content, previous, series_start = whole[0], None, 0
+        for start, windows, anchor in _piece_ranges(*whole, search):
+            piece = content[start : start + windows + reach] + windows.to_bytes(4)
             if piece == previous:
-                numbers[-1] = end - series_end
+                numbers[-1] = start - series_start
                 continue
-            previous, series_end = piece, end
-            numbers += (row, start, end - start, anchor - start, 0)
+            previous, series_start = piece, start
+            numbers += (row, start, len(piece) - 4, anchor - start, windows, 0)
             digests.append(xxh3_64_digest(content[anchor : anchor + anchor_bytes]))
             digests.append(sha256(piece).digest()[:16])
-    rows, *place, stretch = np.array(numbers, np.int32).reshape(-1, 5).T
+    rows, *place, stretch = np.array(numbers, np.int32).reshape(-1, 6).T
     copies = batch["copies"].to_numpy()[rows] + (stretch > 0)
     names = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 3).T
     return [*(batch[name].take(rows) for name in DOC_KEY), *place, stretch, copies, *names]
@@ -125,51 +140,54 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield held
 
 
-def _repeats_in(pieces: pa.RecordBatch, search: RepeatSearch, folder_uri: str) -> pa.RecordBatch:
-    """The one range of each piece that repeated windows cover; they all overlap at the anchor."""
-    width = search.min_bytes + search.slack
-    contents = pieces["bytes"].to_pylist()
+def _repeats_in(
+    pieces: pa.RecordBatch, search: RepeatSearch, folder_uri: str
+) -> Iterator[pa.RecordBatch]:
+    """Per length, the one range of each piece that its repeats cover; all overlap at the anchor."""
+    width, contents = search.min_bytes + search.slack, pieces["bytes"].to_pylist()
     first_window = search.slack - pieces["lead"].to_numpy()
-    last_window = first_window + np.fromiter(map(len, contents), np.int32) - search.min_bytes
+    ends = first_window + np.fromiter(map(len, contents), np.int32)
+    last_window = first_window + pieces["windows"].to_numpy() - 1
     aligned = b"".join(
         (bytes(indent) + content).ljust(width, b"\0")
         for indent, content in zip(first_window.tolist(), contents)
     )
-    strings = np.frombuffer(aligned, np.uint8).reshape(-1, width)
-    copies = pieces["copies"].to_numpy()
-    low = np.full(len(contents), width, np.int32)
-    high = np.full(len(contents), -1, np.int32)
+    entered = np.repeat(np.arange(len(contents)), np.minimum(pieces["copies"].to_numpy(), 2))
+    strings = np.frombuffer(aligned, np.uint8).reshape(-1, width)[entered]
+    lows = np.full((len(search.lengths), len(contents)), width, np.int32)
+    highs = np.full_like(lows, -1)
+    first_column, last_column = first_window[entered], last_window[entered]
     for suffixes in sorted_suffixes(strings, search.phases, folder_uri):
-        piece, column = suffixes["string"].astype(np.intp), suffixes["column"].astype(np.int32)
-        windows = np.flatnonzero((first_window[piece] <= column) & (column <= last_window[piece]))
-        equal = np.cumsum(suffixes["lcp"] < search.min_bytes)[windows]
-        repeated = windows[np.bincount(equal, copies[piece[windows]])[equal] > 1]
-        np.minimum.at(low, piece[repeated], column[repeated])
-        np.maximum.at(high, piece[repeated], column[repeated])
-    columns = {name: pieces[name] for name in _PIECE_KEY}
-    ranges = {"low": low - first_window, "high": high - first_window + search.min_bytes}
-    return pa.record_batch(columns | ranges).filter(high >= 0)
+        string, column = suffixes["string"].astype(np.intp), suffixes["column"].astype(np.int32)
+        windows = np.flatnonzero((first_column[string] <= column) & (column <= last_column[string]))
+        piece, column = entered[string[windows]], column[windows]
+        for length, low, high in zip(search.lengths, lows, highs):
+            equal = np.cumsum(suffixes["lcp"] < length)[windows]
+            is_whole = column + length <= ends[piece]
+            repeated = np.flatnonzero(is_whole & (np.bincount(equal, is_whole)[equal] > 1))
+            np.minimum.at(low, piece[repeated], column[repeated])
+            np.maximum.at(high, piece[repeated], column[repeated])
+    for length, low, high in zip(search.lengths, lows, highs):
+        columns = {name: pieces[name] for name in _PIECE_KEY}
+        columns["repeat_bytes"] = np.full_like(low, length)
+        ranges = {"low": low - first_window, "high": high - first_window + length}
+        yield pa.record_batch(columns | ranges).filter(high >= 0)
 
 
 def _shared_pieces(texts: DataFrame, search: RepeatSearch, work: Workspace) -> DataFrame:
-    """A table in ``work`` of the pieces whose anchor occurs again, marked if it is ``crowded``."""
+    """A table in ``work`` of the pieces whose anchor occurs again."""
     with Workspace(texts.sparkSession) as counting:
         pieces = counting.save(
             map_slices(texts, lambda part: _pieces(part, search), _PIECE_SCHEMA, sized_by="bytes")
         )
-        crowded = (F.count_distinct("piece_id") > search.anchor_pieces) & F.lit(search.slack > 0)
-        anchors = counting.save(
-            pieces.groupBy("anchor")
-            .agg(F.sum("copies").alias("n"), crowded.alias("crowded"))
-            .where("n > 1")
-        )
-        place = [*DOC_KEY, "start"]
+        anchors = pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+        anchors, place = counting.save(anchors), [*DOC_KEY, "start"]
         return work.save(salted_join(pieces, anchors, ["anchor"], spread_by=place, size="n"))
 
 
 def _distinct_with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different piece once, with its number of ``copies`` and the bytes of one of them."""
-    described = [*_PIECE_KEY, "anchor", "crowded", "lead", "length"]
+    described = [*_PIECE_KEY, "anchor", "lead", "windows", "length"]
     wanted = (
         shared.groupBy(described)
         .agg(F.sum("copies").alias("copies"), F.min(F.struct(*DOC_KEY, "start")).alias("at"))
@@ -190,25 +208,35 @@ def _distinct_with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
 def _repeated_spans(
     texts: DataFrame, search: RepeatSearch, work: Workspace, folder_uri: str
 ) -> DataFrame:
-    """Overlapping spans that cover the repeats in rows of a key, ``bytes`` and ``copies``."""
+    """Overlapping spans that cover the repeats of each length ``repeat_bytes``.
+
+    ``texts`` has a key, ``bytes``, the number of ``windows`` in them that count, and ``copies``.
+    """
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches, search.collection_pieces):
-            yield _repeats_in(collection, search, folder_uri)
+            yield from _repeats_in(collection, search, folder_uri)
 
     shared = _shared_pieces(texts, search, work)
     with Workspace(texts.sparkSession) as sorting:
-        distinct = sorting.save(_distinct_with_bytes(shared, texts))
-        grouped = distinct.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
+        distinct, found = sorting.save(_distinct_with_bytes(shared, texts)), []
+        is_crowded = F.col("count") > max(search.anchor_pieces, 1)
+        crowded = sorting.save(distinct.groupBy("anchor").count().where(is_crowded))
+        if search.window - search.slack < search.min_bytes and not crowded.isEmpty():
+            crowded = broadcast_if_small(crowded, _ANCHOR_ROW_BYTES)
+            own = distinct.join(crowded, "anchor", "left_semi")
+            as_texts = own.select(*_PIECE_KEY, "bytes", "windows", "copies").toDF(*texts.columns)
+            as_texts, distinct = sorting.save(as_texts), distinct.join(crowded, "anchor", "anti")
+            for finer in map(search.with_longer_anchors, search.lengths):
+                deeper = _repeated_spans(as_texts, finer, sorting, folder_uri)
+                found.append(
+                    deeper.groupBy(*DOC_KEY, "repeat_bytes").agg(F.min("start"), F.max("end"))
+                )
+        grouped = distinct.repartition("anchor").sortWithinPartitions("anchor")
         repeats = grouped.mapInArrow(search_partition, _REPEAT_SCHEMA)
-        crowded = distinct.where("crowded")
-        if crowded.count():
-            as_texts = crowded.select(*_PIECE_KEY, "bytes", "copies").toDF(*texts.columns)
-            deeper = _repeated_spans(as_texts, search.with_longer_anchors(), sorting, folder_uri)
-            repeats = repeats.union(deeper.groupBy(DOC_KEY).agg(F.min("start"), F.max("end")))
-        repeats = work.save(repeats)
+        repeats = work.save(reduce(DataFrame.union, found, repeats))
     return salted_join(shared, repeats, _PIECE_KEY, spread_by=[*DOC_KEY, "start"]).selectExpr(
-        *DOC_KEY, "start + low AS start", "start + high + stretch AS end"
+        *DOC_KEY, "repeat_bytes", "start + low AS start", "start + high + stretch AS end"
     )
 
 
@@ -219,7 +247,8 @@ def remove_repeats(
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else in the input,
     in the same text or overlapping itself included. Matches never cross texts. Cuts fall between
-    bytes, not characters, so what is left is binary.
+    bytes, not characters, so what is left is binary. ``repeated_spans`` is added as well: the runs
+    that would go if ``noted_bytes`` were enough.
 
     Null, empty and short texts lose nothing. Ids play no part, so they may be null, and repeated
     rows repeat each other. Other columns pass through unless they clash with the added ones. An
@@ -229,7 +258,11 @@ def remove_repeats(
     must be an address that PyArrow can write as well as Spark.
     """
     spark = docs.sparkSession
-    texts = docs.select(*doc_key(), text().cast("binary").alias("bytes"), F.expr("1L AS copies"))
+    windows = (F.octet_length(text()) - search.window + 1).alias("windows")
+    content = text().cast("binary").alias("bytes")
+    texts = docs.select(*doc_key(), content, windows, F.expr("1L AS copies"))
     folder_uri = work_uri or scratch_folder(spark, "suffixes").uri()
     with Workspace(spark) as work:
-        return cut_spans(docs, _repeated_spans(texts, search, work, folder_uri))
+        spans = work.save(_repeated_spans(texts, search, work, folder_uri))
+        of_length = {n: spans.where(F.col("repeat_bytes") == n) for n in search.lengths}
+        return cut_spans(docs, of_length[search.min_bytes], repeated_spans=of_length[search.window])

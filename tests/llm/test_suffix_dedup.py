@@ -7,9 +7,10 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerpulse.llm import queries
+from ledgerpulse.llm import queries, suffix_dedup
 from ledgerpulse.llm.collection_bwt import sorted_suffixes
 from ledgerpulse.llm.suffix_dedup import RepeatSearch, remove_repeats
 from tests.llm import brute_force
@@ -36,6 +37,8 @@ def assert_matches_brute_force(spark, texts, search):
     found = remove_repeats(table(spark, enumerate(texts)), search).orderBy("doc_id").collect()
     wanted = brute_force.repeat_removal(texts, search.min_bytes)
     assert [(row.removed_spans, row.kept_bytes) for row in found] == wanted
+    noted = [spans for spans, _ in brute_force.repeat_removal(texts, search.window)]
+    assert [row.repeated_spans for row in found] == noted
     assert all(row.n_removed + len(row.kept_bytes) == len(row.text.encode()) for row in found)
 
 
@@ -79,13 +82,33 @@ def test_a_passage_in_every_text_is_split_by_longer_anchors(spark):
     assert_matches_brute_force(spark, texts, RepeatSearch(anchor_pieces=8))
 
 
+def test_even_equal_pieces_are_found_by_their_common_prefixes_alone(tmp_path, monkeypatch):
+    def without_common_prefixes(*arguments):
+        for suffixes in map(np.copy, sorted_suffixes(*arguments)):
+            suffixes["lcp"] = 0
+            yield suffixes
+
+    def repeats() -> list[tuple]:
+        found = suffix_dedup._repeats_in(pieces, RepeatSearch(min_bytes=8), tmp_path.as_uri())
+        return [tuple(row.values())[2:] for batch in found for row in batch.to_pylist()]
+
+    piece = dict(piece_id=1, piece_hash=1, lead=0, windows=1, copies=9, bytes=b"abcdefgh")
+    pieces = pa.RecordBatch.from_pylist([piece])
+    assert repeats() == [(4, 0, 4), (8, 0, 8)]
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", without_common_prefixes)
+    assert repeats() == []
+
+
 def test_the_query_matches_brute_force(spark, small_dir, small_texts):
     results = brute_force.repeat_removal(list(small_texts.values()), 400)
     sizes = [len(text.encode()) for text in small_texts.values()]
+    shorter = brute_force.repeat_removal(list(small_texts.values()), 200)
+    noted = [[0, *(end - start for start, end in spans)] for spans, _ in shorter]
     wanted = [
-        (number, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for number, size, (spans, kept) in zip(small_texts, sizes, results)
+        (number, size, size - len(kept), len(spans), sha256(kept).hexdigest(), sum(own), max(own))
+        for number, size, (spans, kept), own in zip(small_texts, sizes, results, noted)
     ]
+    assert any(row[-1] and not row[2] for row in wanted), "some repeats are too short to go"
     assert tuples(queries.long_repeat_removal(spark, small_dir)) == ordered(wanted)
 
 
