@@ -132,13 +132,14 @@ def _draws(docs: DataFrame, row: Column, mixture: Mixture, tokens: Column | None
     counted = word_count() if tokens is None else tokens
     placed = docs.select(
         row.alias("row"),
+        F.xxhash64(row.withField("text", F.lit("")).cast("string")).alias("tie"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias(
             "source_key"
         ),
         F.greatest(counted.cast("long"), F.lit(0)).alias("n_tokens"),
         F.xxhash64(F.lit(mixture.seed), doc_id(), text()).alias("draw"),
     ).withColumn("block", F.pmod("draw", F.lit(blocks)))
-    in_block = Window.partitionBy("source_key", "block").orderBy("draw")
+    in_block = Window.partitionBy("source_key", "block").orderBy("draw", "n_tokens", "tie")
     middle = F.col("block_start") + F.col("offset") + F.col("n_tokens") / 2
     return (
         placed.withColumn("offset", _tokens_before("n_tokens", in_block))
@@ -171,5 +172,12 @@ def mixture_schedule(
 def mix_sources(
     docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``mixture_schedule`` uses it."""
-    return _draws(docs, F.struct("*"), mixture, tokens).select("row.*")
+    """The rows of ``docs``, each as often as ``mixture_schedule`` uses it.
+
+    Its ``epoch`` and ``position`` are added, in place of any columns of those names; rows are to be
+    read in the order of ``position``. Where a quota ends among rows of one id, text and source, a
+    hash of their other columns decides which are used.
+    """
+    drawn = _draws(docs, F.struct("*"), mixture, tokens)
+    row = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
+    return drawn.select(row.alias("row")).select("row.*")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerpulse.llm import queries
 from ledgerpulse.llm.mixing import Mixture, mix_sources, mixture_schedule, source_weights
@@ -67,6 +69,39 @@ def test_quotas_are_met_with_whole_epochs_and_one_partial_one(schedule):
     assert schedule.epoch.max() == 3
 
 
+def spark_hash(*values: bytes) -> int:
+    """``xxhash64`` as Spark chains it over several values."""
+    digest = 42
+    for value in values:
+        digest = xxh64_intdigest(value, digest)
+    return int.from_bytes(digest.to_bytes(8), signed=True)
+
+
+def test_the_schedule_is_that_of_reading_each_source_block_by_block(docs, schedule):
+    rows, seed, wanted = docs.collect(), bytes(4), []
+    sizes = np.array([sum(len(r.text.split()) for r in rows if r.source == s) for s in SIZES])
+    target = 0.25 * entropy(sizes / sizes.sum()) + 0.75 * math.log2(len(SIZES))
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        exponent = (low + high) / 2
+        weights = sizes**exponent / (sizes**exponent).sum()
+        too_flat = entropy(weights) >= target or (6000 * weights / sizes).max() > 4
+        low, high = (exponent, high) if too_flat else (low, exponent)
+    for source, quota in zip(SIZES, np.round(6000 * weights)):
+        uses, read = [], 0
+        for row in (row for row in rows if row.source == source):
+            draw = spark_hash(seed, row.doc_id.to_bytes(8, "little"), row.text.encode())
+            block = (draw % (math.isqrt(len(rows)) + 1)).to_bytes(8, "little")
+            for epoch in range(4):
+                turn = spark_hash(seed, f"={source}".encode(), epoch.to_bytes(4, "little"), block)
+                uses.append((epoch, turn, draw, row.doc_id, len(row.text.split())))
+        for epoch, _, _, number, tokens in sorted(uses):
+            if read + tokens / 2 < quota:
+                wanted.append((number, epoch, (read + tokens / 2) / quota))
+            read += tokens
+    assert sorted(zip(schedule.doc_id, schedule.epoch, schedule.position)) == sorted(wanted)
+
+
 def test_blocks_stay_together_in_a_new_order_each_epoch(schedule):
     books = schedule[schedule.source == "books"].sort_values("position")
     visits = books[(books.block.diff() != 0) | (books.epoch.diff() != 0)]
@@ -98,9 +133,19 @@ def test_the_query_keeps_the_size_and_runs_no_python(spark, small_dir, small_tex
 
 def test_odd_rows(odd_docs):
     mixed = mix_sources(odd_docs, Mixture(evenness=0))
-    assert mixed.dtypes == odd_docs.dtypes
-    wanted = [(*row, "own epoch") for row in ODD_ROWS if (row[1] or "").strip()]
-    assert tuples(mixed, "doc_id", "text", "source", "epoch") == ordered(wanted)
+    assert mixed.columns == odd_docs.columns
+    assert set(mixed.dtypes) - set(odd_docs.dtypes) == {("epoch", "int"), ("position", "double")}
+    wanted = [(*row, 0, "own block") for row in ODD_ROWS if (row[1] or "").strip()]
+    assert tuples(mixed, "doc_id", "text", "source", "epoch", "block") == ordered(wanted)
+
+
+def test_rows_that_tie_are_used_alike_in_any_order(spark):
+    rows, schema = [(1, "same", "web", n) for n in range(20)], f"{DOCUMENTS}, note int"
+    one, other = (
+        tuples(mix_sources(table(spark, some, schema), Mixture(budget_tokens=7)), "note")
+        for some in (rows, rows[::-1])
+    )
+    assert one == other and len(one) == 7
 
 
 def test_a_null_source_gets_its_share_in_any_measure_of_tokens(odd_docs):

@@ -6,9 +6,12 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 import ledgerpulse
-from ledgerpulse.llm import queries
+from ledgerpulse.llm import mixing, queries
+from ledgerpulse.llm.workspace import stored
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, prose, table, tuples
 
@@ -45,10 +48,28 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
 
 def test_odd_rows_keep_their_columns(spark, odd_docs, small_dir, tmp_path):
     *filtered, encoded = staged(spark, odd_docs, small_dir, tmp_path)
-    assert all(rows.dtypes == odd_docs.dtypes for rows in filtered)
+    assert all(rows.dtypes == odd_docs.dtypes for rows in filtered[:3])
+    assert filtered[-1].columns == odd_docs.columns
     assert [rows.count() for rows in filtered[:3]] == [13, 9, 8]
-    assert set(tuples(filtered[-1])) <= set(tuples(odd_docs))
-    assert tuples(encoded, "doc_id") == tuples(filtered[-1], "doc_id")
+    mixed, given = (set(tuples(rows.drop("epoch", "position"))) for rows in (filtered[3], odd_docs))
+    assert mixed <= given
+    place = ("doc_id", "source", "epoch", "position")
+    assert tuples(encoded, *place) == tuples(filtered[-1], *place)
+
+
+def test_every_stretch_of_the_encoded_mixture_has_the_target_weights(spark, small_dir):
+    sources = ["web"] * 800 + ["books"] * 150 + ["code"] * 50
+    docs = table(spark, [(n, prose(n, 8), name) for n, name in enumerate(sources)], DOCUMENTS)
+    weights = dict(mixing.mixture_schedule(docs).select("source", "weight").collect())
+    settings = spark.conf.getAll
+    mixed = stored(corpus_pipeline.mix_sources(spark, docs, small_dir))
+    encoded = corpus_pipeline.encode(spark, mixed, small_dir).collect()
+    assert spark.conf.getAll == settings
+    encoded.sort(key=lambda row: row.position)
+    for start in range(0, len(encoded) - 100, 37):
+        stretch = encoded[start : start + 100]
+        shares = {name: n / 100 for name, n in Counter(row.source for row in stretch).items()}
+        assert shares == pytest.approx(weights, abs=0.02)
 
 
 def test_an_empty_table(spark, no_docs, small_dir, tmp_path):
