@@ -1,11 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return rows of ``docs`` with their columns unchanged, whatever those are called. Null
-texts count as empty, texts of any length are handled whole, and an empty table gives no rows.
+but the last return rows of ``docs`` with all their columns, whatever those are called; mixing adds
+or replaces ``epoch`` and ``position``. Null texts count as empty, texts of any length are handled
+whole, and an empty table gives no rows.
 
-The two stages whose result passes through Python as it is written set the session to small Arrow
-batches, which bounds memory and changes no result. ``run`` puts the setting back.
+A trainer reads the result in the order of ``position``, in which every stretch has the mixture's
+weights. The command line writes it in that order.
 
 Run it with ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``.
 """
@@ -17,8 +18,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.llm import exact_dedup, mixing, queries, simhash, toxicity
-from ledgerpulse.llm.workspace import SMALL_BATCHES, Workspace
-from ledgerpulse.session import build_session, setting
+from ledgerpulse.llm.workspace import Workspace, in_small_batches
+from ledgerpulse.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only texts decide, so null ids and repeated rows make no difference. Empty texts score lowest.
     """
-    spark.conf.set(*SMALL_BATCHES)
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+    return in_small_batches(toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir)))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeated or without an id too, its packed token ids and their digests."""
-    spark.conf.set(*SMALL_BATCHES)
-    return queries.encoded_documents(docs)
+    """For every row, repeated or without an id too, its packed token ids and their digests.
+
+    The row's ``source``, ``epoch`` and ``position`` follow, as far as it has them.
+    """
+    place = [name for name in ("source", "epoch", "position") if name in docs.columns]
+    return in_small_batches(queries.encoded_documents(docs, carried=place))
 
 
 STAGES = [
@@ -75,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = queries.read_documents(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
         current = Workspace(spark)
-        with previous, setting(spark, *SMALL_BATCHES):
+        with previous:
             docs = current.save(stage(spark, docs, sf_dir))
         previous = current
     return docs
@@ -86,4 +89,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    encoded = run(build_session("corpus-pipeline"), arguments.tables)
+    encoded.orderBy("position").write.parquet(arguments.output)
