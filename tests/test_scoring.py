@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import asyncio
 import json
+import multiprocessing
+import os
+import re
 import threading
 import time
 from types import SimpleNamespace
@@ -11,7 +14,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerpulse.queries.decisions import score_events_remote
-from ledgerpulse.scoring.calls import SPARE_THREADS, call_all
+from ledgerpulse.scoring.calls import SPARE_THREADS, Caller, Calling
 from ledgerpulse.scoring.events import REQUEST_FIELDS, score_events
 from ledgerpulse.scoring.scorers import python_scorer
 from ledgerpulse.scoring.service import HttpTransport, service_model
@@ -21,6 +24,38 @@ TIMED_OUT = {"timed_out": True}
 REQUEST = dict.fromkeys(REQUEST_FIELDS) | {"kind": "APP", "description": 'é "x"\n'}
 
 
+def call_all(model, requests, timeout_s, in_flight, **options) -> list:
+    with Caller(Calling(model, timeout_s, in_flight, **options)) as caller:
+        answers = caller.call_all(requests)
+    assert not multiprocessing.active_children()
+    return answers
+
+
+def compute_for(seconds: float) -> None:
+    until = time.thread_time() + seconds
+    while time.thread_time() < until:
+        pass
+
+
+class Diary:
+    """What a model notes in its own process, for the test to read."""
+
+    def __init__(self, path):
+        self._path = path
+
+    def note(self, entry) -> None:
+        with self._path.open("a") as file:
+            file.write(json.dumps(entry) + "\n")
+
+    def entries(self) -> list:
+        return list(map(json.loads, self._path.read_text().splitlines()))
+
+
+@pytest.fixture
+def diary(tmp_path):
+    return Diary(tmp_path / "diary")
+
+
 @pytest.mark.parametrize(
     "answer",
     [None, "text", {}, ANSWER | {"risk_score": "high"}, ANSWER | {"intent_class": "\ud800"}],
@@ -31,15 +66,57 @@ def test_a_malformed_answer_fails_alone(answer):
     assert call_all(lambda request: request["reply"], requests, 5, 2) == [None, ANSWER]
 
 
-def test_an_error_is_not_retried():
-    calls = []
-
+def test_an_error_is_not_retried(diary):
     def model(request):
-        calls.append(request)
+        diary.note(request)
         raise OSError("refused")
 
     assert call_all(model, [{}], 5, 4) == [None]
-    assert len(calls) == 1
+    assert len(diary.entries()) == 1
+
+
+def test_one_slow_request_makes_no_other_late():
+    def model(request):
+        started = time.process_time()
+        compute_for(request["seconds"])
+        return ANSWER | {"risk_score": time.process_time() - started}
+
+    slow, *others = call_all(model, [{"seconds": 30}] + [{"seconds": 0.1}] * 20, 1.0, 1)
+    assert slow == TIMED_OUT
+    assert max(answer["risk_score"] for answer in others) < 0.12, "nothing else shares the process"
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_a_hundred_calls_that_never_return_are_a_hundred_timeouts(shared):
+    answers = call_all(lambda _: threading.Event().wait(), [{}] * 100, 0.02, 5, shared=shared)
+    assert answers == [TIMED_OUT] * 100
+
+
+def test_a_call_that_never_yields_or_that_crashes_fails_alone():
+    async def model(request):
+        if request == "crash":
+            os._exit(1)
+        re.match("(a+)+b", request)
+        return ANSWER
+
+    answers = call_all(model, ["ab", "a" * 99, "ab", "crash", "ab"], 1.0, 1)
+    assert answers == [ANSWER, TIMED_OUT, ANSWER, None, ANSWER]
+
+
+def test_every_new_process_warms_up_off_the_clock():
+    weights = []
+
+    def model(request):
+        time.sleep(request)
+        return weights[0]
+
+    def warm_up():
+        time.sleep(1)
+        weights.append(ANSWER)
+
+    assert call_all(model, [0, 60, 0], 0.5, 1, warm_up=warm_up) == [ANSWER, TIMED_OUT, ANSWER]
+    with pytest.raises(RuntimeError, match="warm-up"):
+        call_all(model, [0], 0.5, 1, warm_up=warm_up, warm_up_s=0.1)
 
 
 def test_hung_calls_time_out_without_blocking_later_ones():
@@ -57,49 +134,47 @@ def test_hung_calls_time_out_without_blocking_later_ones():
     assert time.monotonic() - started < 30
 
 
-def test_hung_calls_hold_a_bounded_number_of_threads_and_no_row_is_skipped():
-    alive = []
-
+def test_hung_calls_hold_a_bounded_number_of_threads_and_no_row_is_skipped(diary):
     def model(request):
-        alive.append(threading.active_count())
+        diary.note(threading.active_count())
         time.sleep(request["seconds"])
         return ANSWER
 
-    before = threading.active_count()
-    for _ in range(3):
-        answers = call_all(model, [{"seconds": 0.6}] * 60 + [{"seconds": 0}], 0.2, 10)
-        assert answers == [TIMED_OUT] * 60 + [ANSWER]
-    assert len(alive) == 3 * 61 and max(alive) - before <= 10 + 2 * SPARE_THREADS
+    with Caller(Calling(model, 0.2, 10, shared=True)) as caller:
+        for _ in range(3):
+            answers = caller.call_all([{"seconds": 0.6}] * 60 + [{"seconds": 0}])
+            assert answers == [TIMED_OUT] * 60 + [ANSWER]
+    assert len(diary.entries()) == 3 * 61 and max(diary.entries()) <= 1 + 10 + SPARE_THREADS
 
 
 def test_the_number_of_calls_in_flight_is_reached_but_not_exceeded():
-    open_calls, most = 0, 0
+    open_calls = 0
 
     async def model(request):
-        nonlocal open_calls, most
+        nonlocal open_calls
         open_calls += 1
-        most = max(most, open_calls)
-        await asyncio.sleep(0.001)
+        answer = ANSWER | {"risk_score": open_calls}
+        await asyncio.sleep(0.5)
         open_calls -= 1
-        return ANSWER
+        return answer
 
-    assert call_all(model, [{}] * 500, 30, 100) == [ANSWER] * 500
-    assert most == 100
+    answers = call_all(model, [{}] * 500, 30, 100, shared=True)
+    assert len(answers) == 500 and max(answer["risk_score"] for answer in answers) == 100
 
 
 class ScriptedTransport(HttpTransport):
     """Answers from a list of made-up replies instead of opening connections."""
 
-    def __init__(self, replies):
+    def __init__(self, replies, diary):
         super().__init__("https://model.invalid/enrich?v=2", 0.25)
-        self.replies, self.sent, self.opened, self.closed = iter(replies), [], 0, 0
+        self.replies, self.diary = iter(replies), diary
 
     def connect(self):
-        self.opened += 1
+        self.diary.note("opened")
         return self
 
-    def request(self, *arguments):
-        self.sent.append(arguments)
+    def request(self, method, target, body, headers):
+        self.diary.note([method, target, body.decode(), headers])
 
     def getresponse(self):
         reply = next(self.replies)
@@ -108,19 +183,20 @@ class ScriptedTransport(HttpTransport):
         return SimpleNamespace(status=reply[0], read=lambda: reply[1])
 
     def close(self):
-        self.closed += 1
+        self.diary.note("closed")
 
 
-def test_the_service_protocol():
+def test_the_service_protocol(diary):
     good = b'{"intentClass": "HOME", "riskScore": 0.25, "opportunityScore": 1, "processingMs": 3}'
     replies = [(200, good), (503, good), (200, b"<"), TimeoutError(), (200, good)]
-    transport = ScriptedTransport(replies)
+    transport = ScriptedTransport(replies, diary)
 
-    answers = call_all(service_model(transport), [REQUEST] * 5, 30, 1)
+    answers = call_all(service_model(transport), [REQUEST] * 5, 30, 1, shared=True)
 
     assert answers == [ANSWER, None, None, TIMED_OUT, ANSWER]
-    assert transport.opened == transport.closed + 1 < 5, "sound connections are reused"
-    method, target, body, headers = transport.sent[0]
+    entries = diary.entries()
+    assert entries.count("opened") == entries.count("closed") + 1 < 5, "sound ones are reused"
+    method, target, body, headers = entries[1]
     assert (method, target) == ("POST", "/enrich?v=2")
     assert headers == {"Content-Type": "application/json"}
     sent = json.loads(body)
