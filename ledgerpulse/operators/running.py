@@ -129,26 +129,61 @@ def ends_group(per: Iterable[str] = ()) -> str:
 def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -> DataFrame:
     """Add the columns of ``features`` to every row, as they stand after that row.
 
-    Heavy keys cost one narrow extra pass over their own rows for each step, to find the values
+    Heavy keys cost one narrow extra stage over their own rows for each step, to find the values
     with which their slices open. Other keys never pay for that.
     """
     features = with_needs(features)
     steps = _steps(features)
     rows = extend(rows, **{name: sql for f in features for name, sql in f.inputs.items()})
 
-    openings: list[DataFrame] = []
+    openings = []
     if slicing.is_cut:
-        heavy_rows = slicing.assign(rows, heavy_only=True)
-        if len(steps) > 2:
-            heavy_rows = _stored_in_order(heavy_rows, features, slicing)
-        for index, step in enumerate(steps):
-            local = _run_steps(union_all([heavy_rows, *openings]), steps[: index + 1], slicing)
-            openings.append(slicing.scratch.save(_slice_openings(local, step, index, slicing.key)))
-
-    result = _run_steps(union_all([slicing.assign(rows), *openings]), steps, slicing)
+        openings = _staged_openings(slicing.assign(rows, heavy_only=True), steps, slicing)
+    return _from_openings(slicing.assign(rows), openings, steps, slicing)
+
+
+def _from_openings(
+    rows: DataFrame, openings: list[DataFrame], steps: list[list[Feature]], slicing: Slicing
+) -> DataFrame:
+    """Shuffle ``rows`` once, and run ``steps`` with each slice starting from its ``openings``."""
+    result = _run_steps(slicing.distribute(union_all([rows, *openings])), steps, slicing)
     return result.where(f"tick >= {SAVED_STATE_TICK}") if openings else result
 
 
+def _staged_openings(
+    rows: DataFrame, steps: list[list[Feature]], slicing: Slicing
+) -> list[DataFrame]:
+    """For each step, the carried rows with which the slices of ``rows`` open.
+
+    This is a prefix scan, a step at a time. A stage finishes the step before it, whose openings are
+    now known, and runs its own within each slice to see how that ends. It stores only the columns
+    that are still to be read, and the next stage goes on from those.
+    """
+    openings, rows = [], slicing.distribute(rows)
+    for index, step in enumerate(steps):
+        counters = list(dict.fromkeys(name for feature in step for name in feature.restarts))
+        results = [*step[0].per, *counters, *(name for f in step for name in f.running)]
+        end = f"IF({ends_group(step[0].per)}, struct({', '.join(results)}), NULL) AS slice_end"
+        inputs = _still_read(rows, [feature for later in steps[index:] for feature in later])
+        packed = extend(rows, stage_input=f"struct({', '.join(inputs)})")
+        stage = _run_steps(packed, [step], slicing)
+        stage = stage.selectExpr(*slicing.partition, "stage_input", end)
+        if step is not steps[-1]:
+            stage = slicing.scratch.save(stage)
+        ends = stage.where("slice_end IS NOT NULL").select(*slicing.partition, "slice_end.*")
+        opening = slicing.scratch.save(_slice_openings(ends, step, index, slicing.key, counters))
+        openings.append(opening.drop(*counters))
+        if step is not steps[-1]:
+            unfinished = stage.select(*slicing.partition, "stage_input.*")
+            rows = _from_openings(unfinished, [opening], [step], slicing)
+    return openings
+
+
+def _still_read(rows: DataFrame, features: list[Feature]) -> list[str]:
+    mentioned = names_in(sql for f in features for sql in (*f.expressions, *f.restarts))
+    return [name for name in rows.columns if name in {*_position(rows), "carried", *mentioned}]
+
+
 def _position(rows: DataFrame) -> list[str]:
     return [name for name in ("tick", "seq", FOLLOWS) if name in rows.columns]
 
@@ -173,7 +208,7 @@ def _steps(features: list[Feature]) -> list[list[Feature]]:
 
 
 def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) -> DataFrame:
-    """Shuffle ``rows`` once and chain the windows of ``steps``, each within a key or slice."""
+    """Chain the windows of ``steps`` over distributed rows, each within a key or slice."""
     carried = rows.schema["carried"].dataType.names if "carried" in rows.columns else None
 
     def own_or_carried(name: str, sql: str) -> str:
@@ -187,7 +222,7 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
     counters = dict.fromkeys(name for step in steps for f in step for name in f.restarts)
     known: list[str] = []
     first_whole_step = next((step for step in steps if not step[0].per), None)
-    rows, position = slicing.distribute(rows), _position(rows)
+    position = _position(rows)
     for step in steps:
         per = step[0].per
         rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
@@ -209,23 +244,18 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
     return rows
 
 
-def _stored_in_order(rows: DataFrame, features: list[Feature], slicing: Slicing) -> DataFrame:
-    """Store the columns that ``features`` mention, so that later passes neither search nor sort."""
-    mentioned = names_in(sql for feature in features for sql in feature.expressions)
-    order = [*slicing.partition, *_position(rows)]
-    narrow = rows.select([name for name in rows.columns if name in {*order, "carried", *mentioned}])
-    return slicing.scratch.save(slicing.distribute(narrow).sortWithinPartitions(order))
-
-
-def _slice_openings(local: DataFrame, step: list[Feature], index: int, key: str) -> DataFrame:
+def _slice_openings(
+    ends: DataFrame, step: list[Feature], index: int, key: str, counters: list[str]
+) -> DataFrame:
     """Run one step's aggregates over the slices' own end values, and pass each result on."""
     per = list(step[0].per)
     carried = {name: name for name in per}
     for feature in step:
         for name, aggregate in feature.running.items():
             carried[name] = aggregate.over(name, [key, *per, *feature.restarts], ["slice"])
-    openings = local.where(ends_group(per)).selectExpr(
+    openings = ends.selectExpr(
         key,
+        *counters,
         f"lead(slice) OVER ({_window([key, *per], ['slice'])}) AS slice",
         f"{_SLICE_OPENING_TICK + index}L AS tick",
         "0L AS seq",

@@ -15,7 +15,7 @@ import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,15 +127,26 @@ class Slicing:
         return F.broadcast(branches) if self.cuts.count <= _MAX_BROADCAST_CUTS else branches
 
 
-def plan_slices(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Slicing:
+def _slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def most_unsliced_rows(spark: SparkSession) -> int:
+    """Up to this many rows, no key is ever cut."""
+    return _slice_rows(spark) * _NEVER_CUT_BELOW
+
+
+def plan_slices(
+    rows: DataFrame, key: str, scratch: Scratch | None = None, *, repeated: bool = False
+) -> Slicing:
     """Size up ``rows`` from a sample, and cut the values of the text ``key`` that are too heavy.
 
-    Without heavy keys this costs a count of small input, or one scan of the key column.
+    Without heavy keys this costs a count of small input, or one scan of the key column. Say if
+    input rows are ``repeated`` in ``rows``, because the sizes of their files then prove nothing.
     """
     spark = rows.sparkSession
-    scratch = scratch or Scratch(spark)
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if _has_few_rows(rows, slice_rows * _NEVER_CUT_BELOW):
+    scratch, slice_rows = scratch or Scratch(spark), _slice_rows(spark)
+    if _has_few_rows(rows, most_unsliced_rows(spark), repeated):
         return Slicing(key, scratch)
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -167,7 +178,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
-def _has_few_rows(rows: DataFrame, limit: int) -> bool:
+def _has_few_rows(rows: DataFrame, limit: int, repeated: bool) -> bool:
     """Whether it is cheap to show that the input of ``rows`` has at most ``limit`` rows.
 
     Small files prove nothing, because one key's rows compress best of all. So they are counted,
@@ -175,7 +186,7 @@ def _has_few_rows(rows: DataFrame, limit: int) -> bool:
     """
     if input_bytes(rows) > limit * _STORED_ROW_BYTES:
         return False
-    files = [unquote(uri) for uri in rows.inputFiles()]
+    files = [] if repeated else [unquote(uri) for uri in rows.inputFiles()]
     if 0 < len(files) <= _FEW_FILES and all(map(_PLAIN_PARQUET_PATH.fullmatch, files)):
         rows = rows.sparkSession.read.schema(StructType()).parquet(*files)
     return rows.coalesce(1).count() <= limit
