@@ -23,37 +23,45 @@ _GAPS = Feature(
     derived={"gap_ms": "paid_ms - lag(paid_ms) OVER ({window})"},
 )
 
+PAYMENT_TOTALS = {
+    "payment_count": "count(*)",
+    "sum_amount": "sum(amount)",
+    "min_amount": "min(amount)",
+    "max_amount": "max(amount)",
+    "amount_std_dev": "stddev_pop(amount)",
+}
+"""Aggregates of the signed amounts of any group of transactions."""
 
-def counterpart_profiles(transactions: DataFrame, as_of: datetime | None) -> DataFrame:
-    """One row per customer and counterpart with a payment in the last 365 days.
+PAYMENT_RHYTHM = {
+    "last_amount": f"max_by(amount, {POSITION})",
+    "first_ms": "min(tick)",
+    "last_ms": "max(tick)",
+    "gap_std_dev_ms": "coalesce(stddev_pop(gap_ms), 0)",
+    "months_active": f"bit_count(bit_or(shiftleft(1, int(age_days div {MONTH_DAYS}))))",
+    "merchant_category": "mode() WITHIN GROUP (ORDER BY merchant_category)",
+}
+"""Aggregates of one counterpart's rows of ``with_gaps``."""
+
+
+def with_gaps(transactions: DataFrame, *, repeated: bool = False) -> DataFrame:
+    """Add ``gap_ms`` since the payment before with the same counterpart to ``look_back`` rows."""
+    timed = transactions.selectExpr("*", "unix_millis(transaction_date) AS tick")
+    return accumulate(timed, [_GAPS], plan_slices(timed, "customer_id", repeated=repeated))
+
+
+def counterpart_profiles(transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per customer and counterpart with a payment in the last 365 days."""
+    payments = look_back(transactions, as_of, YEAR_DAYS).where(not_blank("counterpart"))
+    by_counterpart = with_gaps(payments).groupBy(*VIEWPOINT, *named(counterpart="payee"))
+    return with_habits(by_counterpart.agg(*named(**PAYMENT_TOTALS, **PAYMENT_RHYTHM)))
+
+
+def with_habits(totals: DataFrame) -> DataFrame:
+    """Add what a counterpart's ``PAYMENT_TOTALS`` and ``PAYMENT_RHYTHM`` imply.
 
     Payments are *recurring* if there are enough and the gaps between them vary little, and a
     *subscription* if their amounts also vary little.
     """
-    payments = (
-        look_back(transactions, as_of, YEAR_DAYS)
-        .where(not_blank("counterpart"))
-        .selectExpr("*", "unix_millis(transaction_date) AS tick")
-    )
-    totals = (
-        accumulate(payments, [_GAPS], plan_slices(payments, "customer_id"))
-        .groupBy(*VIEWPOINT, *named(counterpart="payee"))
-        .agg(
-            *named(
-                payment_count="count(*)",
-                sum_amount="sum(amount)",
-                min_amount="min(amount)",
-                max_amount="max(amount)",
-                last_amount=f"max_by(amount, {POSITION})",
-                amount_std_dev="stddev_pop(amount)",
-                first_ms="min(tick)",
-                last_ms="max(tick)",
-                gap_std_dev_ms="coalesce(stddev_pop(gap_ms), 0)",
-                months_active=f"bit_count(bit_or(shiftleft(1, int(age_days div {MONTH_DAYS}))))",
-                merchant_category="mode() WITHIN GROUP (ORDER BY merchant_category)",
-            )
-        )
-    )
     gaps = "greatest(payment_count - 1, 1)"
     return extend(
         totals,

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import time
+from itertools import accumulate as running_sums
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerpulse.operators.joins import salted_join
-from ledgerpulse.operators.running import Feature, accumulate, count
+from ledgerpulse.operators.running import Feature, accumulate, count, total
 from ledgerpulse.operators.slicing import SLICE_ROWS_SETTING, plan_slices
 from ledgerpulse.profile import master, screens
 from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.queries import alerts, baselines, decisions, feeds, market, profiles
+from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sources.landed import LandedFeeds
 from tests.support.bank import START, Bank
 from tests.support.compare import assert_same_rows, expected, rows_of
@@ -61,6 +63,41 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark):
     assert max(map(tasks.count, set(tasks))) < 400
 
 
+def test_passes_over_a_heavy_key_grow_linearly_with_the_steps(spark):
+    windows = []
+
+    class CountingScratch(Scratch):
+        def save(self, rows):
+            windows.append(rows._jdf.queryExecution().optimizedPlan().toString().count("Window ["))
+            return super().save(rows)
+
+    rows = spark.range(500).selectExpr("'c' AS customer_id", "id AS tick", "id AS seq", "1L AS s0")
+    slicing = plan_slices(rows, "customer_id", CountingScratch(spark))
+    windows.clear()
+    steps, needs, wanted = 6, (), [1] * 500
+    for n in range(steps):
+        needs = (Feature(needs=needs, running={f"s{n + 1}": total(f"s{n}", "bigint")}),)
+        wanted = list(running_sums(wanted))
+    assert sorted(row[f"s{steps}"] for row in accumulate(rows, needs, slicing).collect()) == wanted
+    assert sum(windows) < 3 * steps, "two passes over the rows and one over the slices for each"
+
+
+def test_baselines_are_the_same_in_slices(spark, awkward_dir):
+    def built():
+        published = baselines.build_baselines(spark, awkward_dir)
+        return [json.loads(row.message) for row in published.collect()]
+
+    sliced = built()
+    spark.conf.set(SLICE_ROWS_SETTING, "50000")
+    assert_same_rows(sliced, built())
+
+
+def test_a_key_that_is_heavy_only_once_its_rows_are_repeated_is_found(spark, tmp_path):
+    spark.range(100).selectExpr("'c' AS customer_id", "id AS tick").write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t").selectExpr("*", "explode(sequence(1L, 12L)) AS seq")
+    assert plan_slices(rows, "customer_id", repeated=True).is_cut
+
+
 def test_a_salted_join_spreads_a_heavy_key_and_loses_no_row(many_partitions):
     rows = many_partitions.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     even = many_partitions.range(0, 30_000, 2).selectExpr("id AS key", "id + 1 AS value")

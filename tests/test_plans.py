@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from ledgerpulse.queries import alerts, baselines, decisions, market, profiles
+from ledgerpulse.operators.baselines import build_baselines
+from ledgerpulse.queries import REPORTING_DATE, alerts, baselines, decisions, market, profiles
+from ledgerpulse.sources.landed import read_landed
+from ledgerpulse.sources.schemas import TRANSACTIONS
 from tests.support.compare import assert_same_rows, expected
 
 
@@ -44,6 +47,15 @@ def test_time_windows_reach_the_scan(plan):
     assert "LessThan(transaction_date" in pushed and "GreaterThanOrEqual(transaction_date" in pushed
 
 
+def test_whole_baselines_come_from_one_narrow_scan_and_one_shuffle(plan):
+    def built(spark, folder):
+        return build_baselines(read_landed(spark, folder, TRANSACTIONS), REPORTING_DATE)
+
+    text = plan(built)
+    assert [operators(text, name) for name in ("Scan", "Exchange", "Join")] == [1, 1, 0]
+    assert "description" not in text and "LessThan(transaction_date" in text
+
+
 def test_the_market_context_is_attached_without_moving_an_event(plan):
     text = plan(market.attach_market_context)
     assert operators(text, "NestedLoop") == operators(text, "Cartesian") == 0
