@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import ExitStack
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
@@ -45,6 +46,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        files, location = self._locate()
+        return files.getContentSummary(location).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted full paths that match ``pattern`` below this folder."""
         files, location = (self / pattern)._locate()
@@ -106,12 +112,21 @@ class Folder:
 
     def discard(self) -> None:
         """Delete a folder that ``create_unique`` returned. Any other folder is refused."""
-        if not self._made_here:
-            raise PermissionError(f"{self.path} was not created by this run")
-        files, location = self._locate()
+        files, location = self._locate_own()
         files.cancelDeleteOnExit(location)
         files.delete(location, True)
 
+    def clear(self) -> None:
+        """Empty a folder that ``create_unique`` returned. Any other folder is refused."""
+        files, location = self._locate_own()
+        files.delete(location, True)
+        files.mkdirs(location)
+
+    def _locate_own(self):
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not created by this run")
+        return self._locate()
+
 
 @cache
 def _local_scratch_root() -> str:
@@ -136,27 +151,25 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return scratch_root(spark).create_unique(label, temporary=True)
 
 
-class Scratch:
+class Scratch(ExitStack):
     """Intermediate tables of one computation, written to cut their lineage.
 
     A missing shared folder is reported at once, not only when an input grows enough to need it.
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        super().__init__()
+        self.spark = spark
         self._root = scratch_root(spark)
-        self._folders: list[Folder] = []
 
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        while self._folders:
-            self._folders.pop().discard()
+    def folder(self) -> Folder:
+        """A new folder that lasts until the ``with`` block or the application ends."""
+        folder = self._root.create_unique("scratch", temporary=True)
+        self.callback(folder.discard)
+        return folder
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. The copy lasts until the ``with`` block or the application ends."""
-        folder = self._root.create_unique("scratch", temporary=True)
-        self._folders.append(folder)
-        rows.write.mode("append").parquet(folder.path)
-        return self._spark.read.schema(rows.schema).parquet(folder.path)
+        path = self.folder().path
+        rows.write.mode("append").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -2,15 +2,16 @@
 
 Each upsert is a new numbered subfolder that counts only once its marker file exists, so a stopped
 write leaves the table as it was. Readers apply these changes to the last snapshot. All files are
-sorted by a hash of the key, so a lookup skips the row groups without its keys. Snapshots are taken
-beside the writer, never in its way. A table has one writer at a time.
+sorted by a hash of the key, so a lookup skips the row groups without its keys. Changes are folded
+together beside the writer, and into the snapshot only once they rival it in size. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from threading import Thread
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,33 @@ from ledgerpulse.functions.sql import extend, named, union_all
 from ledgerpulse.sinks.folders import COMMIT_MARKER, Folder
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"
-_FOLDER_NAME = re.compile(rf"(\d{{12}})-(change|snapshot)-({_RUN_ID})-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"(\d{{12}})-(change|snapshot|since\d+)-({_RUN_ID})-[0-9a-f]+")
 _BUCKETS = 16_384
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "10000"}
 
 
 class _Version(NamedTuple):
-    """A change, or a snapshot of all changes up to the one whose number and run it bears."""
+    """The changes from number ``first`` up to the one whose ``number`` and run it bears."""
 
     number: int
-    is_snapshot: bool
+    first: int
     run_id: str
     folder: Folder
 
     def is_committed(self) -> bool:
         return (self.folder / COMMIT_MARKER).exists()
 
+    def is_part_of(self, others: Sequence[_Version]) -> bool:
+        wider = (other for other in others if other[:2] != self[:2])
+        return any(other.first <= self.first and self.number <= other.number for other in wider)
+
 
 class KeyedTable:
     """Rows stored by ``keys``.
 
     By default an upsert replaces all rows of its keys. With ``combine``, an associative function
     that reduces rows to one per key, it is merged with them instead. Rows that fail the SQL
-    condition ``live`` count as removed.
+    condition ``live`` count as removed. A ``with`` block ends with ``await_compaction``.
     """
 
     def __init__(
@@ -62,7 +67,14 @@ class KeyedTable:
         self._live = live
         self._snapshot_every = snapshot_every
         self._written: list[_Version] = []
-        self._compaction = Thread()
+        self._compactor = ThreadPoolExecutor(1, "compaction")
+        self._compaction: Future[None] | None = None
+
+    def __enter__(self) -> KeyedTable:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.await_compaction()
 
     def has_applied(self, run_id: str) -> bool:
         """Whether an upsert with this ``run_id`` was completed."""
@@ -78,7 +90,12 @@ class KeyedTable:
         return self._read(self._current_versions(), only)
 
     def upsert(self, rows: DataFrame, run_id: str) -> None:
-        """Insert or update the keys that occur in ``rows``. A ``run_id`` is applied only once."""
+        """Insert or update the keys that occur in ``rows``. A ``run_id`` is applied only once.
+
+        If a compaction has failed since the last call, its error is raised and nothing is written.
+        """
+        if self._compaction and self._compaction.done():
+            self.await_compaction()
         if not re.fullmatch(_RUN_ID, run_id):
             raise ValueError(f"A run id becomes part of a folder name and must match {_RUN_ID}")
         if self.has_applied(run_id):
@@ -86,40 +103,52 @@ class KeyedTable:
         versions = self._current_versions()
         number = versions[-1].number + 1 if versions else 0
         change = self._combine(rows) if self._combine else rows
-        self._commit(extend(change, _bucket=self._bucket), number, run_id, is_snapshot=False)
-        if len(versions) >= self._snapshot_every and not self._compaction.is_alive():
-            self._compaction = Thread(target=self.compact, name="compaction", daemon=False)
-            self._compaction.start()
+        self._commit(extend(change, _bucket=self._bucket), number, number, run_id)
+        if len(versions) >= self._snapshot_every and not self._compaction:
+            self._compaction = self._compactor.submit(self.compact, whole=False)
 
-    def compact(self) -> None:
-        """Fold the changes so far into a snapshot. Upserts may go on meanwhile."""
-        versions = self._current_versions()
-        if len(versions) > 1:
-            rows = extend(self._read(versions), _bucket=self._bucket).repartitionByRange("_bucket")
-            self._commit(rows, versions[-1].number, versions[-1].run_id, is_snapshot=True)
-            self._discard_own_before(versions[0])
+    def compact(self, *, whole: bool = True) -> None:
+        """Fold the changes so far into a snapshot. Upserts may go on meanwhile.
+
+        Unless it is to be ``whole``, versions over twice as large as all later ones are left alone.
+        The work then follows what was upserted, not the size of the table.
+        """
+        current = self._current_versions()
+        sizes = [version.folder.size() for version in current]
+        while not whole and len(sizes) > 2 and sizes[0] > 2 * sum(sizes[1:]):
+            del sizes[0]
+        if len(sizes) > 1:
+            folded = current[-len(sizes) :]
+            rows = extend(self._read(folded), _bucket=self._bucket).repartitionByRange("_bucket")
+            self._commit(rows, folded[-1].number, folded[0].first, folded[-1].run_id)
+            self._discard_own_parts_of(current)
 
     def await_compaction(self) -> None:
-        """Wait for a snapshot that an upsert has started in the background."""
-        if self._compaction.is_alive():
-            self._compaction.join()
+        """Wait for a compaction that an upsert has started, and raise its error if it failed."""
+        compaction, self._compaction = self._compaction, None
+        if compaction:
+            compaction.result()
 
     def superseded(self) -> list[str]:
         """Paths that no new reader needs, for the operator's retention job."""
         current = self._current_versions()
-        return [v.folder.path for v in self._versions() if current and v[:2] < current[0][:2]]
+        return [version.folder.path for version in self._versions() if version.is_part_of(current)]
 
     def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
-        return [_Version(int(m[1]), m[2] == "snapshot", m[3], self._root / m[0]) for m in matches]
+        """All versions by number, and the widest of each number last."""
+        versions = []
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, self._root.names())):
+            number, kind, run_id = match.groups()
+            first = {"change": number, "snapshot": 0}.get(kind, kind.removeprefix("since"))
+            versions.append(_Version(int(number), int(first), run_id, self._root / match[0]))
+        return sorted(versions, key=lambda version: (version.number, -version.first))
 
     def _current_versions(self) -> list[_Version]:
-        """The last committed snapshot and the committed changes after it, oldest first."""
+        """The fewest committed versions that hold every change once, oldest first."""
         current: list[_Version] = []
-        for version in filter(_Version.is_committed, reversed(self._versions())):
-            current.insert(0, version)
-            if version.is_snapshot:
-                break
+        for version in reversed(self._versions()):
+            if (not current or version.number < current[0].first) and version.is_committed():
+                current.insert(0, version)
         return current
 
     def _read(self, versions: list[_Version], only: DataFrame | None = None) -> DataFrame:
@@ -135,7 +164,8 @@ class KeyedTable:
                 for version in versions[1:]
             )
             current = self._apply(wanted(changes), current)
-        return current.where(self._live).select(oldest.drop("_bucket").columns)
+        live = self._live if versions[0].first == 0 else "true"
+        return current.where(live).select(oldest.drop("_bucket").columns)
 
     def _narrowing_to(self, only: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """What keeps the stored rows of the keys in ``only``, by a filter that reaches the scan."""
@@ -155,16 +185,16 @@ class KeyedTable:
             changed = changes.join(newest, [*self._keys, "_version"], "left_semi").drop("_version")
         return snapshot.join(newest, self._keys, "left_anti").unionByName(changed)
 
-    def _commit(self, rows: DataFrame, number: int, run_id: str, *, is_snapshot: bool) -> None:
-        kind = "snapshot" if is_snapshot else "change"
+    def _commit(self, rows: DataFrame, number: int, first: int, run_id: str) -> None:
+        kind = "change" if first == number else f"since{first}" if first else "snapshot"
         folder = self._root.create_unique(f"{number:012d}-{kind}-{run_id}")
         writer = rows.sortWithinPartitions("_bucket").write.options(**_SMALL_ROW_GROUPS)
         writer.mode("append").parquet(folder.path)
         folder.touch(COMMIT_MARKER)
-        self._written.append(_Version(number, is_snapshot, run_id, folder))
+        self._written.append(_Version(number, first, run_id, folder))
 
-    def _discard_own_before(self, oldest_in_use: _Version) -> None:
-        """Drop what this writer wrote before the previous snapshot, which may still be in use."""
-        for old in [version for version in self._written if version[:2] < oldest_in_use[:2]]:
+    def _discard_own_parts_of(self, in_use: list[_Version]) -> None:
+        """Drop what this writer wrote and even a reader of the versions ``in_use`` passes over."""
+        for old in [version for version in self._written if version.is_part_of(in_use)]:
             self._written.remove(old)
             old.folder.discard()

@@ -12,6 +12,7 @@ from ledgerpulse.functions.sql import named
 from ledgerpulse.operators.slicing import plan_slices
 from ledgerpulse.sinks.folders import Folder, Scratch, scratch_root
 from ledgerpulse.sinks.keyed_table import KeyedTable
+from ledgerpulse.sinks.standing import StandingTable
 from ledgerpulse.sinks.tables import read_table, write_table
 
 
@@ -109,7 +110,7 @@ def test_one_key_is_read_and_written_without_touching_the_rest(spark, tmp_path):
 
 def test_an_upsert_does_not_wait_for_a_snapshot(spark, table, monkeypatch):
     release, compact = threading.Event(), KeyedTable.compact
-    monkeypatch.setattr(KeyedTable, "compact", lambda self: release.wait(60) and compact(self))
+    monkeypatch.setattr(table, "compact", lambda **how: release.wait(60) and compact(table, **how))
     for number in range(1, 6):
         table.upsert(rows(spark, ("a", number), (f"only {number}", 1)), f"run{number}")
     before = content(table)
@@ -119,6 +120,40 @@ def test_an_upsert_does_not_wait_for_a_snapshot(spark, table, monkeypatch):
     assert (content(table), len(table.superseded()), table.last_run_id()) == (before, 5, "run5")
 
 
+def test_a_failed_compaction_stops_the_next_upsert_once(spark, table, monkeypatch):
+    def fail(**_):
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(table, "compact", fail)
+    with pytest.raises(OSError, match="the disk is full"):
+        for number in range(1, 6):
+            table.upsert(rows(spark, ("a", number)), f"run{number}")
+    monkeypatch.undo()
+    table.upsert(rows(spark, ("a", 9)), "later")
+    assert content(table) == [("a", 9)]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table, tmp_path):
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "1 AS value"), "load")
+    for number in range(7):
+        table.upsert(rows(spark, (str(number), 0), ("99", number)), f"run{number}")
+        table.await_compaction()
+    names = os.listdir(tmp_path)
+    assert len(names) <= 5 and not any("snapshot" in name for name in names)
+    assert table.read().count() == 100_000 - 7
+    assert content(table, only=rows(spark, ("0", 0), ("99", 0))) == [("99", 6)]
+
+
+def test_plans_over_a_standing_table_follow_its_content(spark):
+    with Scratch(spark) as scratch:
+        standing = StandingTable(scratch, spark.range(0).schema)
+        doubled = standing.rows.selectExpr("2 * id AS twice")
+        for size in (3, 0, 2):
+            observed = standing.fill(spark.range(size), top="max(id)")
+            assert observed == {"size": size, "top": size - 1 if size else None}
+            assert sorted(scratch.save(doubled).collect()) == [(2 * n,) for n in range(size)]
+
+
 def test_a_run_id_cannot_lead_out_of_the_table(spark, table):
     with pytest.raises(ValueError):
         table.upsert(rows(spark, ("a", 1)), "../elsewhere")
@@ -127,6 +162,8 @@ def test_a_run_id_cannot_lead_out_of_the_table(spark, table):
 def test_only_folders_made_by_this_run_can_be_discarded(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).discard()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).clear()
     assert tmp_path.exists()
 
 
