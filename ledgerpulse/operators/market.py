@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerpulse.functions.sql import extend, literal, named, union_all
 from ledgerpulse.operators.joins import salted_join
 from ledgerpulse.operators.running import Feature, accumulate, largest, latest
-from ledgerpulse.operators.saved_state import close_run, summaries
+from ledgerpulse.operators.saved_state import closing_state, summaries, with_ends
 from ledgerpulse.operators.slicing import plan_slices
 from ledgerpulse.sinks.folders import Scratch
 
@@ -72,7 +72,8 @@ def advance_context(state: DataFrame | None, ticks: DataFrame, scratch: Scratch)
     rows = union_all([_in_arrival_order(ticks), state])
     slicing = plan_slices(rows, MARKET_KEY, scratch)
     history = accumulate(rows, [_READINGS], slicing)
-    advanced, _ = close_run(history, [_READINGS], slicing, shown=_READINGS.derived)
+    ends = slicing.scratch.save(with_ends(history, [_READINGS], slicing, shown=_READINGS.derived))
+    advanced = closing_state(ends, [_READINGS], slicing)
     return advanced
 
 

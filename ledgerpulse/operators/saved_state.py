@@ -16,27 +16,31 @@ from ledgerpulse.operators.running import SAVED_STATE_TICK, Feature, ends_group,
 from ledgerpulse.operators.slicing import Slicing
 
 
-def close_run(
+def with_ends(
     accumulated: DataFrame,
     features: Iterable[Feature],
     slicing: Slicing,
     *,
     shown: Iterable[str] = (),
     outputs: Iterable[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Compute ``accumulated`` once; return the state, and the rows with the SQL ``outputs``.
+) -> DataFrame:
+    """The SQL ``outputs`` of every row, and the values with which each key and group ends.
 
     Summaries hold the running columns, and those derived ones that are to be ``shown``.
     """
-    features, key = with_needs(features), slicing.key
+    features = with_needs(features)
     whole = [feature for feature in features if not feature.per]
     grouped = [feature for feature in features if feature.per]
     wanted = {*shown, *names_in(feature.keep for feature in grouped)}
     summary = [name for feature in whole for name in feature.running]
     summary += [name for feature in whole for name in feature.derived if name in wanted]
     ends = [_at_end((), summary), *(_at_end(f.per, [*f.per, *f.running]) for f in grouped)]
-    stored = slicing.scratch.save(accumulated.selectExpr(*slicing.partition, *outputs, *ends))
+    return accumulated.selectExpr(*slicing.partition, *outputs, *ends)
 
+
+def closing_state(stored: DataFrame, features: Iterable[Feature], slicing: Slicing) -> DataFrame:
+    """The state after the stored rows of ``with_ends``."""
+    grouped, key = [feature for feature in with_needs(features) if feature.per], slicing.key
     last = _final_rows(stored, (), slicing)
     if slicing.is_cut and grouped:
         # Spark splits a skewed join only between two plain shuffles, not next to an aggregate.
@@ -48,7 +52,7 @@ def close_run(
         # Distinct positions let the many groups of a heavy key be cut into slices.
         seq = f"xxhash64({', '.join(feature.per)}) AS seq"
         state.append(groups.where(feature.keep).selectExpr(key, tick, seq, "carried"))
-    return union_all(state), stored
+    return union_all(state)
 
 
 def summaries(state: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from ledgerpulse.functions.sql import array, extend, named, not_blank
 from ledgerpulse.functions.times import DAY_MS, epoch_ms, utc_date
 from ledgerpulse.operators.lookback import IS_BOOKED
-from ledgerpulse.sources.schemas import MONEY_TOTAL
 
 DAILY_SPEND_KEYS = ("customer_id", "spend_date", "merchant_category")
 
@@ -31,13 +30,6 @@ def daily_category_spend(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_daily_spend(totals: DataFrame) -> DataFrame:
-    """Add up rows of ``daily_category_spend`` that were computed from different transactions."""
-    return totals.groupBy(*DAILY_SPEND_KEYS).agg(
-        *named(outflow=f"CAST(sum(outflow) AS {MONEY_TOTAL})", txn_count="sum(txn_count)")
-    )
-
-
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """Per customer: estimates of the median, 95th and 99th percentile of the absolute amounts."""
     estimates = f"percentile_approx(abs(amount), array(0.50, 0.95, 0.99), {_PERCENTILE_ACCURACY})"

@@ -8,18 +8,20 @@ a heavy customer is split within a micro-batch too, and no row passes through Py
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.functions.sql import extend, union_all, unnest
 from ledgerpulse.operators.cards import merge_updates, with_known_cards
 from ledgerpulse.operators.running import SAVED_STATE_TICK, with_needs
-from ledgerpulse.operators.saved_state import close_run, summaries
+from ledgerpulse.operators.saved_state import closing_state, summaries, with_ends
 from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.operators.timeline import arrivals, positions
 from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
+from ledgerpulse.sinks.standing import StandingTable
 from ledgerpulse.sources.schemas import ACTIVITY_FEEDS, CARDS, CUSTOMER_FEEDS, Feeds
 
 # After all saved state and before all new rows.
@@ -36,18 +38,71 @@ def _presence_rows(run: Run) -> DataFrame:
     )
 
 
-class ProfileStore:
-    """The saved state of ``parts`` for every customer seen so far. It never expires.
+class ProfileRun:
+    """The plans that apply ``feeds`` to the ``saved`` state of their customers, if there is any.
 
     A customer's state is several narrow rows (a summary, their cards, this week's counterparts and
     the baseline entries in use), so no single row or task grows with the customer's history.
+
+    A run of ``few_rows`` slices nobody, and so builds its plans without looking at a row. Over
+    standing tables it can be computed again whenever those have been refilled.
+    """
+
+    def __init__(
+        self,
+        feeds: Feeds,
+        saved: DataFrame | None,
+        parts: Sequence[Part],
+        scratch: Scratch,
+        *,
+        shown: Sequence[str] = (),
+        columns: Sequence[str] = (),
+        emitted: str = "is_event",
+        few_rows: bool = False,
+    ):
+        presence = [Part(reads=(_presence_rows,))] if shown else []
+        self.saved, self._parts = saved, with_needs([*parts, *presence])
+        self._feeds, carried = {feed: feeds[feed] for feed in CUSTOMER_FEEDS}, None
+        if saved is not None:
+            stored = saved.schema["carried"].dataType.names
+            missing = [name for part in self._parts for name in part.running if name not in stored]
+            if missing:
+                raise ValueError(f"The stored profiles lack {missing}; replay into a new store")
+            carried = saved.where("carried IS NOT NULL").drop("card")
+            self._feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
+        whole = Slicing("customer_id", scratch) if few_rows else None
+        history, self.slicing = profile_history(self._feeds, self._parts, carried, scratch, whole)
+        event = [f"IF({emitted}, struct({', '.join(columns)}), NULL) AS event"] if columns else []
+        self._history = with_ends(history, self._parts, self.slicing, shown=shown, outputs=event)
+        self._stored = StandingTable(scratch, self._history.schema)
+
+    def compute(self) -> None:
+        """Run the windows, once for both ``events`` and ``state``."""
+        self._stored.fill(self._history)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The ``emitted`` rows, as the SQL ``columns`` over their profiles."""
+        return unnest(self._stored.rows, "event")
+
+    @cached_property
+    def state(self) -> DataFrame:
+        """The new state of every customer in the run."""
+        cards = merge_updates(self._feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
+        return union_all([closing_state(self._stored.rows, self._parts, self.slicing), cards])
+
+
+class ProfileStore:
+    """A table with the saved state of ``parts`` for every customer so far. It never expires.
+
+    It serves batch runs, whose result is the whole table. Streams use ``LiveProfiles``.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, parts: Sequence[Part], shown: Sequence[str] = ()
     ):
         self._spark = spark
-        self._parts = with_needs([*parts, Part(reads=(_presence_rows,))])
+        self._parts = parts
         self._shown = shown
         self._table = KeyedTable(spark, path, ["customer_id"])
 
@@ -67,23 +122,14 @@ class ProfileStore:
         """
         if self._table.has_applied(run_id):
             return
-        feeds = {feed: feeds[feed] for feed in CUSTOMER_FEEDS}
         with Scratch(self._spark) as scratch:
-            carried = None
-            if self.last_run_id() is not None:
-                saved = self._state_of_customers_in(feeds, scratch)
-                carried = saved.where("carried IS NOT NULL").drop("card")
-                feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
-
-            history, slicing = profile_history(feeds, self._parts, carried, scratch)
-            event = f"IF({emitted}, struct({', '.join(columns)}), NULL) AS event"
-            state, rows = close_run(
-                history, self._parts, slicing, shown=self._shown, outputs=[event] if emit else []
-            )
+            saved = self._state_of_customers_in(feeds, scratch) if self.last_run_id() else None
+            output = {"shown": self._shown, "columns": columns, "emitted": emitted}
+            run = ProfileRun(feeds, saved, self._parts, scratch, **output)
+            run.compute()
             if emit:
-                emit(unnest(rows, "event"), slicing)
-            cards = merge_updates(feeds[CARDS]).selectExpr("customer_id", "struct(*) AS card")
-            self._table.upsert(union_all([state, cards]).hint("rebalance"), run_id)
+                emit(run.events, run.slicing)
+            self._table.upsert(run.state.hint("rebalance"), run_id)
 
     def last_run_id(self) -> str | None:
         """The ``run_id`` of the last completed ``advance``."""
@@ -97,9 +143,4 @@ class ProfileStore:
         # Once the ids are stored Spark knows their size. If they are few it broadcasts them, and
         # the large state table is filtered where it lies instead of being shuffled.
         customers = scratch.save(positions(feeds, CUSTOMER_FEEDS).select("customer_id").distinct())
-        state = self._table.read(only=customers)
-        stored = state.schema["carried"].dataType.names
-        missing = [name for part in self._parts for name in part.running if name not in stored]
-        if missing:
-            raise ValueError(f"The stored profiles lack {missing}; replay into a new store")
-        return scratch.save(state)
+        return scratch.save(self._table.read(only=customers))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,38 @@ DEFAULT_MESSAGE_BYTES = 1_000_000
 _RECORD_OVERHEAD_BYTES = 16_384
 
 ARRIVAL = "struct(tick, seq) AS arrival"
-"""An optional column that tells a sink the order of each key's messages. It is not delivered."""
+"""An optional column with a message's place in its customer's arrival order."""
+
+_ARRIVAL_HEADERS = """array(
+    struct('arrival-tick' AS key, binary(string(arrival.tick)) AS value),
+    struct('arrival-seq' AS key, binary(string(arrival.seq)) AS value)) AS headers"""
+
+
+class Order(Enum):
+    """How a sink needs its rows divided among tasks."""
+
+    ANY = auto()
+    BY_CUSTOMER = auto()
+    """One task has all of a customer's rows, in arrival order."""
+    BY_RANGE = auto()
+    """Tasks have equal stretches of customers and arrivals, so a heavy customer fills several."""
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Put rows in this order. Do so before their messages are rendered, which are far larger.
+
+        Finding ranges computes ``rows`` twice, so store costly ones first.
+        """
+        place = ("customer_id", "tick", "seq")
+        if self is Order.BY_CUSTOMER:
+            return rows.repartition("customer_id").sortWithinPartitions(*place)
+        if self is Order.BY_RANGE:
+            return rows.repartitionByRange(*place).sortWithinPartitions(*place)
+        return rows
 
 
 class Sink(Protocol):
+    order: Order
+
     def write(self, rows: DataFrame, run_id: str) -> None:
         """Deliver the rows of one run or micro-batch, which may be a repeat of a stopped one."""
 
@@ -34,6 +63,7 @@ class FolderSink:
     """A folder with one table per run. A repeat replaces its table, so nothing is doubled."""
 
     path: str
+    order = Order.ANY
 
     def write(self, rows: DataFrame, run_id: str) -> None:
         options = _FOR_MESSAGES if "message" in rows.columns else None
@@ -53,22 +83,30 @@ class KafkaSink:
 
     A message is never cut: one of over ``max_message_bytes`` stops the job with its key and size.
     Raise that limit together with the topic's ``max.message.bytes``.
+
+    Each customer's messages are sent in arrival order, and so by one task. A backfill may choose to
+    send them in ``parallel`` instead. Either way the headers ``arrival-tick`` and ``arrival-seq``
+    hold two integers by which a consumer can sort a customer's messages and spot repeats.
     """
 
     bootstrap_servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
     max_message_bytes: int = DEFAULT_MESSAGE_BYTES
+    parallel: bool = False
+
+    @property
+    def order(self) -> Order:
+        return Order.BY_RANGE if self.parallel else Order.BY_CUSTOMER
 
     def records(self, rows: DataFrame) -> DataFrame:
-        """``key`` and ``value`` as they are sent. Like the topic, one task orders a whole key."""
-        if "arrival" in rows.columns:
-            rows = rows.repartition("msg_key").sortWithinPartitions("msg_key", "arrival")
+        """``key``, ``value`` and ``headers`` as they are sent. No row changes its task or place."""
+        headers = [_ARRIVAL_HEADERS] if "arrival" in rows.columns else []
         size, limit = "octet_length(message)", self.max_message_bytes
         too_large = f"""raise_error(format_string(
             'The message for %s has %d bytes; max_message_bytes is {limit}', msg_key, {size}))"""
         value = f"IF({size} > {limit}, {too_large}, message) AS value"
-        return rows.selectExpr("msg_key AS key", value)
+        return rows.selectExpr("msg_key AS key", value, *headers)
 
     def write(self, rows: DataFrame, run_id: str) -> None:
         options = {

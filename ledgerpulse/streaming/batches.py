@@ -3,18 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from contextlib import AbstractContextManager, ExitStack, suppress
+from threading import Thread
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from ledgerpulse.functions.sql import union_all, unnest
+from ledgerpulse.session import setting
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
+from ledgerpulse.sinks.standing import StandingTable
 from ledgerpulse.sources import cdc
-from ledgerpulse.sources.schemas import Feed, Feeds
+from ledgerpulse.sources.schemas import Feed
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 BatchFunction = Callable[[DataFrame, str], None]
 
 
+class FeedBatch(dict[Feed, DataFrame]):
+    """The feeds of the current micro-batch, read from a ``table`` that has a column for each."""
+
+    def __init__(self, scratch: Scratch, schema: StructType, feeds: Sequence[Feed]):
+        self.scratch, self.table = scratch, StandingTable(scratch, schema)
+        super().__init__({feed: unnest(self.table.rows, feed.table) for feed in feeds})
+
+
+class Job(StreamingQuery):
+    """A query that releases its ``resources`` when it ends, however it ends.
+
+    Waiting for it or stopping it includes that, and raises what went wrong there.
+    """
+
+    def __init__(self, query: StreamingQuery, resources: ExitStack):
+        super().__init__(query._jsq)
+        self._released: Future[None] = Future()
+
+        def release() -> None:
+            try:
+                with resources, suppress(StreamingQueryException):
+                    query.awaitTermination()
+            except BaseException as error:
+                self._released.set_exception(error)
+            else:
+                self._released.set_result(None)
+
+        Thread(target=release, name="job-release", daemon=True).start()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        try:
+            return super().awaitTermination(timeout)
+        finally:
+            if not self.isActive:
+                self._released.result()
+
+    def stop(self) -> None:
+        super().stop()
+        self._released.result()
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started under this keep state in RocksDB, unless the session names a special store.
+
+    Spark's default store holds all keys on the heap and copies them for every batch.
+    """
+    chosen = spark.conf.get(_STATE_STORE)
+    return setting(spark, _STATE_STORE, chosen.replace(".HDFSBacked", ".RocksDB"))
+
+
+def consume(rows: DataFrame) -> None:
+    """Compute a batch that is not needed. Spark commits a batch's state only as it is read."""
+    rows.write.format("noop").mode("append").save()
+
+
 def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that triggers every ``interval``, or without one handles what is there and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -23,34 +88,66 @@ def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> Da
 
 
 def start_batches(
-    stream: DataFrame, apply_batch: BatchFunction, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Call ``apply_batch(rows, run_id)`` for each micro-batch.
+    stream: DataFrame,
+    prepare: Callable[[Scratch], BatchFunction],
+    checkpoint: str,
+    interval: str | None,
+) -> Job:
+    """Call the function that ``prepare`` returns with the rows and ``run_id`` of each micro-batch.
+
+    ``prepare`` is called before the first batch, with scratch space that has the job's own session
+    and lasts as long as the job. Of an aggregation, a batch has the groups that it updated.
 
     A batch that is replayed after a stop has the same rows and the same ``run_id``. The id includes
     the checkpoint's own, so a new job writing to an old table is not mistaken for a replay.
     """
+    resources, apply_batch = ExitStack(), None
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        nonlocal apply_batch
+        apply_batch = apply_batch or prepare(resources.enter_context(Scratch(rows.sparkSession)))
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(rows, f"{query_id}_{number:010d}")
 
-    return checkpointed(stream, checkpoint, interval).foreachBatch(on_batch).start()
+    writer = checkpointed(stream, checkpoint, interval).outputMode("update").foreachBatch(on_batch)
+    with state_on_disk(stream.sparkSession):
+        return Job(writer.start(), resources)
 
 
-def decoding(
-    feeds: Sequence[Feed], apply_feeds: Callable[[Feeds, str], None], quarantine: str
-) -> BatchFunction:
-    """Adapt a function of decoded ``feeds`` to raw records, sending rejects to ``quarantine``."""
+def start_decoding(
+    raw: DataFrame,
+    feeds: Sequence[Feed],
+    prepare: Callable[[FeedBatch], Callable[[str], None]],
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None,
+    *,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> Job:
+    """As ``start_batches``, for a job on the decoded ``feeds``; rejects go to ``quarantine``.
 
-    def apply_raw(raw: DataFrame, run_id: str) -> None:
-        # Parsing costs far more than a shuffle, and a broker puts all records of a heavy customer
-        # in one of its few partitions.
-        spread = raw.repartition("seq")
-        with Scratch(raw.sparkSession) as scratch:
-            tables, rejects = cdc.decode_all(spread, feeds, scratch)
-            if rejects.count():
+    ``reduce`` is a streaming aggregation of each feed's rows, whose updates the job then gets.
+    """
+
+    def prepare_decoded(scratch: Scratch) -> BatchFunction:
+        batch = FeedBatch(scratch, decoded.schema, feeds)
+        apply_feeds, rejects = prepare(batch), unnest(batch.table.rows, "reject")
+
+        def apply_batch(rows: DataFrame, run_id: str) -> None:
+            if batch.table.fill(rows, rejects="count(reject)")["rejects"]:
                 FolderSink(quarantine).write(rejects, run_id)
-            apply_feeds(tables, run_id)
+            apply_feeds(run_id)
 
-    return apply_raw
+        return apply_batch
+
+    with cdc.lenient_json(raw.sparkSession):
+        # Parsing costs far more than a shuffle, and a broker puts all records of a heavy customer
+        # in one of its few partitions.
+        decoded = cdc.by_feed(raw.repartition("seq"), feeds)
+        if reduce:
+            updates = (
+                reduce(unnest(decoded, feed.table)).selectExpr(f"struct(*) AS {feed.table}")
+                for feed in feeds
+            )
+            decoded = union_all([*updates, decoded.select("reject").dropna()])
+        return start_batches(decoded, prepare_decoded, checkpoint, interval)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,13 +14,45 @@ from ledgerpulse.operators.messages import MESSAGE_INPUTS, decision_messages
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds, patterns_sql
 from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.profile.snapshot import SNAPSHOT
-from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.scoring.events import Scorer
-from ledgerpulse.sinks.keyed_table import KeyedTable
-from ledgerpulse.sinks.messages import ARRIVAL, Sink, as_sink
-from ledgerpulse.sources.schemas import ALL_FEEDS, BASELINES, Feeds
+from ledgerpulse.sinks.messages import ARRIVAL, Order, Sink, as_sink
+from ledgerpulse.sources.schemas import ALL_FEEDS, BASELINES
 from ledgerpulse.sources.topics import TopicSource, as_source
-from ledgerpulse.streaming.batches import decoding, start_batches
+from ledgerpulse.streaming.batches import FeedBatch, start_decoding
+from ledgerpulse.streaming.keyed_state import KeyedState
+from ledgerpulse.streaming.live_profiles import LiveProfiles
+
+_DELIVERED = (*DECISION_COLUMNS, "msg_key", "message", ARRIVAL)
+
+
+def _flat_job(batch: FeedBatch, state: str, policy: Policy, sink: Sink) -> Callable[[str], None]:
+    columns = (*MESSAGE_INPUTS, f"{patterns_sql(policy.thresholds)} AS patterns")
+    profiles = LiveProfiles(batch, f"{state}/profiles", (*SNAPSHOT.parts, *DECISION_PARTS), columns)
+
+    @lru_cache(maxsize=1)
+    def messages(events: DataFrame) -> DataFrame:
+        return decision_messages(sink.order.arrange(policy.respond(events))).selectExpr(*_DELIVERED)
+
+    def apply_batch(run_id: str) -> None:
+        profiles.advance(run_id, lambda events, _: sink.write(messages(events), run_id))
+
+    return apply_batch
+
+
+def _full_job(batch: FeedBatch, state: str, policy: Policy, sink: Sink) -> Callable[[str], None]:
+    profiles = LiveProfiles(batch, f"{state}/profiles", FULL_PARTS, full_inputs(policy), FULL_ROWS)
+    received = KeyedState(batch.scratch, f"{state}/baselines", ["customer_id", "seq"])
+
+    def apply_batch(run_id: str) -> None:
+        def publish(rows: DataFrame, slicing: Slicing) -> None:
+            in_use = rows.selectExpr("customer_id", "explode(array(versions.*)) AS seq").dropna()
+            messages = full_messages(rows, received.lookup(in_use)[0], slicing, policy, sink.order)
+            sink.write(messages.selectExpr(*_DELIVERED), run_id)
+
+        received.upsert(batch[BASELINES], run_id)
+        profiles.advance(run_id, publish)
+
+    return apply_batch
 
 
 def start_enrichment(
@@ -41,31 +76,11 @@ def start_enrichment(
     """
     policy = Policy(thresholds, scorer, decide_on_scorer_failure)
     destination = as_sink(sink or f"{output}/decisions")
-    parts = FULL_PARTS if full else (*SNAPSHOT.parts, *DECISION_PARTS)
-    store = ProfileStore(spark, f"{checkpoint}/profiles", parts)
-    received = KeyedTable(spark, f"{checkpoint}/baselines", ["customer_id", "seq"])
-
-    def deliver(messages: DataFrame, run_id: str) -> None:
-        columns = (*DECISION_COLUMNS, "msg_key", "message", ARRIVAL)
-        destination.write(messages.selectExpr(*columns), run_id)
-
-    def publish_flat(feeds: Feeds, run_id: str) -> None:
-        def publish(events: DataFrame, _: Slicing) -> None:
-            deliver(decision_messages(policy.respond(events)), run_id)
-
-        columns = (*MESSAGE_INPUTS, f"{patterns_sql(thresholds)} AS patterns")
-        store.advance(feeds, run_id, columns, publish)
-
-    def publish_full(feeds: Feeds, run_id: str) -> None:
-        def publish(rows: DataFrame, slicing: Slicing) -> None:
-            in_use = rows.selectExpr("customer_id", "explode(array(versions.*)) AS seq").distinct()
-            baselines = received.read(only=slicing.scratch.save(in_use))
-            deliver(full_messages(rows, baselines, slicing, policy), run_id)
+    if destination.order is Order.BY_RANGE:
+        raise ValueError("Live alerts must arrive in order; parallel delivery is for backfills")
 
-        received.upsert(feeds[BASELINES], run_id)
-        store.advance(feeds, run_id, full_inputs(policy), publish, FULL_ROWS)
+    def prepare(batch: FeedBatch) -> Callable[[str], None]:
+        return (_full_job if full else _flat_job)(batch, checkpoint, policy, destination)
 
     raw = as_source(source).subscribe(spark, ALL_FEEDS, checkpoint)
-    apply_feeds = publish_full if full else publish_flat
-    apply_batch = decoding(ALL_FEEDS, apply_feeds, f"{output}/quarantine")
-    return start_batches(raw, apply_batch, checkpoint, interval)
+    return start_decoding(raw, ALL_FEEDS, prepare, f"{output}/quarantine", checkpoint, interval)

@@ -7,23 +7,29 @@ in unread files. So a batch releases only what arrived before the *frontier*, th
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.functions.sql import literal, named, union_all, unnest
+from ledgerpulse.functions.sql import literal, one_of, union_all
 from ledgerpulse.sinks.folders import Scratch
-from ledgerpulse.sinks.tables import read_table, write_table
+from ledgerpulse.sinks.standing import StandingTable
+from ledgerpulse.sinks.tables import read_note, read_table, write_note, write_table
 from ledgerpulse.sources.landed import read_landed, stream_landed
-from ledgerpulse.sources.schemas import Feed, Feeds
+from ledgerpulse.sources.schemas import Feed
 
 _WRITTEN = "_metadata.file_modification_time"
+_NAME = "_metadata.file_path"
+
+Marks = dict[str, list]
+"""Per table, when its newest file that has been read was written, and the names of all such."""
 
 
 def _file(feed: Feed) -> str:
-    return f"""named_struct('feed', {literal(feed.table)}, 'name', _metadata.file_path,
-                            'written', {_WRITTEN}) AS file"""
+    return f"""named_struct('feed', {literal(feed.table)}, 'name', {_NAME},
+                            'written', unix_micros({_WRITTEN})) AS file"""
 
 
 class Frontier:
@@ -44,38 +50,40 @@ class Frontier:
         )
 
     def release(
-        self, batch: DataFrame, run_id: str, last_run: str | None, scratch: Scratch
-    ) -> Feeds:
-        """The rows to apply now, out of a ``batch`` of ``stream`` and what ``last_run`` held back.
+        self, batch: DataFrame, run_id: str, last_run: str | None, due: StandingTable
+    ) -> None:
+        """Fill ``due`` with the rows to apply now, of a ``batch`` and what ``last_run`` held back.
 
-        Each run stores the rows it holds back, and the newest files read so far of each table.
+        Each run stores the rows it holds back, and notes the newest files read so far.
         """
-        rows = scratch.save(batch)
+        spark, marks = batch.sparkSession, {}
         if last_run is not None:
-            rows = rows.unionByName(read_table(self._spark, f"{self._checkpoint}/held/{last_run}"))
-        newest_files = scratch.save(
-            unnest(rows, "file")
-            .distinct()
-            .selectExpr("*", "written = max(written) OVER (PARTITION BY feed) AS is_newest")
-            .where("is_newest")
-            .selectExpr("struct(feed, name, written) AS file")
-        )
-        frontier = self._earliest_unread(newest_files)
-        is_due = "true" if frontier is None else f"record_ts < timestamp_micros({frontier})"
-        held = rows.where(f"NOT {is_due}").drop("file")
-        write_table(union_all([held, newest_files]), f"{self._checkpoint}/held/{run_id}")
-        return {feed: unnest(rows.where(is_due), feed.table) for feed in self._feeds}
+            marks, held_some = read_note(spark, f"{self._checkpoint}/marks/{last_run}")
+            if held_some:
+                batch = union_all([batch, read_table(spark, f"{self._checkpoint}/held/{last_run}")])
+        for file in json.loads(due.fill(batch, files="to_json(collect_set(file))")["files"]):
+            written, names = marks.get(file["feed"], (0, []))
+            if file["written"] >= written:
+                others = names if file["written"] == written else []
+                marks[file["feed"]] = [file["written"], [*others, file["name"]]]
 
-    def _earliest_unread(self, newest_files: DataFrame) -> int | None:
+        frontier = self._earliest_unread(marks)
+        if frontier is not None:
+            is_due = f"record_ts < timestamp_micros({frontier})"
+            held = due.rows.where(f"NOT {is_due}").drop("file")
+            write_table(held, f"{self._checkpoint}/held/{run_id}")
+            with Scratch(spark) as scratch:
+                due.fill(scratch.save(due.rows.where(is_due)))
+        write_note(spark, f"{self._checkpoint}/marks/{run_id}", [marks, frontier is not None])
+
+    def _earliest_unread(self, marks: Marks) -> int | None:
         """Files are read oldest first, so the unread ones are those beyond the newest read."""
-        marks = newest_files.groupBy("file.feed").agg(*named(mark="unix_micros(max(file.written))"))
-        marks = dict(marks.collect())
-        recent = union_all(
-            read_landed(self._spark, self._input_dir, feed)
-            .where(f"{_WRITTEN} >= timestamp_micros({marks.get(feed.table, 0)})")
-            .selectExpr("record_ts", _file(feed))
-            for feed in self._feeds
-        )
-        earliest = recent.groupBy("file").agg(*named(record_ts="min(record_ts)"))
-        unread = earliest.join(newest_files, "file", "left_anti")
-        return unread.selectExpr("unix_micros(min(record_ts))").first()[0]
+
+        def unread(feed: Feed) -> DataFrame:
+            written, names = marks.get(feed.table, (0, [""]))
+            is_unread = f"{_WRITTEN} >= timestamp_micros({written}) AND NOT {one_of(_NAME, names)}"
+            rows = read_landed(self._spark, self._input_dir, feed)
+            return rows.where(is_unread).select("record_ts")
+
+        earliest = union_all(map(unread, self._feeds)).selectExpr("unix_micros(min(record_ts))")
+        return earliest.first()[0]

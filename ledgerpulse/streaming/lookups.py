@@ -1,28 +1,50 @@
 """Streams that keep a stored table current for other jobs to read.
 
-Each batch is reduced to one row per key and upserted, at a cost that does not depend on the size of
-the table. The table is the only state, so nothing has to expire and no row is ever too late.
+Baselines, cards and daily totals are streaming aggregations in update mode. Spark combines a
+batch's rows before the shuffle, merges them with the keys' values in its state store, and hands
+over the keys that changed, which are upserted whole. Nothing expires, so no row is ever too late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerpulse.operators.baseline_feed import latest_baselines
 from ledgerpulse.operators.cards import CARD_COLUMNS, completed, merge_updates
 from ledgerpulse.operators.market import MARKET_KEY, advance_context
-from ledgerpulse.operators.spending import (
-    DAILY_SPEND_KEYS,
-    daily_category_spend,
-    merge_daily_spend,
-)
+from ledgerpulse.operators.spending import DAILY_SPEND_KEYS, daily_category_spend
 from ledgerpulse.plans.baselines import baseline_table, merge_baselines
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sources.landed import stream_landed
-from ledgerpulse.sources.schemas import BASELINES, CARDS, MARKET_DATA, TRANSACTIONS, Feeds
+from ledgerpulse.sources.schemas import BASELINES, CARDS, MARKET_DATA, TRANSACTIONS
 from ledgerpulse.sources.topics import TopicSource, as_source
-from ledgerpulse.streaming.batches import decoding, start_batches
+from ledgerpulse.streaming.batches import (
+    BatchFunction,
+    FeedBatch,
+    consume,
+    start_batches,
+    start_decoding,
+)
+
+
+def _start_upserts(
+    aggregation: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    def apply_batch(changed: DataFrame, run_id: str) -> None:
+        if table.has_applied(run_id):
+            consume(changed)
+        else:
+            table.upsert(changed, run_id)
+
+    def prepare(scratch: Scratch) -> BatchFunction:
+        scratch.enter_context(table)
+        return apply_batch
+
+    return start_batches(aggregation, prepare, checkpoint, interval)
 
 
 def start_baseline_cache(
@@ -34,14 +56,16 @@ def start_baseline_cache(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``baseline_table`` at ``table``. Rejected records go to ``table/quarantine``."""
-    baselines = baseline_table(spark, table)
 
-    def apply_feeds(feeds: Feeds, run_id: str) -> None:
-        merge_baselines(baselines, feeds[BASELINES], run_id)
+    def prepare(batch: FeedBatch) -> Callable[[str], None]:
+        baselines = batch.scratch.enter_context(baseline_table(spark, table))
+        return lambda run_id: merge_baselines(baselines, batch[BASELINES], run_id)
 
     raw = as_source(source).subscribe(spark, [BASELINES], checkpoint)
-    apply_batch = decoding([BASELINES], apply_feeds, f"{table}/quarantine")
-    return start_batches(raw, apply_batch, checkpoint, interval)
+    quarantine = f"{table}/quarantine"
+    return start_decoding(
+        raw, [BASELINES], prepare, quarantine, checkpoint, interval, reduce=latest_baselines
+    )
 
 
 def market_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -58,21 +82,24 @@ def start_market_context(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``market_table`` at ``table``. Rejected records go to ``table/quarantine``."""
-    market = market_table(spark, table)
 
-    def apply_feeds(feeds: Feeds, run_id: str) -> None:
-        state = market.read() if market.last_run_id() else None
-        with Scratch(spark) as scratch:
-            market.upsert(advance_context(state, feeds[MARKET_DATA], scratch), run_id)
+    def prepare(batch: FeedBatch) -> Callable[[str], None]:
+        market = batch.scratch.enter_context(market_table(spark, table))
+
+        def apply_batch(run_id: str) -> None:
+            state = market.read() if market.last_run_id() else None
+            with Scratch(spark) as scratch:
+                market.upsert(advance_context(state, batch[MARKET_DATA], scratch), run_id)
+
+        return apply_batch
 
     raw = as_source(source).subscribe(spark, [MARKET_DATA], checkpoint)
-    apply_batch = decoding([MARKET_DATA], apply_feeds, f"{table}/quarantine")
-    return start_batches(raw, apply_batch, checkpoint, interval)
+    return start_decoding(raw, [MARKET_DATA], prepare, f"{table}/quarantine", checkpoint, interval)
 
 
 def card_table(spark: SparkSession, path: str) -> KeyedTable:
     """All that has been reported about each card."""
-    return KeyedTable(spark, path, ["customer_id", "card_id"], combine=merge_updates)
+    return KeyedTable(spark, path, ["customer_id", "card_id"])
 
 
 def current_cards(spark: SparkSession, path: str) -> DataFrame:
@@ -93,12 +120,12 @@ def start_card_state(
 ) -> StreamingQuery:
     """Keep the ``card_table`` at ``table`` from the landed card feed."""
     updates = stream_landed(spark, input_dir, CARDS, checkpoint, max_files)
-    return start_batches(updates, card_table(spark, table).upsert, checkpoint, interval)
+    return _start_upserts(merge_updates(updates), card_table(spark, table), checkpoint, interval)
 
 
 def daily_spend_table(spark: SparkSession, path: str) -> KeyedTable:
     """Outflow per customer, booking day and category."""
-    return KeyedTable(spark, path, DAILY_SPEND_KEYS, combine=merge_daily_spend)
+    return KeyedTable(spark, path, DAILY_SPEND_KEYS)
 
 
 def start_daily_spend(
@@ -111,12 +138,6 @@ def start_daily_spend(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``daily_spend_table`` at ``table``. A late transaction corrects its own day."""
-    totals = daily_spend_table(spark, table)
-
-    def apply_batch(transactions: DataFrame, run_id: str) -> None:
-        totals.upsert(daily_category_spend(transactions), run_id)
-
-    transactions = stream_landed(spark, input_dir, TRANSACTIONS, checkpoint, max_files).select(
-        "customer_id", "transaction_date", "merchant_category", "amount"
-    )
-    return start_batches(transactions, apply_batch, checkpoint, interval)
+    transactions = stream_landed(spark, input_dir, TRANSACTIONS, checkpoint, max_files)
+    totals = daily_category_spend(transactions)
+    return _start_upserts(totals, daily_spend_table(spark, table), checkpoint, interval)

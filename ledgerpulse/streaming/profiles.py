@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.profile.snapshot import SNAPSHOT, SNAPSHOT_COLUMNS
-from ledgerpulse.profile.state import ProfileStore
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS
-from ledgerpulse.streaming.batches import start_batches
+from ledgerpulse.streaming.batches import BatchFunction, FeedBatch, start_batches
 from ledgerpulse.streaming.frontier import Frontier
+from ledgerpulse.streaming.live_profiles import LiveProfiles
 
 
 def start_profiles(
@@ -30,17 +29,19 @@ def start_profiles(
     job however the tables are divided into files and batches. A row that lands only after later
     ones were applied is not dropped; it applies when it lands.
     """
-    store = ProfileStore(spark, f"{checkpoint}/profiles", SNAPSHOT.parts)
     tables = Frontier(spark, input_dir, CUSTOMER_FEEDS, checkpoint)
+    stream = tables.stream(max_files)
 
-    def apply_batch(rows: DataFrame, run_id: str) -> None:
-        def append(events: DataFrame, _: Slicing) -> None:
-            FolderSink(output).write(events, run_id)
+    def prepare(scratch: Scratch) -> BatchFunction:
+        batch = FeedBatch(scratch, stream.schema, CUSTOMER_FEEDS)
+        profiles = LiveProfiles(batch, f"{checkpoint}/profiles", SNAPSHOT.parts, SNAPSHOT_COLUMNS)
 
-        last_run = store.last_run_id()
-        if last_run != run_id:
-            with Scratch(spark) as scratch:
-                feeds = tables.release(rows, run_id, last_run, scratch)
-                store.advance(feeds, run_id, SNAPSHOT_COLUMNS, append)
+        def apply_batch(rows: DataFrame, run_id: str) -> None:
+            last_run = profiles.state.last_run_id()
+            if last_run != run_id:
+                tables.release(rows, run_id, last_run, batch.table)
+                profiles.advance(run_id, lambda events, _: FolderSink(output).write(events, run_id))
 
-    return start_batches(tables.stream(max_files), apply_batch, checkpoint, interval)
+        return apply_batch
+
+    return start_batches(stream, prepare, checkpoint, interval)
