@@ -6,7 +6,7 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpulse.models import categories, intent, peer_groups, propensity
 from ledgerpulse.operators.enrichment import Policy
+from ledgerpulse.operators.outbox import QUIET_PERIOD
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from ledgerpulse.plans import baselines, profiles, publish, window_totals
 from ledgerpulse.plans.backfill import run_backfill
 from ledgerpulse.plans.ingest import start_ingest
+from ledgerpulse.plans.outbox import run_outbox
 from ledgerpulse.plans.walk_forward import run_walk_forward
 from ledgerpulse.scoring.scorers import STAND_IN_SCORER, service_scorer
 from ledgerpulse.session import build_session
@@ -28,6 +30,7 @@ from ledgerpulse.sources.topics import ArchivedTopics, KafkaTopics, TopicSource
 from ledgerpulse.streaming import lookups
 from ledgerpulse.streaming.archive import start_archive
 from ledgerpulse.streaming.enrich import start_enrichment
+from ledgerpulse.streaming.ledger import start_ledger
 from ledgerpulse.streaming.profiles import start_profiles
 
 _KAFKA = "kafka://"
@@ -49,7 +52,7 @@ _OPTIONS = {
     "start": dict(type=datetime.fromisoformat, help="skip archived activity before this time"),
     "output": dict(required=True, help="folder for the results"),
     "to": dict(required=True, help="folder for the messages, or kafka://<servers>/<topic>"),
-    "sink": dict(help="send decisions to kafka://<servers>/<topic> instead of the output folder"),
+    "sink": dict(help="send messages to kafka://<servers>/<topic> instead of the output folder"),
     "table": dict(required=True, help="folder of the table to keep current"),
     "checkpoint": dict(required=True, help="folder in which the stream keeps its place and state"),
     "interval": dict(help="keep running with this trigger, e.g. '30 seconds'"),
@@ -67,6 +70,12 @@ _OPTIONS = {
     ),
     "decide-on-scorer-failure": dict(action="store_true", help="act on unscored events too"),
     "full": dict(action="store_true", help="include the complete nested profile"),
+    "parallel": dict(action="store_true", help="send to Kafka evenly from all tasks, not in order"),
+    "quiet-hours": dict(
+        type=lambda hours: timedelta(hours=float(hours)),
+        default=QUIET_PERIOD,
+        help="how long after a push the same alert is held back; a week by default",
+    ),
 }
 _POLICY = ("thresholds", "scorer", "decide-on-scorer-failure")
 _SOURCE = ("source", "topics", "kafka-options", "max-offsets", "max-files", "interval")
@@ -98,7 +107,8 @@ def _destination(text: str, args: Namespace) -> str | Sink:
     if not text.startswith(_KAFKA):
         return text
     servers, topic = text.removeprefix(_KAFKA).split("/", 1)
-    return KafkaSink(servers, topic, args.kafka_options, args.max_message_bytes)
+    parallel = getattr(args, "parallel", False)
+    return KafkaSink(servers, topic, args.kafka_options, args.max_message_bytes, parallel)
 
 
 def _policy(args: Namespace) -> Policy:
@@ -166,6 +176,12 @@ def daily_spend(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return lookups.start_daily_spend(spark, args.input, args.table, args.checkpoint, **_pace(args))
 
 
+@_job(*_LANDED_STREAM, "table")
+def booking_ledger(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a ledger that holds each booking once, as last corrected."""
+    return start_ledger(spark, args.input, args.table, args.checkpoint, **_pace(args))
+
+
 @_job(*_SOURCE, "output")
 def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append new raw records to a folder of landed tables."""
@@ -191,19 +207,26 @@ def walk_forward(spark: SparkSession, args: Namespace) -> None:
     run_walk_forward(spark, args.input, args.output, _policy(args))
 
 
-@_job("input", *_MESSAGES, "full", *_POLICY)
+@_job("input", *_MESSAGES, "parallel", "full", *_POLICY)
 def publish_decisions(spark: SparkSession, args: Namespace) -> None:
     """Replay landed feeds into decision messages."""
     run = publish.publish_full_profiles if args.full else publish.publish_decisions
     run(spark, args.input, _destination(args.to, args), _policy(args))
 
 
-@_job("input", *_MESSAGES)
+@_job("input", *_MESSAGES, "parallel")
 def publish_activity(spark: SparkSession, args: Namespace) -> None:
     """Publish landed transactions and app events as messages."""
     publish.publish_activity(spark, args.input, _destination(args.to, args))
 
 
+@_job("input", "output", "quiet-hours", "sink", "kafka-options", "max-message-bytes", *_POLICY)
+def push_outbox(spark: SparkSession, args: Namespace) -> None:
+    """Replay landed feeds into the push messages that customers get."""
+    sink = args.sink and _destination(args.sink, args)
+    run_outbox(spark, args.input, args.output, args.quiet_hours, _policy(args), sink=sink)
+
+
 @_job("input", *_MESSAGES, "as-of")
 def build_baselines(spark: SparkSession, args: Namespace) -> None:
     """Compute and publish every customer's baseline."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import extend, named, union_all
+from ledgerpulse.operators.chains import on_chains
 from ledgerpulse.operators.running import Feature, accumulate, count, total
 from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.operators.timeline import arrivals, profile_updates
@@ -75,9 +76,8 @@ def _jump_chains(snapshots: DataFrame, slicing: Slicing) -> DataFrame:
     A snapshot is named by its flow and by how many snapshots have arrived at that flow so far. It
     can then name its successor without looking ahead: the next visit to the flow that uses it up.
     """
-    save = slicing.scratch.save
     ends = snapshots.selectExpr("*", "stack(2, true, flow, false, used_up_at) AS (arrives, level)")
-    links = save(
+    links = slicing.scratch.save(
         extend(accumulate(ends, [_VISITS], slicing), visit="IF(arrives, visits, visits + 1)")
         .groupBy(*slicing.partition, "tick", "seq", "snapshot")
         .agg(
@@ -87,16 +87,5 @@ def _jump_chains(snapshots: DataFrame, slicing: Slicing) -> DataFrame:
             )
         )
     )
-    by_link, by_target = ["customer_id", "link"], ["customer_id", "target"]
-    reached = links.where("link.level = 0 AND link.visit = 1").select(by_link)
-    existing = links.selectExpr("customer_id", "link AS target")
-    jumps = save(links.select(*by_link, "target").join(existing, by_target, "left_semi"))
-    while True:
-        found = save(reached.join(jumps, by_link).selectExpr("customer_id", "target AS link"))
-        if found.isEmpty():
-            break
-        reached = reached.unionByName(found)
-        onward = jumps.selectExpr("customer_id", "link AS target", "target AS beyond")
-        jumps = save(jumps.join(onward, by_target).selectExpr(*by_link, "beyond AS target"))
-    chains = links.join(reached, by_link, "left_semi")
+    chains = on_chains(links, "link.level = 0 AND link.visit = 1", slicing.scratch)
     return chains.select("customer_id", "tick", "seq", "snapshot")

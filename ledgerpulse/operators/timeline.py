@@ -59,9 +59,14 @@ _CHANGES_PROFILE = {
 }
 
 
+def first_tick(micros: str) -> str:
+    """The ``tick`` with which an instant begins."""
+    return f"({micros}) * {_TICKS_PER_MICROSECOND}"
+
+
 def arrivals(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
     """Tag rows with ``kind`` and their ``tick`` in arrival order, keeping the given columns."""
-    tick = f"unix_micros(record_ts) * {_TICKS_PER_MICROSECOND} + {KIND_ORDER.index(kind)}"
+    tick = f"{first_tick('unix_micros(record_ts)')} + {KIND_ORDER.index(kind)}"
     return rows.where("customer_id IS NOT NULL").selectExpr(
         f"{literal(kind)} AS kind", "seq", "customer_id", "record_ts", f"{tick} AS tick", *columns
     )

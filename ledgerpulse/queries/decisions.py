@@ -10,6 +10,7 @@ from ledgerpulse.operators import decisions
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS, Policy, detect_events, enrich_events
 from ledgerpulse.plans import publish
 from ledgerpulse.plans.backfill import run_backfill
+from ledgerpulse.plans.outbox import run_outbox
 from ledgerpulse.plans.walk_forward import BASELINE_FIGURES, run_walk_forward
 from ledgerpulse.queries import EVENT_KEY
 from ledgerpulse.scoring import events as scoring
@@ -87,6 +88,14 @@ def walk_forward_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decided.select(*EVENT_KEY, *BASELINE_FIGURES, "patterns", "urgency", "next_action")
 
 
+def push_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every alert that could be pushed, and whether it is sent, held back or lacks consent."""
+    output = scratch_folder(spark, "push_outbox").path
+    judged = run_outbox(spark, sf_dir, output, policy=STAND_IN_POLICY)
+    candidate = ("kind", "seq", "code", "customer_id", "record_ts")
+    return judged.select(*candidate, "status", "last_sent_at")
+
+
 def _parsed(messages: DataFrame, schema: str, *columns: str) -> DataFrame:
     with_body = messages.selectExpr("*", f"from_json(message, '{schema}') AS body")
     return with_body.selectExpr(*messages.columns, *(f"body.{column}" for column in columns))

@@ -12,7 +12,7 @@ from ledgerpulse.sinks.folders import scratch_folder
 from ledgerpulse.sinks.messages import FolderSink
 from ledgerpulse.sources.landed import table_path
 from ledgerpulse.sources.schemas import RAW_TABLE
-from ledgerpulse.streaming import lookups
+from ledgerpulse.streaming import ledger, lookups
 from ledgerpulse.streaming.enrich import start_enrichment
 from ledgerpulse.streaming.profiles import start_profiles
 
@@ -85,3 +85,10 @@ def daily_category_spend_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _output_and_checkpoint(spark, "daily_spend")
     lookups.start_daily_spend(spark, sf_dir, table, checkpoint).awaitTermination()
     return lookups.daily_spend_table(spark, table).read()
+
+
+def booking_ledger_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each booking once, as last corrected, with what its other deliveries add to the profiles."""
+    table, checkpoint = _output_and_checkpoint(spark, "booking_ledger")
+    ledger.start_ledger(spark, sf_dir, table, checkpoint).awaitTermination()
+    return ledger.ledger_table(spark, table).read().selectExpr("seq", "* EXCEPT (seq, booking)")

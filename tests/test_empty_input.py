@@ -26,6 +26,7 @@ def empty_dir(spark, tmp_path_factory):
         market.market_regime,
         streams.market_context_stream,
         streams.card_state_stream,
+        streams.booking_ledger_stream,
         models.spend_mix_clusters,
         models.risk_score_model,
     ],

@@ -17,7 +17,7 @@ from ledgerpulse.plans.baselines import baseline_table
 from ledgerpulse.plans.ingest import ingest_feeds
 from ledgerpulse.plans.profiles import LaggingTable, merge_profiles
 from ledgerpulse.profile import master, money
-from ledgerpulse.profile.state import ProfileStore
+from ledgerpulse.profile.state import ProfileRun, ProfileStore
 from ledgerpulse.queries import REPORTING_DATE
 from ledgerpulse.queries.decisions import publish_full_profiles
 from ledgerpulse.queries.profiles import CURRENT_PROFILE, current_profiles_merge
@@ -29,9 +29,11 @@ from ledgerpulse.sinks.tables import write_table
 from ledgerpulse.sources.landed import LandedFeeds, table_path
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS, LOANS, RAW_SCHEMA, RAW_TABLE, TRANSACTIONS
 from ledgerpulse.sources.topics import ArchivedTopics
-from ledgerpulse.streaming import lookups
+from ledgerpulse.streaming import keyed_state, live_profiles, lookups
 from ledgerpulse.streaming.archive import start_archive
 from ledgerpulse.streaming.enrich import start_enrichment
+from ledgerpulse.streaming.keyed_state import KeyedState
+from ledgerpulse.streaming.ledger import ledger_table, start_ledger
 from ledgerpulse.streaming.profiles import start_profiles
 from tests.support.bank import EARLIEST, LATEST, START, Bank, append_file
 from tests.support.compare import assert_same_rows, expected, rows_of
@@ -54,26 +56,26 @@ class Deployment:
             self._bank.land(self._landing, since, until)
             yield number
 
-    def crash(self, start, *, after_commit):
-        """Run the job, and stop it just before or just after it commits to its table."""
-        upsert = KeyedTable.upsert
+    def crash(self, start, *, after_commit, store=KeyedTable):
+        """Run the job, and stop it just before or just after it commits to its table or state."""
+        upsert = store.upsert
 
-        def stop(*arguments):
+        def stop(*arguments, **options):
             if after_commit:
-                upsert(*arguments)
+                upsert(*arguments, **options)
             raise RuntimeError("stopped by the test")
 
         with self._monkeypatch.context() as patch:
-            patch.setattr(KeyedTable, "upsert", stop)
+            patch.setattr(store, "upsert", stop)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 start().awaitTermination()
 
-    def run_roughly(self, start_job, spark, source):
+    def run_roughly(self, start_job, spark, source, store=KeyedTable):
         """Three deliveries with a restart for each; the second is replayed after it was applied."""
         start = partial(start_job, spark, source, self.output, self.checkpoint)
         for number in self.deliveries(10, 29.5):
             if number == 1:
-                self.crash(start, after_commit=True)
+                self.crash(start, after_commit=True, store=store)
             start().awaitTermination()
 
 
@@ -88,7 +90,7 @@ def test_the_live_job_makes_the_decisions_of_the_backfill(spark, job):
 
     for number in job.deliveries(10, 29.5):
         if number == 1:
-            job.crash(start, after_commit=False)
+            job.crash(start, after_commit=False, store=KeyedState)
         start().awaitTermination()
 
     published = FolderSink(f"{job.output}/decisions").read(spark)
@@ -103,10 +105,39 @@ def test_the_live_job_makes_the_decisions_of_the_backfill(spark, job):
     assert sorted(row.seq for row in quarantine) == sorted(row["seq"] for row in rejects) != []
 
 
-def test_streamed_profiles_equal_batch_snapshots_sliced_or_not(spark, job, tiny_slices):
+@pytest.fixture
+def runs(monkeypatch) -> list[ProfileRun]:
+    """The profile runs whose plans a stream has built."""
+    built = []
+
+    def recorded(*arguments, **options):
+        built.append(ProfileRun(*arguments, **options))
+        return built[-1]
+
+    monkeypatch.setattr(live_profiles, "ProfileRun", recorded)
+    return built
+
+
+def test_small_batches_share_their_plans_and_count_nothing(spark, job, runs, monkeypatch):
+    deliveries = list(job.deliveries(5, 10, 20, 29.5))
+    for action in ("count", "collect", "isEmpty"):
+        monkeypatch.setattr(type(spark.range(0)), action, None)
+    source = ArchivedTopics(job.topics, max_files=1)
+    query = start_enrichment(spark, source, job.output, job.checkpoint, STAND_IN_SCORER)
+    query.awaitTermination()
+    assert (len(query.recentProgress), len(runs)) == (len(deliveries), 2)
+    published = FolderSink(f"{job.output}/decisions").read(spark)
+    assert_same_rows(published.select(*DECISION_COLUMNS), expected(job.input, "decided_events"))
+
+
+def test_streamed_profiles_equal_batch_snapshots_sliced_or_not(
+    spark, job, tiny_slices, runs, monkeypatch
+):
+    monkeypatch.setattr(keyed_state, "PAGE_ROWS", 4)
     for number in job.deliveries(3, 38):
         spark.conf.set(SLICE_ROWS_SETTING, "100" if number == 1 else "50000")
         start_profiles(spark, job.input, job.output, job.checkpoint).awaitTermination()
+    assert [run.slicing.is_cut for run in runs] == [False, True, False]
     assert_same_rows(FolderSink(job.output).read(spark), expected(job.input, "profile_snapshots"))
 
 
@@ -270,4 +301,49 @@ def test_one_run_can_take_many_small_batches(spark, job):
     query.awaitTermination()
     assert len(query.recentProgress) == len(deliveries)
     totals = lookups.daily_spend_table(spark, job.output).read()
+    (state,) = query.recentProgress[-1].stateOperators
+    assert 0 < state.numRowsUpdated < state.numRowsTotal == totals.count()
+    assert "rocksdbSstFileSize" in state.customMetrics
     assert_same_rows(totals, expected(job.input, "daily_category_spend"))
+
+
+@pytest.mark.parametrize("store", [KeyedTable, KeyedState])
+def test_the_ledger_counts_no_row_twice_in_any_order(spark, tmp_path, monkeypatch, store):
+    bank = Bank()
+
+    def deliver(day, amount, booking="t", **fields):
+        fields = {"transaction_id": booking, "transaction_date": START, **fields}
+        return bank.pay("c", amount, at=START + timedelta(days=day), **fields)
+
+    deliver(0, -10)
+    late = [bank.rows[TRANSACTIONS].pop()]
+    corrected = deliver(1, -12)
+    deliver(2, -10)
+    deliver(3, 5, "u")
+    emptied = deliver(15, None, "u")
+    deliver(40, 5, "u")
+    deliver(4, 1, "v")
+    retimed = deliver(16, 1, "v", transaction_date=START + timedelta(microseconds=1))
+    unnamed = [deliver(day, -7, None) for day in (5, 17)]
+    job = Deployment(bank, tmp_path, monkeypatch)
+    job.run_roughly(start_ledger, spark, job.input, store)
+    append_file(tmp_path / "input" / f"{TRANSACTIONS.table}.parquet", TRANSACTIONS.schema, late)
+    start_ledger(spark, job.input, job.output, job.checkpoint).awaitTermination()
+
+    ledger = ledger_table(spark, job.output).read().drop("booking")
+    assert_same_rows(ledger, expected(job.input, "booking_ledger"))
+    found = ledger.select("seq", "amount", "version_count", "delivery_count", "overcounted")
+    wanted = [(corrected, -12, 2, 3, -20), (emptied, None, 2, 3, 10), (retimed, 1, 2, 2, 1)]
+    assert sorted(found.collect()) == wanted + [(number, -7, 1, 1, 0) for number in unnamed]
+
+
+def test_a_failed_compaction_reaches_whoever_awaits_the_job(spark, job, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("the disk is full")
+
+    list(job.deliveries(20))
+    monkeypatch.setattr(lookups, "KeyedTable", partial(KeyedTable, snapshot_every=1))
+    monkeypatch.setattr(KeyedTable, "compact", fail)
+    query = lookups.start_card_state(spark, job.input, job.output, job.checkpoint, max_files=1)
+    with pytest.raises(OSError, match="the disk is full"):
+        query.awaitTermination()
