@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 
 from ledgerpulse.llm import queries
@@ -18,6 +20,15 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.exact_duplicates(spark, sample_dir), wanted)
 
 
+def test_the_query_matches_brute_force(spark, small_dir, small_texts):
+    wanted = []
+    for number, text in small_texts.items():
+        equal = [other for other, other_text in small_texts.items() if other_text == text]
+        digest = sha256(text.encode()).hexdigest()
+        wanted.append((number, max(equal), len(equal), number == max(equal), digest))
+    assert tuples(queries.exact_duplicates(spark, small_dir)) == ordered(wanted)
+
+
 def test_chunks_spell_the_text_and_fall_back_in_step_after_an_edit(spark):
     texts = ["".join(SENTENCES), "A new start. " + "".join(SENTENCES), "x" * 50_000, "😀.\n" * 999]
     cut = chunks(table(spark, enumerate(texts)))
