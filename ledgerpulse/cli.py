@@ -236,8 +236,9 @@ def build_baselines(spark: SparkSession, args: Namespace) -> None:
 @_job("input", "table", "as-of")
 def refresh_totals(spark: SparkSession, args: Namespace) -> None:
     """Move stored window totals forward."""
-    table = window_totals.totals_table(spark, args.table)
-    window_totals.refresh_totals(table, read_landed(spark, args.input, TRANSACTIONS), args.as_of)
+    transactions = read_landed(spark, args.input, TRANSACTIONS)
+    with window_totals.totals_table(spark, args.table) as table:
+        window_totals.refresh_totals(table, transactions, args.as_of)
 
 
 @_job("input", "output")

@@ -122,7 +122,7 @@ class ProfileStore:
         """
         if self._table.has_applied(run_id):
             return
-        with Scratch(self._spark) as scratch:
+        with self._table, Scratch(self._spark) as scratch:
             saved = self._state_of_customers_in(feeds, scratch) if self.last_run_id() else None
             output = {"shown": self._shown, "columns": columns, "emitted": emitted}
             run = ProfileRun(feeds, saved, self._parts, scratch, **output)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +56,13 @@ class KeyedState:
         # A job passes the same plans for every batch, so what is built on them is built once.
         self._as_requests = lru_cache(1)(self._first_pages)
         self._as_pages = lru_cache(1)(self._pages_by_position)
+        self.query: StreamingQuery | None = None
+        """The companion query. Its progress says how many keys are held and were touched."""
+        if self._applied is not None:
+            # An earlier run may have stopped with an upsert half posted, or a request unanswered.
+            self._post_applied()
+            self._open()
+            self._catch_up()
 
     def last_run_id(self) -> str | None:
         """The ``run_id`` of the last completed upsert; None if there has been none."""
@@ -72,6 +79,7 @@ class KeyedState:
             return
         if last_run_id is None:
             write_note(self._spark, (self._root / "schema").path, rows.schema.jsonValue())
+            self._open()
         self._catch_up()
         staged = (self._root / "applied").create_unique(f"{number + 1:012d}-{run_id}")
         with Scratch(self._spark) as scratch:
@@ -93,11 +101,12 @@ class KeyedState:
             self._ask(self._found.rows.where("_pages > 1").selectExpr(*self._keys, further))
         return self._found_rows, self._found.size
 
-    @cached_property
-    def query(self) -> StreamingQuery:
-        """The companion query. Its progress reports say how many keys are held and were touched."""
-        inbox = StructType([self._schema[key] for key in self._keys])
-        inbox.add("page", "integer").add("pages", "integer").add("rows", ArrayType(self._schema))
+    def _open(self) -> None:
+        schema = StructType.fromJson(read_note(self._spark, (self._root / "schema").path))
+        self._found = StandingTable(self._scratch, StructType([*schema]).add("_pages", "integer"))
+        self._found_rows = self._found.rows.drop("_pages")
+        inbox = StructType([schema[key] for key in self._keys])
+        inbox.add("page", "integer").add("pages", "integer").add("rows", ArrayType(schema))
         newest = "max_by(struct(pages, rows), IF(pages IS NULL, NULL, step))"
         writer = (
             self._spark.readStream.schema(inbox.add("step", "long"))
@@ -110,26 +119,9 @@ class KeyedState:
         )
         partitions = setting(self._spark, _PARTITIONS, self._partitions)
         with state_on_disk(self._spark), partitions, setting(self._spark, *_POLLING):
-            query = writer.start()
-        self._scratch.callback(query.stop)
+            self.query = writer.start()
+        self._scratch.callback(self.query.stop)
         self._scratch.callback(self._catch_up)
-        if self._applied is not None:
-            # An earlier run may have stopped with an upsert half posted, or a request unanswered.
-            self._post_applied()
-            query.processAllAvailable()
-        return query
-
-    @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(read_note(self._spark, (self._root / "schema").path))
-
-    @cached_property
-    def _found(self) -> StandingTable:
-        return StandingTable(self._scratch, StructType([*self._schema]).add("_pages", "integer"))
-
-    @cached_property
-    def _found_rows(self) -> DataFrame:
-        return self._found.rows.drop("_pages")
 
     def _last_run(self) -> tuple[int, str | None]:
         if self._applied is None:
@@ -181,18 +173,15 @@ class KeyedState:
 
     def _catch_up(self) -> None:
         """Wait until the store has committed all that was posted."""
-        query = self.query
         if self._posted:
-            query.processAllAvailable()
-        if not query.isActive:
+            self.query.processAllAvailable()
+        if not self.query.isActive:
             raise RuntimeError(f"The query that holds {self._root.path} has been stopped")
         while self._posted:
             self._posted.pop().discard()
 
     def _ask(self, pages: DataFrame) -> int:
         """Add the rows of ``pages`` to those found; return the most pages of any of their keys."""
-        if "query" not in vars(self):
-            self._catch_up()
         self._answers = answers = []
         try:
             asked = write_observed(extend(pages, step=self._request_step), self._new_message())
