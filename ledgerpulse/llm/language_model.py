@@ -52,6 +52,7 @@ END = 0
 
 _ENDING_BYTES = 3
 _STATE_PART = 1024
+_MOST_TRAINING_TASKS = 1 << 15
 _PASSAGE_TOKENS = 1 << 12
 _BLOCK_TOKENS = 1 << 18
 _COUNTING_SLICE_BYTES = 8 << 20
@@ -284,7 +285,7 @@ def _trained(
         by_share = work.save(by_share)
         for turn in range(settings.epochs * settings.shares):
             own = by_share.selectExpr(shard, "draw", f"share_{turn % settings.shares} AS units")
-            shards = own.dropna().repartitionById(count, "shard")
+            shards = own.dropna().repartitionById(min(count, _MOST_TRAINING_TASKS), "shard")
             shards = shards.sortWithinPartitions("shard", "draw")
             network = _train_and_average(shards, vocabulary.unit_type, network, settings, turn)
     return network
