@@ -4,4 +4,4 @@ Change feeds go in; a point-in-time profile, detected patterns, model scores and
 come out for every transaction and app event, in batch or as a stream.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
