@@ -29,6 +29,8 @@ it shares with the suffix above it, and where it starts."""
 LARGEST_SIDE = 2**16 - 1
 """The most strings, and the most columns, of one collection."""
 
+_LEVELS = np.maximum(np.frexp(np.arange(2**16))[1] - 1, 0).astype(np.intp)
+
 
 @contextmanager
 def _private_folder(parent_uri: str) -> Iterator[fs.FileSystem]:
@@ -48,7 +50,8 @@ def _write(stream: pa.NativeFile, values: np.ndarray) -> None:
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least of each non-empty ``values[start:end]``, from a table of powers of two."""
-    levels = np.frexp((ends - starts).astype(np.float32))[1] - 1
+    sizes = ends - starts
+    levels = _LEVELS.take(sizes) if len(values) < len(_LEVELS) else np.frexp(sizes)[1] - 1
     table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(1, len(table)):
@@ -70,25 +73,22 @@ def _inserted(
     """``target`` with the suffixes of ``column``, given the phase that has those of the next."""
     symbols = shorter["symbol"].astype(np.uint8)
     by_rank = np.argsort(symbols, kind="stable")
-    ranks = np.flatnonzero((shorter["column"] == column + 1).take(by_rank))
-    added = shorter.view(np.uint64).take(by_rank.take(ranks)).view(SUFFIX)
-    added["symbol"], added["lcp"], added["column"] = preceding.take(added["string"]), 0, column
-
-    # Empty suffixes, which no symbol leads to, come first in the one phase that has them.
-    merged = np.empty(len(target) + len(added), SUFFIX)
-    empty = len(merged) - len(shorter)
-    is_new = np.zeros(len(merged), bool)
-    is_new[empty + ranks] = True
-    merged.view(np.uint64)[empty + ranks] = added.view(np.uint64)
-    merged.view(np.uint64)[np.flatnonzero(~is_new)] = target.view(np.uint64)
+    # The LF mapping puts every suffix of ``shorter``, one symbol longer, where it belongs. Those
+    # of earlier columns are in ``target`` already, and in the same order.
+    merged = shorter.view(np.uint64).take(by_rank).view(SUFFIX)
+    empty = len(target) + len(preceding) - len(shorter)
+    earlier = np.flatnonzero(merged["column"] != column + 1) if len(target) else []
+    merged["symbol"], merged["column"] = preceding.take(merged["string"]), column
+    merged.view(np.uint64)[earlier] = target[empty:].view(np.uint64)
 
     # Neighbours with the same first symbol share it and whatever their shorter suffixes share.
-    changed = np.flatnonzero(is_new[empty + 1 :] | is_new[empty:-1]) + 1
-    above, below = by_rank.take(changed - 1), by_rank.take(changed)
-    alike = np.flatnonzero(symbols.take(above) == symbols.take(below))
-    shared = _range_minima(shorter["lcp"], above.take(alike) + 1, below.take(alike) + 1)
-    merged["lcp"][empty + changed.take(alike)] = shared + 1
-    return merged
+    above, below = by_rank[:-1], by_rank[1:]
+    shared = _range_minima(shorter["lcp"], np.minimum(above + 1, below), below + 1)
+    first_symbols = symbols.take(by_rank)
+    merged["lcp"][1:] = (shared + 1) * (first_symbols[1:] == first_symbols[:-1])
+    merged["lcp"][:1] = 0
+    # Empty suffixes, which no symbol leads to, come first in the one phase that has them.
+    return np.concatenate([target[:empty], merged]) if empty else merged
 
 
 def sorted_suffixes(strings: np.ndarray, phases: int, folder_uri: str) -> Iterator[np.ndarray]:

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from ledgerpulse.llm.batches import map_slices, octets, window_minima
+from ledgerpulse.llm.batches import bounds_of, cut_at, map_slices, octets, window_minima
 from ledgerpulse.llm.collection_bwt import sorted_suffixes
 from ledgerpulse.llm.documents import DOC_KEY, doc_key, text
 from ledgerpulse.llm.spans import cut_spans, using
@@ -140,6 +141,20 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield held
 
 
+def _entries(strings: np.ndarray, copies: np.ndarray, search: RepeatSearch) -> np.ndarray:
+    """Which aligned pieces enter the transform: one with copies twice, and a hopeless one never.
+
+    Every window reaches at least half the slack beyond its anchor, to the left or to the right. A
+    piece that is alone with both of these stretches has no window in common with any other.
+    """
+    half, may_repeat = search.slack // 2, copies > 1
+    for start, end in ((half, search.window), (search.slack, search.window + half)):
+        stretches = cut_at(strings[:, start:end].ravel(), bounds_of([end - start] * len(strings)))
+        numbers = stretches.dictionary_encode().indices.to_numpy()
+        may_repeat |= np.bincount(numbers)[numbers] > 1
+    return np.repeat(np.arange(len(strings)), np.minimum(copies, 2) * may_repeat)
+
+
 def _repeats_in(
     pieces: pa.RecordBatch, search: RepeatSearch, folder_uri: str
 ) -> Iterator[pa.RecordBatch]:
@@ -152,19 +167,27 @@ def _repeats_in(
         (bytes(indent) + content).ljust(width, b"\0")
         for indent, content in zip(first_window.tolist(), contents)
     )
-    entered = np.repeat(np.arange(len(contents)), np.minimum(pieces["copies"].to_numpy(), 2))
-    strings = np.frombuffer(aligned, np.uint8).reshape(-1, width)[entered]
+    strings = np.frombuffer(aligned, np.uint8).reshape(-1, width)
+    entered = _entries(strings, pieces["copies"].to_numpy(), search)
+    if not len(entered):
+        return
     lows = np.full((len(search.lengths), len(contents)), width, np.int32)
     highs = np.full_like(lows, -1)
-    first_column, last_column = first_window[entered], last_window[entered]
-    for suffixes in sorted_suffixes(strings, search.phases, folder_uri):
-        string, column = suffixes["string"].astype(np.intp), suffixes["column"].astype(np.int32)
-        windows = np.flatnonzero((first_column[string] <= column) & (column <= last_column[string]))
-        piece, column = entered[string[windows]], column[windows]
+    without_windows = max(min(search.phases, width + 1) - search.slack - 1, 0)
+    phases = sorted_suffixes(strings[entered], search.phases, folder_uri)
+    for suffixes in islice(phases, without_windows, None):
+        early = np.flatnonzero(suffixes["column"] <= search.slack)
+        piece, column = entered.take(suffixes["string"].take(early)), suffixes["column"].take(early)
+        is_window = (first_window.take(piece) <= column) & (column <= last_window.take(piece))
+        windows = np.flatnonzero(is_window)
+        early, piece, column = early[windows], piece[windows], column[windows].astype(np.int32)
+        if len(early) < 2:
+            continue
+        # Two windows share the least of the common prefixes of the suffixes between them.
+        shared = np.minimum.reduceat(suffixes["lcp"][: early[-1] + 1], early[:-1] + 1)
         for length, low, high in zip(search.lengths, lows, highs):
-            equal = np.cumsum(suffixes["lcp"] < length)[windows]
-            is_whole = column + length <= ends[piece]
-            repeated = np.flatnonzero(is_whole & (np.bincount(equal, is_whole)[equal] > 1))
+            equal, is_whole = bounds_of(shared < length), column + length <= ends.take(piece)
+            repeated = np.flatnonzero(is_whole & (np.bincount(equal, is_whole).take(equal) > 1))
             np.minimum.at(low, piece[repeated], column[repeated])
             np.maximum.at(high, piece[repeated], column[repeated])
     for length, low, high in zip(search.lengths, lows, highs):
@@ -188,11 +211,14 @@ def _shared_pieces(texts: DataFrame, search: RepeatSearch, work: Workspace) -> D
 def _distinct_with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different piece once, with its number of ``copies`` and the bytes of one of them."""
     described = [*_PIECE_KEY, "anchor", "lead", "windows", "length"]
+    # Three plain aggregates in one order pick one row, and unlike a struct they need no sort.
+    place = [*DOC_KEY, "start"]
+    order = F.xxhash64(*place)
     wanted = (
         shared.groupBy(described)
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*DOC_KEY, "start")).alias("at"))
-        .groupBy(*(f"at.{name}" for name in DOC_KEY))
-        .agg(F.collect_list(F.struct(*described, "copies", "at.start")).alias("pieces"))
+        .agg(F.sum("copies").alias("copies"), *(F.min_by(at, order).alias(at) for at in place))
+        .groupBy(DOC_KEY)
+        .agg(F.collect_list(F.struct(*described, "copies", "start")).alias("pieces"))
     )
 
     def with_bytes(content: Column) -> Column:
