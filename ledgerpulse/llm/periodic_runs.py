@@ -58,36 +58,44 @@ class Repetition:
 def _lyndon_roots(forest: SuffixForest) -> tuple[np.ndarray, np.ndarray]:
     """The place and length of the longest Lyndon word at every place, under both orders."""
     rising = np.diff(forest.ranks) > 0
-    places, lengths = [np.arange(len(rising))], [np.ones(len(rising), np.int64)]
+    places, lengths = [np.arange(len(rising), dtype=np.int32)], [np.ones(len(rising), np.int32)]
     # Under one of the orders the very next suffix is smaller, which gives the roots of one word.
     for ranks, longer in ((forest.ranks, rising), (-forest.ranks, ~rising)):
-        places.append(np.flatnonzero(longer))
+        places.append(places[0][longer])
         lengths.append(RangeMinima(ranks, forest.longest).next_smaller(places[-1]) - places[-1])
     return np.concatenate(places), np.concatenate(lengths)
 
 
-def _runs_in(symbols: np.ndarray, bounds: np.ndarray, wanted: Repetition) -> np.ndarray:
-    """Rows of start in ``symbols``, length and period, for the texts between ``bounds``."""
-    forest, sizes = SuffixForest(symbols, bounds), np.diff(bounds)
+def _extended_forwards(symbols: np.ndarray, bounds: np.ndarray, wanted: Repetition) -> list:
+    """Of the roots that reach far enough: their text, words left in it, length and reach.
+
+    A run is reported by its first root, so less than one period of it lies further back.
+    """
+    forest = SuffixForest(symbols, bounds)
     root, period = _lyndon_roots(forest)
-    owner = owners(forest.starts).take(root)
-    to_end = forest.starts[1:].take(owner) - 1 - root
+    text_end = np.repeat(forest.starts[1:].astype(np.int32) - 1, np.diff(forest.starts))
+    fits = period <= (text_end[root] - root) // (wanted.min_repeats - 1)
+    root, period = root[fits], period[fits]
+    ahead = period + forest.common_extension(root, root + period)
+    reaches = period <= ahead // (wanted.min_repeats - 1)
+    root, period, ahead = root[reaches], period[reaches], ahead[reaches]
+    return [np.searchsorted(forest.starts, root, "right") - 1, text_end[root] - root, period, ahead]
 
-    # A run is reported by its first root, so less than one period of it lies further back.
-    needed = (wanted.min_repeats - 1) * period
-    fitting = np.flatnonzero(needed <= to_end)
-    ahead = period[fitting] + forest.common_extension(root[fitting], (root + period)[fitting])
-    reaching = ahead >= needed[fitting]
-    owner, to_end, period = (values[fitting[reaching]] for values in (owner, to_end, period))
 
+def _runs_in(symbols: np.ndarray, bounds: np.ndarray, wanted: Repetition) -> np.ndarray:
+    """Rows of start in ``symbols``, length and period, for the texts between ``bounds``."""
+    owner, to_end, period, ahead = _extended_forwards(symbols, bounds, wanted)
+
+    # The tree of a reversal is built only if some root is left to ask about.
+    sizes = np.diff(bounds)
     is_asked = np.bincount(owner, minlength=len(sizes)) > 0
     backwards = symbols[np.repeat(is_asked, sizes)][::-1]
     reversal = SuffixForest(backwards, bounds_of(sizes[is_asked][::-1]))
     mirrored = reversal.starts[is_asked.sum() - np.cumsum(is_asked)[owner]] + to_end
     behind = reversal.common_extension(mirrored, mirrored - period)
 
-    length = behind + ahead[reaching]
-    is_long = length >= np.maximum(wanted.min_words, wanted.min_repeats * period)
+    length = behind + ahead
+    is_long = (length >= wanted.min_words) & (length // period >= wanted.min_repeats)
     runs = np.column_stack([bounds[owner + 1] - to_end - behind, length, period])
     return runs[is_long & (behind < period)]
 
@@ -150,7 +158,7 @@ def find_runs(docs: DataFrame, wanted: Repetition = Repetition()) -> DataFrame:
     of a run it lies in, and joins the others with single spaces.
 
     Null and empty texts have no runs and collapse to an empty text. A very long text is searched
-    whole, in parts that no run crosses; a part's trees take about 400 bytes a word. Rows are
+    whole, in parts that no run crosses; a part's trees take 200 to 400 bytes a word. Rows are
     handled each on its own, so ids may be null or repeated. Other columns are ignored, and an empty
     table gives no rows.
     """

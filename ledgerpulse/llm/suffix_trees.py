@@ -8,6 +8,7 @@ visits between those leaves (Bender and Farach-Colton).
 from __future__ import annotations
 
 from array import array
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -30,9 +31,7 @@ class RangeMinima:
     def least(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The least of each non-empty ``values[start:end]``."""
         levels = np.frexp(ends - starts)[1] - 1
-        rows = levels * np.int64(self._table.shape[1])
-        last_starts = ends - (1 << levels)
-        return np.minimum(self._table.take(rows + starts), self._table.take(rows + last_starts))
+        return np.minimum(self._table[levels, starts], self._table[levels, ends - (1 << levels)])
 
     def next_smaller(self, places: np.ndarray) -> np.ndarray:
         """The first later place with a smaller value, or one out of reach if there is none."""
@@ -42,67 +41,88 @@ class RangeMinima:
         return found
 
 
-def ukkonen(text: list[int]) -> tuple[list[dict[int, int]], list[int]]:
-    """The inner nodes of a suffix tree, the root first: their children by symbol, and their depths.
+class SuffixTree:
+    """The tree of a text whose last symbol is unique. Inner nodes are numbered from the root, 0.
 
     A child is the number of an inner node, or ``~start`` for the leaf of the suffix at ``start``.
     """
-    children: list[dict[int, int]] = [{}]
-    depths, origins, links = [0], [0], [0]
-    # The longest suffix without a leaf starts at ``suffix``, and its path leads through ``node``.
-    suffix, node, depth, edges = 0, 0, 0, children[0]
-    for position, symbol in enumerate(text):
-        unlinked = 0
-        while True:
-            matched = position - suffix
-            if matched == depth:
-                if unlinked:
-                    links[unlinked], unlinked = node, 0
-                if symbol in edges:
-                    break
-                edges[symbol] = ~suffix
-            else:
-                first = text[suffix + depth]
-                child = edges[first]
-                if child > 0 and depths[child] <= matched:
-                    node, depth, edges = child, depths[child], children[child]
-                    continue
-                following = text[(origins[child] if child > 0 else ~child) + matched]
-                if following == symbol:
+
+    def __init__(self, text: list[int]):
+        self.depths = array("i", [0])
+        # Most nodes are never entered again after the split that makes them. Their two symbols
+        # and children stay in a flat array, at a tenth of the size of a mapping.
+        self._children: list[dict[int, int] | None] = [{}]
+        self._as_split = array("i", [0] * 4)
+        self._grow(text)
+
+    def _enter(self, node: int) -> dict[int, int]:
+        one, first, other, second = self._as_split[4 * node : 4 * node + 4]
+        edges = self._children[node] = {one: first, other: second}
+        return edges
+
+    def _grow(self, text: list[int]) -> None:
+        """Ukkonen's algorithm: extend by a symbol at a time, moving on along suffix links."""
+        children, depths, as_split = self._children, self.depths, self._as_split
+        origins, links = array("i", [0]), array("i", [0])
+        # The longest suffix without a leaf starts at ``suffix``; its path leads through ``node``.
+        suffix, node, depth, edges = 0, 0, 0, children[0]
+        for position, symbol in enumerate(text):
+            unlinked = 0
+            while True:
+                matched = position - suffix
+                if matched == depth:
+                    if unlinked:
+                        links[unlinked], unlinked = node, 0
+                    if symbol in edges:
+                        break
+                    edges[symbol] = ~suffix
+                else:
+                    first = text[suffix + depth]
+                    child = edges[first]
+                    if child > 0 and depths[child] <= matched:
+                        node, depth = child, depths[child]
+                        edges = children[node] or self._enter(node)
+                        continue
+                    following = text[(origins[child] if child > 0 else ~child) + matched]
+                    if following == symbol:
+                        break
+                    edges[first] = fork = len(children)
+                    children.append(None)
+                    as_split.fromlist([following, child, symbol, ~suffix])
+                    depths.append(matched)
+                    origins.append(suffix)
+                    links.append(0)
+                    if unlinked:
+                        links[unlinked] = fork
+                    unlinked = fork
+                suffix += 1
+                if not matched:
                     break
-                edges[first] = fork = len(children)
-                children.append({following: child, symbol: ~suffix})
-                depths.append(matched)
-                origins.append(suffix)
-                links.append(0)
-                if unlinked:
-                    links[unlinked] = fork
-                unlinked = fork
-            suffix += 1
-            if not matched:
-                break
-            node = links[node]
+                node = links[node]
+                depth, edges = depths[node], children[node] or self._enter(node)
+
+    def euler_tour(self) -> array:
+        """A walk round the tree in the order of symbols: ``~start`` at a leaf, else the depth."""
+        children, depths, as_split = self._children, self.depths, self._as_split
+        # Steps still to come, the next one last. Those from ``descent`` on enter a node.
+        tour, descent = array("i"), max(depths) + 1
+        coming = [descent]
+        while coming:
+            step = coming.pop()
+            if step < descent:
+                tour.append(step)
+                continue
+            node = step - descent
             depth, edges = depths[node], children[node]
-    return children, depths
-
-
-def euler_tour(children: list[dict[int, int]], depths: list[int]) -> list[int]:
-    """A walk round a tree in the order of symbols: ``~start`` at a leaf, else the node's depth."""
-    tour: list[int] = []
-    path = [(0, iter([0]))]
-    while path:
-        depth, unvisited = path[-1]
-        tour.append(depth)
-        for child in unvisited:
-            if child >= 0:
-                edges = children[child]
-                path.append((depths[child], map(edges.get, sorted(edges))))
-                break
-            tour.append(child)
             tour.append(depth)
-        else:
-            path.pop()
-    return tour
+            if edges:
+                below = map(edges.get, sorted(edges, reverse=True))
+            else:
+                one, first, other, second = as_split[4 * node : 4 * node + 4]
+                below = (first, second) if one > other else (second, first)
+            for child in below:
+                coming += depth, child if child < 0 else child + descent
+        return tour
 
 
 class SuffixForest:
@@ -115,7 +135,7 @@ class SuffixForest:
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray):
         tours = array("i")
         for start, end in pairwise(bounds.tolist()):
-            tours.fromlist(euler_tour(*ukkonen([*symbols[start:end].tolist(), _END])))
+            tours += SuffixTree([*symbols[start:end].tolist(), _END]).euler_tour()
         tour = np.frombuffer(tours, np.intc)
         self.starts = bounds + np.arange(len(bounds))
         sizes, at_leaves = np.diff(self.starts), np.flatnonzero(tour < 0)
@@ -124,7 +144,11 @@ class SuffixForest:
         self.ranks[np.repeat(self.starts[:-1], sizes) + ~tour[at_leaves]] = np.arange(sizes.sum())
         # Only leaves are asked about, so one depth stands for the way from each leaf to the next.
         tour[at_leaves] = self.longest
-        self._shallowest = RangeMinima(np.minimum.reduceat(tour, at_leaves), self.longest)
+        self._between_leaves = np.minimum.reduceat(tour, at_leaves)
+
+    @cached_property
+    def _shallowest(self) -> RangeMinima:
+        return RangeMinima(self._between_leaves, self.longest)
 
     def common_extension(self, places: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For pairs of different places in one text, how many symbols from there on are equal."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import permutations
 from os.path import commonprefix
 
@@ -16,7 +17,7 @@ from ledgerpulse.llm import periodic_runs, queries
 from ledgerpulse.llm.batches import bounds_of
 from ledgerpulse.llm.documents import WORD
 from ledgerpulse.llm.periodic_runs import Repetition, all_runs, find_runs
-from ledgerpulse.llm.suffix_trees import SuffixForest, ukkonen
+from ledgerpulse.llm.suffix_trees import SuffixForest, SuffixTree
 from tests.llm import brute_force
 from tests.llm.corpus import LONG, ODD_ROWS, ordered, table, tuples
 
@@ -36,7 +37,7 @@ def test_a_tree_has_a_node_for_each_substring_that_continues_in_two_ways(symbols
         for end in range(start + 1, len(text)):
             onward.setdefault(tuple(text[start:end]), set()).add(text[end])
     forks = [len(substring) for substring, ways in onward.items() if len(ways) > 1]
-    assert sorted(ukkonen(text)[1]) == sorted([0, *forks])
+    assert sorted(SuffixTree(text).depths) == sorted([0, *forks])
 
 
 @settings(deadline=None)
@@ -90,6 +91,15 @@ def test_a_long_text_is_held_in_small_trees_and_loses_no_run(monkeypatch):
     assert max(sizes) < 2600 and sum(sizes) >= len(text)
 
 
+def test_a_text_that_is_one_long_run_stays_within_the_stated_memory():
+    symbols, bounds = laid_end_to_end([[1, 2, 3] * 30_000])
+    tracemalloc.start()
+    found = all_runs(symbols, bounds, Repetition())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [[0, 90_000, 3]] and peak < 400 * len(symbols)
+
+
 def test_a_worked_case(spark):
     texts = ["a a a a a", "so\tno no no no no no\n", "x y " * 4, "x y " * 3 + "x", "A a " * 3]
     texts.append("b b b b b b c " * 4 + "b")
