@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, normalizers
 
-from ledgerpulse.llm.batches import Memo, bounds_of, buffer_of, chunk_cuts, cut_at, lists
+from ledgerpulse.llm.batches import Memo, blocks, bounds_of, buffer_of, chunk_cuts, cut_at, lists
 from ledgerpulse.llm.bpe_rules import byte_letters, split_pattern, steps_of
 
 _NO_TOKEN = -1
@@ -244,15 +244,17 @@ class PrefixCounter:
 
     def tables(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
         """The texts composed, and for each character the tokens of the prefix that it ends."""
-        data, bounds = buffer_of(texts)
-        cuts = chunk_cuts(data, bounds)
-        first_chunk = np.searchsorted(cuts, bounds)
-        blocks = np.flatnonzero(np.diff(cuts // _BLOCK_BYTES))
-        chunks = (cut_at(data, cuts[a : b + 1]) for a, b in pairwise([0, *blocks, len(cuts)]))
-        composed, steps = zip(*(self._known_chunks(some).flatten() for some in chunks))
-        ends = bounds_of(np.concatenate([block.value_lengths() for block in steps]))[first_chunk]
-        counts = np.concatenate([block.values for block in steps])
+        parts, steps = [], array("i")
+        for rows, pieces in blocks(texts, _BLOCK_BYTES):
+            data, bounds = buffer_of(pieces)
+            cuts = chunk_cuts(data, bounds)
+            chunks, by_chunk = self._known_chunks(cut_at(data, cuts)).flatten()
+            parts.append((rows, pc.binary_join(lists(np.searchsorted(cuts, bounds), chunks), "")))
+            steps.frombytes(by_chunk.values.to_numpy().view(np.uint8))
+        rows, pieces = zip(*parts)
+        first_pieces = np.searchsorted(np.concatenate(rows), np.arange(len(texts) + 1))
+        composed = pc.binary_join(lists(first_pieces, pa.concat_arrays(pieces)), "")
+        counts, ends = np.frombuffer(steps, np.intc), bounds_of(pc.utf8_length(composed))
         for own in np.split(counts, ends[1:-1]):
-            np.cumsum(own, out=own)
-        whole = pc.binary_join(lists(first_chunk, pa.concat_arrays(composed)), "")
-        return whole, lists(ends, counts)
+            np.cumsum(own, dtype=np.intc, out=own)
+        return composed, lists(ends, counts)
