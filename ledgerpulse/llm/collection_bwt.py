@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ it shares with the suffix above it, and where it starts."""
 LARGEST_SIDE = 2**16 - 1
 """The most strings, and the most columns, of one collection."""
 
-_LEVELS = np.maximum(np.frexp(np.arange(2**16))[1] - 1, 0).astype(np.intp)
-
 
 @contextmanager
 def _private_folder(parent_uri: str) -> Iterator[fs.FileSystem]:
@@ -45,20 +44,28 @@ def _private_folder(parent_uri: str) -> Iterator[fs.FileSystem]:
 
 
 def _write(stream: pa.NativeFile, values: np.ndarray) -> None:
-    stream.write(np.ascontiguousarray(values).ravel().view(np.uint8))
+    stream.write(values.ravel().view(np.uint8))
+
+
+@lru_cache(maxsize=8)
+def _table_offsets(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """By a range's size, what leads from its start and its end to two entries that cover it."""
+    levels = np.maximum(np.frexp(np.arange(length + 1))[1] - 1, 0).astype(np.intp)
+    return levels * length, levels * length - (1 << levels)
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of each non-empty ``values[start:end]``, from a table of powers of two."""
-    sizes = ends - starts
-    levels = _LEVELS.take(sizes) if len(values) < len(_LEVELS) else np.frexp(sizes)[1] - 1
-    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
+    """The least of each ``values[start:end]``, from a table of powers of two; anything if empty."""
+    table = np.empty((len(values).bit_length(), len(values)), values.dtype)
     table[0] = values
-    for level in range(1, len(table)):
+    sizes = ends - starts
+    for level in range(1, int(sizes.max(initial=0)).bit_length()):
         half = 1 << (level - 1)
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
-    rows = levels * len(values)
-    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
+    left, right = (offsets.take(sizes, mode="clip") for offsets in _table_offsets(len(values)))
+    left += starts
+    right += ends
+    return np.minimum(table.take(left, mode="clip"), table.take(right, mode="clip"))
 
 
 def _empty_suffixes(column: int, preceding: np.ndarray) -> np.ndarray:
@@ -75,16 +82,15 @@ def _inserted(
     by_rank = np.argsort(symbols, kind="stable")
     # The LF mapping puts every suffix of ``shorter``, one symbol longer, where it belongs. Those
     # of earlier columns are in ``target`` already, and in the same order.
-    merged = shorter.view(np.uint64).take(by_rank).view(SUFFIX)
+    merged = shorter.view(np.uint64).take(by_rank, mode="clip").view(SUFFIX)
     empty = len(target) + len(preceding) - len(shorter)
     earlier = np.flatnonzero(merged["column"] != column + 1) if len(target) else []
-    merged["symbol"], merged["column"] = preceding.take(merged["string"]), column
+    merged["symbol"], merged["column"] = preceding.take(merged["string"], mode="clip"), column
     merged.view(np.uint64)[earlier] = target[empty:].view(np.uint64)
 
     # Neighbours with the same first symbol share it and whatever their shorter suffixes share.
-    above, below = by_rank[:-1], by_rank[1:]
-    shared = _range_minima(shorter["lcp"], np.minimum(above + 1, below), below + 1)
-    first_symbols = symbols.take(by_rank)
+    first_symbols, after = symbols.take(by_rank, mode="clip"), by_rank + 1
+    shared = _range_minima(shorter["lcp"], after[:-1], after[1:])
     merged["lcp"][1:] = (shared + 1) * (first_symbols[1:] == first_symbols[:-1])
     merged["lcp"][:1] = 0
     # Empty suffixes, which no symbol leads to, come first in the one phase that has them.

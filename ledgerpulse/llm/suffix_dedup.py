@@ -17,19 +17,20 @@ of interest) are dealt out such that equal ones meet:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from hashlib import sha256
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from ledgerpulse.llm.batches import bounds_of, cut_at, map_slices, octets, window_minima
+from ledgerpulse.llm.batches import bounds_of, buffer_of, cut_at, map_slices, octets, window_minima
 from ledgerpulse.llm.collection_bwt import sorted_suffixes
 from ledgerpulse.llm.documents import DOC_KEY, doc_key, text
 from ledgerpulse.llm.spans import cut_spans, using
@@ -37,12 +38,12 @@ from ledgerpulse.llm.workspace import Workspace
 from ledgerpulse.operators.joins import broadcast_if_small, salted_join
 from ledgerpulse.sinks.folders import scratch_folder
 
-_WINDOWS_PER_BLOCK = 1 << 18
+_WINDOWS_PER_BLOCK = 1 << 16
 _ANCHOR_ROW_BYTES = 24
 _PIECE_KEY = ["piece_id", "piece_hash"]
 _PIECE_SCHEMA = (
     "key_id long, key_hash long, start int, length int, lead int, windows int, stretch int, "
-    "copies long, anchor long, piece_id long, piece_hash long"
+    "copies long, anchor long, piece_id long, piece_hash long, is_shared boolean, is_first boolean"
 )
 _REPEAT_SCHEMA = "piece_id long, piece_hash long, repeat_bytes int, low int, high int"
 
@@ -81,48 +82,55 @@ class RepeatSearch:
         return replace(self, min_bytes=length, noted_bytes=length, anchor_bytes=anchor_bytes)
 
 
-def _piece_ranges(content: bytes, windows: int, search: RepeatSearch) -> Iterator[tuple]:
-    """Each piece's start, number of windows and anchor. Each of the first ``windows`` has one."""
+def _anchors(block: bytes, search: RepeatSearch) -> np.ndarray:
+    """For each window of ``block``, where its anchor starts."""
     anchor_bytes = search.window - search.slack
-    far, windows = max(anchor_bytes - 8, 0), min(windows, len(content) - search.window + 1)
-    for base in range(0, windows, _WINDOWS_PER_BLOCK):
-        block = content[base : min(base + _WINDOWS_PER_BLOCK, windows) + search.window - 1]
-        places = len(block) - anchor_bytes + 1
-        values = octets(block) << np.uint64(8 * max(8 - anchor_bytes, 0))
-        order = values[:places] * np.uint64(0x9E3779B97F4A7C15) + values[far : far + places]
-        anchors = window_minima(order * np.uint64(0xBF58476D1CE4E5B9), search.slack + 1)
-        moves = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        edges = np.concatenate([[0], moves, [len(anchors)]])
-        yield from zip(
-            (edges[:-1] + base).tolist(),
-            (edges[1:] - edges[:-1]).tolist(),
-            (anchors[edges[:-1]] + base).tolist(),
-        )
+    places, far = len(block) - anchor_bytes + 1, max(anchor_bytes - 8, 0)
+    values = octets(block) << np.uint64(8 * max(8 - anchor_bytes, 0))
+    order = values[:places] * np.uint64(0x9E3779B97F4A7C15) + values[far : far + places]
+    return window_minima(order * np.uint64(0xBF58476D1CE4E5B9), search.slack + 1)
+
+
+def _digests(digest: Callable, content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    parts = [digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(parts), np.int64).reshape(len(parts), -1).T
 
 
 def _pieces(batch: pa.RecordBatch, search: RepeatSearch) -> list:
-    """Describe the pieces of some texts without their bytes.
+    """Describe the pieces of some texts without their bytes. Every window lies in exactly one.
 
     Periodic text gives the same piece again and again. Such a series is one row that counts as a
-    further copy and reaches ``stretch`` bytes beyond its first piece.
+    further copy and reaches ``stretch`` bytes beyond its first piece. The last two columns say
+    whether these texts have a piece's anchor again, and whether it is their first piece with it.
     """
-    anchor_bytes, reach = search.window - search.slack, search.min_bytes - 1
-    numbers, digests = [], []
-    for row, whole in enumerate(zip(batch["bytes"].to_pylist(), batch["windows"].to_pylist())):
-        content, previous, series_start = whole[0], None, 0
-        for start, windows, anchor in _piece_ranges(*whole, search):
-            piece = content[start : start + windows + reach] + windows.to_bytes(4)
-            if piece == previous:
-                numbers[-1] = start - series_start
-                continue
-            previous, series_start = piece, start
-            numbers += (row, start, len(piece) - 4, anchor - start, windows, 0)
-            digests.append(xxh3_64_digest(content[anchor : anchor + anchor_bytes]))
-            digests.append(sha256(piece).digest()[:16])
-    rows, *place, stretch = np.array(numbers, np.int32).reshape(-1, 6).T
+    data, bounds = buffer_of(batch["bytes"])
+    content, described = data.tobytes(), [np.empty((9, 0), np.int64)]
+    limits = np.minimum(bounds[:-1] + batch["windows"].to_numpy(), bounds[1:] - search.window + 1)
+    for base in range(0, len(content) - search.window + 1, _WINDOWS_PER_BLOCK):
+        anchors = _anchors(content[base : base + _WINDOWS_PER_BLOCK + search.window - 1], search)
+        moves = base + 1 + np.flatnonzero(anchors[1:] != anchors[:-1])
+        edges = np.union1d(moves, np.clip(np.append(bounds, limits), base, base + len(anchors)))
+        rows = np.searchsorted(bounds, edges[:-1], "right") - 1
+        within = np.flatnonzero(edges[:-1] < limits[rows])
+        if not len(within):
+            continue
+        rows, starts, windows = rows[within], edges[within], np.diff(edges)[within]
+        ends = np.minimum(starts + windows + search.min_bytes - 1, bounds[rows + 1])
+        at = base + anchors[starts - base]
+        (anchor,) = _digests(xxh3_64_digest, content, at, at + search.window - search.slack)
+        name = _digests(lambda piece: sha256(piece).digest(), content, starts, ends)[:2] ^ windows
+        is_other = (np.diff(name) != 0).any(axis=0) | (np.diff(rows) != 0)
+        first, last = (np.flatnonzero(np.insert(is_other, n, True)) for n in (0, len(is_other)))
+        place = np.stack([rows, starts - bounds[rows], ends - starts, at - starts, windows])
+        stretch = starts[last] - starts[first]
+        described.append(np.vstack([place[:, first], stretch, anchor[first], name[:, first]]))
+    rows, *place, stretch, anchor, piece_id, piece_hash = np.concatenate(described, axis=1)
     copies = batch["copies"].to_numpy()[rows] + (stretch > 0)
-    names = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 3).T
-    return [*(batch[name].take(rows) for name in DOC_KEY), *place, stretch, copies, *names]
+    keys = (batch[name].take(rows) for name in DOC_KEY)
+    numbers, _ = pd.factorize(anchor)
+    is_shared = np.bincount(numbers, copies)[numbers] > 1
+    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    return [*keys, *place, stretch, copies, anchor, piece_id, piece_hash, is_shared, is_first]
 
 
 def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -197,15 +205,24 @@ def _repeats_in(
         yield pa.record_batch(columns | ranges).filter(high >= 0)
 
 
-def _shared_pieces(texts: DataFrame, search: RepeatSearch, work: Workspace) -> DataFrame:
-    """A table in ``work`` of the pieces whose anchor occurs again."""
-    with Workspace(texts.sparkSession) as counting:
-        pieces = counting.save(
-            map_slices(texts, lambda part: _pieces(part, search), _PIECE_SCHEMA, sized_by="bytes")
-        )
-        anchors = pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-        anchors, place = counting.save(anchors), [*DOC_KEY, "start"]
-        return work.save(salted_join(pieces, anchors, ["anchor"], spread_by=place, size="n"))
+def _without_lone_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out pieces that are sorted by anchor. Those at a batch's ends stay, to be safe."""
+    for batch in filter(len, batches):
+        is_like_next = np.diff(batch["anchor"].to_numpy()) == 0
+        has_neighbour = np.append(is_like_next, True) | np.append(True, is_like_next)
+        yield batch.filter(has_neighbour | batch["is_shared"].to_numpy(zero_copy_only=False))
+
+
+def _shared_pieces(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """All pieces whose anchor occurs again, and very few others.
+
+    Of a slice's pieces with one anchor only the first is sent to meet the rest of the corpus. The
+    others are known to stay and go anywhere, so a very common anchor burdens no task.
+    """
+    pieces = map_slices(texts, lambda part: _pieces(part, search), _PIECE_SCHEMA, sized_by="bytes")
+    route = F.when(F.col("is_first"), F.col("anchor")).otherwise(F.xxhash64(*DOC_KEY, "start"))
+    by_anchor = pieces.repartition(route).sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(_without_lone_anchors, _PIECE_SCHEMA).drop("is_shared", "is_first")
 
 
 def _distinct_with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
@@ -243,7 +260,7 @@ def _repeated_spans(
         for collection in _collections(batches, search.collection_pieces):
             yield from _repeats_in(collection, search, folder_uri)
 
-    shared = _shared_pieces(texts, search, work)
+    shared = work.save(_shared_pieces(texts, search))
     with Workspace(texts.sparkSession) as sorting:
         distinct, found = sorting.save(_distinct_with_bytes(shared, texts)), []
         is_crowded = F.col("count") > max(search.anchor_pieces, 1)
