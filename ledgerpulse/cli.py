@@ -278,6 +278,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = parse(arguments)
-    stream = args.run(build_session(f"ledgerpulse {args.job}"), args)
-    if stream is not None:
-        stream.awaitTermination()
+    # Stopping the session closes the state stores. A JVM that exits while one compacts can abort.
+    with build_session(f"ledgerpulse {args.job}") as spark:
+        stream = args.run(spark, args)
+        if stream is not None:
+            stream.awaitTermination()
