@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -31,9 +33,25 @@ def build_session(
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the jobs of a ``with`` block, and give the caller's back afterwards."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[Future[None]]:
+    """Run the jobs of ``action`` beside those of a ``with`` block, which ends when both have.
+
+    An error of either reaches the caller. The jobs are in the caller's group, so stopping a stream
+    cancels them too.
+    """
+    with ThreadPoolExecutor(1, "meanwhile") as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(action))
+        yield outcome
+        outcome.result()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
-from contextlib import AbstractContextManager, ExitStack, suppress
+from contextlib import ExitStack, contextmanager, nullcontext, suppress
+from functools import partial
 from threading import Thread
 
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerpulse.functions.sql import union_all, unnest
-from ledgerpulse.session import setting
+from ledgerpulse.session import meanwhile, setting
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
 from ledgerpulse.sinks.standing import StandingTable
@@ -21,6 +22,7 @@ from ledgerpulse.sources import cdc
 from ledgerpulse.sources.schemas import Feed
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 BatchFunction = Callable[[DataFrame, str], None]
 
@@ -66,13 +68,18 @@ class Job(StreamingQuery):
         self._released.result()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started under this keep state in RocksDB, unless the session names a special store.
 
-    Spark's default store holds all keys on the heap and copies them for every batch.
+    Spark's default store holds all keys on the heap and copies them for every batch. Unless the
+    session says otherwise, a batch commits a log of its own changes. The store's files, which grow
+    with all keys, are then uploaded in the background.
     """
-    chosen = spark.conf.get(_STATE_STORE)
-    return setting(spark, _STATE_STORE, chosen.replace(".HDFSBacked", ".RocksDB"))
+    store = spark.conf.get(_STATE_STORE).replace(".HDFSBacked", ".RocksDB")
+    changelogs = spark.conf.get(_CHANGELOGS, "true")
+    with setting(spark, _STATE_STORE, store), setting(spark, _CHANGELOGS, changelogs):
+        yield
 
 
 def consume(rows: DataFrame) -> None:
@@ -134,9 +141,10 @@ def start_decoding(
         apply_feeds, rejects = prepare(batch), unnest(batch.table.rows, "reject")
 
         def apply_batch(rows: DataFrame, run_id: str) -> None:
-            if batch.table.fill(rows, rejects="count(reject)")["rejects"]:
-                FolderSink(quarantine).write(rejects, run_id)
-            apply_feeds(run_id)
+            rejected = batch.table.fill(rows, rejects="count(reject)")["rejects"]
+            set_aside = partial(FolderSink(quarantine).write, rejects, run_id)
+            with meanwhile(scratch.spark, set_aside) if rejected else nullcontext():
+                apply_feeds(run_id)
 
         return apply_batch
 

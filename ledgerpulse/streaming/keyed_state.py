@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import Future
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation
@@ -53,6 +54,7 @@ class KeyedState:
         self._own_applied: Folder | None = None
         self._posted: list[Folder] = []
         self._answers: list[dict] | None = None
+        self._found_large_keys = False
         # A job passes the same plans for every batch, so what is built on them is built once.
         self._as_requests = lru_cache(1)(self._first_pages)
         self._as_pages = lru_cache(1)(self._pages_by_position)
@@ -68,11 +70,14 @@ class KeyedState:
         """The ``run_id`` of the last completed upsert; None if there has been none."""
         return self._last_run()[1]
 
-    def upsert(self, rows: DataFrame, run_id: str, *, skewed: bool = False) -> None:
+    def upsert(
+        self, rows: DataFrame, run_id: str, *, skewed: bool = False, after: Future | None = None
+    ) -> None:
         """Replace all rows of the keys in ``rows``, unless ``run_id`` was the last one applied.
 
         The rows count once they are committed here; the store takes them in while the job goes on.
-        Pass ``skewed`` if one key may have too many rows for a task.
+        Pass ``skewed`` if one key may have too many rows for a task. The rows are computed at once,
+        but committed only ``after`` other work has succeeded; if that fails, its error is raised.
         """
         number, last_run_id = self._last_run()
         if run_id == last_run_id:
@@ -82,9 +87,13 @@ class KeyedState:
             self._open()
         self._catch_up()
         staged = (self._root / "applied").create_unique(f"{number + 1:012d}-{run_id}")
-        with Scratch(self._spark) as scratch:
-            pages = self._pages_by_hash(rows, scratch) if skewed else self._as_pages(rows)
-            extend(pages, step=f"{2 * (number + 1)}L").write.mode("append").parquet(staged.path)
+        try:
+            self._stage(rows, staged, f"{2 * (number + 1)}L", skewed)
+            if after:
+                after.result()
+        except Exception:
+            staged.discard()
+            raise
         staged.touch(COMMIT_MARKER)
         superseded, self._applied, self._own_applied = self._own_applied, staged, staged
         self._post_applied()
@@ -96,7 +105,8 @@ class KeyedState:
         if self._applied is None:
             raise LookupError(f"Nothing has been written to {self._root.path} yet")
         self._found.clear()
-        if self._ask(self._as_requests(keys)) > 1:
+        self._found_large_keys = self._ask(self._as_requests(keys)) > 1
+        if self._found_large_keys:
             further = "explode(sequence(1, _pages - 1)) AS page"
             self._ask(self._found.rows.where("_pages > 1").selectExpr(*self._keys, further))
         return self._found_rows, self._found.size
@@ -137,6 +147,21 @@ class KeyedState:
     def _first_pages(self, keys: DataFrame) -> DataFrame:
         return extend(keys.select(self._keys).distinct(), page="0")
 
+    def _stage(self, rows: DataFrame, folder: Folder, step: str, skewed: bool) -> None:
+        with Scratch(self._spark) as scratch:
+            pages = self._pages_by_hash(rows, scratch) if skewed else self._as_pages(rows)
+            extend(pages, step=step).write.mode("append").parquet(folder.path)
+        if self._found_large_keys:
+            vacated = self._vacated(self._spark.read.schema(pages.schema).parquet(folder.path))
+            extend(vacated, step=step).write.mode("append").parquet(folder.path)
+
+    def _vacated(self, pages: DataFrame) -> DataFrame:
+        """Pages without rows, to free those that keys have lost since they were last looked up."""
+        before = self._found.rows.where("_pages > 1").select(*self._keys, "_pages")
+        shrunk = pages.where("page = 0").join(before, self._keys).where("pages < _pages")
+        surplus = "explode(sequence(pages, _pages - 1)) AS page"
+        return shrunk.selectExpr(*self._keys, "pages", surplus)
+
     def _packed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys, "page", "pages").agg(*named(rows="collect_list(row)"))
 

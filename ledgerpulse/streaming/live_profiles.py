@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from ledgerpulse.operators.slicing import Slicing, most_unsliced_rows
 from ledgerpulse.profile.build import Part
 from ledgerpulse.profile.state import ProfileRun
-from ledgerpulse.session import setting
+from ledgerpulse.session import meanwhile, setting
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sources.schemas import CUSTOMER_FEEDS
 from ledgerpulse.streaming.batches import FeedBatch
 from ledgerpulse.streaming.keyed_state import KeyedState
 
 _LEAST_TASK_ROWS = 5_000
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
 
 
 class LiveProfiles:
@@ -53,12 +54,13 @@ class LiveProfiles:
                 # Planning again after every stage would take longer than these few rows do.
                 tasks = min(rows // _LEAST_TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
                 scratch.enter_context(setting(spark, "spark.sql.adaptive.enabled", "false"))
-                scratch.enter_context(setting(spark, "spark.sql.shuffle.partitions", str(tasks)))
+                for name in _TASK_COUNTS:
+                    scratch.enter_context(setting(spark, name, str(tasks)))
             else:
                 run = ProfileRun(self._batch, saved, self._parts, scratch, **self._output)
             run.compute()
-            emit(run.events, run.slicing)
-            self.state.upsert(run.state, run_id, skewed=run.slicing.is_cut)
+            with meanwhile(spark, lambda: emit(run.events, run.slicing)) as emitted:
+                self.state.upsert(run.state, run_id, skewed=run.slicing.is_cut, after=emitted)
 
     def _unsliced_run(self, saved: DataFrame | None) -> ProfileRun:
         """Without slices the plans do not depend on the rows, so all batches share them."""

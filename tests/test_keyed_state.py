@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerpulse.session import meanwhile
 from ledgerpulse.sinks.folders import Folder, Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.streaming import keyed_state
@@ -49,6 +50,42 @@ def test_a_large_key_is_kept_in_pages_that_may_shrink(spark, state, monkeypatch,
     assert state.query.lastProgress.stateOperators[0].numRowsTotal == 201
 
 
+def test_a_key_that_shrinks_leaves_no_rows_in_the_store(spark, state, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "PAGE_ROWS", 2)
+    state.upsert(rows(spark, shrinks=range(9), only_read=range(10, 15)), "first")
+    found(spark, state, "shrinks", "only_read")
+    state.upsert(rows(spark, shrinks=[20, 21, 22]), "second")
+    wanted = {"only_read": [10, 11, 12, 13, 14], "shrinks": [20, 21, 22]}
+    assert found(spark, state, *wanted) == wanted
+
+    store = spark.read.format("statestore").load(str(tmp_path / "store")).select("value.*")
+    (held,) = (name for name, kind in store.dtypes if kind.startswith("struct"))
+    stored = store.selectExpr(f"inline({held}.rows)").collect()
+    assert sorted(stored) == [(key, value) for key in wanted for value in wanted[key]]
+
+
+def test_a_commit_writes_its_changes_and_not_the_store(spark, state, tmp_path):
+    everyone = spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value")
+    state.upsert(everyone, "load")
+    state.upsert(everyone.where("value < 20"), "few")
+    state.query.processAllAvailable()
+    logs = list(tmp_path.glob("store/state/0/*/*.changelog"))
+    last = max(int(log.stem) for log in logs)
+    of_last = sum(log.stat().st_size for log in logs if int(log.stem) == last)
+    assert 0 < 100 * of_last < sum(log.stat().st_size for log in logs)
+
+
+def test_an_upsert_is_given_up_if_the_work_beside_it_fails(spark, state, tmp_path):
+    def deliver():
+        raise OSError("the broker is away")
+
+    state.upsert(rows(spark, a=[1]), "first")
+    with pytest.raises(OSError, match="broker"), meanwhile(spark, deliver) as delivery:
+        state.upsert(rows(spark, a=[2]), "second", after=delivery)
+    assert (state.last_run_id(), found(spark, state, "a")) == ("first", {"a": [1]})
+    assert not list(tmp_path.glob("applied/*second*"))
+
+
 @pytest.mark.parametrize("stored", [20_000, 200_000])
 def test_a_batch_touches_its_own_keys_however_many_are_stored(spark, state, stored):
     everyone = spark.range(stored).selectExpr("string(id) AS key", "id AS value")

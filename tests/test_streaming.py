@@ -105,6 +105,22 @@ def test_the_live_job_makes_the_decisions_of_the_backfill(spark, job):
     assert sorted(row.seq for row in quarantine) == sorted(row["seq"] for row in rejects) != []
 
 
+def test_a_failed_delivery_is_made_up_for_after_a_restart(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("the sink is away")
+
+    bank = Bank()
+    payments = [bank.pay("c", -5), bank.pay("c", -7)]
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    start = partial(start_profiles, spark, bank.land(tmp_path / "input"), output, checkpoint)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is away"):
+        patch.setattr(FolderSink, "write", fail)
+        start().awaitTermination()
+    start().awaitTermination()
+    delivered = FolderSink(output).read(spark).select("seq", "balance").collect()
+    assert sorted(delivered) == list(zip(payments, [-5, -12]))
+
+
 @pytest.fixture
 def runs(monkeypatch) -> list[ProfileRun]:
     """The profile runs whose plans a stream has built."""
