@@ -136,7 +136,12 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) ->
     high = _cells_within(distinct, settings.max_distance - half, settings.segments)
     verified = f"low < high AND bit_count(low ^ high) <= {settings.max_distance}"
     return salted_join(
-        low, high.toDF("high", "cell"), ["cell"], spread_by=["low"], condition=verified
+        low,
+        high.toDF("high", "cell"),
+        ["cell"],
+        spread_by=["low"],
+        condition=verified,
+        may_broadcast=False,
     ).drop("cell")
 
 

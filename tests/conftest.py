@@ -7,6 +7,7 @@ import pytest
 
 from ledgerpulse.operators.slicing import SLICE_ROWS_SETTING
 from ledgerpulse.session import build_session
+from ledgerpulse.sinks.folders import Scratch
 from tests.support.awkward import awkward_bank
 
 
@@ -70,3 +71,16 @@ def many_partitions(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "12")
     return session
+
+
+@pytest.fixture
+def saved_plans(monkeypatch) -> list[str]:
+    """The physical plan of each scratch table that the test has saved so far."""
+    plans, save = [], Scratch.save
+
+    def recording_save(scratch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", recording_save)
+    return plans

@@ -90,3 +90,10 @@ def test_the_rest_of_the_library_does_not_need_this_package():
     package = Path(ledgerpulse.__file__).parent
     others = set(package.rglob("*.py")) - set(package.glob("llm/*.py"))
     assert not [path for path in others if re.search(r"\bllm\b", path.read_text(encoding="utf-8"))]
+
+
+def test_the_cells_of_near_copies_stay_off_the_driver(spark, small_dir, saved_plans):
+    docs = table(spark, [(n, prose(n % 20, 30)) for n in range(30)])
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, small_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert re.findall(r"(\w+Join) \[cell#", "".join(saved_plans)) == ["SortMergeJoin"]
