@@ -70,5 +70,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         if _settled(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
-        skipped = salted_join(stars, above, ["root"], spread_by=["node"], how="left")
+        skipped = salted_join(
+            stars, above, ["root"], spread_by=["node"], how="left", may_broadcast=False
+        )
         links = skipped.select("node", F.coalesce("above", "root").alias("root"))

@@ -150,14 +150,21 @@ def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
         rows = work.save(_fingerprinted(docs, settings))
         roots = connected_components(fingerprint_links(rows, settings), work)
         rooted = salted_join(
-            rows, roots.toDF("fingerprint", "root"), ["fingerprint"], spread_by=DOC_KEY, how="left"
+            rows,
+            roots.toDF("fingerprint", "root"),
+            ["fingerprint"],
+            spread_by=DOC_KEY,
+            how="left",
+            may_broadcast=False,
         )
         rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key_hash")
     groups = stored(
         rooted.groupBy("root").agg(F.min(rank).alias("first"), F.sum("copies").alias("group_size"))
     )
-    grouped = salted_join(rooted, groups, ["root"], spread_by=DOC_KEY, size="group_size")
+    grouped = salted_join(
+        rooted, groups, ["root"], spread_by=DOC_KEY, size="group_size", may_broadcast=False
+    )
     return grouped.withColumns(
         {"component_id": F.col("first.doc_id"), "kept": rank == F.col("first")}
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -86,3 +87,10 @@ def test_dropping_keeps_one_whole_row_of_each_group(odd_docs):
 
 def test_an_empty_table(no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_only_the_bounded_lists_of_heavy_keys_are_broadcast(spark, saved_plans):
+    found = simhash.near_duplicates(table(spark, [(n, prose(n % 20, 30)) for n in range(30)]))
+    plans = "".join(saved_plans) + found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)#", plans)) == {"_key"}
+    assert dict(tuples(found, "doc_id", "component_id")) == {n: n % 20 for n in range(30)}
