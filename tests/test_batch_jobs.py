@@ -14,6 +14,7 @@ from ledgerpulse import cli
 from ledgerpulse.functions.times import epoch_ms, timestamp
 from ledgerpulse.operators.baselines import build_baselines
 from ledgerpulse.operators.enrichment import DECISION_COLUMNS
+from ledgerpulse.operators.slicing import input_bytes
 from ledgerpulse.plans import publish, window_totals
 from ledgerpulse.plans.backfill import run_backfill
 from ledgerpulse.plans.ingest import ingest_feeds
@@ -300,3 +301,18 @@ def test_refreshed_totals_equal_a_fresh_run(spark, sample_dir, tmp_path):
     assert_same_rows(refreshed.read(), fresh.read())
     with pytest.raises(ValueError):
         window_totals.refresh_totals(refreshed, transactions, START)
+
+
+def test_a_baseline_that_every_full_profile_repeats_takes_little_disk(spark, tmp_path):
+    bank = Bank()
+    payees = {f"payee {n**5}": {"avg_amount_12m": n / 7} for n in range(200)}
+    bank.baseline("c", counterparts=payees)
+    for number in range(300):
+        bank.pay("c", -number, merchant_category="dining")
+    messages = decisions.publish_full_profiles(spark, bank.land(tmp_path / "input"))
+    messages.write.parquet(f"{tmp_path}/copy")
+    copy = spark.read.parquet(f"{tmp_path}/copy")
+    count, text_bytes = copy.selectExpr("count(*)", "sum(octet_length(message))").first()
+    assert count == 300
+    assert len(json.loads(copy.first().message)["profileSnapshot"]["counterparts"]) == 200
+    assert max(input_bytes(messages), input_bytes(copy)) < text_bytes / 50
