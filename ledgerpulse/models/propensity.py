@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import extend, literal, named, union_all
@@ -100,8 +99,13 @@ def score(customers: DataFrame, model: PipelineModel | None, name: str) -> DataF
     """Add the model's probability to the result of ``with_figures``; 0.5 without a model."""
     if model is None:
         return extend(customers, **{name: "0.5D"})
-    scored = model.transform(customers)
-    return scored.select(*customers.columns, vector_to_array("probability")[1].alias(name))
+    # ``transform`` would ship a fresh model's training summary, and with it the session, to the
+    # tasks. A session that has ever observed a metric cannot be serialised.
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    terms = [f"{column} * {literal(weight)}" for column, weight in weights]
+    margin = " + ".join([*terms, literal(regression.intercept)])
+    return extend(customers, **{name: f"1 / (1 + exp(-({margin})))"})
 
 
 def _fit(examples: DataFrame, inputs: Sequence[str]) -> PipelineModel | None:

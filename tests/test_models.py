@@ -8,6 +8,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ledgerpulse.models import categories, intent, peer_groups, propensity
 from ledgerpulse.models.storage import load_model
@@ -148,3 +150,20 @@ def test_a_single_customer_and_no_training_rows_still_get_answers(spark, tmp_pat
     assert models.risk_score_model(spark, folder).collect() == [("c", True, 0.5)]
     assert models.opportunity_score_model(spark, folder).collect() == [("c", False, 0.5)]
     assert models.spend_mix_clusters(spark, folder).collect() == [("c", 5, 0, 0.0)]
+
+
+def test_scores_can_be_learnt_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    bank = Bank()
+    for number in range(40):
+        pattern = "pmi_deterioration" if number % 2 else "ordinary"
+        bank.add(CUSTOMERS, customer_id=str(number), segment="pmi", pattern_type=pattern)
+        bank.loan(str(number), credit_line_usage_pct=number / 4 + 70 * (number % 2))
+    feeds = LandedFeeds(spark, bank.land(tmp_path / "input"))
+    scores = propensity.risk_scores(feeds, f"{tmp_path}/output")
+    assert [(row.risk_score > 0.5) == row.label for row in scores.collect()] == [True] * 40
+
+    model = load_model(spark, f"{tmp_path}/output/model")
+    inputs = propensity.with_figures(scores.select("customer_id"), feeds, propensity.RISK_FIGURES)
+    for row in model.transform(propensity.score(inputs, model, "score")).collect():
+        assert row.score == pytest.approx(row.probability[1], abs=1e-12)
