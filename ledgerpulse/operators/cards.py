@@ -97,6 +97,17 @@ def first_updates(cards: DataFrame) -> DataFrame:
     )
 
 
+def _marked_if_read(updates: DataFrame, readers: DataFrame, slicing: Slicing) -> DataFrame:
+    """The ``updates``, with ``is_read`` on those that one of ``readers`` follows directly."""
+    rows = union_all([updates, readers.select("customer_id", "tick", "seq")])
+    in_order = f"PARTITION BY {', '.join(slicing.partition)} ORDER BY tick, seq"
+    # The reader of a slice's last update may be the first row of the next slice.
+    at_end = "slice IS NOT NULL" if slicing.is_cut else "false"
+    is_read = f"coalesce(lead(card_id IS NULL) OVER ({in_order}), {at_end})"
+    marked = extend(slicing.distribute(slicing.assign(rows)), is_read=is_read)
+    return marked.where("card_id IS NOT NULL").select(*updates.columns, "is_read")
+
+
 def wallets(
     cards: DataFrame, readers: DataFrame, slicing: Slicing, which: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -104,15 +115,18 @@ def wallets(
 
     ``readers`` are the positions of the events that look at the cards. A run of updates with none
     of them in between gives one wallet, however long it is. ``cards`` is an array of structs with
-    the given columns, sorted by them.
+    the given columns, sorted by them. The many readers take part in one window only.
     """
-    rows = union_all([_updates(cards), readers.select("customer_id", "tick", "seq")])
+    rows = _marked_if_read(_updates(cards), readers, slicing)
+    if slicing.is_cut:
+        rows = slicing.scratch.save(rows)
+        slicing = slicing.narrowed_to(rows)
     shown = f"IF(card_id IS NOT NULL AND ({which}), struct({', '.join(columns)}), NULL) AS shown"
-    states = _states(rows, slicing).selectExpr(*slicing.partition, "tick", "seq", "card_id", shown)
-    # The reader of a slice's last update may be the first row of the next slice.
-    at_end = "slice IS NOT NULL" if slicing.is_cut else "false"
-    is_read = f"item IS NOT NULL AND coalesce(lead(item IS NULL) OVER ({{window}}), {at_end})"
-    held = with_holdings(states, slicing, "cards", item="card_id", value="shown", at=is_read)
+    place = (*slicing.partition, "tick", "seq")
+    states = _states(rows, slicing).selectExpr(*place, "card_id", "is_read", shown)
+    held = with_holdings(
+        states, slicing, "cards", item="card_id", value="shown", at="change.is_read"
+    )
     return held.select("customer_id", "tick", "seq", "cards")
 
 

@@ -68,3 +68,10 @@ def test_a_long_market_history_is_joined_by_shuffle_instead(spark, sample_dir, m
     monkeypatch.setattr("ledgerpulse.operators.market.BROADCAST_CONTEXTS", 0)
     attached = market.attach_market_context(spark, sample_dir)
     assert_same_rows(attached, expected(sample_dir, "attach_market_context"))
+
+
+def test_transactions_pass_one_window_on_the_way_to_their_cards(spark, sample_dir):
+    cards = profiles.active_credit_cards(spark, sample_dir)
+    last_step_first = cards._jdf.queryExecution().optimizedPlan().toString()
+    _, with_transactions = re.split(r"Filter isnotnull\(card_id#\d+\)\n", last_step_first)
+    assert with_transactions.count("Window [") == 1
