@@ -91,6 +91,9 @@ class Feature:
     """Features whose columns this one reads."""
     inputs: Mapping[str, str] = field(default_factory=dict)
     """Columns computed from each row alone, before the shuffle."""
+    unfolds: Mapping[str, str] = field(default_factory=dict)
+    """Columns that are the items of an array column. A row becomes one row per item only when this
+    feature's turn has come, which spares the windows before it. It must not end its history."""
     running: Mapping[str, Running] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
     """Columns computed from the running ones. ``{window}`` stands for the feature's window."""
@@ -138,10 +141,19 @@ def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -
 
     openings = []
     if slicing.is_cut:
-        openings = _staged_openings(slicing.assign(rows, heavy_only=True), steps, slicing)
+        heavy = _unfolded(slicing.assign(rows, heavy_only=True), features)
+        openings = _staged_openings(heavy, steps, slicing)
     return _from_openings(slicing.assign(rows), openings, steps, slicing)
 
 
+def _unfolded(rows: DataFrame, features: list[Feature]) -> DataFrame:
+    for feature in features:
+        for item, items in feature.unfolds.items():
+            if items in rows.columns:
+                rows = rows.selectExpr("*", f"explode_outer({items}) AS {item}").drop(items)
+    return rows
+
+
 def _from_openings(
     rows: DataFrame, openings: list[DataFrame], steps: list[list[Feature]], slicing: Slicing
 ) -> DataFrame:
@@ -224,7 +236,7 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
     first_whole_step = next((step for step in steps if not step[0].per), None)
     position = _position(rows)
     for step in steps:
-        per = step[0].per
+        per, rows = step[0].per, _unfolded(rows, step)
         rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
         group = [*slicing.partition, *per]
         whole_order = [*([] if per else known), *position]

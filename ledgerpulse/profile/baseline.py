@@ -2,7 +2,7 @@
 
 A baseline's maps can be large, so they are never copied onto events. Each map entry joins the
 customer's history as a row of its own, and an event finds it by sharing its window group. Lookups
-therefore need no join and no further shuffle.
+therefore need no join and no further shuffle. Up to that window a map travels as one row.
 """
 
 from __future__ import annotations
@@ -51,21 +51,18 @@ def baseline_rows(run: Run) -> DataFrame:
 def category_entry_rows(run: Run) -> DataFrame:
     keys = ", ".join(f"map_keys({field(name)})" for name in _CATEGORY_MAPS.values())
     entry = struct({name: f"{values}[category]" for name, values in _CATEGORY_MAPS.items()})
-    row = struct({"merchant_category": "category", "category_entry": entry})
+    row = struct({"name": "category", "figures": entry})
     entries = f"transform(array_distinct(concat({keys})), category -> {row})"
-    return arrivals(run.feeds[BASELINES], "BASELINE_ENTRY", f"inline({entries})")
+    return arrivals(run.feeds[BASELINES], "BASELINE_ENTRY", f"{entries} AS category_entries")
 
 
 @history_rows(BASELINES)
 def counterpart_entry_rows(run: Run) -> DataFrame:
-    entries = run.feeds[BASELINES].selectExpr("*", "explode(counterparts) AS (counterpart, entry)")
-    entry = struct({name: counterpart_field("entry", name) for name in _PAYEE_FIELDS})
-    return arrivals(
-        entries.where(not_blank("counterpart")),
-        "BASELINE_ENTRY",
-        "counterpart",
-        f"{entry} AS counterpart_entry",
-    )
+    entry = struct({name: counterpart_field("entry.value", name) for name in _PAYEE_FIELDS})
+    row = struct({"token": "entry.key", "figures": entry})
+    known = f"filter(map_entries(counterparts), entry -> {not_blank('entry.key')})"
+    entries = f"transform({known}, entry -> {row})"
+    return arrivals(run.feeds[BASELINES], "BASELINE_ENTRY", f"{entries} AS counterpart_entries")
 
 
 BASELINE_LOOKUP = Part(
@@ -97,9 +94,13 @@ _SPENDS = "amount < 0 AND merchant_category != ''"
 CATEGORY_SPEND = Part(
     needs=(ADOPTION,),
     reads=(category_entry_rows,),
-    per={"category_version": "IF(is_event, adopted_seq, seq)", "category": "merchant_category"},
+    unfolds={"category_entry": "category_entries"},
+    per={
+        "category_version": "IF(is_event, adopted_seq, seq)",
+        "category": "coalesce(category_entry.name, merchant_category)",
+    },
     running={
-        "category_baseline": latest("category_entry"),
+        "category_baseline": latest("category_entry.figures"),
         "category_outflow": total(f"IF({_SPENDS}, -amount, NULL)", MONEY_TOTAL),
         "category_payments": count(_SPENDS),
     },
@@ -131,8 +132,12 @@ KNOWN_COUNTERPARTS = Part(
 COUNTERPART = Part(
     needs=(KNOWN_COUNTERPARTS,),
     reads=(counterpart_entry_rows,),
-    per={"payee_version": "IF(is_event, counterparts_seq, seq)", "payee_token": "counterpart"},
-    running={"payee": latest("counterpart_entry")},
+    unfolds={"counterpart_entry": "counterpart_entries"},
+    per={
+        "payee_version": "IF(is_event, counterparts_seq, seq)",
+        "payee_token": "coalesce(counterpart_entry.token, counterpart)",
+    },
+    running={"payee": latest("counterpart_entry.figures")},
     keep="payee IS NOT NULL AND payee_version IN (counterparts_seq, looked_up_seq)",
 )
 """``payee``: the last twelve months with the transaction's payee or payer; null if unknown."""

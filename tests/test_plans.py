@@ -75,3 +75,10 @@ def test_transactions_pass_one_window_on_the_way_to_their_cards(spark, sample_di
     last_step_first = cards._jdf.queryExecution().optimizedPlan().toString()
     _, with_transactions = re.split(r"Filter isnotnull\(card_id#\d+\)\n", last_step_first)
     assert with_transactions.count("Window [") == 1
+
+
+@pytest.mark.parametrize("query", [alerts.counterpart_amount_shift, alerts.category_spend_shift])
+def test_the_entries_of_baseline_maps_pass_only_their_own_window(spark, sample_dir, query):
+    last_step_first = query(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    as_entries, _ = re.split(r"Generate explode\(\w+_entries#", last_step_first)
+    assert as_entries.count("Window [") == 1
