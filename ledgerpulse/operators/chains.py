@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.operators.joins import salted_join
+from ledgerpulse.operators.joins import is_small, salted_join
 from ledgerpulse.sinks.folders import Scratch
 
 _BY_LINK, _BY_TARGET = ["customer_id", "link"], ["customer_id", "target"]
+_NAME_BYTES = 200
 
 
 def on_chains(links: DataFrame, is_first: str, scratch: Scratch) -> DataFrame:
@@ -16,15 +17,20 @@ def on_chains(links: DataFrame, is_first: str, scratch: Scratch) -> DataFrame:
     Within a customer, each row has a name ``link`` and the name ``target`` of the next one, which
     need not exist. Every pass doubles the jumps, so chains of n links take log2(n) joins. Many
     links may lead to the same one.
+
+    Links compress so well that Spark would broadcast them all in every pass. So each join is told
+    how to run, and only the names reached go through the driver, while they are few.
     """
     reached = links.where(is_first).select(_BY_LINK)
     jumps = links.select(*_BY_LINK, "target")
     while True:
-        ahead = reached.join(jumps, _BY_LINK).selectExpr("customer_id", "target AS link")
-        found = scratch.save(ahead.join(links, _BY_LINK, "left_semi"))
+        method = "broadcast" if is_small(reached, _NAME_BYTES) else "merge"
+        ahead = jumps.join(reached.hint(method), _BY_LINK, "left_semi").select(_BY_TARGET)
+        existing = links.join(ahead.toDF(*_BY_LINK).hint(method), _BY_LINK, "left_semi")
+        found = scratch.save(existing.select(_BY_LINK))
         if found.isEmpty():
-            return links.join(reached, _BY_LINK, "left_semi")
+            return links.join(reached.hint(method), _BY_LINK, "left_semi")
         reached = reached.unionByName(found)
         onward = jumps.selectExpr("customer_id", "link AS target", "target AS beyond")
-        doubled = salted_join(jumps, onward, _BY_TARGET, spread_by=["link"])
+        doubled = salted_join(jumps, onward, _BY_TARGET, spread_by=["link"], may_broadcast=False)
         jumps = scratch.save(doubled.selectExpr(*_BY_LINK, "beyond AS target"))
