@@ -7,14 +7,16 @@ import json
 import multiprocessing
 import os
 import re
+import resource
 import threading
 import time
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from ledgerpulse.queries.decisions import score_events_remote
-from ledgerpulse.scoring.calls import SPARE_THREADS, Caller, Calling
+from ledgerpulse.scoring.calls import SPARE_THREADS, Caller, Calling, as_dicts
 from ledgerpulse.scoring.events import REQUEST_FIELDS, score_events
 from ledgerpulse.scoring.scorers import python_scorer
 from ledgerpulse.scoring.service import HttpTransport, service_model
@@ -267,3 +269,40 @@ def test_a_dry_run_of_the_remote_scoring_says_so(spark, awkward_dir):
 def test_without_a_scorer_every_event_may_be_acted_on(detected):
     scored = score_events(detected, None).select("intent_class", "risk_score", "scored")
     assert scored.distinct().collect() == [(None, 0.0, True)]
+
+
+def times_woken() -> int:
+    """How often this thread and the processes that it has ended have waited for something."""
+    whom = (resource.RUSAGE_THREAD, resource.RUSAGE_CHILDREN)
+    return sum(resource.getrusage(who).ru_nvcsw for who in whom)
+
+
+def test_quick_calls_do_not_each_wake_a_process():
+    before = times_woken()
+    answers = call_all(lambda number: ANSWER | {"risk_score": number}, range(25_000), 30, 1)
+    assert [answer["risk_score"] for answer in answers] == list(range(25_000))
+    assert times_woken() - before < 2_500
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_calls_around_a_crash_or_a_hang_are_made_once_and_keep_their_answers(diary, shared):
+    def model(number):
+        diary.note(number)
+        if number == 20:
+            os._exit(1)
+        if number == 40:
+            re.match("(a+)+b", "a" * 99)
+        return ANSWER | {"intent_class": "é" * number**3}
+
+    wanted = [ANSWER | {"intent_class": "é" * number**3} for number in range(60)]
+    wanted[20], wanted[40] = None, TIMED_OUT
+    assert call_all(model, range(60), 1.0, 1, shared=shared) == wanted
+    assert diary.entries() == list(range(60))
+
+
+def test_requests_reach_the_model_with_their_nulls_and_python_types():
+    filled = {"text": "é", "amount": -1.5, "balance": 0.0, "flag": True, "patterns": ["I-18"]}
+    empty = {"text": None, "amount": None, "balance": 2.0, "flag": False, "patterns": []}
+    requests = pa.array([empty, filled, empty])[1:]
+    assert as_dicts(requests) == [filled, empty]
+    assert repr(as_dicts(requests)) == repr(requests.to_pylist())
