@@ -7,7 +7,15 @@ import re
 import pytest
 
 from ledgerpulse.operators.baselines import build_baselines
-from ledgerpulse.queries import REPORTING_DATE, alerts, baselines, decisions, market, profiles
+from ledgerpulse.queries import (
+    REPORTING_DATE,
+    alerts,
+    baselines,
+    decisions,
+    market,
+    profiles,
+    reports,
+)
 from ledgerpulse.sources.landed import read_landed
 from ledgerpulse.sources.schemas import TRANSACTIONS
 from tests.support.compare import assert_same_rows, expected
@@ -82,3 +90,8 @@ def test_the_entries_of_baseline_maps_pass_only_their_own_window(spark, sample_d
     last_step_first = query(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
     as_entries, _ = re.split(r"Generate explode\(\w+_entries#", last_step_first)
     assert as_entries.count("Window [") == 1
+
+
+def test_both_replays_of_a_restatement_shuffle_baseline_maps_folded(plan):
+    text = plan(reports.event_time_restatement)
+    assert len(re.findall(r"\) Exchange\nInput .*counterpart_entries#", text)) == 2
