@@ -20,6 +20,7 @@ from ledgerpulse.scoring.calls import SPARE_THREADS, Caller, Calling, as_dicts
 from ledgerpulse.scoring.events import REQUEST_FIELDS, score_events
 from ledgerpulse.scoring.scorers import python_scorer
 from ledgerpulse.scoring.service import HttpTransport, service_model
+from ledgerpulse.scoring.stand_in import stand_in_model, stand_in_service
 
 ANSWER = {"intent_class": "HOME", "risk_score": 0.25, "opportunity_score": 1.0}
 TIMED_OUT = {"timed_out": True}
@@ -306,3 +307,12 @@ def test_requests_reach_the_model_with_their_nulls_and_python_types():
     requests = pa.array([empty, filled, empty])[1:]
     assert as_dicts(requests) == [filled, empty]
     assert repr(as_dicts(requests)) == repr(requests.to_pylist())
+
+
+def test_a_quick_service_does_not_wake_a_thread_for_each_call():
+    figures = {"current_balance": 1.0, "estimated_monthly_income": 0.0, "detected_patterns": []}
+    requests = [REQUEST | figures | {"amount": n % 2 - 0.5} for n in range(25_000)]
+    before = times_woken()
+    answers = call_all(service_model(stand_in_service), requests, 30, 100, shared=True)
+    assert answers == list(map(stand_in_model, requests))
+    assert times_woken() - before < len(requests) / 2
