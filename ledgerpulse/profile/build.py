@@ -78,17 +78,19 @@ def profile_history(
     carried: DataFrame | None = None,
     scratch: Scratch | None = None,
     slicing: Slicing | None = None,
+    *,
+    wide: bool = False,
 ) -> tuple[DataFrame, Slicing]:
     """Every row that ``parts`` read, with their columns, and the slicing that partitions it.
 
     ``carried`` holds the closing state of an earlier run, from which the histories continue.
-    Without a ``slicing``, the rows are sized up for one.
+    Without a ``slicing``, the rows are sized up for one; see ``plan_slices`` for ``wide``.
     """
     parts = with_needs(parts)
     sources = dict.fromkeys([event_rows, *(rows for part in parts for rows in part.reads)])
     if slicing is None:
         places = positions(feeds, dict.fromkeys(feed for rows in sources for feed in rows.feeds))
-        slicing = plan_slices(union_all([places, carried]), "customer_id", scratch)
+        slicing = plan_slices(union_all([places, carried]), "customer_id", scratch, wide=wide)
     run = Run(feeds, slicing, carried)
     history = union_all([*(rows.build(run) for rows in sources), carried])
     return accumulate(history, parts, slicing), slicing

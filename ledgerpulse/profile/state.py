@@ -59,6 +59,7 @@ class ProfileRun:
         columns: Sequence[str] = (),
         emitted: str = "is_event",
         few_rows: bool = False,
+        wide: bool = False,
     ):
         presence = [Part(reads=(_presence_rows,))] if shown else []
         self.saved, self._parts = saved, with_needs([*parts, *presence])
@@ -71,7 +72,9 @@ class ProfileRun:
             carried = saved.where("carried IS NOT NULL").drop("card")
             self._feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
         whole = Slicing("customer_id", scratch) if few_rows else None
-        history, self.slicing = profile_history(self._feeds, self._parts, carried, scratch, whole)
+        history, self.slicing = profile_history(
+            self._feeds, self._parts, carried, scratch, whole, wide=wide
+        )
         event = [f"IF({emitted}, struct({', '.join(columns)}), NULL) AS event"] if columns else []
         self._history = with_ends(history, self._parts, self.slicing, shown=shown, outputs=event)
         self._stored = StandingTable(scratch, self._history.schema)

@@ -27,7 +27,8 @@ _DELIVERED = (*DECISION_COLUMNS, "msg_key", "message", ARRIVAL)
 
 def _flat_job(batch: FeedBatch, state: str, policy: Policy, sink: Sink) -> Callable[[str], None]:
     columns = (*MESSAGE_INPUTS, f"{patterns_sql(policy.thresholds)} AS patterns")
-    profiles = LiveProfiles(batch, f"{state}/profiles", (*SNAPSHOT.parts, *DECISION_PARTS), columns)
+    parts = (*SNAPSHOT.parts, *DECISION_PARTS)
+    profiles = LiveProfiles(batch, f"{state}/profiles", parts, columns, wide=True)
 
     @lru_cache(maxsize=1)
     def messages(events: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def _flat_job(batch: FeedBatch, state: str, policy: Policy, sink: Sink) -> Calla
 
 
 def _full_job(batch: FeedBatch, state: str, policy: Policy, sink: Sink) -> Callable[[str], None]:
-    profiles = LiveProfiles(batch, f"{state}/profiles", FULL_PARTS, full_inputs(policy), FULL_ROWS)
+    columns = full_inputs(policy)
+    profiles = LiveProfiles(batch, f"{state}/profiles", FULL_PARTS, columns, FULL_ROWS, wide=True)
     received = KeyedState(batch.scratch, f"{state}/baselines", ["customer_id", "seq"])
 
     def apply_batch(run_id: str) -> None:

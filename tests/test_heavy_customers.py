@@ -213,3 +213,14 @@ def test_full_profiles_are_the_same_in_slices(spark, tmp_path):
     published = {row.seq: json.loads(row.message)["profileSnapshot"] for row in messages}
     assert len(messages) == len(wanted)
     assert {seq: profile["merchantCatAmounts30d"] for seq, profile in published.items()} == wanted
+
+
+def test_a_key_with_wide_rows_is_cut_however_small_its_share(spark):
+    spark.conf.set(SLICE_ROWS_SETTING, "1000")
+    rows = spark.range(200_000).selectExpr(
+        "IF(id % 40 = 0, 'heavy', string(id % 2000)) AS customer_id", "id AS tick", "id AS seq"
+    )
+    slicing = plan_slices(rows, "customer_id", wide=True)
+    assert slicing.cuts.few_keys == ("heavy",)
+    sizes = slicing.assign(rows).groupBy(slicing.partition).count()
+    assert sizes.selectExpr("max(count)").first()[0] < 1000
