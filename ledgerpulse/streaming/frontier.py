@@ -8,12 +8,12 @@ in unread files. So a batch releases only what arrived before the *frontier*, th
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerpulse.functions.sql import literal, one_of, union_all
+from ledgerpulse.functions.sql import literal, one_of, struct, union_all
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.standing import StandingTable
 from ledgerpulse.sinks.tables import read_note, read_table, write_note, write_table
@@ -28,8 +28,17 @@ Marks = dict[str, list]
 
 
 def _file(feed: Feed) -> str:
-    return f"""named_struct('feed', {literal(feed.table)}, 'name', {_NAME},
-                            'written', unix_micros({_WRITTEN})) AS file"""
+    file = f"""named_struct('feed', {literal(feed.table)}, 'name', {_NAME},
+                            'written', unix_micros({_WRITTEN}))"""
+    return f"IF(_metadata.row_index = 0, {file}, NULL) AS file"
+
+
+def _row(feed: Feed, unused: Collection[str]) -> str:
+    fields = {
+        name: f"CAST(NULL AS {kind})" if name in unused else name
+        for name, kind in feed.column_types.items()
+    }
+    return f"{struct(fields)} AS {feed.table}"
 
 
 class Frontier:
@@ -39,12 +48,15 @@ class Frontier:
         self._spark, self._input_dir, self._feeds = spark, input_dir, feeds
         self._checkpoint = checkpoint
 
-    def stream(self, max_files: int | None) -> DataFrame:
-        """All tables as one stream, with a column per feed and each row's ``file``."""
+    def stream(self, max_files: int | None, unused: Mapping[Feed, Collection[str]]) -> DataFrame:
+        """All tables as one stream, with a column per feed. A file's first row names its ``file``.
+
+        The ``unused`` fields are null, so that no batch has to decode and store them.
+        """
         follow = partial(stream_landed, self._spark, self._input_dir)
         return union_all(
             follow(feed, self._checkpoint, max_files).selectExpr(
-                "record_ts", _file(feed), f"struct(*) AS {feed.table}"
+                "record_ts", _file(feed), _row(feed, unused.get(feed, ()))
             )
             for feed in self._feeds
         )

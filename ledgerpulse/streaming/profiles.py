@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerpulse.functions.sql import names_in
+from ledgerpulse.operators.running import with_needs
 from ledgerpulse.profile.snapshot import SNAPSHOT, SNAPSHOT_COLUMNS
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.messages import FolderSink
-from ledgerpulse.sources.schemas import CUSTOMER_FEEDS
+from ledgerpulse.sources.schemas import ACTIVITY_FEEDS, CUSTOMER_FEEDS, Feed
 from ledgerpulse.streaming.batches import BatchFunction, FeedBatch, start_batches
 from ledgerpulse.streaming.frontier import Frontier
 from ledgerpulse.streaming.live_profiles import LiveProfiles
 
 
+def _unused_event_fields() -> dict[Feed, set[str]]:
+    """The fields of events on which no snapshot depends. Spark cannot prune a micro-batch."""
+    parts = with_needs(SNAPSHOT.parts)
+    used = names_in(sql for part in parts for sql in (*part.inputs.values(), *part.expressions))
+    used.update(SNAPSHOT_COLUMNS)
+    return {feed: set(feed.fields) - used - {feed.iso_time} for feed in ACTIVITY_FEEDS}
+
+
 def start_profiles(
     spark: SparkSession,
     input_dir: str,
@@ -30,7 +40,7 @@ def start_profiles(
     ones were applied is not dropped; it applies when it lands.
     """
     tables = Frontier(spark, input_dir, CUSTOMER_FEEDS, checkpoint)
-    stream = tables.stream(max_files)
+    stream = tables.stream(max_files, _unused_event_fields())
 
     def prepare(scratch: Scratch) -> BatchFunction:
         batch = FeedBatch(scratch, stream.schema, CUSTOMER_FEEDS)

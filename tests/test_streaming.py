@@ -363,3 +363,20 @@ def test_a_failed_compaction_reaches_whoever_awaits_the_job(spark, job, monkeypa
     query = lookups.start_card_state(spark, job.input, job.output, job.checkpoint, max_files=1)
     with pytest.raises(OSError, match="the disk is full"):
         query.awaitTermination()
+
+
+def test_a_batch_of_the_profile_stream_stores_only_what_profiles_use(spark, tmp_path, monkeypatch):
+    bank, stored = Bank(), []
+    for amount in (-1, -2, -3):
+        bank.pay("c", amount, transaction_id="t", description="a long text", channel="pos")
+
+    def advance(profiles, run_id, emit):
+        rows = profiles._batch.table.rows
+        stored.extend(rows.select("file", f"{TRANSACTIONS.table}.*").orderBy("seq").collect())
+
+    monkeypatch.setattr(live_profiles.LiveProfiles, "advance", advance)
+    folder = bank.land(tmp_path / "input")
+    start_profiles(spark, folder, f"{tmp_path}/output", f"{tmp_path}/state").awaitTermination()
+    assert [(row.amount, row.channel) for row in stored] == [(-1, "pos"), (-2, "pos"), (-3, "pos")]
+    assert {(row.transaction_id, row.description) for row in stored} == {(None, None)}
+    assert [row.file is not None for row in stored] == [True, False, False]
