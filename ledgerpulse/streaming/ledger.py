@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpulse.operators.ledger import BOOKING, bookings, deliveries, merge_versions
-from ledgerpulse.operators.slicing import most_unsliced_rows
+from ledgerpulse.operators.slicing import has_heavy_key, most_unsliced_rows
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sinks.keyed_table import KeyedTable
 from ledgerpulse.sinks.standing import StandingTable
@@ -51,7 +51,9 @@ def start_ledger(
                 rows = arrived.rows.unionByName(known.lookup(arrived.rows)[0])
             versions.fill(merge_versions(rows))
             ledger.upsert(bookings(versions.rows), run_id)
-            known.upsert(versions.rows, run_id, skewed=versions.size > most_unsliced_rows(spark))
+            is_large = versions.size > most_unsliced_rows(spark)
+            skewed = is_large and has_heavy_key(versions.rows, BOOKING)
+            known.upsert(versions.rows, run_id, skewed=skewed)
 
         return apply_batch
 

@@ -380,3 +380,17 @@ def test_a_batch_of_the_profile_stream_stores_only_what_profiles_use(spark, tmp_
     assert [(row.amount, row.channel) for row in stored] == [(-1, "pos"), (-2, "pos"), (-3, "pos")]
     assert {(row.transaction_id, row.description) for row in stored} == {(None, None)}
     assert [row.file is not None for row in stored] == [True, False, False]
+
+
+@pytest.mark.parametrize("bookings", [300, 1])
+def test_only_a_booking_with_very_many_versions_makes_the_ledger_stage_them_twice(
+    spark, tmp_path, tiny_slices, saved_plans, bookings
+):
+    bank = Bank()
+    for number in range(300):
+        bank.pay("c", number, transaction_id=str(number % bookings))
+    folder, table = bank.land(tmp_path / "input"), f"{tmp_path}/ledger"
+    start_ledger(spark, folder, table, f"{tmp_path}/state").awaitTermination()
+    ledger = ledger_table(spark, table).read().drop("booking")
+    assert_same_rows(ledger, expected(folder, "booking_ledger"))
+    assert bool(saved_plans) == (bookings == 1)
