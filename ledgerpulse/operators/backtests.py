@@ -17,6 +17,7 @@ from ledgerpulse.operators.labels import customer_labels
 from ledgerpulse.operators.lookback import IS_BOOKED
 from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from ledgerpulse.profile.build import IS_TRANSACTION, profile_events
+from ledgerpulse.session import meanwhile
 from ledgerpulse.sources import schemas
 from ledgerpulse.sources.schemas import Feeds
 
@@ -81,13 +82,15 @@ def event_time_restatement(feeds: Feeds, thresholds: Thresholds = DEFAULT_THRESH
         feed: extend(feeds[feed], record_ts=f"coalesce({own_time}, record_ts)")
         for feed, own_time in _OWN_TIMES.items()
     }
-    live = detect_events(feeds, thresholds).selectExpr(
-        "kind", "seq", "customer_id", "patterns AS live_patterns"
-    )
-    restated = detect_events(on_time, thresholds).selectExpr(
-        "kind", "seq", "patterns AS restated_patterns"
-    )
-    both = live.join(restated, ["kind", "seq"])
+    spark = feeds[schemas.TRANSACTIONS].sparkSession
+    # Cutting a heavy customer takes a chain of small jobs, which alone leaves most cores idle.
+    with meanwhile(spark, lambda: detect_events(on_time, thresholds)) as replay:
+        live = detect_events(feeds, thresholds).selectExpr(
+            "kind", "seq", "customer_id", "patterns AS live_patterns"
+        )
+    restated = replay.result().selectExpr("kind", "seq", "patterns AS restated_patterns")
+    # A sort is quick only while its first key tells the rows apart.
+    both = live.join(restated, ["seq", "kind"]).select(*live.columns, "restated_patterns")
     return extend(both, changed="live_patterns != restated_patterns")
 
 

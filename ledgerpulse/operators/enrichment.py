@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgerpulse.operators.decisions import decide
-from ledgerpulse.operators.rules import DEFAULT_THRESHOLDS, Thresholds, detect_patterns, parts_for
+from ledgerpulse.operators.rules import (
+    DEFAULT_THRESHOLDS,
+    Thresholds,
+    detect_patterns,
+    parts_for,
+    patterns_sql,
+)
 from ledgerpulse.profile.build import Part, profile_events
 from ledgerpulse.scoring.events import SCORING_PARTS, Scorer, score_events
 from ledgerpulse.sources.schemas import Feeds
@@ -47,9 +54,12 @@ class Policy:
         return decide(scored, decide_on_scorer_failure=self.decide_on_scorer_failure)
 
 
-def detect_events(feeds: Feeds, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Every event with its profile and its ``patterns``."""
-    return detect_patterns(profile_events(feeds, *DECISION_PARTS), thresholds)
+def detect_events(
+    feeds: Feeds, thresholds: Thresholds = DEFAULT_THRESHOLDS, *, read: Iterable[str] = ()
+) -> DataFrame:
+    """Every event with its profile and its ``patterns``; see ``profile_history`` for ``read``."""
+    profiles = profile_events(feeds, *DECISION_PARTS, read=[patterns_sql(thresholds), *read])
+    return detect_patterns(profiles, thresholds)
 
 
 def enrich_events(feeds: Feeds, policy: Policy, *more_parts: Part) -> DataFrame:

@@ -12,13 +12,13 @@ history may begin with a *carried* row that holds such values. This one idea giv
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgerpulse.functions.sql import array, extend, names_in, struct, union_all
+from ledgerpulse.functions.sql import array, columns_in, extend, names_in, struct, union_all
 from ledgerpulse.operators.slicing import Slicing
 
 # Carried rows sort before all real ones: first those that open a slice, then saved state.
@@ -116,6 +116,21 @@ class Feature:
         return [*self.per.values(), *values, *self.derived.values()]
 
 
+@dataclass(frozen=True)
+class Demand:
+    """What a caller reads of the result. Copying rows from window to window is most of the work."""
+
+    expressions: Sequence[str] = ()
+    """The SQL that it evaluates. Once the windows are done with a column of it, that travels on in
+    a struct, which is copied as one block. All other columns can still be read."""
+    rows_for: Callable[[list[Feature]], str] | None = None
+    """The condition on the rows that it or the given features read, if that is not all of them.
+    The others leave early, and the result is then no longer partitioned as the slicing says."""
+
+
+_EVERYTHING = Demand()
+
+
 def with_needs(features: Iterable[Feature]) -> list[Feature]:
     """``features`` and all they depend on, each once and after its dependencies."""
     ordered: dict[Feature, None] = {}
@@ -129,7 +144,9 @@ def ends_group(per: Iterable[str] = ()) -> str:
     return "_".join(["ends", *per, "group"])
 
 
-def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -> DataFrame:
+def accumulate(
+    rows: DataFrame, features: Iterable[Feature], slicing: Slicing, demand: Demand = _EVERYTHING
+) -> DataFrame:
     """Add the columns of ``features`` to every row, as they stand after that row.
 
     Heavy keys cost one narrow extra stage over their own rows for each step, to find the values
@@ -138,12 +155,16 @@ def accumulate(rows: DataFrame, features: Iterable[Feature], slicing: Slicing) -
     features = with_needs(features)
     steps = _steps(features)
     rows = extend(rows, **{name: sql for f in features for name, sql in f.inputs.items()})
+    if not slicing.is_cut:
+        return _from_openings(rows, [], steps, slicing, demand)
 
-    openings = []
-    if slicing.is_cut:
-        heavy = _unfolded(slicing.assign(rows, heavy_only=True), features)
-        openings = _staged_openings(heavy, steps, slicing)
-    return _from_openings(slicing.assign(rows), openings, steps, slicing)
+    heavy, heavy_slicing = slicing.assign(rows, heavy_only=True), slicing.for_heavy_rows()
+    openings = _staged_openings(_unfolded(heavy, features), steps, heavy_slicing)
+    if demand.rows_for is None:
+        return _from_openings(slicing.assign(rows), openings, steps, slicing, demand)
+    # Room for carried values makes rows too wide for Spark to fuse the operators between windows.
+    whole = _from_openings(slicing.light_rows(rows), [], steps, replace(slicing, cuts=None), demand)
+    return union_all([_from_openings(heavy, openings, steps, heavy_slicing, demand), whole])
 
 
 def _unfolded(rows: DataFrame, features: list[Feature]) -> DataFrame:
@@ -155,10 +176,14 @@ def _unfolded(rows: DataFrame, features: list[Feature]) -> DataFrame:
 
 
 def _from_openings(
-    rows: DataFrame, openings: list[DataFrame], steps: list[list[Feature]], slicing: Slicing
+    rows: DataFrame,
+    openings: list[DataFrame],
+    steps: list[list[Feature]],
+    slicing: Slicing,
+    demand: Demand = _EVERYTHING,
 ) -> DataFrame:
     """Shuffle ``rows`` once, and run ``steps`` with each slice starting from its ``openings``."""
-    result = _run_steps(slicing.distribute(union_all([rows, *openings])), steps, slicing)
+    result = _run_steps(slicing.distribute(union_all([rows, *openings])), steps, slicing, demand)
     return result.where(f"tick >= {SAVED_STATE_TICK}") if openings else result
 
 
@@ -219,7 +244,34 @@ def _steps(features: list[Feature]) -> list[list[Feature]]:
     return [step for step in steps if step]
 
 
-def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) -> DataFrame:
+class _Parcel:
+    """The ``wanted`` columns that the windows are done with, nested in the one struct ``parcel``.
+
+    The plain columns stay in the plan. Spark drops them, as they are replaced before they are read.
+    """
+
+    def __init__(self, wanted: set[str]):
+        self._wanted = wanted
+        self._paths: dict[str, str] = {}
+
+    def pack(self, rows: DataFrame, remaining: list[Feature]) -> DataFrame:
+        written = (n for f in remaining for n in (*f.unfolds, *f.per, *f.running, *f.derived))
+        done = self._wanted - {*self._paths, *written, *_still_read(rows, remaining)}
+        names = [name for name in rows.columns if name in done]
+        if not names:
+            return rows
+        fields = ["parcel", *names] if self._paths else names
+        paths = self._paths | {name: name for name in names}
+        self._paths = {name: f"parcel.{path}" for name, path in paths.items()}
+        return extend(rows, parcel=f"struct({', '.join(fields)})")
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        return extend(rows, **self._paths).drop("parcel") if self._paths else rows
+
+
+def _run_steps(
+    rows: DataFrame, steps: list[list[Feature]], slicing: Slicing, demand: Demand = _EVERYTHING
+) -> DataFrame:
     """Chain the windows of ``steps`` over distributed rows, each within a key or slice."""
     carried = rows.schema["carried"].dataType.names if "carried" in rows.columns else None
 
@@ -235,8 +287,13 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
     known: list[str] = []
     first_whole_step = next((step for step in steps if not step[0].per), None)
     position = _position(rows)
-    for step in steps:
-        per, rows = step[0].per, _unfolded(rows, step)
+    wanted = columns_in(demand.expressions)
+    parcel = _Parcel(wanted - {*slicing.partition})
+    for index, step in enumerate(steps):
+        remaining = [feature for later in steps[index:] for feature in later]
+        if index and demand.rows_for:
+            rows = rows.where(demand.rows_for(remaining))
+        per, rows = step[0].per, _unfolded(parcel.pack(rows, remaining), step)
         rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
         group = [*slicing.partition, *per]
         whole_order = [*([] if per else known), *position]
@@ -253,7 +310,7 @@ def _run_steps(rows: DataFrame, steps: list[list[Feature]], slicing: Slicing) ->
                 derived[name] = sql.replace("{window}", _window(partition, order))
         rows = extend(extend(rows, **running), **derived)
         known += [name for name in counters if name in derived]
-    return rows
+    return parcel.unpack(rows)
 
 
 def _slice_openings(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import extend, union_all
-from ledgerpulse.operators.running import Feature, accumulate, with_needs
+from ledgerpulse.operators.running import Demand, Feature, accumulate, with_needs
 from ledgerpulse.operators.slicing import Slicing, plan_slices
 from ledgerpulse.operators.timeline import positions, union_activity
 from ledgerpulse.sinks.folders import Scratch
@@ -72,6 +72,10 @@ def event_rows(run: Run) -> DataFrame:
     return extend(union_activity(run.feeds[TRANSACTIONS], run.feeds[APP_EVENTS]), is_event="true")
 
 
+def _sources(parts: Iterable[Part]) -> list[HistoryRows]:
+    return list(dict.fromkeys([event_rows, *(rows for part in parts for rows in part.reads)]))
+
+
 def profile_history(
     feeds: Feeds,
     parts: Iterable[Part],
@@ -80,23 +84,37 @@ def profile_history(
     slicing: Slicing | None = None,
     *,
     wide: bool = False,
+    read: Sequence[str] = (),
+    events_only: bool = False,
 ) -> tuple[DataFrame, Slicing]:
     """Every row that ``parts`` read, with their columns, and the slicing that partitions it.
 
     ``carried`` holds the closing state of an earlier run, from which the histories continue.
     Without a ``slicing``, the rows are sized up for one; see ``plan_slices`` for ``wide``.
+    ``read`` is the SQL that will be evaluated on the result; naming it only saves time.
+    With ``events_only``, any other row leaves after the last part that reads it.
     """
     parts = with_needs(parts)
-    sources = dict.fromkeys([event_rows, *(rows for part in parts for rows in part.reads)])
+    sources = _sources(parts)
     if slicing is None:
         places = positions(feeds, dict.fromkeys(feed for rows in sources for feed in rows.feeds))
         slicing = plan_slices(union_all([places, carried]), "customer_id", scratch, wide=wide)
     run = Run(feeds, slicing, carried)
-    history = union_all([*(rows.build(run) for rows in sources), carried])
-    return accumulate(history, parts, slicing), slicing
+    if not events_only:
+        history = union_all([*(rows.build(run) for rows in sources), carried])
+        return accumulate(history, parts, slicing, Demand(read)), slicing
+
+    numbers = {rows: str(number) for number, rows in enumerate(sources)}
+
+    def rows_for(remaining: list[Part]) -> str:
+        return f"(origin IN ({', '.join(map(numbers.get, _sources(remaining)))})) IS NOT FALSE"
+
+    tagged = (extend(rows.build(run), origin=number) for rows, number in numbers.items())
+    history = accumulate(union_all([*tagged, carried]), parts, slicing, Demand(read, rows_for))
+    return history.where("is_event").drop("origin"), slicing
 
 
-def profile_events(feeds: Feeds, *parts: Part) -> DataFrame:
+def profile_events(feeds: Feeds, *parts: Part, read: Sequence[str] = ()) -> DataFrame:
     """One row per transaction and app event: its own columns, and those of ``parts`` after it."""
-    history, _ = profile_history(feeds, parts)
-    return history.where("is_event")
+    events, _ = profile_history(feeds, parts, read=read, events_only=True)
+    return events

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 from itertools import accumulate as running_sums
 
@@ -224,3 +225,15 @@ def test_a_key_with_wide_rows_is_cut_however_small_its_share(spark):
     assert slicing.cuts.few_keys == ("heavy",)
     sizes = slicing.assign(rows).groupBy(slicing.partition).count()
     assert sizes.selectExpr("max(count)").first()[0] < 1000
+
+
+@pytest.mark.parametrize("listed_keys", [100, 0])
+def test_other_customers_make_no_room_for_the_state_of_slices(
+    spark, awkward_dir, monkeypatch, listed_keys
+):
+    monkeypatch.setattr("ledgerpulse.operators.slicing._MAX_LISTED_KEYS", listed_keys)
+    adopted = profiles.adopt_baseline(spark, awkward_dir)
+    plan = adopted._jdf.queryExecution().optimizedPlan().toString()
+    shuffles = re.findall(r"RepartitionByExpression \[(.*)\]", plan)
+    assert sorted("slice" in keys for keys in shuffles) == [False, True]
+    assert_same_rows(adopted, expected(awkward_dir, "adopt_baseline"))

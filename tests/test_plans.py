@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from threading import Barrier
 
 import pytest
 
+from ledgerpulse.operators import backtests
 from ledgerpulse.operators.baselines import build_baselines
 from ledgerpulse.queries import (
     REPORTING_DATE,
@@ -95,3 +97,20 @@ def test_the_entries_of_baseline_maps_pass_only_their_own_window(spark, sample_d
 def test_both_replays_of_a_restatement_shuffle_baseline_maps_folded(plan):
     text = plan(reports.event_time_restatement)
     assert len(re.findall(r"\) Exchange\nInput .*counterpart_entries#", text)) == 2
+
+
+def test_finished_columns_pass_the_later_windows_as_one(plan):
+    widths = re.findall(r"\) Window\nInput \[(\d+)\]", plan(decisions.detect_patterns))
+    assert int(widths[-1]) < 15
+
+
+def test_both_replays_of_a_restatement_are_prepared_at_once(spark, sample_dir, monkeypatch):
+    both_begun, detect = Barrier(2, timeout=20), backtests.detect_events
+
+    def detect_together(*arguments):
+        both_begun.wait()
+        return detect(*arguments)
+
+    monkeypatch.setattr(backtests, "detect_events", detect_together)
+    columns = reports.event_time_restatement(spark, sample_dir).columns
+    assert columns == "kind seq customer_id live_patterns restated_patterns changed".split()
