@@ -17,9 +17,9 @@ import pytest
 
 from ledgerpulse.queries.decisions import score_events_remote
 from ledgerpulse.scoring.calls import SPARE_THREADS, Caller, Calling, as_dicts
-from ledgerpulse.scoring.events import REQUEST_FIELDS, score_events
-from ledgerpulse.scoring.scorers import python_scorer
-from ledgerpulse.scoring.service import HttpTransport, service_model
+from ledgerpulse.scoring.events import REQUEST_FIELDS, score_events, with_requests
+from ledgerpulse.scoring.scorers import python_scorer, service_scorer
+from ledgerpulse.scoring.service import REQUEST_NAMES, HttpTransport, service_model
 from ledgerpulse.scoring.stand_in import stand_in_model, stand_in_service
 
 ANSWER = {"intent_class": "HOME", "risk_score": 0.25, "opportunity_score": 1.0}
@@ -316,3 +316,25 @@ def test_a_quick_service_does_not_wake_a_thread_for_each_call():
     answers = call_all(service_model(stand_in_service), requests, 30, 100, shared=True)
     assert answers == list(map(stand_in_model, requests))
     assert times_woken() - before < len(requests) / 2
+
+
+def test_spark_writes_the_bodies_that_the_service_gets(detected):
+    def echo(body):
+        answer = {"intentClass": body.decode(), "riskScore": 0, "opportunityScore": 0}
+        return 200, json.dumps(answer).encode()
+
+    # The booking text is made up for the test, to look like a part of the body.
+    text = """concat('é😀', char(10), char(92), '"amount":"NaN"')"""
+    amounts = "array(NULL, -0.1D, 1e21D, double('nan'), double('-inf'))"
+    events = detected.coalesce(1).selectExpr(
+        "* EXCEPT (amount, description)",
+        f"{amounts}[int(ts_ms)] AS amount",
+        f"IF(ts_ms > 0, {text}, NULL) AS description",
+    )
+    scored = score_events(events, service_scorer(echo, timeout_s=30))
+    assert "StructsToJson" in scored._jdf.queryExecution().optimizedPlan().toString()
+    wanted = [
+        {wire: row.request[name] for name, wire in REQUEST_NAMES.items()}
+        for row in with_requests(events).collect()
+    ]
+    assert repr([json.loads(row.intent_class) for row in scored.collect()]) == repr(wanted)
