@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.sql import extend, literal, named, union_all
 from ledgerpulse.operators.joins import salted_join
-from ledgerpulse.operators.running import Feature, accumulate, largest, latest
-from ledgerpulse.operators.saved_state import closing_state, summaries, with_ends
+from ledgerpulse.operators.running import Demand, Feature, accumulate, largest, latest
+from ledgerpulse.operators.saved_state import closing_state, end_values, summaries
 from ledgerpulse.operators.slicing import plan_slices
 from ledgerpulse.sinks.folders import Scratch
 
@@ -71,8 +71,9 @@ def advance_context(state: DataFrame | None, ticks: DataFrame, scratch: Scratch)
     """The state to store once new ``ticks`` have been applied to the stored ``state``."""
     rows = union_all([_in_arrival_order(ticks), state])
     slicing = plan_slices(rows, MARKET_KEY, scratch)
-    history = accumulate(rows, [_READINGS], slicing)
-    ends = slicing.scratch.save(with_ends(history, [_READINGS], slicing, shown=_READINGS.derived))
+    outputs = end_values([_READINGS], _READINGS.derived)
+    history = accumulate(rows, [_READINGS], slicing, Demand(outputs))
+    ends = slicing.scratch.save(history.selectExpr(*slicing.partition, *outputs))
     advanced = closing_state(ends, [_READINGS], slicing)
     return advanced
 

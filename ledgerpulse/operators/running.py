@@ -144,6 +144,14 @@ def ends_group(per: Iterable[str] = ()) -> str:
     return "_".join(["ends", *per, "group"])
 
 
+def closing(feature: Feature) -> str:
+    """A struct column that is there on ``Demand``, and null except where ``ends_group`` holds.
+
+    It has the feature's ``per`` and running columns, so that no other row need carry them further.
+    """
+    return "_".join(["closing", *feature.per, str(feature.depth)])
+
+
 def accumulate(
     rows: DataFrame, features: Iterable[Feature], slicing: Slicing, demand: Demand = _EVERYTHING
 ) -> DataFrame:
@@ -308,6 +316,9 @@ def _run_steps(
                 running[name] = aggregate.over(value, partition, order)
             for name, sql in feature.derived.items():
                 derived[name] = sql.replace("{window}", _window(partition, order))
+        if closing(step[0]) in wanted:
+            values = ", ".join([*per, *(name for feature in step for name in feature.running)])
+            derived[closing(step[0])] = f"IF({ends_group(per)}, struct({values}), NULL)"
         rows = extend(extend(rows, **running), **derived)
         known += [name for name in counters if name in derived]
     return parcel.unpack(rows)

@@ -12,19 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from ledgerpulse.functions.sql import named, names_in, union_all
-from ledgerpulse.operators.running import SAVED_STATE_TICK, Feature, ends_group, with_needs
+from ledgerpulse.operators.running import SAVED_STATE_TICK, Feature, closing, ends_group, with_needs
 from ledgerpulse.operators.slicing import Slicing
 
 
-def with_ends(
-    accumulated: DataFrame,
-    features: Iterable[Feature],
-    slicing: Slicing,
-    *,
-    shown: Iterable[str] = (),
-    outputs: Iterable[str] = (),
-) -> DataFrame:
-    """The SQL ``outputs`` of every row, and the values with which each key and group ends.
+def end_values(features: Iterable[Feature], shown: Iterable[str] = ()) -> list[str]:
+    """The SQL for the values with which each key and group ends, to ``Demand`` of ``accumulate``.
 
     Summaries hold the running columns, and those derived ones that are to be ``shown``.
     """
@@ -32,14 +25,16 @@ def with_ends(
     whole = [feature for feature in features if not feature.per]
     grouped = [feature for feature in features if feature.per]
     wanted = {*shown, *names_in(feature.keep for feature in grouped)}
-    summary = [name for feature in whole for name in feature.running]
+    summary = [f"{closing(feature)}.{name}" for feature in whole for name in feature.running]
     summary += [name for feature in whole for name in feature.derived if name in wanted]
-    ends = [_at_end((), summary), *(_at_end(f.per, [*f.per, *f.running]) for f in grouped)]
-    return accumulated.selectExpr(*slicing.partition, *outputs, *ends)
+    return [
+        f"IF({ends_group()}, struct({', '.join(summary)}), NULL) AS {ends_group()}",
+        *(f"{closing(feature)} AS {ends_group(feature.per)}" for feature in grouped),
+    ]
 
 
 def closing_state(stored: DataFrame, features: Iterable[Feature], slicing: Slicing) -> DataFrame:
-    """The state after the stored rows of ``with_ends``."""
+    """The state after rows that were stored with their partition and ``end_values``."""
     grouped, key = [feature for feature in with_needs(features) if feature.per], slicing.key
     last = _final_rows(stored, (), slicing)
     if slicing.is_cut and grouped:
@@ -60,10 +55,6 @@ def summaries(state: DataFrame, key: str) -> DataFrame:
     return state.where(f"tick = {SAVED_STATE_TICK}").select(key, "carried.*")
 
 
-def _at_end(per: Iterable[str], columns: list[str]) -> str:
-    return f"IF({ends_group(per)}, struct({', '.join(columns)}), NULL) AS {ends_group(per)}"
-
-
 def _final_rows(stored: DataFrame, per: Iterable[str], slicing: Slicing) -> DataFrame:
     """The end values of each key or group, from its last slice if it has several."""
     rows = stored.selectExpr(*slicing.partition, f"{ends_group(per)} AS carried")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpulse.functions.sql import extend, union_all, unnest
 from ledgerpulse.operators.cards import merge_updates, with_known_cards
 from ledgerpulse.operators.running import SAVED_STATE_TICK, with_needs
-from ledgerpulse.operators.saved_state import closing_state, summaries, with_ends
+from ledgerpulse.operators.saved_state import closing_state, end_values, summaries
 from ledgerpulse.operators.slicing import Slicing
 from ledgerpulse.operators.timeline import arrivals, positions
 from ledgerpulse.profile.build import Part, Run, history_rows, profile_history
@@ -72,11 +72,12 @@ class ProfileRun:
             carried = saved.where("carried IS NOT NULL").drop("card")
             self._feeds[CARDS] = with_known_cards(feeds[CARDS], unnest(saved, "card"))
         whole = Slicing("customer_id", scratch) if few_rows else None
+        event = [f"IF({emitted}, struct({', '.join(columns)}), NULL) AS event"] if columns else []
+        outputs = [*event, *end_values(self._parts, shown)]
         history, self.slicing = profile_history(
-            self._feeds, self._parts, carried, scratch, whole, wide=wide
+            self._feeds, self._parts, carried, scratch, whole, wide=wide, read=outputs
         )
-        event = [f"IF({emitted}, struct({', '.join(columns)}), NULL) AS event"] if columns else []
-        self._history = with_ends(history, self._parts, self.slicing, shown=shown, outputs=event)
+        self._history = history.selectExpr(*self.slicing.partition, *outputs)
         self._stored = StandingTable(scratch, self._history.schema)
 
     def compute(self) -> None:

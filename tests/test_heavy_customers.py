@@ -237,3 +237,13 @@ def test_other_customers_make_no_room_for_the_state_of_slices(
     shuffles = re.findall(r"RepartitionByExpression \[(.*)\]", plan)
     assert sorted("slice" in keys for keys in shuffles) == [False, True]
     assert_same_rows(adopted, expected(awkward_dir, "adopt_baseline"))
+
+
+def test_a_key_with_wide_rows_does_not_fill_two_tasks_worth_of_memory(spark):
+    spark.conf.set(SLICE_ROWS_SETTING, "1000")
+    rows = spark.range(60_000).selectExpr(
+        "IF(id % 40 = 0, 'heavy', string(id % 6000)) AS customer_id", "id AS tick", "id AS seq"
+    )
+    slicing = plan_slices(rows, "customer_id", wide=True)
+    sizes = slicing.assign(rows).groupBy(slicing.partition).count()
+    assert sizes.selectExpr("max(count)").first()[0] < 60_000 / slicing.tasks

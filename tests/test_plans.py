@@ -9,6 +9,8 @@ import pytest
 
 from ledgerpulse.operators import backtests
 from ledgerpulse.operators.baselines import build_baselines
+from ledgerpulse.profile import baseline, master
+from ledgerpulse.profile.state import ProfileRun
 from ledgerpulse.queries import (
     REPORTING_DATE,
     alerts,
@@ -18,7 +20,8 @@ from ledgerpulse.queries import (
     profiles,
     reports,
 )
-from ledgerpulse.sources.landed import read_landed
+from ledgerpulse.sinks.folders import Scratch
+from ledgerpulse.sources.landed import LandedFeeds, read_landed
 from ledgerpulse.sources.schemas import TRANSACTIONS
 from tests.support.compare import assert_same_rows, expected
 
@@ -114,3 +117,12 @@ def test_both_replays_of_a_restatement_are_prepared_at_once(spark, sample_dir, m
     monkeypatch.setattr(backtests, "detect_events", detect_together)
     columns = reports.event_time_restatement(spark, sample_dir).columns
     assert columns == "kind seq customer_id live_patterns restated_patterns changed".split()
+
+
+def test_values_that_are_only_saved_do_not_ride_on_every_row(plan):
+    def history(spark, folder):
+        parts, feeds = [master.LOAN, baseline.COUNTERPART], LandedFeeds(spark, folder)
+        return ProfileRun(feeds, None, parts, Scratch(spark), columns=["seq", "payee"])._history
+
+    *_, last_sorted = re.findall(r"\) Sort\nInput .*", plan(history))
+    assert not re.search(r"\b(loan|looked_up|adoption)#", last_sorted)
