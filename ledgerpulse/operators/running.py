@@ -103,6 +103,8 @@ class Feature:
     """Columns that divide a key's rows into interleaved groups with separate state."""
     keep: str = "true"
     """Which ``per`` groups can still matter at the end of a run and are worth saving."""
+    bulky: bool = False
+    """Whether a running value is a list of any length, too large to sort a copy with every row."""
 
     @cached_property
     def depth(self) -> int:
@@ -126,6 +128,9 @@ class Demand:
     rows_for: Callable[[list[Feature]], str] | None = None
     """The condition on the rows that it or the given features read, if that is not all of them.
     The others leave early, and the result is then no longer partitioned as the slicing says."""
+    slices_apart: bool = False
+    """Whether to give up that partitioning anyway, so that no slice is added to a task that other
+    keys have already filled."""
 
 
 _EVERYTHING = Demand()
@@ -149,7 +154,8 @@ def closing(feature: Feature) -> str:
 
     It has the feature's ``per`` and running columns, so that no other row need carry them further.
     """
-    return "_".join(["closing", *feature.per, str(feature.depth)])
+    prefix = "closing_bulky" if feature.bulky else "closing"
+    return "_".join([prefix, *feature.per, str(feature.depth)])
 
 
 def accumulate(
@@ -168,7 +174,7 @@ def accumulate(
 
     heavy, heavy_slicing = slicing.assign(rows, heavy_only=True), slicing.for_heavy_rows()
     openings = _staged_openings(_unfolded(heavy, features), steps, heavy_slicing)
-    if demand.rows_for is None:
+    if demand.rows_for is None and not demand.slices_apart:
         return _from_openings(slicing.assign(rows), openings, steps, slicing, demand)
     # Room for carried values makes rows too wide for Spark to fuse the operators between windows.
     whole = _from_openings(slicing.light_rows(rows), [], steps, replace(slicing, cuts=None), demand)
@@ -241,15 +247,18 @@ def _steps(features: list[Feature]) -> list[list[Feature]]:
     """Group features that can share a window operator.
 
     A ``per`` feature needs a sort of its own, so it goes last unless something depends on it.
+    On the same terms, ``bulky`` features go after even those, where no sort follows.
     """
     needed = {need for feature in features for need in feature.needs}
-    steps = []
+    steps, after_all_sorts = [], []
     for depth in sorted({feature.depth for feature in features}):
         level = [feature for feature in features if feature.depth == depth]
         steps += [[feature] for feature in level if feature.per and feature in needed]
-        steps.append([feature for feature in level if not feature.per])
+        bulky = [feature for feature in level if feature.bulky and not feature.per]
+        (after_all_sorts if needed.isdisjoint(bulky) else steps).append(bulky)
+        steps.append([feature for feature in level if not feature.bulky and not feature.per])
     steps += [[feature] for feature in features if feature.per and feature not in needed]
-    return [step for step in steps if step]
+    return [step for step in (*steps, *after_all_sorts) if step]
 
 
 class _Parcel:
@@ -305,6 +314,9 @@ def _run_steps(
         rows = extend(rows, **{name: own_or_carried(name, sql) for name, sql in per.items()})
         group = [*slicing.partition, *per]
         whole_order = [*([] if per else known), *position]
+        if step[0].bulky and index and (per_before := steps[index - 1][0].per):
+            # Spark would move this window ahead of the one before if it read none of its results.
+            whole_order = [*position, ends_group(per_before)]
         running, derived = {}, {}
         if per or step is first_whole_step:
             running[ends_group(per)] = f"lead(tick) OVER ({_window(group, whole_order)}) IS NULL"

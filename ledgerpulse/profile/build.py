@@ -91,6 +91,7 @@ def profile_history(
 
     ``carried`` holds the closing state of an earlier run, from which the histories continue.
     Without a ``slicing``, the rows are sized up for one; see ``plan_slices`` for ``wide``.
+    Slices of such rows also get tasks of their own, as with ``Demand.slices_apart``.
     ``read`` is the SQL that will be evaluated on the result; naming it only saves time.
     With ``events_only``, any other row leaves after the last part that reads it.
     """
@@ -102,7 +103,7 @@ def profile_history(
     run = Run(feeds, slicing, carried)
     if not events_only:
         history = union_all([*(rows.build(run) for rows in sources), carried])
-        return accumulate(history, parts, slicing, Demand(read)), slicing
+        return accumulate(history, parts, slicing, Demand(read, slices_apart=wide)), slicing
 
     numbers = {rows: str(number) for number, rows in enumerate(sources)}
 

@@ -113,8 +113,9 @@ CREDIT_CARDS = Part(
     reads=(credit_card_rows,),
     running={"wallet": latest("new_wallet")},
     derived={"credit_cards": "coalesce(wallet, array())"},
+    bulky=True,
 )
 """The customer's usable credit cards, in order of id. They are up to date on transactions only."""
 
-ALL_CARDS = Part(reads=(all_card_rows,), running={"all_cards": latest("new_cards")})
+ALL_CARDS = Part(reads=(all_card_rows,), running={"all_cards": latest("new_cards")}, bulky=True)
 """Every card of the customer, whatever its type or status; null before the first."""

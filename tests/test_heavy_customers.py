@@ -11,11 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerpulse.operators.enrichment import DECISION_PARTS
 from ledgerpulse.operators.joins import salted_join
-from ledgerpulse.operators.running import Feature, accumulate, count, total
+from ledgerpulse.operators.running import Feature, accumulate, count, latest, total
 from ledgerpulse.operators.slicing import SLICE_ROWS_SETTING, plan_slices
-from ledgerpulse.profile import master, screens
-from ledgerpulse.profile.state import ProfileStore
+from ledgerpulse.profile import master, screens, weeks
+from ledgerpulse.profile.build import profile_history
+from ledgerpulse.profile.state import ProfileRun, ProfileStore
 from ledgerpulse.queries import alerts, baselines, decisions, feeds, market, profiles
 from ledgerpulse.sinks.folders import Scratch
 from ledgerpulse.sources.landed import LandedFeeds
@@ -247,3 +249,51 @@ def test_a_key_with_wide_rows_does_not_fill_two_tasks_worth_of_memory(spark):
     slicing = plan_slices(rows, "customer_id", wide=True)
     sizes = slicing.assign(rows).groupBy(slicing.partition).count()
     assert sizes.selectExpr("max(count)").first()[0] < 60_000 / slicing.tasks
+
+
+def sort_memory(plan) -> int:
+    """The bytes that all sorts of an executed plan held at their peaks."""
+    own = plan.metrics().apply("peakMemory").value() if plan.nodeName() == "Sort" else 0
+    children = plan.children()
+    return own + sum(sort_memory(children.apply(n)) for n in range(children.size()))
+
+
+@pytest.mark.parametrize("held", ["credit_cards", "all_cards"])
+def test_memory_does_not_grow_with_cards_times_payments(many_partitions, tmp_path, held):
+    def memory_with(cards: int) -> int:
+        bank = Bank()
+        for number in range(cards):
+            bank.card("fleet", f"k{number}", plafond_limit=1000)
+        for _ in range(2000):
+            bank.pay("fleet", -1)
+        feeds = LandedFeeds(many_partitions, bank.land(tmp_path / str(cards)))
+        parts, columns = [*DECISION_PARTS, master.ALL_CARDS], [f"size({held}) AS cards"]
+        run = ProfileRun(feeds, None, parts, Scratch(many_partitions), columns=columns, wide=True)
+        assert [row.event.cards for row in run._history.collect() if row.event] == [cards] * 2000
+        return sort_memory(run._history._jdf.queryExecution().executedPlan())
+
+    assert memory_with(cards=200) < 1.5 * memory_with(cards=1)
+
+
+def test_slices_of_wide_rows_are_not_added_to_the_tasks_of_other_customers(spark, tmp_path):
+    bank, wanted = Bank(), {}
+    for number in range(200):
+        wanted[bank.pay("heavy", -1)] = number + 1
+        wanted[bank.pay(f"light{number}", -1)] = 1
+    feeds = LandedFeeds(spark, bank.land(tmp_path))
+    history, _ = profile_history(feeds, [weeks.EVENT_COUNT], wide=True)
+    rows = history.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.seq, row.event_count) for row in rows) == sorted(wanted.items())
+    heavy_tasks = {row.task for row in rows if row.customer_id == "heavy"}
+    assert len(heavy_tasks) > 1
+    assert heavy_tasks.isdisjoint(row.task for row in rows if row.customer_id != "heavy")
+
+
+def test_a_bulky_feature_runs_before_one_that_needs_it(spark):
+    renewed = "IF(seq % 100 = 0, sequence(0, seq), NULL)"
+    items = Feature(running={"items": latest(renewed)}, bulky=True)
+    seen = Feature(needs=(items,), running={"seen": total("size(items)", "bigint")})
+    rows = spark.range(500).selectExpr("'c' AS customer_id", "id AS tick", "id AS seq")
+    found = accumulate(rows, [seen], plan_slices(rows, "customer_id")).select("seen").collect()
+    sizes = (seq // 100 * 100 + 1 for seq in range(500))
+    assert sorted(row.seen for row in found) == list(running_sums(sizes))
